@@ -6,5 +6,3 @@ from pyspark import cloudpickle
 
 # Task functions travel with their code, so executors need NumPy, pandas and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-__version__ = "0.1.0"
