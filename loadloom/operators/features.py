@@ -9,7 +9,6 @@ from loadloom.columns import (
     CHANGE,
     DATE,
     FEATURES,
-    HISTORY_FEATURES,
     LOAD_COLUMNS,
     MEASURES,
     SEASONS,
@@ -21,7 +20,7 @@ from loadloom.functions.calendar import calendar_columns, season
 from loadloom.functions.sql_text import quoted, strings
 from loadloom.functions.weather import degree_days, temperature_shape
 from loadloom.operators.cleaning import drop_incomplete
-from loadloom.operators.history import with_history
+from loadloom.operators.history import HISTORY_REACH, with_history
 
 NOT_FEATURES = (DATE, *LOAD_COLUMNS, CHANGE, "split", "fold", "row_no", "target", "prev", "truth")
 MOST_LEVELS = 1000
@@ -56,7 +55,7 @@ def with_features(days: DataFrame, keys: Names = SERIES) -> DataFrame:
 
 def complete_days(days: DataFrame, keys: Names = SERIES) -> DataFrame:
     """The days that have every measure and a full history. History is taken before any day is dropped."""
-    return drop_incomplete(with_history(days, keys=keys), MEASURES + HISTORY_FEATURES)
+    return drop_incomplete(with_history(days, keys=keys), [*MEASURES, f"rolling_mean_{HISTORY_REACH}"])
 
 
 def feature_frame(days: DataFrame, keys: Names = SERIES) -> DataFrame:

@@ -68,11 +68,11 @@ def predict_linear(rows: DataFrame, models: DataFrame, features: Names = FEATURE
 def fit_and_predict(
     labelled: DataFrame, targets: Names = (CHANGE,), features: Names = FEATURES, keys: Names = SERIES
 ) -> DataFrame:
-    """The rows outside training, with ``fitted_TARGET`` for each target and the fit's ``n_train``.
+    """The rows outside training, with ``fitted_TARGET`` for each target and ``n_train`` in place of the features.
 
     Equal to ``fit_linear`` and then ``predict_linear``, but the features are built only once.
     """
-    kept = [*keys, DATE, "split", "prev", "truth"]
+    kept = [name for name in labelled.columns if name not in features]
 
     def forecast(rows: pa.Table) -> pa.Table:
         values, is_train = matrix(rows, [*features, *targets]), pc.equal(rows["split"], "train").to_numpy()
@@ -87,8 +87,7 @@ def fit_and_predict(
         return held_out.append_column("n_train", pa.array(np.full(len(held_out), is_train.sum())))
 
     added = ", ".join([*(f"{quoted(f'fitted_{target}')} DOUBLE" for target in targets), "n_train BIGINT"])
-    needed = labelled.selectExpr(*map(quoted, dict.fromkeys([*kept, *features, *targets])))
-    return needed.groupBy(*keys).applyInArrow(forecast, schema_with(labelled, kept, added))
+    return labelled.groupBy(*keys).applyInArrow(forecast, schema_with(labelled, kept, added))
 
 
 def seasonal_naive(rows: DataFrame, period: int = WEEK, keys: Names = SERIES) -> DataFrame:
@@ -104,7 +103,7 @@ def persistence(rows: DataFrame, keys: Names = SERIES) -> DataFrame:
 def forecast_baselines(labelled: DataFrame, keys: Names = SERIES) -> DataFrame:
     """Persistence, weekly naive and linear forecasts for the test days that the networks are scored on."""
     test = fit_and_predict(labelled.where("split <> 'val'"), keys=keys)
-    return after_warm_up(seasonal_naive(persistence(test, keys), keys=keys), keys=keys).selectExpr(
+    return after_warm_up(seasonal_naive(persistence(test, keys), keys=keys)).selectExpr(
         *map(quoted, keys),
         DATE,
         "truth",
@@ -116,7 +115,7 @@ def forecast_baselines(labelled: DataFrame, keys: Names = SERIES) -> DataFrame:
 
 def forecast_both_targets(labelled: DataFrame, keys: Names = SERIES) -> DataFrame:
     """Val and test forecasts by ``strategy``: diff fits the change, level fits the load itself."""
-    fitted = after_warm_up(fit_and_predict(labelled, (CHANGE, "truth"), keys=keys), keys=keys)
+    fitted = after_warm_up(fit_and_predict(labelled, (CHANGE, "truth"), keys=keys))
     both = f"stack(2, 'diff', prev + fitted_{CHANGE}, 'level', fitted_truth) AS (strategy, pred)"
     return fitted.selectExpr(*map(quoted, keys), DATE, "split", "truth", both)
 

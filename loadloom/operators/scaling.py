@@ -41,11 +41,14 @@ def scaler_vectors(scalers: DataFrame, columns: Names = SCALED_COLUMNS, keys: Na
 
 
 def _rescaled(rows: DataFrame, scalers: DataFrame, columns: Names, keys: Names, formula: str) -> DataFrame:
+    # With a column per scaler, Spark splits the projection into small methods. Indexing two arrays
+    # instead gives one method too long for the JVM to compile, which runs several times slower.
+    flat = [f"{part}s[{index}] AS _{part}{index}" for index in range(len(columns)) for part in ("mean", "scale")]
     changed = {
-        name: formula.format(value=quoted(name), mean=f"get(means, {index})", scale=f"get(scales, {index})")
+        name: formula.format(value=quoted(name), mean=f"_mean{index}", scale=f"_scale{index}")
         for index, name in enumerate(columns)
     }
-    joined = rows.join(scaler_vectors(scalers, columns, keys), list(keys))
+    joined = rows.join(scaler_vectors(scalers, columns, keys).selectExpr(*map(quoted, keys), *flat), list(keys))
     return joined.selectExpr(*(f"{changed.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns))
 
 
@@ -62,7 +65,7 @@ def unscale(rows: DataFrame, scalers: DataFrame, columns: Names = SCALED_COLUMNS
 def prepare(labelled: DataFrame, scalers: DataFrame, keys: Names = SERIES) -> DataFrame:
     """The model-ready table: split, scaled features, the scaled change as ``target``, ``prev`` and ``truth``."""
     return scale(labelled, scalers, keys=keys).selectExpr(
-        *map(quoted, keys), DATE, "split", *FEATURES, f"{CHANGE} AS target", "prev", "truth"
+        *map(quoted, keys), DATE, "split", "split_row", *FEATURES, f"{CHANGE} AS target", "prev", "truth"
     )
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from loadloom.columns import SEQUENCE_LENGTH, SERIES, TOTAL, Names
+from loadloom.columns import CHANGE, DATE, FEATURES, SEQUENCE_LENGTH, SERIES, TOTAL, Names
 from loadloom.functions.sql_text import WHOLE_SERIES, in_date_order, quoted
+from loadloom.operators.features import complete_days, with_day_features
 
 
 def _numbered(rows: DataFrame, keys: Names) -> DataFrame:
@@ -16,55 +17,62 @@ def _numbered(rows: DataFrame, keys: Names) -> DataFrame:
     )
 
 
+def _cut(numbered: DataFrame, train_end: str, val_end: str) -> DataFrame:
+    """Add ``split``, and ``split_row``, which counts from 1 within the split."""
+    choice = "CASE WHEN row_no <= _train_end THEN {} WHEN row_no <= _val_end THEN {} ELSE {} END"
+    return numbered.selectExpr("*", f"{train_end} AS _train_end", f"{val_end} AS _val_end").selectExpr(
+        "* EXCEPT (_length, _train_end, _val_end)",
+        choice.format("'train'", "'val'", "'test'") + " AS split",
+        f"row_no - {choice.format(0, '_train_end', '_val_end')} AS split_row",
+    )
+
+
 def chronological_split(rows: DataFrame, train: float = 0.70, val: float = 0.15, keys: Names = SERIES) -> DataFrame:
-    """Add ``split``. Cut points are rounded down from products in double precision."""
-    split = f"""CASE WHEN row_no <= floor(_length * double({train!r})) THEN 'train'
-                     WHEN row_no <= floor(_length * double({train + val!r})) THEN 'val'
-                     ELSE 'test' END AS split"""
-    return _numbered(rows, keys).selectExpr("* EXCEPT (row_no, _length)", split)
+    """Add ``row_no``, ``split`` and ``split_row``. Cut points are products in double precision, rounded down."""
+    return _cut(_numbered(rows, keys), *(f"floor(_length * double('{share!r}'))" for share in (train, train + val)))
 
 
 def rolling_origin_folds(
     rows: DataFrame, folds: int = 4, val: int = 365, test: int = 365, keys: Names = SERIES
 ) -> DataFrame:
-    """Repeat each row for every ``fold`` it is in, with ``row_no`` and ``split``.
+    """Repeat each row for every ``fold`` it is in, with ``row_no``, ``split`` and ``split_row``.
 
     The test blocks tile the end of the series, each with a val block before it and all earlier rows as
     training. A fold without a training row is left out.
     """
-    return (
+    end = f"_length - ({folds} - fold) * {test}"
+    members = (
         _numbered(rows, keys)
         .selectExpr("*", f"explode(sequence(1, {folds})) AS fold")
-        .selectExpr("*", f"_length - ({folds} - fold) * {test} AS _end")
-        .where(f"row_no <= _end AND _end > {val + test}")
-        .selectExpr(
-            "* EXCEPT (_length, _end)",
-            f"""CASE WHEN row_no > _end - {test} THEN 'test'
-                     WHEN row_no > _end - {test + val} THEN 'val'
-                     ELSE 'train' END AS split""",
-        )
+        .where(f"row_no <= {end} AND {end} > {val + test}")
     )
+    return _cut(members, f"{end} - {test + val}", f"{end} - {test}")
 
 
-def previous_value(rows: DataFrame, value: str = TOTAL, within: Names = (), keys: Names = SERIES) -> DataFrame:
-    """Add ``prev``. The first row of a series, and of each run of equal ``within`` values, takes its own."""
-    window = in_date_order(keys)
-    follows = [f"row_number() {window} > 1", *(f"lag({quoted(name)}) {window} <=> {quoted(name)}" for name in within)]
-    return rows.selectExpr("*", f"if({' AND '.join(follows)}, lag({quoted(value)}) {window}, {quoted(value)}) AS prev")
+def previous_value(rows: DataFrame, value: str = TOTAL, keys: Names = SERIES) -> DataFrame:
+    """Add ``prev``, the value of the row before. The first row of a series takes its own."""
+    return rows.selectExpr("*", f"lag({quoted(value)}, 1, {quoted(value)}) {in_date_order(keys)} AS prev")
 
 
-def after_warm_up(rows: DataFrame, length: int = SEQUENCE_LENGTH, keys: Names = SERIES) -> DataFrame:
+def after_warm_up(rows: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """The rows with ``length`` earlier ones in their split: the days on which every model can be scored."""
-    marked = rows.selectExpr("*", f"lag(split, {length}) {in_date_order(keys)} = split AS _warm")
-    return marked.where("_warm").drop("_warm")
+    return rows.where(f"split_row > {length}")
+
+
+def _labelled(cut_rows: DataFrame, keys: Names, prev: str) -> DataFrame:
+    """Features that need no window come last, so that the windows move narrow rows."""
+    return with_day_features(cut_rows).selectExpr(
+        *map(quoted, keys), DATE, "split", "split_row", *FEATURES, CHANGE, f"{prev} AS prev", f"{TOTAL} AS truth"
+    )
 
 
-def label_holdout(frame: DataFrame, keys: Names = SERIES) -> DataFrame:
-    """A feature frame with ``split``, ``prev`` within the split, and the level as ``truth``."""
-    labelled = previous_value(chronological_split(frame, keys=keys), within=["split"], keys=keys)
-    return labelled.withColumnRenamed(TOTAL, "truth")
+def label_holdout(days: DataFrame, keys: Names = SERIES) -> DataFrame:
+    """The features of the complete days, with their split, ``prev`` within the split, and the level as ``truth``."""
+    rows = chronological_split(previous_value(complete_days(days, keys), keys=keys), keys=keys)
+    return _labelled(rows, keys, f"if(split_row = 1, {TOTAL}, prev)")
 
 
-def label_folds(frame: DataFrame, keys: Names = SERIES) -> DataFrame:
+def label_folds(days: DataFrame, keys: Names = SERIES) -> DataFrame:
     """Like ``label_holdout`` for cross-validation. From here on, ``fold`` is one more key."""
-    return rolling_origin_folds(previous_value(frame, keys=keys), keys=keys).withColumnRenamed(TOTAL, "truth")
+    rows = rolling_origin_folds(previous_value(complete_days(days, keys), keys=keys), keys=keys)
+    return _labelled(rows, [*keys, "fold"], "prev")

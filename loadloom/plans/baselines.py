@@ -7,16 +7,12 @@ from pyspark.sql import functions as F
 
 from loadloom.columns import BASELINES, CHANGE, DATE, MODEL, SERIES
 from loadloom.functions.statistics import accuracy
-from loadloom.operators import evaluation, features, horizon, linear, scaling, splits
+from loadloom.operators import evaluation, horizon, linear, scaling, splits
 from loadloom.plans.preparation import Folds, Holdout
 from loadloom.sources.tables import read_input
 from loadloom.sources.workspace import Workspace
 
 
-def _labelled(days: DataFrame) -> DataFrame:
-    return splits.label_holdout(features.feature_frame(days))
-
-
 def score_baselines(labelled: DataFrame) -> DataFrame:
     """The scores of the three baselines per series."""
     return evaluation.score(evaluation.stack_predictions(linear.forecast_baselines(labelled), BASELINES))
@@ -25,7 +21,7 @@ def score_baselines(labelled: DataFrame) -> DataFrame:
 def linear_fold_forecasts(labelled_folds: DataFrame) -> DataFrame:
     """Long forecasts of each fold's own linear model for its scored test days."""
     test = linear.fit_and_predict(labelled_folds.where("split <> 'val'"), keys=Folds.keys)
-    return splits.after_warm_up(test, keys=Folds.keys).selectExpr(
+    return splits.after_warm_up(test).selectExpr(
         *Folds.keys, f"'linear' AS {MODEL}", "n_train", DATE, "truth", f"prev + fitted_{CHANGE} AS pred"
     )
 
@@ -33,32 +29,32 @@ def linear_fold_forecasts(labelled_folds: DataFrame) -> DataFrame:
 def linear_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit each series' linear model of the change, store it with its scalers, and list the coefficients."""
     workspace = Workspace(spark, output_dir)
-    models = linear.fit_linear(_labelled(workspace.input(data_dir, "daily_history")))
+    models = linear.fit_linear(splits.label_holdout(workspace.input(data_dir, "daily_history")))
     return linear.list_coefficients(workspace.store("linear_models", models))
 
 
 def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the daily test forecasts of the persistence, weekly naive and linear models."""
-    return linear.forecast_baselines(_labelled(read_input(spark, data_dir, "daily_history")))
+    return linear.forecast_baselines(splits.label_holdout(read_input(spark, data_dir, "daily_history")))
 
 
 def baseline_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the three baselines per series on the days the networks are scored on; write the scores as CSV."""
     workspace = Workspace(spark, output_dir)
-    scores = score_baselines(_labelled(workspace.input(data_dir, "daily_history")))
+    scores = score_baselines(splits.label_holdout(workspace.input(data_dir, "daily_history")))
     return workspace.store("baseline_metrics", scores, "csv")
 
 
 def linear_target_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the level, the bias-corrected level and the change as the linear model's target."""
-    forecasts = linear.forecast_both_targets(_labelled(read_input(spark, data_dir, "daily_history")))
+    forecasts = linear.forecast_both_targets(splits.label_holdout(read_input(spark, data_dir, "daily_history")))
     return evaluation.compare_targets(forecasts).drop("correction")
 
 
 def linear_cross_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refit scalers and linear model in each of four rolling yearly folds, and write the fold scores."""
     workspace = Workspace(spark, output_dir)
-    folds = splits.label_folds(features.feature_frame(workspace.input(data_dir, "daily_history")))
+    folds = splits.label_folds(workspace.input(data_dir, "daily_history"))
     scores = linear_fold_forecasts(folds).groupBy(*Folds.keys).agg(F.expr("first(n_train) AS n_train"), *accuracy())
     return workspace.store("linear_fold_scores", scores, "csv")
 
@@ -66,14 +62,14 @@ def linear_cross_validation(spark: SparkSession, data_dir: str, output_dir: str
 def linear_horizon_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each series' last 30 days with its linear model, one step at a time and recursively."""
     days = read_input(spark, data_dir, "daily_history")
-    return horizon.backtest(days, horizon.linear_forecaster(linear.fit_linear(_labelled(days))))
+    return horizon.backtest(days, horizon.linear_forecaster(linear.fit_linear(splits.label_holdout(days))))
 
 
 def outlook_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast the 30 days after each series ends from the newest weather outlook, and write them."""
     workspace = Workspace(spark, output_dir)
     days, outlook = workspace.input(data_dir, "daily_history"), workspace.input(data_dir, "weather_outlook")
-    forecaster = horizon.linear_forecaster(linear.fit_linear(_labelled(days)))
+    forecaster = horizon.linear_forecaster(linear.fit_linear(splits.label_holdout(days)))
     return workspace.store("outlook_forecasts", horizon.forecast_ahead(days, forecaster, outlook).drop("prev"))
 
 
@@ -86,7 +82,6 @@ def pooled_linear_forecast(spark: SparkSession, data_dir: str, output_dir: str |
         return spark.createDataFrame(linear.fit_pooled_linear(rows).items(), "feature STRING, coefficient DOUBLE")
 
     coefficients = dict(holdout.workspace.store("pooled_coefficients", fit).collect())
-    outputs = linear.predict_pooled_linear(rows.where("split = 'test'"), coefficients)
-    scored = splits.after_warm_up(outputs.select(*SERIES, DATE, "split", "prev", "truth", "output"))
-    forecasts = scaling.restore_level(scored.drop("split"), holdout.scalers())
+    outputs = linear.predict_pooled_linear(splits.after_warm_up(rows.where("split = 'test'")), coefficients)
+    forecasts = scaling.restore_level(outputs.select(*SERIES, DATE, "prev", "truth", "output"), holdout.scalers())
     return holdout.workspace.store("pooled_linear_forecasts", forecasts)

@@ -31,7 +31,7 @@ class Holdout:
 
     def labelled(self) -> DataFrame:
         """The unscaled features of the complete days, with ``split``, ``prev`` and ``truth``."""
-        return self.workspace.store(f"{self.prefix}features", lambda: self._label(features.feature_frame(self.days)))
+        return self.workspace.store(f"{self.prefix}features", lambda: self._label(self.days))
 
     def scalers(self) -> DataFrame:
         """Mean and scale of the features and the change."""
@@ -103,9 +103,7 @@ def feature_scalers(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def stored_scalers(workspace: Workspace, days: DataFrame) -> DataFrame:
     """The table of ``Holdout.scalers``, for jobs that have no use for the features themselves."""
-    return workspace.store(
-        "scalers", lambda: scaling.fit_scalers(splits.chronological_split(features.feature_frame(days)))
-    )
+    return workspace.store("scalers", lambda: scaling.fit_scalers(splits.label_holdout(days)))
 
 
 def prepared_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -113,7 +111,7 @@ def prepared_dataset(spark: SparkSession, data_dir: str, output_dir: str | None
     holdout = Holdout.of_history(spark, data_dir, output_dir)
     prepared = holdout.prepared()
     holdout.workspace.write("test_dates", prepared.where("split = 'test'").select(*SERIES, DATE), "csv")
-    return prepared
+    return prepared.drop("split_row")
 
 
 def sequence_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ from loadloom.functions.sql_text import quoted
 from loadloom.sources.folders import Folder
 from loadloom.sources.schemas import INPUTS
 
-_READ_OPTIONS = {"csv": {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"'}}
+# An empty field is null whatever the null marker is. Moving the marker aside keeps a quoted "" as text.
+_READ_OPTIONS = {"csv": {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"', "nullValue": "\0"}}
 _WRITE_OPTIONS = {
     "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 }

@@ -14,6 +14,7 @@ def spark():
     settings = {
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.shuffle.partitions": "8",
         # A zone with clock changes shows up any job that confuses wall-clock time with instants.
         "spark.sql.session.timeZone": "America/New_York",

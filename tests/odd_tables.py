@@ -97,6 +97,7 @@ def hourly_load() -> list[dict]:
         *(row | {"load_mw": NAN} for row in meter_readings(4, 40, datetime(2018, 7, 1), 120)),
         *meter_readings(4, 41, datetime(2018, 7, 6), 24),
         *(row | {"ts": None} for row in meter_readings(5, 50, datetime(2018, 7, 1), 3)),
+        *(row | {"load_mw": None} for row in meter_readings(8, 80, datetime(2018, 7, 1), 3)),
         *meter_readings(6, 60, datetime(2017, 11, 1), 260 * 24, step=24),
     ]
 
