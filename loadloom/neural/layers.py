@@ -1,14 +1,16 @@
 """Forward and backward pass over one batch of sequences.
 
-Cells follow Hochreiter and Schmidhuber 1997 (LSTM) and Cho et al. 2014 (GRU); normalisation follows
-Ioffe and Szegedy 2015. Activations are laid out as (channel, step, sample), which keeps every gate of
-a step contiguous and makes each weight gradient one matrix product.
+Convolution and normalisation (Ioffe and Szegedy 2015) work on (channel, step, sample) arrays, and the
+recurrent layers on (step, channel, sample) ones.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 
+from loadloom.neural.cells import Gru, Lstm
 from loadloom.neural.weights import CONV_WIDTH, HIDDEN_UNITS, Weights
 
 NORM_EPSILON = 1e-5
@@ -16,68 +18,12 @@ NORM_MOMENTUM = 0.1
 SCORING_BATCH = 64
 
 
-def _logistic_of_double(halved: np.ndarray) -> None:
-    """In place, by logistic(2x) = (1 + tanh x) / 2, which cannot overflow."""
-    np.tanh(halved, out=halved)
-    halved *= 0.5
-    halved += 0.5
-
-
-def _lstm_step(gates, memory):
-    _logistic_of_double(gates[:3])
-    admit, keep, emit, candidate = gates
-    np.tanh(candidate, out=candidate)
-    added, kept = admit * candidate, keep * memory
-    memory = added + kept
-    squashed = np.tanh(memory)
-    hidden = emit * squashed
-
-    def backward(d_hidden, d_memory):
-        d_memory += d_hidden * (emit - hidden * squashed)
-        d_earlier = d_memory * keep
-        np.multiply(admit - added * candidate, d_memory, out=candidate)
-        np.subtract(1, gates[:3], out=gates[:3])
-        np.multiply(admit, added * d_memory, out=admit)
-        np.multiply(keep, kept * d_memory, out=keep)
-        np.multiply(emit, hidden * d_hidden, out=emit)
-        return d_earlier
-
-    return hidden, memory, backward
-
-
-def _gru_step(gates, earlier):
-    _logistic_of_double(gates[:2])
-    reset, update, from_input, from_state = gates
-    recalled = reset * from_state
-    candidate = np.tanh(from_input + recalled)
-    retained = update * (earlier - candidate)
-    hidden = candidate + retained
-
-    def backward(d_hidden, d_carried):
-        d_hidden = d_hidden + d_carried
-        d_earlier = d_hidden * update
-        d_candidate = d_hidden - d_earlier
-        np.multiply(d_candidate, retained, out=update)
-        np.multiply(d_candidate, 1 - candidate * candidate, out=from_input)
-        np.multiply(from_input, reset, out=from_state)
-        np.multiply(from_input - from_state, recalled, out=reset)
-        return d_earlier
-
-    return hidden, hidden, backward
-
-
-# Per cell: its step, which of the four gate slots the stored input and state blocks feed, and how many
-# leading slots are logistic. A step's backward function overwrites the slots with their gradients.
-_LSTM = (_lstm_step, [0, 1, 3, 2], [0, 1, 3, 2], 3)
-_GRU = (_gru_step, [0, 1, 2], [0, 1, 3], 2)
-
-
-class Pass:
-    """One trip through a network. Given ``gradient`` it trains: dropout, batch statistics, ``backward``."""
+class Network:
+    """Runs ``weights`` on batches. Given ``gradient`` it trains: dropout, batch statistics, ``backward``."""
 
     def __init__(self, weights: Weights, gradient: Weights | None = None, dropout: float = 0.0, rng=None):
         self.weights, self.gradient, self.dropout, self.rng = weights, gradient, dropout, rng
-        self._undo = []
+        self._undo, self._directions = [], {}
 
     def forward(self, sequences: np.ndarray) -> np.ndarray:
         """One output for each (step, feature) matrix of the batch."""
@@ -134,7 +80,7 @@ class Pass:
             return x
         draws = self.rng.bit_generator.random_raw(x.size // 4 + 1).view(np.uint16)[: x.size].reshape(x.shape)
         mask = (draws >= int(self.dropout * 2**16)) * x.dtype.type(1 / (1 - self.dropout))
-        return self._record(x * mask, lambda d: d * mask)
+        return self._record(np.multiply(x, mask, x), lambda d: np.multiply(d, mask, mask))
 
     def _normalise(self, name, x):
         flat = x.reshape(len(x), -1)
@@ -158,82 +104,40 @@ class Pass:
         output = standard * gain[:, None] + self.weights[f"{name}.shift"][:, None]
         return self._record(output.reshape(x.shape), backward)
 
+    def _recur(self, name, x):
+        if (name, x.shape) not in self._directions:
+            cell = Gru if self.weights.architecture == "bigru" else Lstm
+            self._directions[name, x.shape] = cell(name, x.shape, x.dtype)
+        direction = self._directions[name, x.shape]
+        return direction.forward(self.weights, x, self.gradient is not None), partial(direction.backward, self.gradient)
+
     def _both_directions(self, x):
         x = x.swapaxes(0, 1)
-        states, undo = self._recur({"rnn1f": x, "rnn1b": x[::-1]})
+        (ahead, undo_ahead), (back, undo_back) = self._recur("rnn1f", x), self._recur("rnn1b", x[::-1])
 
         def backward(d):
-            d_inputs = undo(np.stack([d[:, :HIDDEN_UNITS], d[::-1, HIDDEN_UNITS:]], axis=1), bool(self._undo))
-            return (d_inputs[:, 0] + d_inputs[::-1, 1]).swapaxes(0, 1)
+            needed = bool(self._undo)
+            d_ahead, d_back = undo_ahead(d[:, :HIDDEN_UNITS], needed), undo_back(d[::-1, HIDDEN_UNITS:], needed)
+            return (d_ahead + d_back[::-1]).swapaxes(0, 1) if needed else None
 
-        return self._record(np.concatenate([states[:, 0], states[::-1, 1]], axis=1), backward)
+        return self._record(np.concatenate([ahead, back[::-1]], axis=1), backward)
 
     def _newest_state(self, x):
         """Only the newest step is read, and there the backward direction has taken a single step."""
-        ahead, undo_ahead = self._recur({"rnn2f": x})
-        back, undo_back = self._recur({"rnn2b": x[-1:]})
+        (ahead, undo_ahead), (back, undo_back) = self._recur("rnn2f", x), self._recur("rnn2b", x[-1:])
 
         def backward(d):
-            d_inputs = undo_ahead(d[None, None, :HIDDEN_UNITS])[:, 0]
-            d_inputs[-1] += undo_back(d[None, None, HIDDEN_UNITS:])[0, 0]
+            d_inputs = undo_ahead(d[None, :HIDDEN_UNITS])
+            d_inputs[-1:] += undo_back(d[None, HIDDEN_UNITS:])
             return d_inputs
 
-        return self._record(np.concatenate([ahead[-1, 0], back[0, 0]]), backward)
-
-    def _recur(self, inputs):
-        """Run the named directions in lanes side by side, with one product of [state, input, 1] per step."""
-        step, input_slots, state_slots, n_logistic = _GRU if self.weights.architecture == "bigru" else _LSTM
-        steps, width, batch = next(iter(inputs.values())).shape
-        units, lanes, dtype = HIDDEN_UNITS, len(inputs), self.weights.flat.dtype
-        places = {
-            "wx": (input_slots, slice(units, -1)),
-            "wh": (state_slots, slice(0, units)),
-            "bx": (input_slots, slice(-1, None)),
-            "bh": (state_slots, slice(-1, None)),
-        }
-        fused = np.zeros((lanes, 4, units, units + width + 1), dtype)
-        joined = np.empty((steps + 1, lanes, units + width + 1, batch), dtype)
-        joined[0, :, :units], joined[:, :, -1] = 0, 1
-        for lane, (name, x) in enumerate(inputs.items()):
-            joined[:-1, lane, units:-1] = x
-            for role, (slots, columns) in places.items():
-                blocks = self.weights[f"{name}.{role}"].reshape(len(slots), units, -1)
-                fused[lane, slots, :, columns] = fused[lane, slots, :, columns] + blocks if role == "bh" else blocks
-        halved = fused.swapaxes(0, 1).copy()
-        halved[:n_logistic] *= 0.5
-
-        carried, trail = np.zeros((lanes, units, batch), dtype), []
-        for t in range(steps):
-            gates = halved @ joined[t]
-            joined[t + 1, :, :units], carried, step_back = step(gates, carried)
-            if self.gradient is not None:
-                trail.append((gates, step_back))
-
-        def backward(d_newest, to_inputs=True):
-            """``d_newest`` is the derivative by the outputs of the last steps; earlier ones are unused."""
-            d_outputs = list(d_newest)
-            transposed = fused.reshape(lanes, 4 * units, -1)[:, :, : -1 if to_inputs else units].swapaxes(1, 2)
-            d_joined = np.empty((steps + 1, *transposed.shape[:2], batch), dtype)
-            d_joined[steps], d_carried = 0, np.zeros((lanes, units, batch), dtype)
-            d_fused = np.zeros((lanes, 4 * units, units + width + 1), dtype)
-            for t in reversed(range(steps)):
-                gates, step_back = trail.pop()
-                d_carried = step_back(d_joined[t + 1, :, :units] + (d_outputs.pop() if d_outputs else 0), d_carried)
-                d_gates = gates.swapaxes(0, 1).reshape(lanes, -1, batch)
-                np.matmul(transposed, d_gates, out=d_joined[t])
-                d_fused += d_gates @ joined[t].swapaxes(1, 2).copy()
-            for name, d_lane in zip(inputs, d_fused.reshape(fused.shape)):
-                for role, (slots, columns) in places.items():
-                    self.gradient[f"{name}.{role}"] = d_lane[slots, :, columns]
-            return d_joined[:-1, :, units:]
-
-        return joined[1:, :, :units], backward
+        return self._record(np.concatenate([ahead[-1], back[0]]), backward)
 
 
 def predict(weights: Weights, sequences: np.ndarray) -> np.ndarray:
     """Outputs for any number of sequences, without dropout and with the stored normalisation."""
-    outputs = np.empty(len(sequences))
+    network, outputs = Network(weights), np.empty(len(sequences))
     for start in range(0, len(sequences), SCORING_BATCH):
         batch = slice(start, start + SCORING_BATCH)
-        outputs[batch] = Pass(weights).forward(sequences[batch])
+        outputs[batch] = network.forward(sequences[batch])
     return outputs

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from loadloom.neural.descent import Descent, TrainingSettings
-from loadloom.neural.layers import Pass, predict
+from loadloom.neural.layers import Network, predict
 from loadloom.neural.weights import ARCHITECTURES, Weights, trainable_shapes
 from loadloom.operators.networks import EarlyStopping
 from tests.brute_force import named_tensors, network_output
@@ -43,9 +43,9 @@ def test_gradients_match_finite_differences(architecture, batch):
 
     def loss_and_gradient(flat):
         gradient = Weights(architecture, 5, np.float64)
-        trip = Pass(Weights.from_flat(architecture, 5, flat), gradient, 0.25, np.random.default_rng(3))
-        error = trip.forward(sequences) - targets
-        trip.backward(2 * error)
+        network = Network(Weights.from_flat(architecture, 5, flat), gradient, 0.25, np.random.default_rng(3))
+        error = network.forward(sequences) - targets
+        network.backward(2 * error)
         return error @ error, gradient.flat
 
     gradient = loss_and_gradient(weights.flat)[1]
