@@ -15,13 +15,13 @@ from loadloom.plans.study import STAGES
 from loadloom.plans.training import ROUTINE_TRAINING
 from loadloom.session import build_session
 from loadloom.sources.tables import read_table, write_table
+from loadloom.streaming.batches import Pace
 
 # The flag and its argparse settings for each optional job parameter.
 _OPTIONS = {
     "output_dir": ("--output", {"help": "folder for the job's tables; run again with it to resume"}),
     "stage": ("--stage", {"choices": STAGES, "help": "run only this stage and what it needs"}),
     "merged_path": ("--merged", {"help": "start from this stored merged dataset"}),
-    "files_per_batch": ("--files-per-batch", {"type": int, "help": "most input files in one batch"}),
     "first_load_before": ("--first-load-before", {"type": datetime.fromisoformat, "help": "end of the first load"}),
 }
 
@@ -43,6 +43,9 @@ def _parser() -> argparse.ArgumentParser:
             full = TrainingSettings() if usual is ROUTINE_TRAINING else usual
             command.set_defaults(settings=full)
             command.add_argument("--epoch-limit", type=int, default=full.epoch_limit, help="default: %(default)s")
+        if "pace" in parameters:
+            command.add_argument("--files-per-batch", type=int, help="most input files in one batch")
+            command.add_argument("--interval", help='keep running, with a batch this often, such as "5 minutes"')
     return parser
 
 
@@ -52,6 +55,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, result_path, file_format = (options.pop(name) for name in ("job", "result", "format"))
     if "settings" in options:
         options["settings"] = replace(options["settings"], epoch_limit=options.pop("epoch_limit"))
+    if "interval" in options:
+        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("loadloom").setLevel(logging.INFO)
 

@@ -32,7 +32,6 @@ MEASURES = LOAD_COLUMNS + WEATHER_COLUMNS
 DATE_PARTS = ("year", "month", "day", "dayofweek", "dayofyear", "quarter", "weekofyear")
 DAY_FLAGS = ("is_weekend", "is_holiday", "is_workday")
 CYCLIC_CODES = ("month_sin", "month_cos", "dayofweek_sin", "dayofweek_cos")
-CALENDAR_COLUMNS = (*DATE_PARTS, "season", *DAY_FLAGS, *CYCLIC_CODES)
 
 HISTORY_FEATURES = (
     *(f"lag_{lag}" for lag in LAGS),

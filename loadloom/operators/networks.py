@@ -5,6 +5,7 @@ Tasks receive flat rows and cut sequences as views, so no row is shuffled once p
 
 from __future__ import annotations
 
+import math
 import time
 
 import numpy as np
@@ -29,7 +30,10 @@ MODEL_SCHEMA = (
     f"{MODEL} STRING, params BIGINT, training_time DOUBLE, epoch_limit INT, best_epoch INT, "
     f"history {HISTORY}, tensors {TENSORS}"
 )
+
+# Several waves of tasks even out the load. The row limit bounds the work lost with an executor.
 TRAINING_WAVES = 8
+ROWS_PER_TRAINING_TASK = 100_000
 
 # The flat weights of each architecture, sent to every executor once.
 SharedNetworks = Broadcast[dict[str, np.ndarray]]
@@ -105,9 +109,11 @@ def fit_networks(
     sizes = prepared.groupBy(*keys).agg(
         *(F.expr(f"count_if(split = '{split}') AS _{split}") for split in ("train", "val", "test"))
     )
+    learning = prepared.where("split <> 'test'")
+    tasks_by_size = math.ceil(learning.count() * len(architectures) / ROWS_PER_TRAINING_TASK)
+    tasks = max(task_count(prepared.sparkSession, TRAINING_WAVES), tasks_by_size)
     fits = (
-        prepared.where("split <> 'test'")
-        .join(sizes.where(f"least(_train, _val, _test) > {SEQUENCE_LENGTH}"), list(keys))
+        learning.join(sizes.where(f"least(_train, _val, _test) > {SEQUENCE_LENGTH}"), list(keys))
         .selectExpr(
             *map(quoted, keys),
             "_train",
@@ -117,7 +123,7 @@ def fit_networks(
             "target",
             *(f"float({name}) AS {name}" for name in FEATURES),
         )
-        .repartitionByRange(task_count(prepared.sparkSession, TRAINING_WAVES), F.desc("_train"), *keys, MODEL)
+        .repartitionByRange(tasks, F.desc("_train"), *keys, MODEL)
     )
     return fits.groupBy("_train", *keys, MODEL).applyInArrow(fit, schema)
 

@@ -7,12 +7,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.columns import DATE, LOAD_COLUMNS, SERIES
+from loadloom.columns import DATE, LOAD_COLUMNS, SERIES, Names
 from loadloom.operators import rollup
 from loadloom.operators.ranking import newest
+from loadloom.operators.skew import join_group_figures
 from loadloom.session import side_by_side
 from loadloom.sources import load_csv
-from loadloom.sources.schemas import INPUTS, LOAD
+from loadloom.sources.schemas import DAILY_LOAD, INPUTS
 from loadloom.sources.tables import read_input
 from loadloom.sources.versioned import AppendTable, UpsertTable
 from loadloom.sources.workspace import Workspace
@@ -21,7 +22,6 @@ FIRST_LOAD_BEFORE = datetime(2018, 7, 15)
 
 SERIES_DAY = [*SERIES, DATE]
 METER_HOUR = [*rollup.METER, "ts"]
-_DAY_SCHEMA = f"series_id BIGINT, {DATE} DATE, {LOAD}"
 
 
 class RefreshedLoad:
@@ -32,7 +32,7 @@ class RefreshedLoad:
     """
 
     def __init__(self, workspace: Workspace):
-        schema = f"{_DAY_SCHEMA}, n_readings BIGINT, n_values BIGINT, first_batch INT, last_batch INT"
+        schema = f"{DAILY_LOAD}, n_readings BIGINT, n_values BIGINT, first_batch INT, last_batch INT"
         self.table = UpsertTable(workspace, "refreshed_daily_load", schema, SERIES_DAY)
 
     @property
@@ -87,14 +87,15 @@ class CorrectedLoad:
     def __init__(self, workspace: Workspace):
         self.workspace = workspace
         reading_schema = f"{INPUTS['hourly_load']}, file_id BIGINT"
+        day_schema = f"{DAILY_LOAD}, n_readings BIGINT, n_corrected BIGINT"
         self.readings = UpsertTable(workspace, "corrected_readings", reading_schema, METER_HOUR)
-        self.days = UpsertTable(workspace, "corrected_daily_load", f"{_DAY_SCHEMA}, n_corrected BIGINT", SERIES_DAY)
+        self.days = UpsertTable(workspace, "corrected_daily_load", day_schema, SERIES_DAY)
         self.rejects = AppendTable(workspace, "correction_rejects", load_csv.REJECT_SCHEMA)
         self.merged_files = AppendTable(workspace, "merged_files", load_csv.LEDGER_SCHEMA)
 
     @staticmethod
-    def _roll_up(dated: DataFrame) -> DataFrame:
-        return rollup.daily_rollup(dated, F.expr("count(file_id) AS n_corrected"))
+    def _roll_up(dated: DataFrame, keys: Names = SERIES) -> DataFrame:
+        return rollup.daily_rollup(dated, F.expr("count(file_id) AS n_corrected"), keys=keys)
 
     def start_from(self, readings: DataFrame) -> None:
         """Store the uncorrected readings and days as batch 0."""
@@ -117,20 +118,31 @@ class CorrectedLoad:
         if was_stopped:
             self.merge(files)
 
+    def _corrections_in_force(self) -> DataFrame:
+        return self.readings.read().where("file_id IS NOT NULL")
+
     def _apply(self, lines: DataFrame, version: int) -> None:
-        offered = load_csv.valid_readings(lines).where("load_mw IS NOT NULL")
-        earlier = self.readings.read().where("file_id IS NOT NULL").join(offered, METER_HOUR, "left_semi")
-        winners = newest(offered.unionByName(earlier), METER_HOUR, ["received_at", "file_id"], keep_ties=True)
+        offered = rivals = load_csv.valid_readings(lines).where("load_mw IS NOT NULL")
+        if self.merged_files.versions:
+            rivals = offered.unionByName(self._corrections_in_force().join(offered, METER_HOUR, "left_semi"))
+        winners = newest(rivals, METER_HOUR, ["received_at", "file_id"], keep_ties=True)
         side_by_side(
             self.workspace.spark,
             lambda: self.readings.write(winners, version),
             lambda: self.rejects.write(load_csv.rejects(lines), version),
         )
-        touched = rollup.dated_readings(offered).select(*SERIES_DAY).distinct()
-        affected = rollup.dated_readings(self.readings.read()).join(touched, SERIES_DAY, "left_semi")
-        self.days.write(self._roll_up(affected), version)
+        self.days.write(self._roll_up_again(rollup.dated_readings(offered).select(*SERIES_DAY).distinct()), version)
         self.merged_files.write(load_csv.file_ledger(lines), version)
 
+    def _roll_up_again(self, touched: DataFrame) -> DataFrame:
+        """Original readings are cut to the touched days and summed per meter hour before they meet corrections."""
+        sizes = self.days.batch(0).select(*SERIES_DAY, "n_readings").join(touched, SERIES_DAY, "left_semi")
+        originals = join_group_figures(rollup.dated_readings(self.readings.batch(0)), sizes, SERIES_DAY, "n_readings")
+        corrections = rollup.dated_readings(self._corrections_in_force()).join(touched, SERIES_DAY, "left_semi")
+        corrected = self._roll_up(corrections, METER_HOUR)
+        hours = self._roll_up(originals, METER_HOUR).join(corrected, METER_HOUR, "left_anti").unionByName(corrected)
+        return rollup.combine_rollups(hours, F.expr("sum(n_corrected) AS n_corrected"))
+
 
 def load_corrections_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge corrected CSV exports into the stored readings, and roll up again only the days they touch."""
@@ -138,4 +150,4 @@ def load_corrections_merge(spark: SparkSession, data_dir: str, output_dir: str |
     load = CorrectedLoad(workspace)
     load.start_from(workspace.input(data_dir, "hourly_load"))
     load.merge(read_input(spark, data_dir, "load_files"))
-    return load.days.read()
+    return load.days.read().drop("n_readings")

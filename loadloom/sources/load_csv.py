@@ -12,7 +12,8 @@ HEADER_PATTERN = r"\A\x{FEFF}? *Datetime *,[^,\n]*_MW *(\r?\n|\z)"
 NUMBER_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 MISSING_MARKS = ("", "NA", "NaN")
 
-READING_SCHEMA = "file_id BIGINT, series_id BIGINT, meter_id BIGINT, ts TIMESTAMP_NTZ, load_mw DOUBLE"
+LINE_SCHEMA = ("ts TIMESTAMP_NTZ", "load_mw DOUBLE")
+READING_SCHEMA = f"file_id BIGINT, series_id BIGINT, meter_id BIGINT, {', '.join(LINE_SCHEMA)}"
 REJECT_SCHEMA = "file_id BIGINT, series_id BIGINT, meter_id BIGINT, line_no INT, line STRING, fault STRING"
 LEDGER_SCHEMA = (
     "file_id BIGINT, series_id BIGINT, is_accepted INT, n_valid BIGINT, n_missing BIGINT, n_rejected BIGINT, "
@@ -45,7 +46,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
     )
     fault = (
         F.when(F.expr("_index = 0"), F.col("_file_fault"))
-        .when(F.size("_fields") != 2, "wrong_field_count")
+        .when(F.size("_fields") != len(LINE_SCHEMA), "wrong_field_count")
         .when(F.isnull("ts"), "bad_time")
         .when(F.isnull("load_mw") & ~F.col("_value").isin(*MISSING_MARKS), "bad_number")
     )

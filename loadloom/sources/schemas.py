@@ -1,15 +1,15 @@
-"""Declared schemas of the input tables. Nothing is inferred from data."""
+"""Declared schemas of the input tables and the stage tables made from them. Nothing is inferred from data."""
 
-from loadloom.columns import LOAD_COLUMNS, WEATHER_COLUMNS, Names
+from loadloom.columns import CYCLIC_CODES, DATE_PARTS, DAY_FLAGS, LOAD_COLUMNS, WEATHER_COLUMNS, Names
 
 
-def doubles(names: Names) -> str:
-    """Schema text for columns of type DOUBLE."""
-    return ", ".join(f"{name} DOUBLE" for name in names)
+def of_type(data_type: str, names: Names) -> str:
+    """Schema text for columns that share a type."""
+    return ", ".join(f"{name} {data_type}" for name in names)
 
 
-LOAD = doubles(LOAD_COLUMNS)
-WEATHER = doubles(WEATHER_COLUMNS)
+LOAD = of_type("DOUBLE", LOAD_COLUMNS)
+WEATHER = of_type("DOUBLE", WEATHER_COLUMNS)
 TENSORS = "ARRAY<STRUCT<tensor: STRING, dims: ARRAY<INT>, weights: ARRAY<DOUBLE>>>"
 
 INPUTS = {
@@ -30,3 +30,10 @@ INPUTS = {
     ),
     "saved_networks": f"model_name STRING, tensors {TENSORS}",
 }
+
+DAILY_LOAD = f"series_id BIGINT, cal_date DATE, {LOAD}"
+STATION_WEATHER = f"station_id BIGINT, cal_date DATE, {WEATHER}"
+CALENDAR = (
+    f"cal_date DATE, {of_type('INT', DATE_PARTS)}, season STRING, {of_type('INT', DAY_FLAGS)}, "
+    f"{of_type('DOUBLE', CYCLIC_CODES)}"
+)

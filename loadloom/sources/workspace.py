@@ -61,10 +61,10 @@ class Workspace:
             self.folder.write_record(f"{name}/{_RECEIPT}", receipt)
             log.info("wrote %s/%s/%s", self.folder.path, name, attempt)
 
-    def read(self, name: str) -> DataFrame:
-        """A finished stage, under the schema that was declared when it was written."""
+    def read(self, name: str, declared: str | None = None) -> DataFrame:
+        """A finished stage, under a ``declared`` schema or else the one it was written with."""
         receipt = self.receipt(name)
-        schema = StructType.fromJson(receipt["schema"])
+        schema = StructType.fromDDL(declared) if declared else StructType.fromJson(receipt["schema"])
         rows = read_table(self.spark, receipt["path"], schema, receipt["format"])
         return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 

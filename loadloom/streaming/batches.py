@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,18 @@ STATE_DEFAULTS = {
 }
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes its input.
+
+    It stops once it has taken all that has arrived. With an ``interval`` such as "5 minutes" it looks
+    for new files that often instead, until its query is stopped.
+    """
+
+    files_per_batch: int | None = None
+    interval: str | None = None
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]
@@ -39,8 +52,8 @@ def reused(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def drain(stream: DataFrame, table: AppendTable, write: Callable[[DataFrame, int], None]) -> DataFrame:
-    """Pass all that has arrived to ``write`` batch by batch, and return ``table``, which ``write`` fills last.
+def run_stream(stream: DataFrame, table: AppendTable, write: Callable[[DataFrame, int], None], pace: Pace) -> DataFrame:
+    """Pass the stream to ``write`` batch by batch, then return ``table``, which ``write`` must fill last.
 
     After a failure Spark replays the last batch under its old number, and versioned tables ignore a
     number they already hold. Together that makes every input row count once.
@@ -57,7 +70,7 @@ def drain(stream: DataFrame, table: AppendTable, write: Callable[[DataFrame, int
         stream.writeStream.outputMode("update")
         .foreachBatch(write_once)
         .option("checkpointLocation", f"{table.workspace.folder.path}/checkpoints/{table.name}")
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": pace.interval} if pace.interval else {"availableNow": True}))
     )
     with _defaults(stream.sparkSession, STATE_DEFAULTS):
         query = writer.start()

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadloom.columns import DATE
 from loadloom.operators.ranking import newest
 from loadloom.sources import load_csv, weather_json
-from loadloom.sources.schemas import INPUTS, WEATHER
+from loadloom.sources.schemas import INPUTS, STATION_WEATHER
 from loadloom.sources.tables import stream_input
 from loadloom.sources.versioned import AppendTable, UpsertTable
 from loadloom.sources.workspace import Workspace
-from loadloom.streaming.batches import drain, reused
+from loadloom.streaming.batches import Pace, reused, run_stream
 
 
 def stream_load_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Ingest load CSV files as they arrive, each exactly once, and return the ledger of what each gave."""
     workspace = Workspace(spark, output_dir)
@@ -29,7 +28,7 @@ def stream_load_files(
             rejects.write(load_csv.rejects(lines), batch)
             ledger.write(load_csv.file_ledger(lines), batch)
 
-    return drain(stream_input(spark, data_dir, "load_files", files_per_batch), ledger, write)
+    return run_stream(stream_input(spark, data_dir, "load_files", pace.files_per_batch), ledger, write, pace)
 
 
 def _newest_figures(stored: DataFrame, offered: DataFrame) -> DataFrame:
@@ -37,11 +36,11 @@ def _newest_figures(stored: DataFrame, offered: DataFrame) -> DataFrame:
 
 
 def stream_weather_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the daily weather current from a stream of responses; a late, older one replaces nothing."""
     workspace = Workspace(spark, output_dir)
-    schema = f"station_id BIGINT, {DATE} DATE, {WEATHER}, response_id BIGINT, fetched_at TIMESTAMP_NTZ"
+    schema = f"{STATION_WEATHER}, response_id BIGINT, fetched_at TIMESTAMP_NTZ"
     weather = UpsertTable(workspace, "current_weather", schema, weather_json.STATION_DAY)
     unusable = AppendTable(workspace, "streamed_unusable_responses", f"{INPUTS['weather_responses']}, fault STRING")
 
@@ -50,4 +49,4 @@ def stream_weather_upsert(
             unusable.write(weather_json.unusable_responses(decoded), batch)
             weather.merge(weather_json.daily_weather(decoded), _newest_figures, batch)
 
-    return drain(stream_input(spark, data_dir, "weather_responses", files_per_batch), weather, write)
+    return run_stream(stream_input(spark, data_dir, "weather_responses", pace.files_per_batch), weather, write, pace)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,29 +13,28 @@ from loadloom.functions.statistics import accuracy
 from loadloom.operators import horizon
 from loadloom.operators.evaluation import scorable
 from loadloom.operators.history import HISTORY_REACH, history_of_next_day
-from loadloom.plans.preparation import stored_scalers
-from loadloom.sources.networks import restore_networks
-from loadloom.sources.schemas import doubles
+from loadloom.plans.scoring import stored_lstm
+from loadloom.sources.schemas import of_type
 from loadloom.sources.tables import read_input, stream_input
 from loadloom.sources.versioned import UpsertTable
 from loadloom.sources.workspace import Workspace
-from loadloom.streaming.batches import drain
+from loadloom.streaming.batches import Pace, run_stream
 from loadloom.streaming.recent_days import recent_days
 
 
 def stream_history_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the lag and rolling features of each series' next day current as daily records stream in."""
     workspace = Workspace(spark, output_dir)
-    schema = f"series_id BIGINT, last_date DATE, n_days BIGINT, {doubles(HISTORY_FEATURES)}"
+    schema = f"series_id BIGINT, last_date DATE, n_days BIGINT, {of_type('DOUBLE', HISTORY_FEATURES)}"
     table = UpsertTable(workspace, "next_day_features", schema, SERIES)
-    recent = recent_days(stream_input(spark, data_dir, "daily_history", files_per_batch), HISTORY_REACH, [TOTAL])
-    return drain(recent, table, lambda days, batch: table.write(history_of_next_day(days), batch))
+    recent = recent_days(stream_input(spark, data_dir, "daily_history", pace.files_per_batch), HISTORY_REACH, [TOTAL])
+    return run_stream(recent, table, lambda days, batch: table.write(history_of_next_day(days), batch), pace)
 
 
 def stream_next_day_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Issue a new day-ahead forecast from the stored LSTM whenever a series gets daily records.
 
@@ -41,24 +43,28 @@ def stream_next_day_forecast(
     workspace = Workspace(spark, output_dir)
     schema = f"series_id BIGINT, {DATE} DATE, prev DOUBLE, pred DOUBLE"
     table = UpsertTable(workspace, "next_day_forecasts", schema, SERIES)
-    forecaster = horizon.network_forecaster(
-        restore_networks(workspace.input(data_dir, "saved_networks"), ["bilstm"]),
-        stored_scalers(workspace, read_input(spark, data_dir, "daily_history")),
-    )
+    forecaster = stored_lstm(workspace, data_dir, read_input(spark, data_dir, "daily_history"))
 
     def write(days: DataFrame, batch: int) -> None:
         table.write(horizon.forecast_ahead(days, forecaster, horizon=1), batch)
 
-    days = stream_input(spark, data_dir, "daily_history", files_per_batch)
-    return drain(recent_days(days, forecaster.reach, [TOTAL, *WEATHER_COLUMNS]), table, write)
+    days = stream_input(spark, data_dir, "daily_history", pace.files_per_batch)
+    return run_stream(recent_days(days, forecaster.reach, [TOTAL, *WEATHER_COLUMNS]), table, write, pace)
+
+
+def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming deduplication shuffles every row, so a flood of copies is thinned out where it is read."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
 def stream_forecast_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the scores per series, model and stage current as forecasts are logged; copies count once."""
     workspace, by = Workspace(spark, output_dir), [*SERIES, MODEL, "stage"]
-    forecasts = scorable(stream_input(spark, data_dir, "forecast_log", files_per_batch)).dropDuplicates([*by, DATE])
+    log = scorable(stream_input(spark, data_dir, "forecast_log", pace.files_per_batch)).drop("fold")
+    forecasts = log.mapInArrow(_without_local_copies, log.schema).dropDuplicates([*by, DATE])
     scores = forecasts.groupBy(*by).agg(F.max(DATE).alias("last_date"), *accuracy())
     table = UpsertTable(workspace, "current_scores", scores.schema.toNullable().toDDL(), by)
-    return drain(scores, table, table.write)
+    return run_stream(scores, table, table.write, pace)

@@ -9,23 +9,22 @@ from loadloom.columns import DATE, SERIES, TOTAL
 from loadloom.functions.weather import degree_days
 from loadloom.operators import rollup
 from loadloom.plans.ingest import stored_weather
-from loadloom.sources.schemas import LOAD, doubles
+from loadloom.sources.schemas import DAILY_LOAD, of_type
 from loadloom.sources.tables import stream_input
 from loadloom.sources.versioned import UpsertTable
 from loadloom.sources.weather_json import STATION_DAY
 from loadloom.sources.workspace import Workspace
-from loadloom.streaming.batches import drain
+from loadloom.streaming.batches import Pace, run_stream
 
 
 def stream_daily_rollup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each series' daily load current from a stream of readings, however late they are."""
     workspace = Workspace(spark, output_dir)
-    schema = f"series_id BIGINT, {DATE} DATE, {LOAD}, n_readings BIGINT"
-    table = UpsertTable(workspace, "current_daily_load", schema, [*SERIES, DATE])
-    readings = rollup.dated_readings(stream_input(spark, data_dir, "hourly_load", files_per_batch))
-    return drain(rollup.daily_rollup(readings), table, table.write)
+    table = UpsertTable(workspace, "current_daily_load", f"{DAILY_LOAD}, n_readings BIGINT", [*SERIES, DATE])
+    readings = rollup.dated_readings(stream_input(spark, data_dir, "hourly_load", pace.files_per_batch))
+    return run_stream(rollup.daily_rollup(readings), table, table.write, pace)
 
 
 def _sum_by_station(days: DataFrame, *shared: str) -> DataFrame:
@@ -33,14 +32,14 @@ def _sum_by_station(days: DataFrame, *shared: str) -> DataFrame:
 
 
 def stream_station_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Follow daily load against temperature and degree days per weather station as readings stream in.
 
     A batch is rolled up per series before it meets the register, so a large series cannot skew the join.
     """
     workspace, temperatures = Workspace(spark, output_dir), ("tavg", "hdd", "cdd")
-    schema = f"station_id BIGINT, {DATE} DATE, n_readings BIGINT, {doubles([TOTAL, *temperatures])}"
+    schema = f"station_id BIGINT, {DATE} DATE, n_readings BIGINT, {of_type('DOUBLE', [TOTAL, *temperatures])}"
     table = UpsertTable(workspace, "current_station_load", schema, STATION_DAY)
     register = workspace.input(data_dir, "load_series").where("station_id IS NOT NULL")
     weather = stored_weather(workspace, data_dir).withColumns(degree_days()).select(*STATION_DAY, *temperatures)
@@ -52,5 +51,5 @@ def stream_station_load(
         station_days = _sum_by_station(rollup.daily_rollup(readings).join(register, list(SERIES)))
         table.merge(station_days.join(weather, list(STATION_DAY), "left"), add, batch)
 
-    readings = rollup.dated_readings(stream_input(spark, data_dir, "hourly_load", files_per_batch))
-    return drain(readings.select(*SERIES, DATE, "load_mw"), table, write)
+    readings = rollup.dated_readings(stream_input(spark, data_dir, "hourly_load", pace.files_per_batch))
+    return run_stream(readings.select(*SERIES, DATE, "load_mw"), table, write, pace)

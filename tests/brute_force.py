@@ -214,7 +214,7 @@ class Expected:
     def linear_horizon_backtest(self):
         return pd.concat(last_30(series.days, series.linear_change) for series in self.series)
 
-    def outlook_forecast(self):
+    def _ahead(self, change_of):
         forecasts = []
         for series in self.series:
             issues = self.outlook[self.outlook.series_id == series.key["series_id"]].sort_values("issued_at")
@@ -223,9 +223,15 @@ class Expected:
                 latest = issues.drop_duplicates("cal_date", keep="last")[["cal_date", *WEATHER_COLUMNS]]
                 ahead = pd.DataFrame(series.key | {"cal_date": dates}).merge(latest, how="left")
                 days = with_features(pd.concat([series.raw, ahead]), self.calendar)
-                forecasts.append(last_30(days, series.linear_change))
+                forecasts.append(last_30(days, change_of(series)))
         return pd.concat(forecasts).drop(columns=["truth", "onestep_pred"]).rename(columns={"recursive_pred": "pred"})
 
+    def outlook_forecast(self):
+        return self._ahead(lambda series: series.linear_change)
+
+    def network_outlook_forecast(self):
+        return self._ahead(lambda series: series.network_change(self.networks["bilstm"]))
+
     @cache
     def saved_network_forecasts(self):
         return pd.concat(

@@ -117,6 +117,7 @@ def weather_body(start: date, days: int, seed: int = 0, **replaced) -> str:
 def weather_responses() -> list[dict]:
     march = weather_body(date(2018, 3, 8), 5, seed=1)
     odd_times = ["2018-03-10", "2018-02-30", None, "2018-3-11", "2018-03-12 ", "2018-03-10"]
+    # The broken bodies are made up for the test.
     answers = [
         (100, 1, 200, weather_body(date(2017, 11, 4), 280)),
         (100, 2, 200, weather_body(date(2018, 1, 1), 4, temperature_2m_mean=[None, 2], precipitation_sum=None)),
@@ -144,6 +145,7 @@ def weather_responses() -> list[dict]:
 
 
 def load_files() -> list[dict]:
+    # The corrupted lines and files are made up for the test.
     messy_lines = [
         *("2018-03-09 05:00:00,1.5", " 2018-03-09 06:00:00 , -2 ", "2018-03-09 06:00:00,3", "", "   "),
         *("2018-03-09 07:00:00,", "2018-03-09 08:00:00,NA", "2018-03-09 09:00:00,NaN", "2018-03-11 02:00:00,4"),

@@ -1,4 +1,4 @@
-"""Sketches stay within their stated error, and the ways round large groups change no result."""
+"""Sketches stay within their stated error, and the handling of large groups changes no result."""
 
 from datetime import datetime
 

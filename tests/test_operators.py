@@ -3,7 +3,6 @@
 from datetime import date
 
 import numpy as np
-import pandas as pd
 import pytest
 from pandas.tseries.holiday import USFederalHolidayCalendar
 from pyspark.sql import functions as F
@@ -135,7 +134,8 @@ def test_split_and_fold_sizes(spark):
     rows = spark.range(5023).selectExpr("1 AS series_id", "date_from_unix_date(int(id)) AS cal_date")
     holdout, folds = splits.chronological_split(rows), splits.rolling_origin_folds(rows)
     assert tuples(holdout.groupBy("split").count()) == [("test", 754), ("train", 3516), ("val", 753)]
-    assert tuples(folds.where("split = 'train'").groupBy("fold").count(), "count") == [(3198 + 365 * n,) for n in range(4)]
+    train_sizes = folds.where("split = 'train'").groupBy("fold").count()
+    assert tuples(train_sizes) == [(1, 3198), (2, 3563), (3, 3928), (4, 4293)]
     assert splits.after_warm_up(folds.where("split = 'test'")).count() == 4 * 337
 
 
@@ -212,7 +212,7 @@ def test_ties_go_to_the_earlier_model_and_null_never_wins(spark):
     ],
 )
 def test_a_series_may_be_named_by_several_columns(days, operator):
-    renamed = days.selectExpr("string(series_id DIV 3) AS `grid zone`", "series_id % 3 AS feeder", "* EXCEPT (series_id)")
-    result = operator(renamed, ["grid zone", "feeder"])
+    renamed = days.selectExpr("string(series_id DIV 3) AS `grid zone`", "series_id % 3 AS feeder", "*")
+    result = operator(renamed.drop("series_id"), ["grid zone", "feeder"])
     result = result.selectExpr("bigint(`grid zone`) * 3 + feeder AS series_id", "* EXCEPT (`grid zone`, feeder)")
     assert_same_rows(result, operator(days, ["series_id"]), rel=1e-7)
