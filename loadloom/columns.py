@@ -16,6 +16,7 @@ STUDY_START = date(2004, 10, 2)
 STUDY_END = date(2018, 8, 2)
 CALENDAR_YEARS = range(2004, 2019)
 
+WEEK = 7
 SEQUENCE_LENGTH = 28
 HORIZON = 30
 LAGS = (1, 2, 3, 7, 14, 30)

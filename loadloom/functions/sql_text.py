@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from loadloom.columns import DATE, Names
 
 WHOLE_SERIES = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -20,3 +23,18 @@ def strings(*values: str) -> str:
 def in_date_order(keys: Names, frame: str = "") -> str:
     """The OVER clause for one series. Expressions that share it share one shuffle and one sort."""
     return f"OVER (PARTITION BY {quoted(*keys)} ORDER BY {DATE} {frame})"
+
+
+def per_group(keys: Names) -> str:
+    """The OVER clause for all rows of a group, in any order."""
+    return f"OVER (PARTITION BY {quoted(*keys)})"
+
+
+def earlier(column: str, offset: int, keys: Names) -> str:
+    """A column's value ``offset`` rows earlier in its series."""
+    return f"lag({quoted(column)}, {offset}) {in_date_order(keys)}"
+
+
+def computed_once(value: Column) -> Column:
+    """Keep a costly expression out of later filters, which would otherwise repeat it at every mention."""
+    return F.explode(F.array(value))

@@ -4,21 +4,28 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadloom.columns import SEQUENCE_LENGTH, Names
+from loadloom.functions.sql_text import quoted
 
 
-def matrix(rows: pa.Table | pa.RecordBatch, columns: Names) -> np.ndarray:
-    """The columns side by side as doubles, with NaN for null."""
-    return np.array([rows[name].to_numpy(zero_copy_only=False) for name in columns], np.float64).T
+def packed(columns: Names, number_type: str = "double") -> Column:
+    """The columns as one array, which crosses to Python in half the time that they would separately."""
+    return F.expr(f"array({', '.join(f'{number_type}({quoted(name)})' for name in columns)})")
 
 
-def list_values(lists: pa.Array) -> np.ndarray:
+def list_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """All numbers of a list column end to end, with NaN for null."""
-    return lists.flatten().to_numpy(zero_copy_only=False)
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
+
+
+def matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A list column as rows of ``width`` numbers."""
+    return list_values(lists).reshape(-1, width)
 
 
 def tensor_records(tensors: pa.ListScalar) -> list[dict]:

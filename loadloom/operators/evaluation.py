@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.columns import DATE, MODEL, SERIES, Names
-from loadloom.functions.sql_text import quoted, strings
+from loadloom.functions.sql_text import per_group, quoted, strings
 from loadloom.functions.statistics import accuracy, forecast_errors
 from loadloom.neural.weights import ARCHITECTURES
 from loadloom.operators.distributions import box_stats, histogram
@@ -121,7 +121,7 @@ def residual_histogram(residuals: DataFrame, bins: int = 40, keys: Names = SERIE
 
 def correct_bias(forecasts: DataFrame, by: Names = (*SERIES, MODEL)) -> DataFrame:
     """The test rows with ``correction``, the mean residual of the group's val rows, and ``corrected_pred``."""
-    correction = f"avg(if(split = 'val', truth - pred, NULL)) OVER (PARTITION BY {quoted(*by)}) AS correction"
+    correction = f"avg(if(split = 'val', truth - pred, NULL)) {per_group(by)} AS correction"
     return (
         forecasts.where("split IN ('val', 'test')")
         .selectExpr("*", correction)
@@ -147,7 +147,7 @@ def compare_targets(forecasts: DataFrame, keys: Names = SERIES) -> DataFrame:
         *accuracy(), F.expr("avg(pred - truth) AS mean_bias"), F.expr("first(correction) AS correction")
     )
     # A series without val forecasts has no correction, and so no comparison.
-    comparable = f"bool_and(correction IS NOT NULL) OVER (PARTITION BY {quoted(*keys)}) AS _comparable"
+    comparable = f"bool_and(correction IS NOT NULL) {per_group(keys)} AS _comparable"
     return scores.selectExpr("*", comparable).where("_comparable").drop("_comparable", "rmse", "mae")
 
 

@@ -3,60 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.columns import CHANGE, DATE, DIFF_LAGS, HISTORY_FEATURES, LAGS, ROLLING_SIZES, SERIES, TOTAL, Names
-from loadloom.functions.sql_text import in_date_order, quoted
+from loadloom.functions.sql_text import earlier, quoted
 from loadloom.operators.ranking import edge_rows
+from loadloom.operators.rolling import rolling_stats
 
 HISTORY_REACH = max(*LAGS, *ROLLING_SIZES)
 
-BLOCK_ROWS = 7
-
-
-class _Part(NamedTuple):
-    """Expressions that summarise ``size`` consecutive rows."""
-
-    size: int
-    mean: str
-    squares: str
-    high: str
-    low: str
-
-
-def _earlier(value: str, offset: int, keys: Names) -> str:
-    return f"lag({quoted(value)}, {offset}) {in_date_order(keys)}"
-
 
 def _difference(value: str, keys: Names) -> str:
-    return f"{quoted(value)} - {_earlier(value, 1, keys)} AS {CHANGE}"
+    return f"{quoted(value)} - {earlier(value, 1, keys)} AS {CHANGE}"
 
 
 def _lags(value: str, offsets: Sequence[int], keys: Names) -> list[str]:
-    return [f"{_earlier(value, offset, keys)} AS lag_{offset}" for offset in offsets]
+    return [f"{earlier(value, offset, keys)} AS lag_{offset}" for offset in offsets]
 
 
 def _diff_lags(value: str, offsets: Sequence[int], keys: Names) -> list[str]:
     return [
-        f"{_earlier(value, offset, keys)} - {_earlier(value, offset + 1, keys)} AS diff_lag_{offset}"
+        f"{earlier(value, offset, keys)} - {earlier(value, offset + 1, keys)} AS diff_lag_{offset}"
         for offset in offsets
     ]
 
 
-def _summarise(rows: DataFrame, name: str, parts: Sequence[_Part]) -> DataFrame:
-    """Add a struct that merges the parts' summaries (Chan, Golub and LeVeque 1979); null if a value is missing."""
-    mean = f"({' + '.join(f'{part.size} * {part.mean}' for part in parts)}) / {sum(part.size for part in parts)}"
-    squares = " + ".join(f"{p.squares} + {p.size} * ({p.mean} - _mean) * ({p.mean} - _mean)" for p in parts)
-    high, low = (", ".join(ends) for ends in zip(*((part.high, part.low) for part in parts)))
-    summary = f"struct(_mean AS mean, {squares} AS squares, greatest(NULL, {high}) AS high, least(NULL, {low}) AS low)"
-    return rows.selectExpr("*", f"{mean} AS _mean").selectExpr(
-        "* EXCEPT (_mean)", f"if(_mean IS NULL, NULL, {summary}) AS {name}"
-    )
-
-
 def difference(days: DataFrame, value: str = TOTAL, keys: Names = SERIES) -> DataFrame:
     """Add ``target_diff``, the change from the previous row."""
     return days.selectExpr("*", _difference(value, keys))
@@ -74,38 +47,6 @@ def diff_lags(
     return days.selectExpr("*", *_diff_lags(value, offsets, keys))
 
 
-def rolling_stats(
-    days: DataFrame, sizes: Sequence[int] = ROLLING_SIZES, value: str = TOTAL, keys: Names = SERIES
-) -> DataFrame:
-    """Add mean, sample deviation, maximum and minimum of the k rows before; null unless all k have a value.
-
-    Spark aggregates a sliding frame afresh for every row. Summarising the last week once, and piecing
-    longer windows together from lagged summaries, takes half the time.
-    """
-    singles = {offset for size in sizes for offset in range(size - size % BLOCK_ROWS + 1, size + 1)}
-    singles |= set(range(1, BLOCK_ROWS + 1))
-    row = {offset: _Part(1, f"_row{offset}", "0", f"_row{offset}", f"_row{offset}") for offset in singles}
-    rows = days.selectExpr("*", *(f"{_earlier(value, offset, keys)} AS _row{offset}" for offset in sorted(singles)))
-    rows = _summarise(rows, "_block0", [row[offset] for offset in range(1, BLOCK_ROWS + 1)])
-    later_blocks = range(1, max(sizes) // BLOCK_ROWS)
-    rows = rows.selectExpr("*", *(f"{_earlier('_block0', n * BLOCK_ROWS, keys)} AS _block{n}" for n in later_blocks))
-
-    features = []
-    for size in sizes:
-        n_blocks, window = size // BLOCK_ROWS, "_block0" if size == BLOCK_ROWS else f"_last{size}"
-        if size != BLOCK_ROWS:
-            blocks = [_Part(BLOCK_ROWS, *(f"_block{n}.{field}" for field in _Part._fields[1:])) for n in range(n_blocks)]
-            rest = [row[offset] for offset in range(n_blocks * BLOCK_ROWS + 1, size + 1)]
-            rows = _summarise(rows, window, blocks + rest)
-        features += [
-            f"{window}.mean AS rolling_mean_{size}",
-            f"sqrt(try_divide({window}.squares, {size - 1})) AS rolling_std_{size}",
-            f"{window}.high AS rolling_max_{size}",
-            f"{window}.low AS rolling_min_{size}",
-        ]
-    return rows.selectExpr(*map(quoted, days.columns), *features)
-
-
 def with_history(days: DataFrame, value: str = TOTAL, keys: Names = SERIES) -> DataFrame:
     """Add the change and all 16 history features, with one shuffle and one sort."""
     lagged = days.selectExpr(

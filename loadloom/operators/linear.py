@@ -14,15 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.columns import CHANGE, DATE, FEATURES, SERIES, Names
+from loadloom.columns import CHANGE, DATE, FEATURES, SERIES, WEEK, Names
 from loadloom.functions.labels import name_at
-from loadloom.functions.sql_text import in_date_order, quoted
-from loadloom.operators.arrays import matrix, schema_with, sum_vectors
+from loadloom.functions.sql_text import earlier, quoted
+from loadloom.operators.arrays import matrix, packed, schema_with, sum_vectors
 from loadloom.operators.scaling import LEAST_SCALE
 from loadloom.operators.splits import after_warm_up
 
 SINGULAR_VALUE_CUTOFF = 1e-5
-WEEK = 7
 
 
 def _solve(train: np.ndarray, n_features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,12 +41,12 @@ def fit_linear(
     """One model per series from its train rows: ``coefficients``, and ``means`` and ``scales`` with the target last."""
 
     def fit(train: pa.Table) -> pa.Table:
-        means, scales, coefficients = _solve(matrix(train, [*features, target]), len(features))
+        means, scales, coefficients = _solve(matrix(train["_values"], len(features) + 1), len(features))
         model = {"n_train": [len(train)], "means": [means], "scales": [scales], "coefficients": [coefficients[:, 0]]}
         return pa.table({key: train[key][:1] for key in keys} | model)
 
     added = "n_train BIGINT, means ARRAY<DOUBLE>, scales ARRAY<DOUBLE>, coefficients ARRAY<DOUBLE>"
-    train_rows = labelled.where("split = 'train'").selectExpr(*map(quoted, (*keys, *features, target)))
+    train_rows = labelled.where("split = 'train'").select(*keys, packed([*features, target]).alias("_values"))
     return train_rows.groupBy(*keys).applyInArrow(fit, schema_with(labelled, keys, added))
 
 
@@ -72,13 +71,12 @@ def fit_and_predict(
 
     Equal to ``fit_linear`` and then ``predict_linear``, but the features are built only once.
     """
-    kept = [name for name in labelled.columns if name not in features]
+    kept, n = [name for name in labelled.columns if name not in features], len(features)
 
     def forecast(rows: pa.Table) -> pa.Table:
-        values, is_train = matrix(rows, [*features, *targets]), pc.equal(rows["split"], "train").to_numpy()
+        values, is_train = matrix(rows["_values"], n + len(targets)), pc.equal(rows["split"], "train").to_numpy()
         held_out, fitted = rows.select(kept).slice(0, 0), np.empty((0, len(targets)))
         if is_train.any():
-            n = len(features)
             means, scales, coefficients = _solve(values[is_train], n)
             fitted = (values[~is_train, :n] - means[:n]) / scales[:n] @ coefficients * scales[n:] + means[n:]
             held_out = rows.select(kept).filter(~is_train)
@@ -87,17 +85,18 @@ def fit_and_predict(
         return held_out.append_column("n_train", pa.array(np.full(len(held_out), is_train.sum())))
 
     added = ", ".join([*(f"{quoted(f'fitted_{target}')} DOUBLE" for target in targets), "n_train BIGINT"])
-    return labelled.groupBy(*keys).applyInArrow(forecast, schema_with(labelled, kept, added))
+    rows = labelled.select(*kept, packed([*features, *targets]).alias("_values"))
+    return rows.groupBy(*keys).applyInArrow(forecast, schema_with(labelled, kept, added))
 
 
 def seasonal_naive(rows: DataFrame, period: int = WEEK, keys: Names = SERIES) -> DataFrame:
     """Add ``seasonal_naive_pred``, the truth ``period`` rows earlier."""
-    return rows.selectExpr("*", f"lag(truth, {period}) {in_date_order(keys)} AS seasonal_naive_pred")
+    return rows.selectExpr("*", f"{earlier('truth', period, keys)} AS seasonal_naive_pred")
 
 
 def persistence(rows: DataFrame, keys: Names = SERIES) -> DataFrame:
     """Add ``persistence_pred``, the truth of the previous row."""
-    return rows.selectExpr("*", f"lag(truth) {in_date_order(keys)} AS persistence_pred")
+    return rows.selectExpr("*", f"{earlier('truth', 1, keys)} AS persistence_pred")
 
 
 def forecast_baselines(labelled: DataFrame, keys: Names = SERIES) -> DataFrame:
@@ -130,11 +129,11 @@ def fit_pooled_linear(prepared: DataFrame, features: Names = FEATURES) -> dict[s
     def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(columns), len(columns)))
         for batch in batches:
-            values = matrix(batch, columns)
+            values = matrix(batch["_values"], len(columns))
             total += values.T @ values
         yield pa.record_batch({"products": [total.ravel()]})
 
-    train = prepared.where("split = 'train'").selectExpr(*map(quoted, columns))
+    train = prepared.where("split = 'train'").select(packed(columns).alias("_values"))
     products = sum_vectors(train.mapInArrow(cross_products, "products ARRAY<DOUBLE>"), len(columns) ** 2)
     products = products.reshape(len(columns), -1)
     coefficients = np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=SINGULAR_VALUE_CUTOFF**2)[0]

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from loadloom.columns import DATE, FEATURES, MODEL, SEQUENCE_LENGTH, SERIES, Names
-from loadloom.functions.sql_text import quoted, strings
+from loadloom.functions.sql_text import quoted
 from loadloom.neural.descent import Descent, TrainingSettings
 from loadloom.neural.layers import predict
 from loadloom.neural.weights import ARCHITECTURES, Weights
-from loadloom.operators.arrays import matrix, preceding_rows, schema_with, tensor_records
+from loadloom.operators.arrays import matrix, packed, preceding_rows, schema_with, tensor_records
 from loadloom.session import task_count
 
 TENSORS = "ARRAY<STRUCT<tensor: STRING, dims: ARRAY<INT>, weights: ARRAY<FLOAT>>>"
@@ -33,6 +33,7 @@ MODEL_SCHEMA = (
 
 # Several waves of tasks even out the load. The row limit bounds the work lost with an executor.
 TRAINING_WAVES = 8
+SCORING_WAVES = 4
 ROWS_PER_TRAINING_TASK = 100_000
 
 # The flat weights of each architecture, sent to every executor once.
@@ -76,7 +77,8 @@ class EarlyStopping:
 def _samples(rows: pa.Table, split: str) -> tuple[np.ndarray, pa.Table]:
     """The input sequences of one series' split, and the rows that they predict."""
     rows = rows.filter(pc.equal(rows["split"], split)).sort_by(DATE)
-    return preceding_rows(matrix(rows, FEATURES)), rows.slice(min(SEQUENCE_LENGTH, len(rows)))
+    inputs = preceding_rows(matrix(rows["_features"], len(FEATURES)))
+    return inputs, rows.drop_columns("_features").slice(len(rows) - len(inputs))
 
 
 def fit_networks(
@@ -114,15 +116,8 @@ def fit_networks(
     tasks = max(task_count(prepared.sparkSession, TRAINING_WAVES), tasks_by_size)
     fits = (
         learning.join(sizes.where(f"least(_train, _val, _test) > {SEQUENCE_LENGTH}"), list(keys))
-        .selectExpr(
-            *map(quoted, keys),
-            "_train",
-            f"explode(array({strings(*architectures)})) AS {MODEL}",
-            DATE,
-            "split",
-            "target",
-            *(f"float({name}) AS {name}" for name in FEATURES),
-        )
+        .select(*keys, "_train", DATE, "split", "target", packed(FEATURES, "float").alias("_features"))
+        .withColumn(MODEL, F.explode(F.lit(list(architectures))))
         .repartitionByRange(tasks, F.desc("_train"), *keys, MODEL)
     )
     return fits.groupBy("_train", *keys, MODEL).applyInArrow(fit, schema)
@@ -137,7 +132,8 @@ def loss_history(models: DataFrame, keys: Names = SERIES) -> DataFrame:
 
 def _scoring_layout(prepared: DataFrame, keys: Names):
     kept = [*keys, DATE, "split", "prev", "truth"]
-    rows = prepared.selectExpr(*map(quoted, kept), *FEATURES).repartition(task_count(prepared.sparkSession), *keys)
+    tasks = task_count(prepared.sparkSession, SCORING_WAVES)
+    rows = prepared.select(*kept, packed(FEATURES).alias("_features")).repartition(tasks, *keys)
     return rows, schema_with(prepared, kept, f"{MODEL} STRING, params BIGINT, output DOUBLE")
 
 
@@ -147,7 +143,7 @@ def _score(rows: pa.Table, networks: list[Weights], schema: pa.Schema) -> pa.Tab
         inputs, samples = _samples(rows, split)
         for weights in networks:
             labels = (pa.repeat(label, len(samples)) for label in (weights.architecture, weights.n_trainable))
-            columns = [*samples.drop_columns(list(FEATURES)).columns, *labels, predict(weights, inputs)]
+            columns = [*samples.columns, *labels, predict(weights, inputs)]
             scored.append(pa.table(columns, schema=schema))
     return pa.concat_tables(scored).combine_chunks()
 

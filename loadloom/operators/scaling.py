@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadloom.columns import CHANGE, DATE, FEATURES, SERIES, Names
 from loadloom.functions.labels import name_at, position_in
 from loadloom.functions.sql_text import quoted
+from loadloom.operators.arrays import packed
 
 SCALED_COLUMNS = (*FEATURES, CHANGE)
 LEAST_SCALE = 1e-9
@@ -15,10 +16,9 @@ LEAST_SCALE = 1e-9
 
 def fit_scalers(rows: DataFrame, columns: Names = SCALED_COLUMNS, keys: Names = SERIES) -> DataFrame:
     """Per series and column, the ``mean`` and ``scale`` (population deviation; 1 if constant) of the train rows."""
-    values = ", ".join(f"double({quoted(name)})" for name in columns)
     figures = (
         rows.where("split = 'train'")
-        .selectExpr(*map(quoted, keys), f"posexplode(array({values})) AS (_index, _value)")
+        .select(*keys, F.posexplode(packed(columns)).alias("_index", "_value"))
         .groupBy(*keys, "_index")
         .agg(
             F.expr("count(1) AS n_train"),

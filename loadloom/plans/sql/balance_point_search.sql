@@ -4,9 +4,11 @@ WITH degrees AS (
 ), fits AS (
     SELECT series_id, base_temp, var_pop(h) * var_pop(c) - pow(covar_pop(h, c), 2) AS determinant,
            CASE WHEN max(h) = 0 THEN 0 WHEN max(c) = 0 THEN regr_slope(y, h)
-                ELSE (covar_pop(h, y) * var_pop(c) - covar_pop(c, y) * covar_pop(h, c)) / determinant END AS heating_slope,
+                ELSE (covar_pop(h, y) * var_pop(c) - covar_pop(c, y) * covar_pop(h, c)) / determinant
+           END AS heating_slope,
            CASE WHEN max(c) = 0 THEN 0 WHEN max(h) = 0 THEN regr_slope(y, c)
-                ELSE (covar_pop(c, y) * var_pop(h) - covar_pop(h, y) * covar_pop(h, c)) / determinant END AS cooling_slope,
+                ELSE (covar_pop(c, y) * var_pop(h) - covar_pop(h, y) * covar_pop(h, c)) / determinant
+           END AS cooling_slope,
            avg(y) - heating_slope * avg(h) - cooling_slope * avg(c) AS base_load
     FROM degrees
     GROUP BY series_id, base_temp
@@ -17,5 +19,6 @@ WITH degrees AS (
     FROM degrees JOIN fits USING (series_id, base_temp)
     GROUP BY ALL
 )
-SELECT * EXCLUDE (is_near), (row_number() OVER (PARTITION BY series_id ORDER BY is_near DESC, base_temp) = 1)::INT AS is_best
+SELECT * EXCLUDE (is_near),
+       (row_number() OVER (PARTITION BY series_id ORDER BY is_near DESC, base_temp) = 1)::INT AS is_best
 FROM (SELECT *, r2 >= max(r2) OVER (PARTITION BY series_id) - 1e-9 AS is_near FROM scored)

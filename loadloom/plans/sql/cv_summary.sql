@@ -6,7 +6,8 @@ WITH folds AS (
     WHERE stage = 'cv' AND fold IS NOT NULL AND truth IS NOT NULL AND pred IS NOT NULL
     GROUP BY ALL
 ), listed AS (
-    SELECT series_id, unnest(['linear', 'bilstm', 'bigru', 'cnn_lstm']) AS model_name, unnest([1, 2, 3, 4]) AS model_order
+    SELECT series_id, unnest(['linear', 'bilstm', 'bigru', 'cnn_lstm']) AS model_name,
+           unnest([1, 2, 3, 4]) AS model_order
     FROM (SELECT DISTINCT series_id FROM folds)
 )
 SELECT series_id, model_name, model_order, count(fold) AS n_folds,

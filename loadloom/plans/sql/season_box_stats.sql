@@ -1,5 +1,6 @@
 WITH boxes AS (
-    SELECT *, quantile_cont(y, 0.25) OVER box AS low, median(y) OVER box AS middle, quantile_cont(y, 0.75) OVER box AS high
+    SELECT *, quantile_cont(y, 0.25) OVER box AS low, median(y) OVER box AS middle,
+           quantile_cont(y, 0.75) OVER box AS high
     FROM {{known_totals}}
     WINDOW box AS (PARTITION BY series_id, season)
 )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.calendar import parse_time
+from loadloom.functions.sql_text import computed_once
 
 # The export format: its header, its numbers and its marks for a missing value.
 HEADER_PATTERN = r"\A\x{FEFF}? *Datetime *,[^,\n]*_MW *(\r?\n|\z)"
@@ -32,17 +33,14 @@ def parse_lines(files: DataFrame) -> DataFrame:
     )
     all_lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
     kept_lines = F.when(F.isnull("_file_fault"), all_lines).otherwise(F.array(F.substring_index(text, "\n", 1)))
+    number = F.when(F.col("_value").rlike(NUMBER_PATTERN), F.col("_value").try_cast("double"))
     fields = (
         checked.select("*", F.posexplode(kept_lines).alias("_index", "line"))
         .where("_index = 0 OR trim(line) <> ''")
-        .selectExpr("* EXCEPT (csv_text)", "split(line, ',') AS _fields")
+        .withColumn("_fields", computed_once(F.split("line", ",")))
         .selectExpr("*", "trim(_fields[0]) AS _time", "trim(get(_fields, 1)) AS _value")
-        .withColumns(
-            {
-                "ts": parse_time("_time"),
-                "load_mw": F.when(F.col("_value").rlike(NUMBER_PATTERN), F.col("_value").try_cast("double")),
-            }
-        )
+        .withColumn("ts", computed_once(parse_time("_time")))
+        .withColumn("load_mw", computed_once(number))
     )
     fault = (
         F.when(F.expr("_index = 0"), F.col("_file_fault"))

@@ -72,7 +72,7 @@ def scores(truth, pred) -> dict:
     known = ~np.isnan(np.asarray(truth) + np.asarray(pred))
     truth, error = np.asarray(truth)[known], (np.asarray(truth) - np.asarray(pred))[known]
     if not known.any():
-        return {"n_days": 0}
+        return {"n_days": 0} | dict.fromkeys(("rmse", "mae", "mape", "r2"))
     return {
         "n_days": len(truth),
         "rmse": np.sqrt(np.mean(error**2)),
