@@ -11,7 +11,10 @@ from loadloom.session import checkpointed
 
 BROADCAST_GROUPS = 500_000
 LARGEST_GROUPS = 10_000
-SKETCH_ACCURACY = 10_000
+
+# A quantile sketch is off by at most one rank in this many, and holds about half as many entries.
+SKETCH_ACCURACY = 2_500
+MEDIAN_BRACKET_ACCURACY = 10_000
 
 
 def join_group_figures(
@@ -29,7 +32,7 @@ def join_group_figures(
     return rows.join(largest, keys).unionByName(rows.join(largest, keys, "left_anti").join(figures, keys))
 
 
-def exact_median(rows: DataFrame, value: str, keys: Names, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+def exact_median(rows: DataFrame, value: str, keys: Names, accuracy: int = MEDIAN_BRACKET_ACCURACY) -> DataFrame:
     """The exact ``median`` of groups too large for one task.
 
     A sketch brackets the middle. Values outside the bracket are moved onto its ends, which leaves the

@@ -124,7 +124,8 @@ class CorrectedLoad:
     def _apply(self, lines: DataFrame, version: int) -> None:
         offered = rivals = load_csv.valid_readings(lines).where("load_mw IS NOT NULL")
         if self.merged_files.versions:
-            rivals = offered.unionByName(self._corrections_in_force().join(offered, METER_HOUR, "left_semi"))
+            hours = offered.select(*METER_HOUR).distinct()
+            rivals = offered.unionByName(self._corrections_in_force().join(hours, METER_HOUR, "left_semi"))
         winners = newest(rivals, METER_HOUR, ["received_at", "file_id"], keep_ties=True)
         side_by_side(
             self.workspace.spark,
