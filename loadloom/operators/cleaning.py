@@ -23,6 +23,11 @@ def drop_incomplete(rows: DataFrame, columns: Names | None = None) -> DataFrame:
     return rows.dropna(subset=list(columns or rows.columns))
 
 
+def known_values(rows: DataFrame, column: str, kept: Names) -> DataFrame:
+    """The ``kept`` columns and ``column`` as ``_value``, for the rows in which it is not null."""
+    return rows.selectExpr(*map(quoted, kept), f"{quoted(column)} AS _value").where("_value IS NOT NULL")
+
+
 def enrich(
     daily_load: DataFrame, register: DataFrame, weather: DataFrame, calendar: DataFrame, keys: Names = SERIES
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from loadloom.functions.weather import degree_days, temperature_shape
 from loadloom.operators.cleaning import drop_incomplete
 from loadloom.operators.history import HISTORY_REACH, with_history
 
-NOT_FEATURES = (DATE, *LOAD_COLUMNS, CHANGE, "split", "fold", "row_no", "target", "prev", "truth")
+NOT_FEATURES = (DATE, *LOAD_COLUMNS, CHANGE, "split", "split_row", "fold", "row_no", "target", "prev", "truth")
 MOST_LEVELS = 1000
 
 

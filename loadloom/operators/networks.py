@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from loadloom.columns import DATE, FEATURES, MODEL, SEQUENCE_LENGTH, SERIES, Names
 from loadloom.functions.sql_text import quoted
@@ -24,6 +25,7 @@ from loadloom.neural.weights import ARCHITECTURES, Weights
 from loadloom.operators.arrays import matrix, packed, preceding_rows, schema_with, tensor_records
 from loadloom.session import task_count
 
+# The layout of the saved networks, in the single precision that training uses.
 TENSORS = "ARRAY<STRUCT<tensor: STRING, dims: ARRAY<INT>, weights: ARRAY<FLOAT>>>"
 HISTORY = "ARRAY<STRUCT<epoch: INT, learning_rate: DOUBLE, train_loss: DOUBLE, val_loss: DOUBLE>>"
 MODEL_SCHEMA = (
@@ -130,7 +132,8 @@ def loss_history(models: DataFrame, keys: Names = SERIES) -> DataFrame:
     )
 
 
-def _scoring_layout(prepared: DataFrame, keys: Names):
+def _scoring_layout(prepared: DataFrame, keys: Names) -> tuple[DataFrame, StructType]:
+    """What a scoring task receives, and the schema of what it returns."""
     kept = [*keys, DATE, "split", "prev", "truth"]
     tasks = task_count(prepared.sparkSession, SCORING_WAVES)
     rows = prepared.select(*kept, packed(FEATURES).alias("_features")).repartition(tasks, *keys)

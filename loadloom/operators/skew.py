@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.columns import Names
-from loadloom.functions.sql_text import quoted
+from loadloom.operators.cleaning import known_values
 from loadloom.session import checkpointed
 
 BROADCAST_GROUPS = 500_000
@@ -38,7 +38,7 @@ def exact_median(rows: DataFrame, value: str, keys: Names, accuracy: int = MEDIA
     A sketch brackets the middle. Values outside the bracket are moved onto its ends, which leaves the
     median alone and lets counting collapse all but a few in ``accuracy`` of them before the shuffle.
     """
-    values = rows.selectExpr(*map(quoted, keys), f"{quoted(value)} AS _value").where("_value IS NOT NULL")
+    values = known_values(rows, value, keys)
     margin = min(4 / accuracy, 0.5)
     brackets = values.groupBy(*keys).agg(
         F.expr("count(1) AS _size"),

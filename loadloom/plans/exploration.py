@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.columns import CALENDAR_YEARS, DATE, HORIZON, MEASURES, SERIES, TOTAL, WEATHER_COLUMNS
 from loadloom.functions.calendar import DAY_NAMES, DAY_TYPES, calendar_columns, is_weekend, season
 from loadloom.functions.labels import label_codes
-from loadloom.operators import calendar, cleaning, distributions, profiles, ranking, trends
+from loadloom.operators import calendar, cleaning, density, distributions, profiles, ranking, trends
 from loadloom.session import side_by_side
 from loadloom.sources.tables import read_input
 from loadloom.sources.workspace import Workspace
@@ -32,7 +34,7 @@ def _weekday_boxes(days: DataFrame) -> DataFrame:
 
 
 def _day_type_density(days: DataFrame) -> DataFrame:
-    curves = distributions.density_profile(days.withColumn("day_type", is_weekend()), TOTAL, [*SERIES, "day_type"])
+    curves = density.density_profile(days.withColumn("day_type", is_weekend()), TOTAL, [*SERIES, "day_type"])
     return curves.withColumn("day_type", label_codes("day_type", DAY_TYPES))
 
 
@@ -54,7 +56,7 @@ def store_exploration(workspace: Workspace, days: DataFrame) -> DataFrame:
         "findings": profiles.key_findings,
         "trend_line": _trend_line,
         "monthly_profile": profiles.monthly_profile,
-        "month_year_pivot": lambda rows: profiles.month_year_pivot(rows, CALENDAR_YEARS),
+        "month_year_pivot": partial(profiles.month_year_pivot, years=CALENDAR_YEARS),
         "season_boxes": _season_boxes,
         "weekday_boxes": _weekday_boxes,
         "day_type_density": _day_type_density,
@@ -65,7 +67,7 @@ def store_exploration(workspace: Workspace, days: DataFrame) -> DataFrame:
         "load_histogram": _total_histogram,
         "peak_valley_profile": profiles.peak_valley_profile,
     }
-    writes = (lambda name=name: workspace.write(name, lambda: tables[name](days)) for name in tables)
+    writes = (partial(workspace.write, name, partial(build, days)) for name, build in tables.items())
     side_by_side(workspace.spark, *writes)
     return workspace.read("findings")
 

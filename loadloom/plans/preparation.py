@@ -26,6 +26,7 @@ class Holdout:
 
     @classmethod
     def of_history(cls, spark: SparkSession, data_dir: str, output_dir: str | None = None):
+        """The model input of the ``daily_history`` table in ``data_dir``."""
         workspace = Workspace(spark, output_dir)
         return cls(workspace, workspace.input(data_dir, "daily_history"))
 

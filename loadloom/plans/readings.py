@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadloom.columns import CALENDAR_YEARS, SERIES
 from loadloom.functions.calendar import DAY_TYPES, is_weekend
 from loadloom.functions.labels import label_codes
-from loadloom.operators import distributions, rollup
+from loadloom.operators import density, distributions, rollup
 from loadloom.sources.tables import read_input
 
 
@@ -34,5 +34,5 @@ def approx_reading_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the smooth distribution of each series' hourly load on weekdays and on weekends."""
     readings = read_input(spark, data_dir, "hourly_load").where("ts IS NOT NULL")
     typed = readings.withColumn("day_type", is_weekend("ts"))
-    curves = distributions.approx_density_profile(typed, "load_mw", [*SERIES, "day_type"])
+    curves = density.approx_density_profile(typed, "load_mw", [*SERIES, "day_type"])
     return curves.withColumn("day_type", label_codes("day_type", DAY_TYPES))

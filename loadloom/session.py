@@ -9,13 +9,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Recording the Python call site of every column expression makes wide plans slow to build.
+SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. No job depends on its time zone or on ANSI mode."""
-    builder = SparkSession.builder.appName("loadloom").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    builder = SparkSession.builder.appName("loadloom").config(map=SESSION_DEFAULTS | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -31,6 +31,8 @@ class Folder:
 
     def size(self) -> dict[str, int]:
         """Number and total length of the files at or under the path."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
         summary = self._files.getContentSummary(self._locate())
         return {"files": summary.getFileCount(), "bytes": summary.getLength()}
 

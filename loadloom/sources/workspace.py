@@ -80,7 +80,8 @@ class Workspace:
             if not self.folder.exists(record):
                 self.folder.write_record(record, value)
             elif (pinned := self.folder.read_record(record)) != value:
-                raise ValueError(f"{self.folder.path} was made from {name} {pinned}, not {value}; use a new folder")
+                changes = [f"{key} was {old}" for key, old in pinned.items() if value.get(key) != old]
+                raise ValueError(f"{name} has changed ({'; '.join(changes)}); use a new folder, not {self.folder.path}")
 
     def input(self, data_dir: str, name: str) -> DataFrame:
         """Read an input table, after checking that its size is the one that earlier runs here saw."""

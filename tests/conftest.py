@@ -12,8 +12,6 @@ from tests import odd_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        # Test queries end long before the JVM's optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
         "spark.sql.execution.arrow.pyspark.enabled": "true",

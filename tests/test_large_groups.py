@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from loadloom.operators.distributions import approx_density_profile
+from loadloom.operators.density import approx_density_profile
 from loadloom.operators.skew import exact_median, join_group_figures
 from loadloom.plans import forecast_log, readings
 from tests.compare import assert_same_rows, run_sql

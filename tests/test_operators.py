@@ -23,6 +23,7 @@ from loadloom.operators import (
     profiles,
     ranking,
     scaling,
+    sequences,
     splits,
     temperature,
     trends,
@@ -216,3 +217,16 @@ def test_a_series_may_be_named_by_several_columns(days, operator):
     result = operator(renamed.drop("series_id"), ["grid zone", "feeder"])
     result = result.selectExpr("bigint(`grid zone`) * 3 + feeder AS series_id", "* EXCEPT (`grid zone`, feeder)")
     assert_same_rows(result, operator(days, ["series_id"]), rel=1e-7)
+
+
+def test_quartiles_are_interpolated(series_of):
+    summary = distributions.describe(series_of([9, 1, None, 4, 2]), [TOTAL])
+    assert tuples(summary, "n_missing", "q1", "median", "q3") == [(1, 1.75, 3, 5.25)]
+
+
+def test_a_sequence_ends_before_its_target_and_stays_in_its_split(series_of):
+    rows = series_of(range(57), "lag_1").selectExpr(
+        "*", "if(lag_1 < 28, 'train', 'val') AS split", "lag_1 AS target", "0D AS prev", "0D AS truth"
+    )
+    (sample,) = sequences.sequence_windows(rows, ["lag_1"]).collect()
+    assert (sample.target, sample.matrix) == (56, [[step] for step in range(28, 56)])

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from loadloom.columns import FEATURES
+from loadloom.operators import rollup
 from loadloom.plans import ingest, preparation
 from loadloom.sources.networks import restore_networks
 from loadloom.sources.tables import read_input, read_table, write_table
@@ -22,6 +23,14 @@ def test_csv_with_a_byte_order_mark(spark, tmp_path):
     assert tuples(days) == [(date(2018, 1, 2), 1.5), (date(2018, 1, 3), None)]
 
 
+def test_a_plain_hourly_csv_can_be_rolled_up(spark, tmp_path):
+    (tmp_path / "zone.csv").write_text("Datetime,ZONE_MW\n2018-03-11 02:00:00,4\n2018-03-11 23:00:00,6\n")
+    hours = read_table(spark, str(tmp_path / "zone.csv"), "Datetime TIMESTAMP_NTZ, ZONE_MW DOUBLE", "csv")
+    readings = hours.selectExpr("'zone' AS series_id", "Datetime AS ts", "ZONE_MW AS load_mw")
+    days = rollup.daily_rollup(rollup.dated_readings(readings))
+    assert tuples(days) == [("zone", date(2018, 3, 11), 10, 5, 6, 4, 2, 2)]
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_a_stage_comes_back_unchanged(spark, tmp_path, file_format):
     rows = [("1", ' a,"b" ', 0.1 + 0.2, date(1500, 3, 1)), ("b", "", 1e-310, None), ("b", None, None, None)]
@@ -86,6 +95,14 @@ def test_rejected_files_and_lines_have_reasons(spark, odd_dir, tmp_path):
     assert reasons == {"empty_file": 2, "bad_header": 7, "wrong_field_count": 3, "bad_time": 6, "bad_number": 9}
 
 
+def test_rollup_reports(spark, odd_dir, tmp_path):
+    ingest.daily_load_rollup(spark, odd_dir, str(tmp_path))
+    workspace, days = Workspace(spark, str(tmp_path)), run_sql("stream_daily_rollup", odd_dir).to_pandas()
+    assert tuples(workspace.read("daily_load_counts"), "n_readings", "n_days") == [(days.n_readings.sum(), len(days))]
+    for row in workspace.read("daily_load_summary").collect():
+        assert (row.mean_value, row.std_value) == pytest.approx(tuple(days[row.column_name].agg(["mean", "std"])))
+
+
 def test_calendar_report(spark, tmp_path):
     write_input(tmp_path, "daily_history", daily_series(1, 3))
     ingest.calendar_build(spark, str(tmp_path), str(tmp_path / "out"))
