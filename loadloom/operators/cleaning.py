@@ -18,6 +18,11 @@ def clip_dates(days: DataFrame, start: date, end: date) -> DataFrame:
     return days.where(F.col(DATE).between(start, end))
 
 
+def clip_to_span_of(days: DataFrame, others: DataFrame) -> DataFrame:
+    """The days from the first to the last date of ``others``. One job finds those, so that a scan can skip the rest."""
+    return clip_dates(days, *others.agg(F.min(DATE), F.max(DATE)).first())
+
+
 def drop_incomplete(rows: DataFrame, columns: Names | None = None) -> DataFrame:
     """The rows that have a value in each of ``columns`` (default: all)."""
     return rows.dropna(subset=list(columns or rows.columns))

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from loadloom.columns import DATE, SERIES, TOTAL
 from loadloom.functions.weather import degree_days
 from loadloom.operators import rollup
+from loadloom.operators.cleaning import clip_to_span_of
 from loadloom.plans.ingest import stored_weather
 from loadloom.sources.schemas import DAILY_LOAD, of_type
 from loadloom.sources.tables import stream_input
 from loadloom.sources.versioned import UpsertTable
 from loadloom.sources.weather_json import STATION_DAY
 from loadloom.sources.workspace import Workspace
-from loadloom.streaming.batches import Pace, run_stream
+from loadloom.streaming.batches import Pace, reused, run_stream
 
 
 def stream_daily_rollup(
@@ -48,8 +49,10 @@ def stream_station_load(
         return _sum_by_station(stored.unionByName(changes), *temperatures)
 
     def write(readings: DataFrame, batch: int) -> None:
-        station_days = _sum_by_station(rollup.daily_rollup(readings).join(register, list(SERIES)))
-        table.merge(station_days.join(weather, list(STATION_DAY), "left"), add, batch)
+        with reused(rollup.daily_rollup(readings)) as series_days:
+            station_days = _sum_by_station(series_days.join(register, list(SERIES)))
+            changes = station_days.join(clip_to_span_of(weather, series_days), list(STATION_DAY), "left")
+            table.merge(changes, add, batch)
 
     readings = rollup.dated_readings(stream_input(spark, data_dir, "hourly_load", pace.files_per_batch))
     return run_stream(readings.select(*SERIES, DATE, "load_mw"), table, write, pace)
