@@ -35,6 +35,7 @@ class Direction:
         self.joined, self.d_joined = _zeros(dtype, 2, steps + 1, width, batch)
         self.joined[:, -2:] = 1
         self.slopes = _zeros(dtype, steps, 6, UNITS, batch)
+        self.fused, self.halved, self.d_fused, self.product = _zeros(dtype, 4, 4 * UNITS, width)
         self.cell = _zeros(dtype, 9, UNITS, batch)
         self.slots, self.logistic = tuple(self.cell), self.cell[: self.n_logistic]
         self.reads = np.ones((4, 1, width), dtype)
@@ -43,14 +44,15 @@ class Direction:
     def forward(self, weights: Weights, x: np.ndarray, training: bool) -> np.ndarray:
         """The state after each step. When ``training``, each step leaves the slopes that undo it."""
         stored = np.column_stack([weights[f"{self.name}.{role}"] for role in _ROLES])
-        self.fused = (stored.reshape(-1, UNITS, stored.shape[1])[self.blocks] * self.reads).reshape(4 * UNITS, -1)
+        by_slot = self.fused.reshape(4, UNITS, -1)
+        np.multiply(stored.reshape(-1, *by_slot.shape[1:])[self.blocks], self.reads, by_slot)
         # logistic(2x) = (1 + tanh x) / 2, which cannot overflow.
-        halved = self.fused.copy()
-        halved[: self.n_logistic * UNITS] *= self.half
+        self.halved[:] = self.fused
+        self.halved[: self.n_logistic * UNITS] *= self.half
         self.joined[:-1, UNITS:-2], self.cell[:] = x, 0
         gates, states = self.cell[:4].reshape(4 * UNITS, -1), self.joined[1:, :UNITS]
         for joined, state, slopes in zip(self.joined, states, self.slopes):
-            np.matmul(halved, joined, gates)
+            np.matmul(self.halved, joined, gates)
             state[:] = self._step(slopes if training else None)
         return states
 
@@ -58,16 +60,15 @@ class Direction:
         """Fill in ``gradient`` given the derivative by the last steps' states; return that by the inputs."""
         wanted = slice(-2 if to_inputs else UNITS)
         transposed, d_outputs = self.fused[:, wanted].T, list(d_newest)
-        d_fused, product = _zeros(self.cell.dtype, 2, *self.fused.shape)
-        d_gates, self.cell[:] = self.cell[:4].reshape(4 * UNITS, -1), 0
-        self.d_joined[-1] = 0
+        d_gates, d_fused = self.cell[:4].reshape(4 * UNITS, -1), self.d_fused
+        self.cell[:] = self.d_joined[-1] = d_fused[:] = 0
         for t in reversed(range(len(self.slopes))):
             d_state = self.d_joined[t + 1, :UNITS]
             if d_outputs:
                 d_state += d_outputs.pop()
             self._step_back(self.slopes[t], d_state)
             np.matmul(transposed, d_gates, self.d_joined[t, wanted])
-            d_fused += np.matmul(d_gates, self.joined[t].T.copy(), product)
+            d_fused += np.matmul(d_gates, self.joined[t].T.copy(), self.product)
         d_stored = np.zeros((max(self.blocks) + 1, UNITS, d_fused.shape[1]), d_fused.dtype)
         for block, d_slot in zip(self.blocks, d_fused.reshape(4, UNITS, -1) * self.reads):
             d_stored[block] += d_slot

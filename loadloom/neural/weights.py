@@ -54,7 +54,7 @@ class Weights:
         return self.flat[self._spans[name]].reshape(self.shapes[name])
 
     def __setitem__(self, name: str, values: np.ndarray) -> None:
-        self.flat[self._spans[name]] = np.ravel(values)
+        self.flat[self._spans[name]].reshape(np.shape(values))[...] = values
 
     @classmethod
     def initial(cls, architecture: str, n_features: int, rng: np.random.Generator) -> Weights:
