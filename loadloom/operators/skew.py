@@ -23,12 +23,14 @@ def join_group_figures(
     """Give each row the few numbers that describe its group, without sending a large group to one task.
 
     ``figures`` is counted, and broadcast if it has at most ``broadcast_groups`` rows. Otherwise only the
-    groups largest by ``size`` are; the rest are shuffled, and none of them can be more than a sliver.
+    groups with more than one part in ``LARGEST_GROUPS`` of all ``size`` are, of which there can be no more
+    than that many. The rest are shuffled, and none of them can be more than a sliver.
     """
     keys, figures = list(keys), checkpointed(figures)
-    if figures.count() <= broadcast_groups:
+    groups, total = figures.agg(F.count("*"), F.sum(size)).first()
+    if groups <= broadcast_groups:
         return rows.join(F.broadcast(figures), keys)
-    largest = F.broadcast(figures.orderBy(F.desc(size), *keys).limit(min(LARGEST_GROUPS, broadcast_groups)))
+    largest = F.broadcast(figures.where(F.col(size) > total / (min(LARGEST_GROUPS, broadcast_groups) + 1)))
     return rows.join(largest, keys).unionByName(rows.join(largest, keys, "left_anti").join(figures, keys))
 
 

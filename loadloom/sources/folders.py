@@ -18,6 +18,11 @@ class Folder:
     def _locate(self, name: str = ""):
         return self._path_type(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system, which means the same to every reader."""
+        return self._files.makeQualified(self._locate()).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._locate(name))
 
@@ -29,23 +34,19 @@ class Folder:
         entries = self._files.listStatus(self._locate(name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self) -> dict[str, int]:
-        """Number and total length of the files at or under the path."""
-        if not self.exists():
-            raise FileNotFoundError(f"{self.path} does not exist")
-        summary = self._files.getContentSummary(self._locate())
-        return {"files": summary.getFileCount(), "bytes": summary.getLength()}
-
     def write_record(self, name: str, record: object) -> None:
         """Create a small JSON file that appears whole or not at all."""
-        draft = self._locate(f"{name}.draft")
-        stream = self._files.create(draft)
+        stream = self._files.create(self._locate(f"{name}.draft"))
         try:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._locate(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(f"{name}.draft", name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that is still free."""
+        if self.exists(new_name) or not self._files.rename(self._locate(name), self._locate(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
 
     def read_record(self, name: str):
         stream = self._files.open(self._locate(name))

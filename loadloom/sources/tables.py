@@ -51,6 +51,23 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return nan_to_null(read_table(spark, input_path(data_dir, name), INPUTS[name]))
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modified_ms`` of the data files at or under a path. None of them is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
+    return files.selectExpr("path", "length", "unix_millis(modificationTime) AS modified_ms")
+
+
+def describe_files(spark: SparkSession, path: str) -> dict:
+    """A few values that change whenever a data file at or under ``path`` is added, removed or rewritten."""
+    folder = Folder(spark, path)
+    if not folder.exists():
+        raise FileNotFoundError(f"{folder.path} does not exist")
+    totals = list_files(spark, path).selectExpr(
+        "count(1) AS files", "sum(length) AS bytes", "bit_xor(xxhash64(path, length, modified_ms)) AS listing"
+    )
+    return {"path": folder.uri} | totals.first().asDict()
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that land in it."""
     path = input_path(data_dir, name)

@@ -14,7 +14,7 @@ from loadloom.columns import Names
 from loadloom.functions.sql_text import quoted
 from loadloom.session import shared_folder
 from loadloom.sources.folders import Folder
-from loadloom.sources.tables import input_path, read_input, read_table, write_table
+from loadloom.sources.tables import describe_files, input_path, read_input, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +34,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, root or f"{shared_folder(spark)}/loadloom-{uuid.uuid4().hex}")
+        self._reusable = bool(root)
         self._writing: dict[str, threading.Lock] = {}
 
     def has(self, name: str) -> bool:
@@ -83,7 +84,12 @@ class Workspace:
                 changes = [f"{key} was {old}" for key, old in pinned.items() if value.get(key) != old]
                 raise ValueError(f"{name} has changed ({'; '.join(changes)}); use a new folder, not {self.folder.path}")
 
+    def pin_files(self, name: str, path: str) -> None:
+        """Refuse an input that is not, file for file, the one that earlier runs in this folder saw."""
+        if self._reusable:
+            self.pin(name, describe_files(self.spark, path))
+
     def input(self, data_dir: str, name: str) -> DataFrame:
-        """Read an input table, after checking that its size is the one that earlier runs here saw."""
-        self.pin(name, Folder(self.spark, input_path(data_dir, name)).size())
+        """Pin an input table and read it."""
+        self.pin_files(name, input_path(data_dir, name))
         return read_input(self.spark, data_dir, name)
