@@ -7,12 +7,11 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
+from loadloom.columns import Period
 from loadloom.jobs import JOBS
-from loadloom.neural.descent import TrainingSettings
 from loadloom.plans.study import STAGES
-from loadloom.plans.training import ROUTINE_TRAINING
 from loadloom.session import build_session
 from loadloom.sources.tables import read_table, write_table
 from loadloom.streaming.batches import Pace
@@ -23,9 +22,15 @@ _OPTIONS = {
     "stage": ("--stage", {"choices": STAGES, "help": "run only this stage and what it needs"}),
     "merged_path": ("--merged", {"help": "start from this stored merged dataset"}),
     "first_load_before": ("--first-load-before", {"type": datetime.fromisoformat, "help": "end of the first load"}),
+    "csv_dir": ("--csv", {"help": "folder of hourly CSV files"}),
+    "coverage": ("--coverage", {"type": float, "help": "share of past errors that a band holds"}),
 }
 
 
+def _day(text: str) -> date | None:
+    return None if text == "open" else date.fromisoformat(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loadloom", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -40,9 +45,11 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **settings)
         if "settings" in parameters:
             usual = parameters["settings"].default
-            full = TrainingSettings() if usual is ROUTINE_TRAINING else usual
-            command.set_defaults(settings=full)
-            command.add_argument("--epoch-limit", type=int, default=full.epoch_limit, help="default: %(default)s")
+            command.set_defaults(settings=usual)
+            command.add_argument("--epoch-limit", type=int, default=usual.epoch_limit, help="default: %(default)s")
+        if "period" in parameters:
+            for end, day in parameters["period"].default._asdict().items():
+                command.add_argument(f"--{end}", type=_day, default=day, help='a day, or "open"; default: %(default)s')
         if "pace" in parameters:
             command.add_argument("--files-per-batch", type=int, help="most input files in one batch")
             command.add_argument("--interval", help='keep running, with a batch this often, such as "5 minutes"')
@@ -55,6 +62,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, result_path, file_format = (options.pop(name) for name in ("job", "result", "format"))
     if "settings" in options:
         options["settings"] = replace(options["settings"], epoch_limit=options.pop("epoch_limit"))
+    if "start" in options:
+        options["period"] = Period(options.pop("start"), options.pop("end"))
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 Names = Sequence[str]
 
@@ -11,9 +12,21 @@ TOTAL = "electricity_total"
 CHANGE = "target_diff"
 MODEL = "model_name"
 
+
+class Period(NamedTuple):
+    """The days from ``start`` to ``end``, both included. None leaves that end open."""
+
+    start: date | None = None
+    end: date | None = None
+
+    @property
+    def years(self) -> range | None:
+        """The calendar years that it touches, unless an end is open."""
+        return range(self.start.year, self.end.year + 1) if self.start and self.end else None
+
+
 # The metered period without its incomplete edge days, and the years that the calendar always covers.
-STUDY_START = date(2004, 10, 2)
-STUDY_END = date(2018, 8, 2)
+STUDY_PERIOD = Period(date(2004, 10, 2), date(2018, 8, 2))
 CALENDAR_YEARS = range(2004, 2019)
 
 WEEK = 7

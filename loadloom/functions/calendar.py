@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadloom.columns import DATE
+from loadloom.columns import DATE, Names
 from loadloom.functions.sql_text import quoted
 
 MONDAY, THURSDAY, FRIDAY, SATURDAY = 0, 3, 4, 5
@@ -95,10 +95,16 @@ def is_holiday(date: str = DATE) -> Column:
     return F.expr(" OR ".join(rules))
 
 
-def day_flags(date: str = DATE) -> dict[str, Column]:
-    """Weekend, holiday and workday as 0 or 1. Exactly one of them is 1."""
-    weekend, holiday = is_weekend(date).cast("int"), is_holiday(date).cast("int")
-    return {"is_weekend": weekend, "is_holiday": holiday, "is_workday": 1 - weekend - holiday}
+def holiday_among(columns: Names, date: str = DATE) -> Column:
+    """Whether a day is a holiday: by its own ``is_holiday`` if that is among the columns, else by the federal rule."""
+    return F.col("is_holiday") == 1 if "is_holiday" in columns else is_holiday(date)
+
+
+def day_flags(date: str = DATE, holiday: Column | None = None) -> dict[str, Column]:
+    """Weekend, ``holiday`` (by default a federal one) and workday, which is neither, each as 0 or 1."""
+    weekend, holiday = is_weekend(date), is_holiday(date) if holiday is None else holiday
+    flags = {"is_weekend": weekend, "is_holiday": holiday, "is_workday": ~(weekend | holiday)}
+    return {name: flag.cast("int") for name, flag in flags.items()}
 
 
 def cyclic_encode(name: str, value: Column, period: int) -> dict[str, Column]:
@@ -107,13 +113,13 @@ def cyclic_encode(name: str, value: Column, period: int) -> dict[str, Column]:
     return {f"{name}_sin": F.sin(angle), f"{name}_cos": F.cos(angle)}
 
 
-def calendar_columns(date: str = DATE) -> dict[str, Column]:
-    """All 15 calendar attributes. They depend on the date alone, so no join is needed to get them."""
+def calendar_columns(date: str = DATE, holiday: Column | None = None) -> dict[str, Column]:
+    """All 15 calendar attributes. With the federal holidays they follow from the date alone, without a join."""
     parts = calendar_parts(date)
     return {
         **parts,
         "season": season(date),
-        **day_flags(date),
+        **day_flags(date, holiday),
         **cyclic_encode("month", parts["month"], 12),
         **cyclic_encode("dayofweek", parts["dayofweek"], 7),
     }

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.columns import CALENDAR_YEARS, DATE, SERIES, Names
-from loadloom.functions.calendar import calendar_columns, is_holiday
-from loadloom.functions.sql_text import in_date_order
+from loadloom.columns import CALENDAR_YEARS, DATE, DAY_FLAGS, SERIES, Names
+from loadloom.functions.calendar import calendar_columns, day_flags, is_holiday
+from loadloom.functions.sql_text import in_date_order, quoted
 
 
 def date_spine(spark: SparkSession, start: date, end: date) -> DataFrame:
@@ -23,15 +23,17 @@ def calendar_of_years(spark: SparkSession, years: range = CALENDAR_YEARS) -> Dat
     return date_spine(spark, date(years[0], 1, 1), date(years[-1], 12, 31)).withColumns(calendar_columns())
 
 
-def calendar_covering(days: DataFrame, years: range = CALENDAR_YEARS) -> DataFrame:
-    """The calendar of ``years``, widened by whole years until it spans every date of ``days``."""
-    span = days.selectExpr(
-        f"least(year(min({DATE})), {years[0]}) AS first", f"greatest(year(max({DATE})), {years[-1]}) AS last"
+def calendar_covering(days: DataFrame, years: range | None = CALENDAR_YEARS, by: Names = ()) -> DataFrame:
+    """The calendar of ``years``, if any, widened by whole years until it spans ``days``; one ``by`` each group."""
+    first, last = (years[0], years[-1]) if years else ("NULL", "NULL")
+    span = days.groupBy(*by).agg(
+        F.expr(f"sequence(least(year(min({DATE})), {first}), greatest(year(max({DATE})), {last})) AS _years")
     )
+    days_of_year = "sequence(unix_date(make_date(_year, 1, 1)), unix_date(make_date(_year, 12, 31)))"
     return (
-        span.selectExpr("explode(sequence(first, last)) AS year")
-        .selectExpr("explode(sequence(unix_date(make_date(year, 1, 1)), unix_date(make_date(year, 12, 31)))) AS day")
-        .selectExpr(f"date_from_unix_date(day) AS {DATE}")
+        span.selectExpr("*", "explode(_years) AS _year")
+        .selectExpr("*", f"explode({days_of_year}) AS _day")
+        .selectExpr(*map(quoted, by), f"date_from_unix_date(_day) AS {DATE}")
         .withColumns(calendar_columns())
     )
 
@@ -41,10 +43,61 @@ def us_federal_holidays(spark: SparkSession, start: date, end: date) -> DataFram
     return date_spine(spark, start, end).where(is_holiday())
 
 
-def flag_holidays(days: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Set ``is_holiday`` from any table of dates, for regions with holidays of their own."""
-    marks = holidays.select(DATE, F.lit(1).alias("is_holiday")).distinct()
-    return days.drop("is_holiday").join(marks, DATE, "left").fillna(0, "is_holiday")
+def flag_holidays(days: DataFrame, holidays: DataFrame, by: Names = ()) -> DataFrame:
+    """Set the three day flags from a table of holiday dates, which may differ ``by`` columns of both tables.
+
+    Repeated dates count once. A holiday on a weekend has both flags, and a workday has neither.
+    """
+    listed = holidays.select(*by, DATE, F.lit(True).alias("_listed")).distinct()
+    flagged = days.join(listed, [*by, DATE], "left").withColumns(day_flags(holiday=F.isnotnull("_listed")))
+    return flagged.selectExpr(*map(quoted, dict.fromkeys([*days.columns, *DAY_FLAGS])))
+
+
+class Holidays:
+    """Which days are holidays for which series. Unless a subclass says otherwise, the US federal ones for all."""
+
+    def mark(self, days: DataFrame, keys: Names = SERIES) -> DataFrame:
+        """``days`` with whatever features and profiles need to know their holidays; for the federal rule, nothing."""
+        return days
+
+    def describe(self) -> dict:
+        """A few values that differ between different holidays."""
+        return {"rule": "federal"}
+
+
+FEDERAL = Holidays()
+
+
+class RegionalHolidays(Holidays):
+    """A ``region`` for each series in ``regions``, and each region's holidays in ``dates``.
+
+    A series without a region keeps the federal holidays, and one with several takes the first by name.
+    """
+
+    def __init__(self, regions: DataFrame, dates: DataFrame):
+        self.regions, self.dates = regions, dates.select("region", DATE)
+
+    def with_region(self, rows: DataFrame, keys: Names = SERIES) -> DataFrame:
+        """Add each row's ``region``."""
+        return rows.join(self.regions.groupBy(*keys).agg(F.min("region").alias("region")), list(keys), "left")
+
+    def mark(self, days: DataFrame, keys: Names = SERIES) -> DataFrame:
+        """Set the three day flags. The date is part of the join's key, which spreads a large region."""
+        flagged = flag_holidays(self.with_region(days, keys), self.dates, ["region"])
+        holiday = F.when(F.isnull("region"), is_holiday()).otherwise(F.col("is_holiday") == 1)
+        columns = dict.fromkeys([*days.columns, *DAY_FLAGS])
+        return flagged.withColumns(day_flags(holiday=holiday)).selectExpr(*map(quoted, columns))
+
+    def calendars(self, days: DataFrame, keys: Names = SERIES) -> DataFrame:
+        """The calendar of each region, over the whole years that its series' ``days`` span."""
+        placed = self.with_region(days, keys).where("region IS NOT NULL")
+        return flag_holidays(calendar_covering(placed, None, ["region"]), self.dates, ["region"])
+
+    def describe(self) -> dict:
+        def checksum(rows: DataFrame) -> int | None:
+            return rows.distinct().selectExpr("bit_xor(xxhash64(*))").first()[0]
+
+        return {"rule": "regional", "regions": checksum(self.regions), "dates": checksum(self.dates)}
 
 
 def count_day_types(calendar: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from loadloom.columns import (
     TOTAL,
     Names,
 )
-from loadloom.functions.calendar import calendar_columns, season
+from loadloom.functions.calendar import calendar_columns, holiday_among, season
 from loadloom.functions.sql_text import quoted, strings
 from loadloom.functions.weather import degree_days, temperature_shape
 from loadloom.operators.cleaning import drop_incomplete
@@ -44,8 +44,9 @@ def one_hot(rows: DataFrame, column: str, levels: Names | None = None) -> DataFr
 
 
 def with_day_features(days: DataFrame) -> DataFrame:
-    """Add the features that a day's date and weather decide alone."""
-    return one_hot(days.withColumns(calendar_columns() | degree_days() | temperature_shape()), "season", SEASONS)
+    """Add the features that a day's date and weather decide alone. Days that have ``is_holiday`` keep it."""
+    calendar = calendar_columns(holiday=holiday_among(days.columns))
+    return one_hot(days.withColumns(calendar | degree_days() | temperature_shape()), "season", SEASONS)
 
 
 def with_features(days: DataFrame, keys: Names = SERIES) -> DataFrame:

@@ -15,42 +15,31 @@ from loadloom.operators.rolling import rolling_stats
 HISTORY_REACH = max(*LAGS, *ROLLING_SIZES)
 
 
-def _difference(value: str, keys: Names) -> str:
-    return f"{quoted(value)} - {earlier(value, 1, keys)} AS {CHANGE}"
-
-
-def _lags(value: str, offsets: Sequence[int], keys: Names) -> list[str]:
-    return [f"{earlier(value, offset, keys)} AS lag_{offset}" for offset in offsets]
-
-
-def _diff_lags(value: str, offsets: Sequence[int], keys: Names) -> list[str]:
-    return [
-        f"{earlier(value, offset, keys)} - {earlier(value, offset + 1, keys)} AS diff_lag_{offset}"
-        for offset in offsets
-    ]
-
-
 def difference(days: DataFrame, value: str = TOTAL, keys: Names = SERIES) -> DataFrame:
     """Add ``target_diff``, the change from the previous row."""
-    return days.selectExpr("*", _difference(value, keys))
+    return days.selectExpr("*", f"{quoted(value)} - {earlier(value, 1, keys)} AS {CHANGE}")
 
 
 def lags(days: DataFrame, offsets: Sequence[int] = LAGS, value: str = TOTAL, keys: Names = SERIES) -> DataFrame:
     """Add ``lag_k``, the value k rows earlier."""
-    return days.selectExpr("*", *_lags(value, offsets, keys))
+    return days.selectExpr("*", *(f"{earlier(value, k, keys)} AS lag_{k}" for k in offsets))
 
 
 def diff_lags(
     days: DataFrame, offsets: Sequence[int] = DIFF_LAGS, value: str = TOTAL, keys: Names = SERIES
 ) -> DataFrame:
     """Add ``diff_lag_k``, the change k rows earlier."""
-    return days.selectExpr("*", *_diff_lags(value, offsets, keys))
+    changes = (f"{earlier(value, k, keys)} - {earlier(value, k + 1, keys)} AS diff_lag_{k}" for k in offsets)
+    return days.selectExpr("*", *changes)
 
 
 def with_history(days: DataFrame, value: str = TOTAL, keys: Names = SERIES) -> DataFrame:
-    """Add the change and all 16 history features, with one shuffle and one sort."""
-    lagged = days.selectExpr(
-        "*", _difference(value, keys), *_lags(value, LAGS, keys), *_diff_lags(value, DIFF_LAGS, keys)
+    """Add the change and all 16 history features, with one shuffle and one sort.
+
+    It gives what ``difference`` and ``diff_lags`` would, but takes both from one pass of ``lags``.
+    """
+    lagged = lags(days, sorted({1, *LAGS, *DIFF_LAGS, *(k + 1 for k in DIFF_LAGS)}), value, keys).selectExpr(
+        "*", f"{quoted(value)} - lag_1 AS {CHANGE}", *(f"lag_{k} - lag_{k + 1} AS diff_lag_{k}" for k in DIFF_LAGS)
     )
     return rolling_stats(lagged, value=value, keys=keys).selectExpr(
         *map(quoted, days.columns), CHANGE, *HISTORY_FEATURES

@@ -23,7 +23,8 @@ from loadloom.neural.descent import Descent, TrainingSettings
 from loadloom.neural.layers import predict
 from loadloom.neural.weights import ARCHITECTURES, Weights
 from loadloom.operators.arrays import matrix, packed, preceding_rows, schema_with, tensor_records
-from loadloom.session import task_count
+from loadloom.operators.skew import join_group_figures
+from loadloom.session import checkpointed, task_count
 
 # The layout of the saved networks, in the single precision that training uses.
 TENSORS = "ARRAY<STRUCT<tensor: STRING, dims: ARRAY<INT>, weights: ARRAY<FLOAT>>>"
@@ -113,16 +114,18 @@ def fit_networks(
     sizes = prepared.groupBy(*keys).agg(
         *(F.expr(f"count_if(split = '{split}') AS _{split}") for split in ("train", "val", "test"))
     )
+    sizes = checkpointed(sizes.where(f"least(_train, _val, _test) > {SEQUENCE_LENGTH}"))
+    n_series, n_rows = sizes.selectExpr("count(1)", "coalesce(sum(_train + _val), 0)").first()
+    tasks_by_size = math.ceil(n_rows * len(architectures) / ROWS_PER_TRAINING_TASK)
+    tasks = min(task_count(prepared.sparkSession, TRAINING_WAVES), n_series * len(architectures))
+    tasks = max(tasks, tasks_by_size, 1)
+    # Fits are dealt to tasks on this small table, so the wide rows are read once and never sampled.
+    plan = sizes.withColumn(MODEL, F.explode(F.lit(list(architectures))))
+    plan = plan.repartitionByRange(tasks, F.desc("_train"), *keys, MODEL).withColumn("_task", F.spark_partition_id())
     learning = prepared.where("split <> 'test'")
-    tasks_by_size = math.ceil(learning.count() * len(architectures) / ROWS_PER_TRAINING_TASK)
-    tasks = max(task_count(prepared.sparkSession, TRAINING_WAVES), tasks_by_size)
-    fits = (
-        learning.join(sizes.where(f"least(_train, _val, _test) > {SEQUENCE_LENGTH}"), list(keys))
-        .select(*keys, "_train", DATE, "split", "target", packed(FEATURES, "float").alias("_features"))
-        .withColumn(MODEL, F.explode(F.lit(list(architectures))))
-        .repartitionByRange(tasks, F.desc("_train"), *keys, MODEL)
-    )
-    return fits.groupBy("_train", *keys, MODEL).applyInArrow(fit, schema)
+    learning = learning.select(*keys, DATE, "split", "target", packed(FEATURES, "float").alias("_features"))
+    fits = join_group_figures(learning, plan, keys, "_train").drop("_train", "_val", "_test")
+    return fits.repartitionById(tasks, "_task").groupBy("_task", *keys, MODEL).applyInArrow(fit, schema)
 
 
 def loss_history(models: DataFrame, keys: Names = SERIES) -> DataFrame:

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from loadloom.columns import BASELINES, CHANGE, DATE, MODEL, SERIES
 from loadloom.functions.statistics import accuracy
-from loadloom.operators import evaluation, horizon, linear, scaling, splits
+from loadloom.operators import evaluation, features, horizon, linear, profiles, scaling, splits
+from loadloom.operators.calendar import RegionalHolidays
 from loadloom.plans.preparation import Folds, Holdout
-from loadloom.sources.tables import read_input
+from loadloom.session import side_by_side
+from loadloom.sources.holidays import HOLIDAY_TABLES, pinned_history, pinned_holidays, read_history, read_holidays
+from loadloom.sources.tables import check_inputs
 from loadloom.sources.workspace import Workspace
 
 
@@ -26,51 +29,110 @@ def linear_fold_forecasts(labelled_folds: DataFrame) -> DataFrame:
     )
 
 
+def _stored_models(workspace: Workspace, days: DataFrame) -> DataFrame:
+    return workspace.store("linear_models", lambda: linear.fit_linear(splits.label_holdout(days)))
+
+
 def linear_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit each series' linear model of the change, store it with its scalers, and list the coefficients."""
     workspace = Workspace(spark, output_dir)
-    models = linear.fit_linear(splits.label_holdout(workspace.input(data_dir, "daily_history")))
-    return linear.list_coefficients(workspace.store("linear_models", models))
+    return linear.list_coefficients(_stored_models(workspace, pinned_history(workspace, data_dir)))
 
 
 def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the daily test forecasts of the persistence, weekly naive and linear models."""
-    return linear.forecast_baselines(splits.label_holdout(read_input(spark, data_dir, "daily_history")))
+    return linear.forecast_baselines(splits.label_holdout(read_history(spark, data_dir)))
 
 
 def baseline_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the three baselines per series on the days the networks are scored on; write the scores as CSV."""
     workspace = Workspace(spark, output_dir)
-    scores = score_baselines(splits.label_holdout(workspace.input(data_dir, "daily_history")))
+    scores = score_baselines(splits.label_holdout(pinned_history(workspace, data_dir)))
     return workspace.store("baseline_metrics", scores, "csv")
 
 
 def linear_target_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the level, the bias-corrected level and the change as the linear model's target."""
-    forecasts = linear.forecast_both_targets(splits.label_holdout(read_input(spark, data_dir, "daily_history")))
+    forecasts = linear.forecast_both_targets(splits.label_holdout(read_history(spark, data_dir)))
     return evaluation.compare_targets(forecasts).drop("correction")
 
 
 def linear_cross_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refit scalers and linear model in each of four rolling yearly folds, and write the fold scores."""
     workspace = Workspace(spark, output_dir)
-    folds = splits.label_folds(workspace.input(data_dir, "daily_history"))
+    folds = splits.label_folds(pinned_history(workspace, data_dir))
     scores = linear_fold_forecasts(folds).groupBy(*Folds.keys).agg(F.expr("first(n_train) AS n_train"), *accuracy())
     return workspace.store("linear_fold_scores", scores, "csv")
 
 
 def linear_horizon_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each series' last 30 days with its linear model, one step at a time and recursively."""
-    days = read_input(spark, data_dir, "daily_history")
+    days = read_history(spark, data_dir)
     return horizon.backtest(days, horizon.linear_forecaster(linear.fit_linear(splits.label_holdout(days))))
 
 
+def _outlook(workspace: Workspace, data_dir: str) -> tuple[DataFrame, horizon.Forecaster, DataFrame]:
+    """The days with their holidays, their stored linear models, and the forecasts for the days ahead."""
+    days, outlook = workspace.input(data_dir, "daily_history"), workspace.input(data_dir, "weather_outlook")
+    holidays = pinned_holidays(workspace, data_dir)
+    marked = holidays.mark(days)
+    forecaster = horizon.linear_forecaster(_stored_models(workspace, marked))
+    return marked, forecaster, horizon.forecast_ahead(days, forecaster, outlook, holidays=holidays).drop("prev")
+
+
 def outlook_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast the 30 days after each series ends from the newest weather outlook, and write them."""
     workspace = Workspace(spark, output_dir)
-    days, outlook = workspace.input(data_dir, "daily_history"), workspace.input(data_dir, "weather_outlook")
-    forecaster = horizon.linear_forecaster(linear.fit_linear(splits.label_holdout(days)))
-    return workspace.store("outlook_forecasts", horizon.forecast_ahead(days, forecaster, outlook).drop("prev"))
+    return workspace.store("outlook_forecasts", _outlook(workspace, data_dir)[2])
+
+
+def outlook_intervals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, coverage: float = 0.9
+) -> DataFrame:
+    """Put a band around each series' 30-day forecast, from the errors of forecasts replayed from every test day."""
+    workspace = Workspace(spark, output_dir)
+    workspace.pin("bands", {"coverage": coverage})
+    days, forecaster, forecasts = _outlook(workspace, data_dir)
+    dates = splits.chronological_split(features.complete_days(days).select(*SERIES, DATE))
+    origins = workspace.store("replay_origins", dates.where("split = 'test'").select(*SERIES, DATE))
+    errors = horizon.replayed_errors(days, origins, forecaster)
+    return workspace.store("outlook_intervals", horizon.with_bands(forecasts, errors, coverage))
+
+
+def study_holidays(workspace: Workspace, days: DataFrame, holidays: RegionalHolidays) -> DataFrame:
+    """Per series, by its region's holidays: the counts of day types, the holiday effect and the linear model's scores.
+
+    Writes each region's calendar, the scalers and prepared rows made with its flags, and the result as CSV.
+    """
+    workspace.pin("holidays", holidays.describe())
+    marked = workspace.store("marked_days", holidays.mark(days))
+    holdout = Holdout(workspace, marked)
+    counts = holidays.with_region(
+        marked.groupBy(*SERIES).agg(
+            F.expr("sum(is_holiday) AS n_holidays"),
+            F.expr("sum(is_weekend) AS n_weekend_days"),
+            F.expr("sum(is_workday) AS n_workdays"),
+        )
+    )
+    effects, scores, *_ = side_by_side(
+        workspace.spark,
+        lambda: workspace.store("day_type_effects", profiles.day_type_effects(marked)),
+        lambda: workspace.store("baseline_metrics", score_baselines(holdout.labelled()), "csv"),
+        lambda: workspace.write("region_calendars", holidays.calendars(days)),
+        holdout.prepared,
+    )
+    linear_scores = scores.where(f"{MODEL} = 'linear'")
+    joined = counts.join(effects, list(SERIES), "left").join(linear_scores, list(SERIES), "left")
+    day_types = ("n_holidays", "n_weekend_days", "n_workdays", "holiday_drop_pct")
+    figures = ("coalesce(n_days, 0) AS n_scored", "rmse", "mae", "mape", "r2")
+    return workspace.store("holiday_study", joined.selectExpr(*SERIES, "region", *day_types, *figures), "csv")
+
+
+def holiday_table_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry the holidays of ``series_regions`` and ``region_holidays`` through to their effect and the scores."""
+    check_inputs(spark, data_dir, "daily_history", *HOLIDAY_TABLES)
+    workspace = Workspace(spark, output_dir)
+    return study_holidays(workspace, workspace.input(data_dir, "daily_history"), read_holidays(spark, data_dir))
 
 
 def pooled_linear_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.columns import CALENDAR_YEARS, DATE, HORIZON, MEASURES, SERIES, TOTAL, WEATHER_COLUMNS
-from loadloom.functions.calendar import DAY_NAMES, DAY_TYPES, calendar_columns, is_weekend, season
+from loadloom.functions.calendar import DAY_NAMES, DAY_TYPES, calendar_columns, holiday_among, is_weekend, season
 from loadloom.functions.labels import label_codes
 from loadloom.operators import calendar, cleaning, density, distributions, profiles, ranking, trends
 from loadloom.session import side_by_side
+from loadloom.sources.holidays import pinned_history, read_history
 from loadloom.sources.tables import read_input
 from loadloom.sources.workspace import Workspace
 
@@ -43,20 +44,21 @@ def _total_histogram(days: DataFrame) -> DataFrame:
 
 
 def _correlations(days: DataFrame) -> DataFrame:
-    return profiles.correlation_matrix(days.withColumns(calendar_columns()), CORRELATED_COLUMNS)
+    dated = days.withColumns(calendar_columns(holiday=holiday_among(days.columns)))
+    return profiles.correlation_matrix(dated, CORRELATED_COLUMNS)
 
 
 def _trend_line(days: DataFrame) -> DataFrame:
     return trends.moving_average(days.select(*SERIES, DATE, TOTAL))
 
 
-def store_exploration(workspace: Workspace, days: DataFrame) -> DataFrame:
+def store_exploration(workspace: Workspace, days: DataFrame, years: range | None = CALENDAR_YEARS) -> DataFrame:
     """Write the table behind every exploratory chart of ``days``, and return the key findings."""
     tables = {
         "findings": profiles.key_findings,
         "trend_line": _trend_line,
         "monthly_profile": profiles.monthly_profile,
-        "month_year_pivot": partial(profiles.month_year_pivot, years=CALENDAR_YEARS),
+        "month_year_pivot": partial(profiles.month_year_pivot, years=years),
         "season_boxes": _season_boxes,
         "weekday_boxes": _weekday_boxes,
         "day_type_density": _day_type_density,
@@ -75,7 +77,7 @@ def store_exploration(workspace: Workspace, days: DataFrame) -> DataFrame:
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each series' key findings: extent, extreme days, and day-type, temperature and season effects."""
     workspace = Workspace(spark, output_dir)
-    return workspace.store("findings", profiles.key_findings(workspace.input(data_dir, "daily_history")))
+    return workspace.store("findings", profiles.key_findings(pinned_history(workspace, data_dir)))
 
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +133,7 @@ def month_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_type_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much weekends and holidays lower each series' load."""
-    return profiles.day_type_effects(_history(spark, data_dir))
+    return profiles.day_type_effects(read_history(spark, data_dir))
 
 
 def peak_valley_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +173,7 @@ def load_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate load, weather and calendar columns with each other per series."""
-    return _correlations(_history(spark, data_dir))
+    return _correlations(read_history(spark, data_dir))
 
 
 def temperature_bins(spark: SparkSession, data_dir: str) -> DataFrame:

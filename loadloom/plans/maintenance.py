@@ -1,21 +1,21 @@
-"""Keeping stored readings and daily load current without rebuilding them."""
+"""Keeping stored readings and daily load current. A run reads only new files and the months that they touch."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.columns import DATE, LOAD_COLUMNS, SERIES, Names
+from loadloom.columns import DATE, LOAD_COLUMNS, SERIES, STUDY_PERIOD, Names, Period
 from loadloom.operators import rollup
 from loadloom.operators.ranking import newest
 from loadloom.operators.skew import join_group_figures
 from loadloom.session import side_by_side
 from loadloom.sources import load_csv
+from loadloom.sources.arrivals import Arrivals
 from loadloom.sources.schemas import DAILY_LOAD, INPUTS
-from loadloom.sources.tables import read_input
-from loadloom.sources.versioned import AppendTable, UpsertTable
+from loadloom.sources.versioned import AppendTable, UpsertTable, months_of
 from loadloom.sources.workspace import Workspace
 
 FIRST_LOAD_BEFORE = datetime(2018, 7, 15)
@@ -24,131 +24,134 @@ SERIES_DAY = [*SERIES, DATE]
 METER_HOUR = [*rollup.METER, "ts"]
 
 
-class RefreshedLoad:
-    """A daily load table that takes in readings by their time of arrival.
+def _delivery_of(version: int) -> int:
+    """The first delivery makes two batches: the table as first loaded, and the changes that came along with it."""
+    return max(version - 1, 0)
 
-    Each batch covers a window of ``received_at`` that starts where the last one ended. The window is
-    committed together with the batch's rows, so no reading can be counted twice.
-    """
-
-    def __init__(self, workspace: Workspace):
-        schema = f"{DAILY_LOAD}, n_readings BIGINT, n_values BIGINT, first_batch INT, last_batch INT"
-        self.table = UpsertTable(workspace, "refreshed_daily_load", schema, SERIES_DAY)
-
-    @property
-    def applied_before(self) -> datetime:
-        """Every reading that arrived before this time is in the table."""
-        versions = self.table.versions
-        return datetime.fromisoformat(self.table.note(versions[-1])["received_before"]) if versions else datetime.min
-
-    def refresh(self, readings: DataFrame, before: datetime | None = None) -> None:
-        """Add the readings not yet applied that arrived before ``before`` (default: all there are)."""
-        since, version = self.applied_before, self.table.next_version
-        waiting = readings.where(f"received_at >= TIMESTAMP_NTZ '{since}'")
-        if before is None:
-            last_arrival = waiting.agg(F.max("received_at")).first()[0]
-            before = last_arrival + timedelta(microseconds=1) if last_arrival else since
-        if before <= since:
-            return
-        changes = rollup.daily_rollup(
-            rollup.dated_readings(waiting.where(f"received_at < TIMESTAMP_NTZ '{before}'")),
-            F.expr(f"{version} AS first_batch"),
-            F.expr(f"{version} AS last_batch"),
-        )
-        self.table.merge(changes, self._add, version, {"received_from": str(since), "received_before": str(before)})
 
-    @staticmethod
-    def _add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        batches = F.expr("min(first_batch) AS first_batch"), F.expr("max(last_batch) AS last_batch")
-        return rollup.combine_rollups(stored.unionByName(changes), *batches)
+def refreshed_load(workspace: Workspace) -> UpsertTable:
+    """The table that ``daily_load_refresh`` keeps. ``n_later`` counts the readings that missed the first load."""
+    schema = f"{DAILY_LOAD}, n_readings BIGINT, n_values BIGINT, n_later BIGINT"
+    return UpsertTable(workspace, "refreshed_daily_load", schema, SERIES_DAY)
 
 
 def daily_load_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_load_before: datetime = FIRST_LOAD_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_load_before: datetime = FIRST_LOAD_BEFORE,
+    period: Period = STUDY_PERIOD,
 ) -> DataFrame:
     """Load the daily table once, then upsert only the days that later arrivals touch.
 
-    ``change_type`` says what has become of a day since the first load. Run it again as readings arrive.
+    ``change_type`` says what the readings received from ``first_load_before`` on have made of a day. Run it again
+    as files arrive: each is applied exactly once, whatever times of arrival its rows state.
     """
-    readings, load = read_input(spark, data_dir, "hourly_load"), RefreshedLoad(Workspace(spark, output_dir))
-    load.refresh(readings, first_load_before)
-    load.refresh(readings)
-    change = "CASE WHEN first_batch > 0 THEN 'inserted' WHEN last_batch > 0 THEN 'updated' ELSE 'unchanged' END"
-    return load.table.read().selectExpr(*SERIES_DAY, *LOAD_COLUMNS, "n_readings", f"{change} AS change_type")
+    workspace = Workspace(spark, output_dir)
+    workspace.pin_period(period)
+    workspace.pin("first_load", {"before": str(first_load_before)})
+    table, arrivals = refreshed_load(workspace), Arrivals(workspace, "refreshed_files", data_dir, "hourly_load")
+    is_later = F.expr(f"received_at >= TIMESTAMP_NTZ '{first_load_before}'")
+
+    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return rollup.combine_rollups(stored.unionByName(changes), F.expr("sum(n_later) AS n_later"))
+
+    while delivery := arrivals.delivery(_delivery_of(version := table.next_version)):
+        readings = rollup.dated_readings(delivery["hourly_load"], *period)
+        if _delivery_of(version) == 0:
+            readings = readings.where(is_later if version else ~is_later)
+        table.merge(rollup.daily_rollup(readings, F.count_if(is_later).alias("n_later")), add, version)
+    change = "CASE n_later WHEN n_readings THEN 'inserted' WHEN 0 THEN 'unchanged' ELSE 'updated' END"
+    return table.read().selectExpr(*SERIES_DAY, *LOAD_COLUMNS, "n_readings", f"{change} AS change_type")
 
 
 class CorrectedLoad:
-    """Stored readings and their daily table, into which corrected files are merged.
+    """Stored readings, the corrections in force, and the daily table of both.
 
-    A merge first freezes the parsed lines of the files it will apply, and lists those files as merged
-    last. Each step between is one idempotent batch, so a stopped merge is finished by the next one.
+    The readings as metered are only ever appended to; a correction hides those of its meter and hour, whenever
+    they arrive. Each step of a merge is one idempotent batch and the daily table comes last, so a stopped merge
+    is finished by the next one.
     """
 
-    def __init__(self, workspace: Workspace):
-        self.workspace = workspace
+    def __init__(self, workspace: Workspace, period: Period = STUDY_PERIOD):
+        workspace.pin_period(period)
+        self.workspace, self.period = workspace, period
         reading_schema = f"{INPUTS['hourly_load']}, file_id BIGINT"
-        day_schema = f"{DAILY_LOAD}, n_readings BIGINT, n_corrected BIGINT"
-        self.readings = UpsertTable(workspace, "corrected_readings", reading_schema, METER_HOUR)
-        self.days = UpsertTable(workspace, "corrected_daily_load", day_schema, SERIES_DAY)
+        self.metered = AppendTable(workspace, "metered_readings", reading_schema, dated_by="ts")
+        self.corrections = UpsertTable(workspace, "corrections", reading_schema, METER_HOUR, dated_by="ts")
         self.rejects = AppendTable(workspace, "correction_rejects", load_csv.REJECT_SCHEMA)
         self.merged_files = AppendTable(workspace, "merged_files", load_csv.LEDGER_SCHEMA)
+        self.days = UpsertTable(workspace, "corrected_daily_load", f"{DAILY_LOAD}, n_corrected BIGINT", SERIES_DAY)
+
+    def readings(self, months: set[int] | None = None) -> DataFrame:
+        """The corrected readings, of all or some ``months``. Equal ones are one row, with ``n_copies``."""
+        metered, corrections = (
+            table.read(months).groupBy(*table.columns).agg(F.count("*").alias("n_copies"))
+            for table in (self.metered, self.corrections)
+        )
+        return corrections.unionByName(metered.join(corrections, METER_HOUR, "left_anti"))
+
+    def merge(self, data_dir: str) -> None:
+        """Apply the new files of ``hourly_load`` and ``load_files``. For each meter and hour the latest export wins."""
+        arrivals = Arrivals(self.workspace, "corrected_files", data_dir, "hourly_load", "load_files")
+        while delivery := arrivals.delivery(_delivery_of(version := self.days.next_version)):
+            readings = delivery["hourly_load"].selectExpr("*", "bigint(NULL) AS file_id")
+            if version == 0:
+                self._start_from(readings)
+            else:
+                self._apply(readings if _delivery_of(version) else readings.limit(0), delivery["load_files"], version)
+
+    def _dated(self, readings: DataFrame) -> DataFrame:
+        return rollup.dated_readings(readings, *self.period)
 
     @staticmethod
     def _roll_up(dated: DataFrame, keys: Names = SERIES) -> DataFrame:
         return rollup.daily_rollup(dated, F.expr("count(file_id) AS n_corrected"), keys=keys)
 
-    def start_from(self, readings: DataFrame) -> None:
-        """Store the uncorrected readings and days as batch 0."""
-        original = readings.selectExpr("*", "bigint(NULL) AS file_id")
-        side_by_side(
-            self.workspace.spark,
-            lambda: self.readings.write(original, 0),
-            lambda: self.days.write(self._roll_up(rollup.dated_readings(original)), 0),
-        )
+    @staticmethod
+    def _latest(corrections: DataFrame) -> DataFrame:
+        return newest(corrections, METER_HOUR, ["received_at", "file_id"], keep_ties=True)
+
+    def _start_from(self, readings: DataFrame) -> None:
+        self.metered.write(readings, 0)
+        self.days.write(self._roll_up(self._dated(readings)), 0)
+
+    def _apply(self, readings: DataFrame, files: DataFrame, version: int) -> None:
+        unmerged = files.join(self.merged_files.read(), "file_id", "left_anti")
+        lines = self.workspace.store(f"correction_lines/batch-{version:08d}", lambda: load_csv.parse_lines(unmerged))
+        offered = load_csv.valid_readings(lines).where("load_mw IS NOT NULL")
+
+        def settle(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            return self._latest(stored.unionByName(changes))
 
-    def merge(self, files: DataFrame) -> None:
-        """Apply the files that have not been merged yet. For each meter and hour the latest file wins."""
-        version = max(self.merged_files.next_version, 1)
-        stage = f"correction_lines/batch-{version:08d}"
-        was_stopped = self.workspace.has(stage)
-        if self.merged_files.versions:
-            files = files.join(self.merged_files.read(), "file_id", "left_anti")
-        if was_stopped or not files.isEmpty():
-            self._apply(self.workspace.store(stage, lambda: load_csv.parse_lines(files)), version)
-        if was_stopped:
-            self.merge(files)
-
-    def _corrections_in_force(self) -> DataFrame:
-        return self.readings.read().where("file_id IS NOT NULL")
-
-    def _apply(self, lines: DataFrame, version: int) -> None:
-        offered = rivals = load_csv.valid_readings(lines).where("load_mw IS NOT NULL")
-        if self.merged_files.versions:
-            hours = offered.select(*METER_HOUR).distinct()
-            rivals = offered.unionByName(self._corrections_in_force().join(hours, METER_HOUR, "left_semi"))
-        winners = newest(rivals, METER_HOUR, ["received_at", "file_id"], keep_ties=True)
         side_by_side(
             self.workspace.spark,
-            lambda: self.readings.write(winners, version),
+            lambda: self.metered.write(readings, version),
+            lambda: self.corrections.merge(self._latest(offered), settle, version),
             lambda: self.rejects.write(load_csv.rejects(lines), version),
+            lambda: self.merged_files.write(load_csv.file_ledger(lines), version),
         )
-        self.days.write(self._roll_up_again(rollup.dated_readings(offered).select(*SERIES_DAY).distinct()), version)
-        self.merged_files.write(load_csv.file_ledger(lines), version)
+        touched = self._dated(readings.unionByName(offered)).select(*SERIES_DAY).distinct()
+        self.days.write(self._roll_up_again(touched), version)
 
     def _roll_up_again(self, touched: DataFrame) -> DataFrame:
-        """Original readings are cut to the touched days and summed per meter hour before they meet corrections."""
-        sizes = self.days.batch(0).select(*SERIES_DAY, "n_readings").join(touched, SERIES_DAY, "left_semi")
-        originals = join_group_figures(rollup.dated_readings(self.readings.batch(0)), sizes, SERIES_DAY, "n_readings")
-        corrections = rollup.dated_readings(self._corrections_in_force()).join(touched, SERIES_DAY, "left_semi")
-        corrected = self._roll_up(corrections, METER_HOUR)
-        hours = self._roll_up(originals, METER_HOUR).join(corrected, METER_HOUR, "left_anti").unionByName(corrected)
+        """Metered readings are cut to the touched days and summed per meter hour before they meet corrections."""
+        months = months_of(touched)
+        metered, corrections = (self._dated(table.read(months)) for table in (self.metered, self.corrections))
+        sizes = metered.groupBy(*SERIES_DAY).count().join(touched, SERIES_DAY, "left_semi")
+        originals = self._roll_up(join_group_figures(metered, sizes, SERIES_DAY, "count"), METER_HOUR)
+        corrected = self._roll_up(corrections, METER_HOUR).join(touched, SERIES_DAY, "left_semi")
+        hours = originals.join(corrected, METER_HOUR, "left_anti").unionByName(corrected)
         return rollup.combine_rollups(hours, F.expr("sum(n_corrected) AS n_corrected"))
 
 
-def load_corrections_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge corrected CSV exports into the stored readings, and roll up again only the days they touch."""
-    workspace = Workspace(spark, output_dir)
-    load = CorrectedLoad(workspace)
-    load.start_from(workspace.input(data_dir, "hourly_load"))
-    load.merge(read_input(spark, data_dir, "load_files"))
-    return load.days.read().drop("n_readings")
+def load_corrections_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_PERIOD
+) -> DataFrame:
+    """Merge corrected CSV exports into the stored readings, and roll up again only the days they touch.
+
+    Run it again as readings or exports arrive. Corrections stay in force against readings that come later.
+    """
+    load = CorrectedLoad(Workspace(spark, output_dir), period)
+    load.merge(data_dir)
+    return load.days.read()

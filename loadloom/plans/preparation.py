@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadloom.columns import DATE, SERIES, TOTAL
 from loadloom.operators import features, history, scaling, sequences, splits
 from loadloom.session import side_by_side
+from loadloom.sources.holidays import pinned_history, read_history
 from loadloom.sources.tables import read_input
 from loadloom.sources.workspace import Workspace
 
@@ -15,7 +16,9 @@ from loadloom.sources.workspace import Workspace
 class Holdout:
     """The stored model input of a daily table, with each series split once in time.
 
-    Every table is written when it is first asked for, and shared by all jobs that use the workspace.
+    Every table is written when it is first asked for, and shared by all jobs that use the workspace. The unscaled
+    features are never stored: they cost less to derive again from the narrow days, and then lie by series already,
+    so that only the scalers move to meet them.
     """
 
     keys, prefix = SERIES, ""
@@ -23,16 +26,17 @@ class Holdout:
 
     def __init__(self, workspace: Workspace, days: DataFrame):
         self.workspace, self.days = workspace, days
+        self._labelled = self._label(days)
 
     @classmethod
     def of_history(cls, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         """The model input of the ``daily_history`` table in ``data_dir``."""
         workspace = Workspace(spark, output_dir)
-        return cls(workspace, workspace.input(data_dir, "daily_history"))
+        return cls(workspace, pinned_history(workspace, data_dir))
 
     def labelled(self) -> DataFrame:
         """The unscaled features of the complete days, with ``split``, ``prev`` and ``truth``."""
-        return self.workspace.store(f"{self.prefix}features", lambda: self._label(self.days))
+        return self._labelled
 
     def scalers(self) -> DataFrame:
         """Mean and scale of the features and the change."""
@@ -63,7 +67,7 @@ def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the 46 model features and the change, for the days on which all are known."""
-    return features.feature_frame(read_input(spark, data_dir, "daily_history"))
+    return features.feature_frame(read_history(spark, data_dir))
 
 
 def feature_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -98,13 +102,7 @@ def feature_export(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def feature_scalers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit each series' scalers of features and change on its train rows, and store them."""
-    workspace = Workspace(spark, output_dir)
-    return stored_scalers(workspace, workspace.input(data_dir, "daily_history"))
-
-
-def stored_scalers(workspace: Workspace, days: DataFrame) -> DataFrame:
-    """The table of ``Holdout.scalers``, for jobs that have no use for the features themselves."""
-    return workspace.store("scalers", lambda: scaling.fit_scalers(splits.label_holdout(days)))
+    return Holdout.of_history(spark, data_dir, output_dir).scalers()
 
 
 def prepared_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,22 +6,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadloom.columns import CALENDAR_YEARS, SERIES
+from loadloom.columns import CALENDAR_YEARS, SERIES, STUDY_PERIOD, Period
 from loadloom.functions.calendar import DAY_TYPES, is_weekend
 from loadloom.functions.labels import label_codes
 from loadloom.operators import density, distributions, rollup
 from loadloom.sources.tables import read_input
 
+STUDY_YEARS = Period(date(CALENDAR_YEARS[0], 1, 1), date(CALENDAR_YEARS[-1], 12, 31))
 
-def incomplete_days(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def incomplete_days(spark: SparkSession, data_dir: str, period: Period = STUDY_YEARS) -> DataFrame:
     """List the meter days whose totals would mislead: hours are absent, repeated or without a value."""
-    period = date(CALENDAR_YEARS[0], 1, 1), date(CALENDAR_YEARS[-1], 12, 31)
     return rollup.find_incomplete_days(rollup.dated_readings(read_input(spark, data_dir, "hourly_load"), *period))
 
 
-def system_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def system_daily_load(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Add all meters up to one load curve, and give its daily energy, coincident peak and valley."""
-    return rollup.system_load(rollup.dated_readings(read_input(spark, data_dir, "hourly_load")))
+    return rollup.system_load(rollup.dated_readings(read_input(spark, data_dir, "hourly_load"), *period))
 
 
 def approx_reading_summary(spark: SparkSession, data_dir: str) -> DataFrame:

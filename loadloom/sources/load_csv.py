@@ -1,8 +1,9 @@
-"""Delivered CSV exports of hourly load, one whole file per row, parsed into typed readings."""
+"""Delivered CSV exports of hourly load, in a table or a folder, parsed into typed readings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.calendar import parse_time
@@ -13,6 +14,9 @@ HEADER_PATTERN = r"\A\x{FEFF}? *Datetime *,[^,\n]*_MW *(\r?\n|\z)"
 NUMBER_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 MISSING_MARKS = ("", "NA", "NaN")
 
+# How the path of an export in a folder gives the ids of its series, meter and file.
+PATH_PATTERN = r"/(-?[0-9]+)[_/](-?[0-9]+)[_/](-?[0-9]+)\.csv\z"
+
 LINE_SCHEMA = ("ts TIMESTAMP_NTZ", "load_mw DOUBLE")
 READING_SCHEMA = f"file_id BIGINT, series_id BIGINT, meter_id BIGINT, {', '.join(LINE_SCHEMA)}"
 REJECT_SCHEMA = "file_id BIGINT, series_id BIGINT, meter_id BIGINT, line_no INT, line STRING, fault STRING"
@@ -58,14 +62,30 @@ def parse_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def parse_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``parse_lines`` for every file under a folder, with its ``path``. A path without the ids rejects its file."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
+    path = F.regexp_replace("path", r"\A(\w+):///", "$1:/").alias("path")
+    texts = found.selectExpr("_metadata.file_path AS path", "string(content) AS csv_text").select(path, "csv_text")
+    # Spark lists files without a single byte, but gives no row for them.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(found.inputFiles(), pa.string())})).select(path)
+    files = texts.unionByName(listed.subtract(texts.select("path")), allowMissingColumns=True)
+
+    names = ("series_id", "meter_id", "file_id")
+    ids = {name: F.regexp_extract("path", PATH_PATTERN, group).try_cast("long") for group, name in enumerate(names, 1)}
+    unnamed = F.expr(" OR ".join(f"{name} IS NULL" for name in names))
+    lines = parse_lines(files.withColumns(ids).withColumn("csv_text", F.when(~unnamed, F.col("csv_text"))))
+    return lines.withColumn("fault", F.when(unnamed, "bad_path").otherwise(F.col("fault")))
+
+
 def valid_readings(lines: DataFrame) -> DataFrame:
     """The readings of all valid lines, repeated ones too. A missing mark gives a null load."""
-    return lines.where("line_no > 1 AND fault IS NULL").drop("line_no", "line", "fault")
+    return lines.where("line_no > 1 AND fault IS NULL").drop("path", "line_no", "line", "fault")
 
 
 def rejects(lines: DataFrame) -> DataFrame:
     """Rejected files (``line_no`` 1) and lines, each with its reason."""
-    return lines.where("fault IS NOT NULL").select("file_id", "series_id", "meter_id", "line_no", "line", "fault")
+    return lines.where("fault IS NOT NULL").drop("ts", "load_mw")
 
 
 def file_ledger(lines: DataFrame) -> DataFrame:

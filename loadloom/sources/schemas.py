@@ -29,6 +29,8 @@ INPUTS = {
         "training_time DOUBLE, params BIGINT"
     ),
     "saved_networks": f"model_name STRING, tensors {TENSORS}",
+    "series_regions": "series_id BIGINT, region STRING",
+    "region_holidays": "region STRING, cal_date DATE",
 }
 
 DAILY_LOAD = f"series_id BIGINT, cal_date DATE, {LOAD}"

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loadloom.columns import Names
+from loadloom.columns import Names, Period
 from loadloom.functions.sql_text import quoted
 from loadloom.session import shared_folder
 from loadloom.sources.folders import Folder
@@ -76,6 +76,8 @@ class Workspace:
 
     def pin(self, name: str, value: dict) -> None:
         """Remember what the stages are made from, and refuse to mix them with anything else."""
+        if not self._reusable:
+            return
         record = f"_made_from/{name}.json"
         with self._writing.setdefault(record, threading.Lock()):
             if not self.folder.exists(record):
@@ -84,6 +86,10 @@ class Workspace:
                 changes = [f"{key} was {old}" for key, old in pinned.items() if value.get(key) != old]
                 raise ValueError(f"{name} has changed ({'; '.join(changes)}); use a new folder, not {self.folder.path}")
 
+    def pin_period(self, period: Period) -> None:
+        """Refuse another period than the one that the stages here were cut to."""
+        self.pin("period", {name: str(day or "open") for name, day in period._asdict().items()})
+
     def pin_files(self, name: str, path: str) -> None:
         """Refuse an input that is not, file for file, the one that earlier runs in this folder saw."""
         if self._reusable:

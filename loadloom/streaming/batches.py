@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from loadloom.session import default_settings
 from loadloom.sources.versioned import AppendTable
 
-# State is never evicted, so it is kept on disk, not on the heap, unless the session says otherwise.
+# State has an entry for every series, so it is kept on disk, not on the heap, unless the session says otherwise.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,27 +31,6 @@ class Pace:
     interval: str | None = None
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-@contextmanager
-def reused(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows while several tables are written from them."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def run_stream(stream: DataFrame, table: AppendTable, write: Callable[[DataFrame, int], None], pace: Pace) -> DataFrame:
     """Pass the stream to ``write`` batch by batch, then return ``table``, which ``write`` must fill last.
 
@@ -60,7 +39,7 @@ def run_stream(stream: DataFrame, table: AppendTable, write: Callable[[DataFrame
     """
 
     def write_once(rows: DataFrame, batch: int) -> None:
-        if batch in table.versions:
+        if table.holds(batch):
             # Stateful operators commit their state only if the batch is computed.
             rows.write.format("noop").mode("append").save()
         else:
@@ -72,7 +51,7 @@ def run_stream(stream: DataFrame, table: AppendTable, write: Callable[[DataFrame
         .option("checkpointLocation", f"{table.workspace.folder.path}/checkpoints/{table.name}")
         .trigger(**({"processingTime": pace.interval} if pace.interval else {"availableNow": True}))
     )
-    with _defaults(stream.sparkSession, STATE_DEFAULTS):
+    with default_settings(stream.sparkSession, STATE_DEFAULTS):
         query = writer.start()
     try:
         query.awaitTermination()

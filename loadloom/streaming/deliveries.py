@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.operators.ranking import newest
+from loadloom.session import reused
 from loadloom.sources import load_csv, weather_json
 from loadloom.sources.schemas import INPUTS, STATION_WEATHER
 from loadloom.sources.tables import stream_input
 from loadloom.sources.versioned import AppendTable, UpsertTable
 from loadloom.sources.workspace import Workspace
-from loadloom.streaming.batches import Pace, reused, run_stream
+from loadloom.streaming.batches import Pace, run_stream
 
 
 def stream_load_files(
@@ -18,7 +19,7 @@ def stream_load_files(
 ) -> DataFrame:
     """Ingest load CSV files as they arrive, each exactly once, and return the ledger of what each gave."""
     workspace = Workspace(spark, output_dir)
-    readings = AppendTable(workspace, "streamed_readings", load_csv.READING_SCHEMA)
+    readings = AppendTable(workspace, "streamed_readings", load_csv.READING_SCHEMA, dated_by="ts")
     rejects = AppendTable(workspace, "streamed_rejects", load_csv.REJECT_SCHEMA)
     ledger = AppendTable(workspace, "file_ledger", load_csv.LEDGER_SCHEMA)
 

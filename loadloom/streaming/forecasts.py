@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadloom.columns import DATE, HISTORY_FEATURES, MODEL, SERIES, TOTAL, WEATHER_COLUMNS
-from loadloom.functions.statistics import accuracy
-from loadloom.operators import horizon
+from loadloom.operators import horizon, running_scores
 from loadloom.operators.evaluation import scorable
 from loadloom.operators.history import HISTORY_REACH, history_of_next_day
 from loadloom.plans.scoring import stored_lstm
+from loadloom.session import reused
+from loadloom.sources.holidays import read_holidays
 from loadloom.sources.schemas import of_type
 from loadloom.sources.tables import read_input, stream_input
-from loadloom.sources.versioned import UpsertTable
+from loadloom.sources.versioned import AppendTable, UpsertTable, months_of
 from loadloom.sources.workspace import Workspace
 from loadloom.streaming.batches import Pace, run_stream
 from loadloom.streaming.recent_days import recent_days
@@ -43,28 +40,34 @@ def stream_next_day_forecast(
     workspace = Workspace(spark, output_dir)
     schema = f"series_id BIGINT, {DATE} DATE, prev DOUBLE, pred DOUBLE"
     table = UpsertTable(workspace, "next_day_forecasts", schema, SERIES)
-    forecaster = stored_lstm(workspace, data_dir, read_input(spark, data_dir, "daily_history"))
+    holidays = read_holidays(spark, data_dir)
+    forecaster = stored_lstm(workspace, data_dir, holidays.mark(read_input(spark, data_dir, "daily_history")))
 
     def write(days: DataFrame, batch: int) -> None:
-        table.write(horizon.forecast_ahead(days, forecaster, horizon=1), batch)
+        table.write(horizon.forecast_ahead(days, forecaster, horizon=1, holidays=holidays), batch)
 
     days = stream_input(spark, data_dir, "daily_history", pace.files_per_batch)
     return run_stream(recent_days(days, forecaster.reach, [TOTAL, *WEATHER_COLUMNS]), table, write, pace)
 
 
-def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streaming deduplication shuffles every row, so a flood of copies is thinned out where it is read."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-
 def stream_forecast_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the scores per series, model and stage current as forecasts are logged; copies count once."""
+    """Keep the scores per series, model and stage current as forecasts are logged; copies count once.
+
+    A batch is held against the stored forecasts of its own months, and what is new is added to running sums.
+    """
     workspace, by = Workspace(spark, output_dir), [*SERIES, MODEL, "stage"]
     log = scorable(stream_input(spark, data_dir, "forecast_log", pace.files_per_batch)).drop("fold")
-    forecasts = log.mapInArrow(_without_local_copies, log.schema).dropDuplicates([*by, DATE])
-    scores = forecasts.groupBy(*by).agg(F.max(DATE).alias("last_date"), *accuracy())
-    table = UpsertTable(workspace, "current_scores", scores.schema.toNullable().toDDL(), by)
-    return run_stream(scores, table, table.write, pace)
+    counted = AppendTable(workspace, "counted_forecasts", log.schema.toNullable().toDDL(), dated_by=DATE)
+    table = UpsertTable(workspace, "current_scores", running_scores.start(log, by).schema.toNullable().toDDL(), by)
+
+    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return running_scores.combine(stored.unionByName(changes), by)
+
+    def write(forecasts: DataFrame, batch: int) -> None:
+        with reused(forecasts.distinct()) as offered:
+            counted.write(offered.join(counted.read(months_of(offered)), [*by, DATE], "left_anti"), batch)
+        table.merge(running_scores.start(counted.batch(batch), by), add, batch)
+
+    return run_stream(log, table, write, pace).drop("sums")

@@ -5,27 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.columns import DATE, SERIES, TOTAL
+from loadloom.columns import DATE, SERIES, STUDY_PERIOD, TOTAL, Period
 from loadloom.functions.weather import degree_days
 from loadloom.operators import rollup
 from loadloom.operators.cleaning import clip_to_span_of
 from loadloom.plans.ingest import stored_weather
+from loadloom.session import reused
 from loadloom.sources.schemas import DAILY_LOAD, of_type
 from loadloom.sources.tables import stream_input
 from loadloom.sources.versioned import UpsertTable
 from loadloom.sources.weather_json import STATION_DAY
 from loadloom.sources.workspace import Workspace
-from loadloom.streaming.batches import Pace, reused, run_stream
+from loadloom.streaming.batches import Pace, run_stream
+
+
+def _readings(spark: SparkSession, data_dir: str, pace: Pace, period: Period) -> DataFrame:
+    readings = stream_input(spark, data_dir, "hourly_load", pace.files_per_batch)
+    return rollup.dated_readings(readings, *period).select(*SERIES, DATE, "load_mw")
 
 
 def stream_daily_rollup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    period: Period = STUDY_PERIOD,
 ) -> DataFrame:
-    """Keep each series' daily load current from a stream of readings, however late they are."""
-    workspace = Workspace(spark, output_dir)
-    table = UpsertTable(workspace, "current_daily_load", f"{DAILY_LOAD}, n_readings BIGINT", [*SERIES, DATE])
-    readings = rollup.dated_readings(stream_input(spark, data_dir, "hourly_load", pace.files_per_batch))
-    return run_stream(rollup.daily_rollup(readings), table, table.write, pace)
+    """Keep each series' daily load current from a stream of readings, however late they are.
+
+    Each batch is rolled up and added to the stored days that it touches, so the stream itself holds no state.
+    """
+    workspace, schema = Workspace(spark, output_dir), f"{DAILY_LOAD}, n_readings BIGINT, n_values BIGINT"
+    workspace.pin_period(period)
+    table = UpsertTable(workspace, "current_daily_load", schema, [*SERIES, DATE])
+
+    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return rollup.combine_rollups(stored.unionByName(changes))
+
+    def write(readings: DataFrame, batch: int) -> None:
+        table.merge(rollup.daily_rollup(readings), add, batch)
+
+    return run_stream(_readings(spark, data_dir, pace, period), table, write, pace).drop("n_values")
 
 
 def _sum_by_station(days: DataFrame, *shared: str) -> DataFrame:
@@ -33,13 +53,18 @@ def _sum_by_station(days: DataFrame, *shared: str) -> DataFrame:
 
 
 def stream_station_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    period: Period = STUDY_PERIOD,
 ) -> DataFrame:
     """Follow daily load against temperature and degree days per weather station as readings stream in.
 
     A batch is rolled up per series before it meets the register, so a large series cannot skew the join.
     """
     workspace, temperatures = Workspace(spark, output_dir), ("tavg", "hdd", "cdd")
+    workspace.pin_period(period)
     schema = f"station_id BIGINT, {DATE} DATE, n_readings BIGINT, {of_type('DOUBLE', [TOTAL, *temperatures])}"
     table = UpsertTable(workspace, "current_station_load", schema, STATION_DAY)
     register = workspace.input(data_dir, "load_series").where("station_id IS NOT NULL")
@@ -54,5 +79,4 @@ def stream_station_load(
             changes = station_days.join(clip_to_span_of(weather, series_days), list(STATION_DAY), "left")
             table.merge(changes, add, batch)
 
-    readings = rollup.dated_readings(stream_input(spark, data_dir, "hourly_load", pace.files_per_batch))
-    return run_stream(readings.select(*SERIES, DATE, "load_mw"), table, write, pace)
+    return run_stream(_readings(spark, data_dir, pace, period), table, write, pace)

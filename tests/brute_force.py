@@ -143,11 +143,24 @@ def last_30(days: pd.DataFrame, change) -> pd.DataFrame:
     return horizon.assign(lead_step=range(1, 31), onestep_pred=onestep, recursive_pred=totals[-30:])
 
 
+def replayed_errors(series: Series) -> dict[int, list[float]]:
+    errors, days, fit = {lead: [] for lead in range(1, 31)}, series.days.to_dict("records"), series.fit
+    for origin in series.test.index:
+        totals = series.days.truth.to_numpy(copy=True)
+        for lead, row in enumerate(range(origin, min(origin + 30, len(days))), 1):
+            day = days[row] | history_after(totals[:row])
+            scaled = (np.array([day[name] for name in INPUTS]) - fit.mean[:-1]) / fit.scale[:-1]
+            totals[row] = totals[row - 1] + fit.unscale((scaled * fit.coefficients).sum())
+            if not np.isnan(error := day["truth"] - totals[row]):
+                errors[lead].append(error)
+    return errors
+
+
 class Expected:
     """The result of each job for one folder of input tables, under the job's name."""
 
-    def __init__(self, data_dir: str):
-        self.calendar = run_sql("calendar_build", data_dir).to_pandas()
+    def __init__(self, data_dir: str, calendar: pd.DataFrame | None = None):
+        self.calendar = run_sql("calendar_build", data_dir).to_pandas() if calendar is None else calendar
         self.outlook = pd.read_parquet(f"{data_dir}/weather_outlook.parquet")
         history = pd.read_parquet(f"{data_dir}/daily_history.parquet")
         every = (Series(days, self.calendar) for _, days in history.groupby("series_id"))
@@ -229,6 +242,17 @@ class Expected:
     def outlook_forecast(self):
         return self._ahead(lambda series: series.linear_change)
 
+    def outlook_intervals(self):
+        rows = []
+        for series_id, forecasts in self.outlook_forecast().groupby("series_id"):
+            errors = replayed_errors(next(series for series in self.series if series.key["series_id"] == series_id))
+            for row in forecasts.to_dict("records"):
+                known = errors[row["lead_step"]]
+                low, high = np.quantile(known or [np.nan], [0.05, 0.95])
+                band = {"error_low": low, "error_high": high, "pred_low": row["pred"] + low}
+                rows.append(row | band | {"pred_high": row["pred"] + high, "n_errors": len(known)})
+        return pd.DataFrame(rows)
+
     def network_outlook_forecast(self):
         return self._ahead(lambda series: series.network_change(self.networks["bilstm"]))
 

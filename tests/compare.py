@@ -13,11 +13,16 @@ from loadloom.result_sql import statement
 
 def run_sql(name: str, data_dir) -> pa.Table:
     """What the job's SQL statement returns for the tables in ``data_dir``."""
+    return run_statement(statement(name), data_dir)
+
+
+def run_statement(text: str, data_dir) -> pa.Table:
+    """What some SQL returns for the tables in ``data_dir``."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        return pa.table(connection.sql(statement(name)))
+        return pa.table(connection.sql(text))
 
 
 def _in_order(table: pa.Table) -> pa.Table:

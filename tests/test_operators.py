@@ -67,7 +67,8 @@ def test_holidays_agree_with_pandas_over_half_a_century(spark):
 def test_own_holidays_replace_the_federal_ones(spark):
     week = calendar.date_spine(spark, date(2016, 1, 1), date(2016, 1, 4)).withColumns(calendar_columns())
     own = calendar.date_spine(spark, date(2016, 1, 4), date(2016, 1, 9))
-    assert in_order(calendar.flag_holidays(week, own.union(own)), "is_holiday") == [0, 0, 0, 1]
+    flagged = calendar.flag_holidays(week, own.union(own))
+    assert (in_order(flagged, "is_holiday"), in_order(flagged, "is_workday")) == ([0, 0, 0, 1], [1, 0, 0, 0])
     assert tuples(week.where("day = 3"), "year", "weekofyear", "dayofweek") == [(2016, 53, 6)]
 
 

@@ -3,17 +3,20 @@
 from collections import Counter
 from datetime import date
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 
 from loadloom.columns import FEATURES
 from loadloom.operators import rollup
-from loadloom.plans import ingest, preparation
+from loadloom.plans import baselines, forecast_log, ingest, preparation
 from loadloom.sources.networks import restore_networks
 from loadloom.sources.tables import read_input, read_table, write_table
-from loadloom.sources.versioned import UpsertTable
+from loadloom.sources.versioned import AppendTable, UpsertTable
 from loadloom.sources.workspace import Workspace
-from tests.compare import run_sql, tuples
+from tests import brute_force
+from tests.compare import assert_same_rows, run_sql, tuples
 from tests.odd_tables import daily_series, write_input
 
 
@@ -56,6 +59,21 @@ def test_a_folder_refuses_changed_input(spark, tmp_path):
         workspace.input(str(tmp_path), "daily_history")
 
 
+def test_a_folder_refuses_input_rewritten_at_the_same_size(spark, tmp_path):
+    workspace, file = Workspace(spark, str(tmp_path / "out")), tmp_path / "daily_history.parquet"
+    write_input(tmp_path, "daily_history", daily_series(1, 1))
+    workspace.input(str(tmp_path), "daily_history")
+    size = file.stat().st_size
+    write_input(tmp_path, "daily_history", [row | {"series_id": 2} for row in daily_series(1, 1)])
+    assert file.stat().st_size == size
+    with pytest.raises(ValueError, match="use a new folder"):
+        workspace.input(str(tmp_path), "daily_history")
+
+
+def stages_read(rows) -> set[str]:
+    return {path.split("/")[-4] for path in rows.inputFiles()}
+
+
 def test_upserts_replace_all_rows_of_a_key_through_compaction_and_reopening(spark, tmp_path):
     def opened():
         return UpsertTable(Workspace(spark, str(tmp_path)), "table", "key INT, value INT", ["key"], compact_after=3)
@@ -68,7 +86,21 @@ def test_upserts_replace_all_rows_of_a_key_through_compaction_and_reopening(spar
         opened().write(spark.sql("SELECT 1 AS key, 99 AS value"), version)
         current |= batch
         assert tuples(opened().read()) == sorted((key, value) for key, values in current.items() for value in values)
-    assert len({path.split("/")[-3] for path in opened().read().inputFiles()}) == 3
+    assert stages_read(opened().read()) == {"snapshot-00000005"}
+
+
+def test_compaction_leaves_other_months_alone_and_keeps_the_folders_few(spark, tmp_path):
+    def opened():
+        return AppendTable(Workspace(spark, str(tmp_path)), "table", "day DATE, value INT", "day", compact_after=2)
+
+    rows = [(date(2020, 1, 5), 0), (None, 0), *((date(2020, 2, 1), version) for version in range(1, 12))]
+    for version in range(12):
+        batch = [row for row in rows if row[1] == version]
+        opened().write(spark.createDataFrame(batch, "day DATE, value INT"), version)
+    table = opened()
+    assert set(tuples(table.read())) == set(rows) and table.read().count() == len(rows) and table.next_version == 12
+    assert stages_read(table.read({202001, 0})) == {"batch-00000000"}
+    assert len(stages_read(table.read({202002}))) <= 3
 
 
 def test_stored_networks_must_be_there_once_each(spark, odd_dir):
@@ -127,3 +159,25 @@ def test_feature_export_writes_names_dates_and_drops(spark, tmp_path):
     assert tuples(workspace.read("dropped_days")) == [(1, 120, 30), (2, 30, 30)]
     names = [name for _, name in tuples(workspace.read("feature_names").where("series_id = 1"), "position", "feature")]
     assert names == [*FEATURES[:36], *FEATURES[38:42], "season_spring", "season_winter"]
+
+
+def test_test_dates_and_pooled_coefficients_are_written(spark, odd_dir, tmp_path):
+    preparation.prepared_dataset(spark, odd_dir, str(tmp_path))
+    baselines.pooled_linear_forecast(spark, odd_dir, str(tmp_path))
+    workspace, every = Workspace(spark, str(tmp_path)), brute_force.Expected(odd_dir).series
+    assert_same_rows(workspace.read("test_dates"), pd.concat(one.test[["series_id", "cal_date"]] for one in every))
+    train = np.vstack([series.fit.scaled for series in every])
+    solved = pd.DataFrame({"feature": FEATURES, "coefficient": np.linalg.pinv(train[:, :-1], 1e-5) @ train[:, -1]})
+    assert_same_rows(workspace.read("pooled_coefficients"), solved, near_zero=1e-7)
+    assert not workspace.has("features")
+
+
+def test_residuals_and_logged_fold_scores_are_written(spark, odd_dir, tmp_path):
+    forecast_log.residual_diagnostics(spark, odd_dir, str(tmp_path))
+    forecast_log.cv_summary(spark, odd_dir, str(tmp_path))
+    workspace = Workspace(spark, str(tmp_path))
+    log = pd.read_parquet(f"{odd_dir}/forecast_log.parquet").drop_duplicates().eval("residual = truth - pred")
+    tested = log.query("stage == 'test' and model_name == 'bigru'")
+    assert_same_rows(workspace.read("residuals"), tested[["series_id", "cal_date", "residual"]].dropna())
+    by_fold = brute_force.score_groups(log.query("stage == 'cv'"), ["series_id", "model_name", "fold"])
+    assert_same_rows(workspace.read("logged_fold_scores"), by_fold)
