@@ -30,7 +30,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Archive all pages with each payload stored once, and report what the archives hold for each page."""
     path = output_dir or new_folder(spark, "archives")
     write_archives(read_corpus(spark, data_dir, "pages"), path)
-    return resolve_revisits(read_archives(spark, path, payloads=False)).drop("record_id", "refers_to_record")
+    return resolve_revisits(read_archives(spark, path, payloads=False)).drop("record_id", "refers_to_record", "url")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
