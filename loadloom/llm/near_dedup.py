@@ -49,22 +49,21 @@ def _weighted_sets(rows: pa.RecordBatch) -> list[WeightedSet]:
     return [WeightedSet(elements[start:end], weights[start:end], total) for start, end, total in runs]
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], settings: NearCopies) -> Iterator[pa.RecordBatch]:
+def _sketch(rows: pa.RecordBatch, settings: NearCopies) -> pa.RecordBatch:
     """Add the band keys. A text too much of which is its own alone cannot reach the threshold, and gets none."""
-    for rows in batches:
-        shared, content = rows["shared"].to_numpy(), rows["row_key"].field("content").to_numpy().view(np.uint64)
-        hopeful = shared >= (settings.threshold - _ROUNDING) * rows["total"].to_numpy()
-        sets, buckets = _weighted_sets(rows), [None] * len(rows)
-        for row in np.flatnonzero(hopeful):
-            elements, weights, total = sets[row]
-            if total > shared[row]:
-                # As one element that nobody else has, a text's own shingles are drawn exactly as often.
-                elements, weights = np.append(elements, content[row] | 1 << 63), np.append(weights, total - shared[row])
-            samples = sample(elements, weights, settings.bands * settings.band_samples, settings.seed)
-            buckets[row] = band_keys(samples, settings.bands)
-        needed = pa.array(np.arange(len(rows)), mask=~hopeful)
-        columns = dict(zip(rows.column_names, rows.columns), buckets=pa.array(buckets, pa.list_(pa.int64())))
-        yield pa.record_batch(columns | {name: rows[name].take(needed) for name in ("elements", "weights")})
+    shared, content = rows["shared"].to_numpy(), rows["row_key"].field("content").to_numpy().view(np.uint64)
+    hopeful = shared >= (settings.threshold - _ROUNDING) * rows["total"].to_numpy()
+    sets, buckets = _weighted_sets(rows), [None] * len(rows)
+    for row in np.flatnonzero(hopeful):
+        elements, weights, total = sets[row]
+        if total > shared[row]:
+            # As one element that nobody else has, a text's own shingles are drawn exactly as often.
+            elements, weights = np.append(elements, content[row] | 1 << 63), np.append(weights, total - shared[row])
+        samples = sample(elements, weights, settings.bands * settings.band_samples, settings.seed)
+        buckets[row] = band_keys(samples, settings.bands)
+    needed = pa.array(np.arange(len(rows)), mask=~hopeful)
+    columns = dict(zip(rows.column_names, rows.columns), buckets=pa.array(buckets, pa.list_(pa.int64())))
+    return pa.record_batch(columns | {name: rows[name].take(needed) for name in ("elements", "weights")})
 
 
 def _link_tiles(rows: pa.RecordBatch, tiles: Iterator[Tile], threshold: float) -> pa.RecordBatch:
@@ -130,9 +129,8 @@ def find_near_copies(docs: DataFrame, settings: NearCopies = NearCopies()) -> Da
     so null and blank texts are all one class. A null id is larger than all others. Repeated rows are copies of
     each other. No rows give no rows.
     """
-    sketched = shingle_vectors(docs, settings.shingle_words).mapInArrow(
-        partial(_sketch, settings=settings), f"{VECTORS}, buckets ARRAY<BIGINT>"
-    )
+    sketch = partial(_sketch, settings=settings)
+    sketched = shingle_vectors(docs, settings.shingle_words, sketch, f"{VECTORS}, buckets ARRAY<BIGINT>")
     vectors = numbered(sketched).withColumnRenamed("serial", "node")
     components = connected_components(_spanning_links(vectors.where("buckets IS NOT NULL"), settings))
 

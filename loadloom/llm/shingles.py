@@ -12,7 +12,7 @@ A corpus has about as many shingles as words, so they travel packed, many to a r
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from loadloom.llm.weighted_minhash import scramble
 from loadloom.session import task_count
 
 # A shard counts as many shingles as this much text has.
-_SHARD_BYTES = 8 << 20
+_SHARD_BYTES = 4 << 20
 
 # A posting says that the document in a block's ``slot`` has a shingle ``tf`` times, and that ``df`` documents
 # have it. Within a shard or a block, 48 bits of hash tell shingles apart.
@@ -138,7 +138,7 @@ def _answer(messages: pa.Table) -> pa.Table:
     return pa.concat_tables([pa.table(answers), messages.filter(messages["roster"].is_valid())])
 
 
-def _weigh(messages: pa.Table, n_docs: int) -> pa.Table:
+def _weigh(messages: pa.Table, n_docs: int) -> pa.RecordBatch:
     """Step 3."""
     roster = messages["roster"].drop_null().combine_chunks().flatten()
     postings, _ = _postings(messages)
@@ -150,7 +150,7 @@ def _weigh(messages: pa.Table, n_docs: int) -> pa.Table:
     all_mass = roster.field("mass").to_numpy()
     shared = np.bincount(entries >> 32, weights, len(roster)).astype(np.float64)
     total = shared + np.round(all_mass - np.bincount(slot, mass, len(roster)), 6) * inverse_frequency(1, n_docs)
-    return pa.table(
+    return pa.record_batch(
         {
             "row_key": roster.field("row_key"),
             "elements": pack(entries.astype(np.uint32), bounds),
@@ -162,11 +162,14 @@ def _weigh(messages: pa.Table, n_docs: int) -> pa.Table:
     )
 
 
-def shingle_vectors(docs: DataFrame, size: int) -> DataFrame:
+def shingle_vectors(
+    docs: DataFrame, size: int, finish: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None, columns: str = VECTORS
+) -> DataFrame:
     """One row of ``VECTORS`` per row of ``docs``, over its shingles of ``size`` words.
 
     ``elements`` (sorted 32-bit hashes) and ``weights`` (32-bit floats) list the shingles that other rows have too.
-    ``shared`` is their weight and ``total`` that of all shingles.
+    ``shared`` is their weight and ``total`` that of all shingles. ``finish`` may turn each block of vectors into
+    other ``columns`` on the spot, which spares every task a second Python worker.
     """
     texts = docs.select(document_key().cast(_KEY).alias("row_key"), whole_text().alias("text"))
     n_docs, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
@@ -179,9 +182,10 @@ def shingle_vectors(docs: DataFrame, size: int) -> DataFrame:
             yield from _report(block, TaskContext.get().partitionId() << 32 | number, size, shards, schema)
 
     def weigh(messages: pa.Table) -> pa.Table:
-        return _weigh(messages, n_docs)
+        vectors = _weigh(messages, n_docs)
+        return pa.table(finish(vectors) if finish else vectors)
 
     # Sorted, a task that is run again makes the same blocks, so its messages still fit those already read.
     reports = texts.sortWithinPartitions("row_key").mapInArrow(report, _MESSAGE)
     answers = reports.groupBy("shard").applyInArrow(_answer, _MESSAGE)
-    return answers.repartition(tasks, "block").groupBy("block").applyInArrow(weigh, VECTORS)
+    return answers.repartition(tasks, "block").groupBy("block").applyInArrow(weigh, columns)

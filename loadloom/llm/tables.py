@@ -7,9 +7,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.session import shared_folder
+from loadloom.session import default_settings, shared_folder
 from loadloom.sources.tables import input_path, read_table
 
+# Once a table is stored, the shuffle files behind it only fill the disks. Small batches keep Python workers small.
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(15 << 20),
+}
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the input folder, with all the columns it has."""
@@ -24,7 +30,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back. Unlike a checkpoint, later reads can skip columns."""
     path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path, compression="zstd")
+    with default_settings(rows.sparkSession, _WHILE_STORING):
+        rows.write.parquet(path, compression="zstd")
     return read_table(rows.sparkSession, path, rows.schema)
 
 
