@@ -67,17 +67,19 @@ def _sketch(rows: pa.RecordBatch, settings: NearCopies) -> pa.RecordBatch:
 
 
 def _link_tiles(rows: pa.RecordBatch, tiles: Iterator[Tile], threshold: float) -> pa.RecordBatch:
-    """Link each probe with every other component of its tile that has a member similar enough."""
+    """Link each probe with every other component of its tile in which a member shares a band and is similar enough."""
     sets = _weighted_sets(rows)
     node, shared, total = (rows[name].to_numpy() for name in ("node", "shared", "total"))
     component = rows["component"].to_numpy().copy()
+    bands = rows["buckets"].flatten().to_numpy().reshape(len(rows), -1)
     links = []
     for probes, members in tiles:
         everyone = np.concatenate((probes, members))
         for probe in probes:
             most = np.minimum(shared[probe], shared[members])
             possible = most >= threshold * (total[probe] + total[members] - most)
-            for member in members[possible & (component[members] != component[probe])]:
+            strangers = members[possible & (component[members] != component[probe])]
+            for member in strangers[(bands[strangers] == bands[probe]).any(axis=1)]:
                 if component[member] != component[probe] and weighted_jaccard(sets[probe], sets[member]) >= threshold:
                     links.append((node[probe], node[member]))
                     component[everyone[component[everyone] == component[member]]] = component[probe]
@@ -85,7 +87,7 @@ def _link_tiles(rows: pa.RecordBatch, tiles: Iterator[Tile], threshold: float) -
 
 
 def _verify(entries: DataFrame, vectors: DataFrame, settings: NearCopies) -> DataFrame:
-    weighed = vectors.select("node", "elements", "weights", "shared", "total")
+    weighed = vectors.select("node", "elements", "weights", "shared", "total", "buckets")
     tiled = deal_tiles(stored(entries), settings.tile_rows).join(weighed, "node")
     link = partial(_link_tiles, threshold=settings.threshold - _ROUNDING)
     return stored(map_tiles(tiled, link, "a BIGINT, b BIGINT"))
@@ -94,11 +96,21 @@ def _verify(entries: DataFrame, vectors: DataFrame, settings: NearCopies) -> Dat
 def _spanning_links(vectors: DataFrame, settings: NearCopies) -> DataFrame:
     """Verified links that connect exactly what all similar pairs of all buckets would.
 
-    First every text is held against the leader of each of its buckets, the text with the commonest shingles. That
-    settles groups of copies in linear time. Then whoever is still not connected to a leader is held against all
-    of that bucket, so no link is lost however large a bucket is.
+    Identical texts enter the buckets once. Each is first held against the leader of each of its buckets, the text
+    with the commonest shingles, which settles groups of near copies in linear time. Whoever is then still not
+    connected to a leader is held against all of that bucket, so no link is lost however large a bucket is. Both
+    times the buckets of one leader are taken together, so that a vector travels once per leader, not once per band.
     """
-    entries = vectors.select("node", "mean_idf", F.explode("buckets").alias("bucket"))
+    rows = vectors.selectExpr("node", "mean_idf", "buckets", "row_key.content", "xxhash64(buckets) AS sketch")
+    texts = stored(
+        rows.groupBy("content", "sketch", "buckets").agg(
+            F.count("*").alias("group_size"), F.min("node").alias("a"), F.min("mean_idf").alias("mean_idf")
+        )
+    )
+    copied = texts.where("group_size > 1").drop("buckets", "mean_idf")
+    to_copies = join_groups(rows, copied, ["content", "sketch"]).selectExpr("a", "node AS b")
+
+    entries = texts.selectExpr("a AS node", "mean_idf", "explode(buckets) AS bucket")
     leaders = entries.groupBy("bucket").agg(
         F.count("*").alias("group_size"), F.min(F.struct("mean_idf", "node"))["node"].alias("leader")
     )
@@ -113,8 +125,8 @@ def _spanning_links(vectors: DataFrame, settings: NearCopies) -> DataFrame:
         F.expr("min(component) < max(component) AS divided"),
     )
     unsettled = join_groups(placed, homes.where("divided"), ["bucket"])
-    strays = unsettled.selectExpr("bucket", "node", "component != home AS is_probe", "component")
-    return to_leaders.union(_verify(strays, vectors, settings))
+    strays = unsettled.selectExpr("leader AS bucket", "node", "component != home AS is_probe", "component").distinct()
+    return to_copies.union(to_leaders).union(_verify(strays, vectors, settings))
 
 
 def find_near_copies(docs: DataFrame, settings: NearCopies = NearCopies()) -> DataFrame:
