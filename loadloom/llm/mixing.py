@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loadloom.columns import Names
 from loadloom.llm.rows import broadcast_if_small, document_key, join_groups, private_name, whole_text
 from loadloom.llm.tables import stored
+from loadloom.session import task_count
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -52,7 +53,8 @@ def _with_sum_before(rows: DataFrame, value: Column, order: Names, within: Names
     totals = sliced.groupBy(*keys).agg(F.sum(value).alias("total"))
     starts = totals.select(*keys, before(F.col("total"), Window.partitionBy(*within).orderBy("slice")).alias("start"))
     inside = before(value, Window.partitionBy(*keys).orderBy(*order))
-    return sliced.join(starts, keys).withColumn("sum_before", F.col("start") + inside).drop("slice", "start")
+    summed = sliced.repartitionById(task_count(rows.sparkSession), "slice").withColumn("sum_before", inside)
+    return summed.join(starts, keys).withColumn("sum_before", F.expr("start + sum_before")).drop("slice", "start")
 
 
 def _with_weights(sources: DataFrame, weights: Mapping | Sequence) -> DataFrame:
