@@ -34,13 +34,8 @@ def diff_lags(
 
 
 def with_history(days: DataFrame, value: str = TOTAL, keys: Names = SERIES) -> DataFrame:
-    """Add the change and all 16 history features, with one shuffle and one sort.
-
-    It gives what ``difference`` and ``diff_lags`` would, but takes both from one pass of ``lags``.
-    """
-    lagged = lags(days, sorted({1, *LAGS, *DIFF_LAGS, *(k + 1 for k in DIFF_LAGS)}), value, keys).selectExpr(
-        "*", f"{quoted(value)} - lag_1 AS {CHANGE}", *(f"lag_{k} - lag_{k + 1} AS diff_lag_{k}" for k in DIFF_LAGS)
-    )
+    """Add the change and all 16 history features, with one shuffle and one sort."""
+    lagged = diff_lags(lags(difference(days, value, keys), LAGS, value, keys), DIFF_LAGS, value, keys)
     return rolling_stats(lagged, value=value, keys=keys).selectExpr(
         *map(quoted, days.columns), CHANGE, *HISTORY_FEATURES
     )

@@ -69,16 +69,17 @@ def prepare(labelled: DataFrame, scalers: DataFrame, keys: Names = SERIES) -> Da
     )
 
 
+def _scaler_as(scalers: DataFrame, fitted_on: str, applied_to: str) -> DataFrame:
+    return scalers.where(F.col("column_name") == fitted_on).withColumn("column_name", F.lit(applied_to))
+
+
 def aim_at_level(prepared: DataFrame, level_scalers: DataFrame, keys: Names = SERIES) -> DataFrame:
     """The same table with the scaled level as ``target``, given scalers fitted on ``truth``."""
-    scaled = scale(prepared.withColumn("target", F.col("truth")), level_scalers, ["truth"], keys)
-    return scaled.withColumns({"target": F.col("truth"), "truth": F.col("target")})
+    aimed = prepared.withColumn("target", F.col("truth"))
+    return scale(aimed, _scaler_as(level_scalers, "truth", "target"), ["target"], keys)
 
 
 def restore_level(outputs: DataFrame, scalers: DataFrame, target: str = CHANGE, keys: Names = SERIES) -> DataFrame:
     """Turn a model's scaled ``output`` into ``pred`` in MWh. A change is added to ``prev``; a level is not."""
-    of_target = scalers.where(F.col("column_name") == target).select(*keys, "mean", "scale")
-    base = "prev" if target == CHANGE else "0"
-    return outputs.join(of_target, list(keys)).selectExpr(
-        "* EXCEPT (output, mean, scale)", f"{base} + output * scale + mean AS pred"
-    )
+    unscaled = unscale(outputs, _scaler_as(scalers, target, "output"), ["output"], keys)
+    return unscaled.selectExpr("* EXCEPT (output)", f"{'prev' if target == CHANGE else 0} + output AS pred")
