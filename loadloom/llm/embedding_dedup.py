@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,13 +17,11 @@ from loadloom.llm.binary_codes import BinaryCoder, fit_coder, unit_rows
 from loadloom.llm.components import connected_components, local_roots, with_components
 from loadloom.llm.rows import hashed_sample, join_groups
 from loadloom.llm.tables import numbered, stored
-from loadloom.llm.tiles import TILE, Tile, deal_tiles, map_tiles
+from loadloom.llm.tiles import Tile, deal_tiles, map_tiles
 
 # A bucket's number is its table's, followed by this many bits for the key.
 _KEY_ROOM = 40
 
-_TILED = "node BIGINT, bucket BIGINT, probe_slice BIGINT, member_slice BIGINT, is_probe BOOLEAN, is_member BOOLEAN"
-
 
 @dataclass(frozen=True)
 class NearVectors:
@@ -30,14 +29,15 @@ class NearVectors:
 
     The codes are learned from at most ``sample_rows`` distinct vectors, with as many tables as it takes to find
     the share ``recall`` of pairs that lie right at the ``threshold``. Closer pairs are found more surely.
-    ``tile_rows`` bounds a task's memory and does not change the result.
+    Buckets of ``crowd_rows`` or more are searched for crowds, and ``tile_rows`` bounds a task's memory.
     """
 
     threshold: float = 0.95
     recall: float = 0.995
     sample_rows: int = 10_000
     seed: int = 42
-    tile_rows: int = 512
+    crowd_rows: int = 64
+    tile_rows: int = 256
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.recall <= 1) or min(self.sample_rows, self.tile_rows) < 1:
@@ -77,12 +77,55 @@ def _encode(batches: Iterator[pa.RecordBatch], coder: BinaryCoder) -> Iterator[p
             yield pa.record_batch({"node": rows["node"], "code": code, "buckets": buckets})
 
 
+def _cosines(rows: pa.RecordBatch, probes: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """The cosine of every probe with every member, or 0 where their lengths differ."""
+    one, other = rows["vector"].take(probes), rows["vector"].take(members)
+    lengths = one.value_lengths().to_numpy()
+    width = int(lengths.max())
+    return _matrix(one, width) @ _matrix(other, width).T * (lengths[:, None] == other.value_lengths().to_numpy())
+
+
+def _admit(rows: pa.RecordBatch, tiles: Iterator[Tile], cosine: float) -> pa.RecordBatch:
+    near = np.zeros(len(rows), bool)
+    for leader, members in tiles:
+        near[members] = _cosines(rows, leader, members)[0] >= cosine
+    return rows.select(["node", "bucket"]).filter(near & rows["follows"].to_numpy(False))
+
+
+def _find_crowds(entries: DataFrame, vectors: DataFrame, settings: NearVectors) -> DataFrame:
+    """The ``leader`` of each ``node`` of a large bucket that lies within half the threshold's angle of it.
+
+    By the triangle inequality all such nodes of one leader are linked with each other, so none need be compared.
+    """
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("group_size"), F.min("node").alias("leader"))
+    crowded = join_groups(entries, buckets.where(F.col("group_size") >= settings.crowd_rows), ["bucket"])
+    chosen = crowded.groupBy("node").agg(F.min("leader").alias("bucket"))
+    with_leaders = chosen.selectExpr("bucket", "stack(2, node, true, bucket, false) AS (node, follows)")
+    groups = stored(with_leaders.groupBy("bucket", "node").agg(F.bool_or("follows").alias("follows")))
+    tiled = deal_tiles(groups.withColumn("is_probe", F.col("node") == F.col("bucket")), settings.tile_rows)
+    admit = partial(_admit, cosine=math.cos(math.acos(settings.threshold) / 2) + 1e-12)
+    admitted = map_tiles(tiled.join(vectors.select("node", "vector"), "node"), admit, "node BIGINT, bucket BIGINT")
+    return stored(admitted.withColumnRenamed("bucket", "leader"))
+
+
+def _with_probes(entries: DataFrame) -> DataFrame:
+    """Make all entries probes but those of each bucket's largest crowd, which are ``at_home`` there."""
+    crowded = entries.where("crowd < 0")
+    sizes = crowded.groupBy("bucket", "crowd").count()
+    homes = sizes.groupBy("bucket").agg(
+        F.sum("count").alias("group_size"), F.max(F.struct("count", "crowd"))["crowd"].alias("home")
+    )
+    placed = join_groups(crowded, homes, ["bucket"]).selectExpr("node", "bucket", "crowd = home AS at_home")
+    others = entries.where("crowd >= 0").selectExpr("node", "bucket", "false AS at_home")
+    return placed.union(others).withColumn("is_probe", ~F.col("at_home"))
+
+
 def _candidates(rows: pa.RecordBatch, tiles: Iterator[Tile], coder: BinaryCoder):
     """Each tile with a mask of its pairs within the Hamming radius. A pair belongs to the first table it shares."""
     codes = unpack(rows["code"], _key_type(coder))[0].reshape(len(rows), -1)
-    table = rows["bucket"].to_numpy() >> _KEY_ROOM
+    table, crowd = rows["bucket"].to_numpy() >> _KEY_ROOM, rows["crowd"].to_numpy()
     for probes, members in tiles:
-        mask = probes[:, None] != members
+        mask = crowd[probes, None] != crowd[members]
         for start in range(0, len(probes), 32):
             differing = codes[probes[start : start + 32], None] ^ codes[members]
             close = np.bitwise_count(differing).sum(axis=2, dtype=np.int32) <= coder.radius
@@ -96,42 +139,55 @@ def _retrieve(rows: pa.RecordBatch, tiles: Iterator[Tile], coder: BinaryCoder) -
     wanted = np.zeros(len(rows), bool)
     for probes, members, mask in _candidates(rows, tiles, coder):
         wanted[probes[mask.any(axis=1)]] = wanted[members[mask.any(axis=0)]] = True
-    return rows.select(["node", *TILE, "is_probe", "is_member", "code"]).filter(wanted)
+    return rows.filter(wanted)
 
 
 def _rerank(rows: pa.RecordBatch, tiles: Iterator[Tile], coder: BinaryCoder, threshold: float) -> pa.RecordBatch:
-    """Per tile and linked node ``a``: a node ``b`` that it reaches, and the rows it links with as a probe."""
-    node, copies = rows["node"].to_numpy(), rows["group_size"].to_numpy()
-    lengths = rows["vector"].value_lengths().to_numpy()
+    """Per tile and linked node ``a``: a node ``b`` that it reaches, and the rows it links with.
+
+    A node counts its links where it is a probe. One that is at home never is, and counts them as a member.
+    """
+    node, copies, at_home = (rows[name].to_numpy(False) for name in ("node", "group_size", "at_home"))
     found = [np.empty((3, 0), np.int64)]
     for probes, members, mask in _candidates(rows, tiles, coder):
-        width = int(lengths[probes].max())
-        cosines = _matrix(rows["vector"].take(probes), width) @ _matrix(rows["vector"].take(members), width).T
-        left, right = np.nonzero(mask & (cosines >= threshold) & (lengths[probes, None] == lengths[members]))
-        ends, roots = local_roots(probes[left], members[right])
-        links = np.bincount(ends.searchsorted(probes[left]), copies[members[right]], len(ends))
+        left, right = np.nonzero(mask & (_cosines(rows, probes, members) >= threshold))
+        left, right = probes[left], members[right]
+        ends, roots = local_roots(left, right)
+        links = np.bincount(ends.searchsorted(left), copies[right], len(ends))
+        links += np.bincount(ends.searchsorted(right), copies[left] * at_home[right], len(ends))
         found.append(np.array([node[ends], node[roots], links.astype(np.int64)]))
     return pa.record_batch(list(np.hstack(found)), ["a", "b", "links"])
 
 
 def _find_links(vectors: DataFrame, settings: NearVectors) -> DataFrame:
+    """Rows whose ``a`` and ``b`` span the components, and whose ``links`` add up to those of ``a`` with other nodes."""
     coder = _learn_codes(vectors, settings)
     columns = "node BIGINT, code BINARY, buckets ARRAY<BIGINT>"
     codes = stored(vectors.select("node", "vector").mapInArrow(partial(_encode, coder=coder), columns))
-    entries = codes.select("node", F.explode("buckets").alias("bucket"), F.lit(True).alias("is_probe"))
-    tiled = deal_tiles(entries, settings.tile_rows).join(codes.select("node", "code"), "node")
-    retrieved = map_tiles(tiled, partial(_retrieve, coder=coder), f"{_TILED}, code BINARY")
+    bucket = F.explode("buckets").alias("bucket")
+
+    crowds = _find_crowds(codes.select("node", bucket), vectors, settings)
+    weighed = crowds.join(vectors.selectExpr("node", "group_size AS copies"), "node")
+    sizes = weighed.groupBy("leader").agg(F.count("*").alias("group_size"), F.sum("copies").alias("rows"))
+    within = join_groups(weighed, sizes, ["leader"]).selectExpr("node AS a", "leader AS b", "rows - copies AS links")
+
+    # Crowds get negative numbers. Any other node is alone in a crowd of its own number.
+    codes = stored(codes.join(crowds, "node", "left").withColumn("crowd", F.expr("coalesce(-1 - leader, node)")))
+    tiled = deal_tiles(_with_probes(codes.select("node", "crowd", bucket)), settings.tile_rows)
+    tiled = tiled.join(codes.select("node", "crowd", "code"), "node")
+    retrieved = map_tiles(tiled, partial(_retrieve, coder=coder), tiled.schema)
     fetched = retrieved.join(vectors.select("node", "vector", "group_size"), "node")
     rerank = partial(_rerank, coder=coder, threshold=settings.threshold)
-    return stored(map_tiles(fetched, rerank, "a BIGINT, b BIGINT, links BIGINT"))
+    return stored(within.union(map_tiles(fetched, rerank, "a BIGINT, b BIGINT, links BIGINT")))
 
 
 def find_near_vectors(embeddings: DataFrame, settings: NearVectors = NearVectors()) -> DataFrame:
     """Link the rows of ``embeddings`` (``vec_id``, ``embedding``) whose cosine reaches the threshold.
 
     Identical vectors are searched once. Every distinct vector enters every table, and the pairs of a bucket whose
-    codes are close are reranked in double precision, so no link lies below the threshold. Large buckets are cut
-    into tiles, from which only counts and a spanning forest come out.
+    codes are close are reranked in double precision, so no link lies below the threshold. A crowd of nearly
+    equal vectors is counted without comparing its pairs. What else a large bucket holds is cut into tiles, from
+    which only counts and a spanning forest come out.
 
     Returns per input row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id
     that links reach) and ``kept`` (it has that id). Vectors that are null, empty or zero, or hold a null or

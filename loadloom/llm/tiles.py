@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadloom.llm.batches import run_bounds
 from loadloom.llm.rows import join_groups
@@ -46,7 +47,7 @@ def deal_tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
 
 
 def map_tiles(
-    tiled: DataFrame, compare: Callable[[pa.RecordBatch, Iterator[Tile]], pa.RecordBatch], columns: str
+    tiled: DataFrame, compare: Callable[[pa.RecordBatch, Iterator[Tile]], pa.RecordBatch], columns: StructType | str
 ) -> DataFrame:
     """Spread tiles over tasks and call ``compare`` with many whole tiles at once, since most of them are tiny."""
 

@@ -40,14 +40,14 @@ def test_recall_of_pairs_just_above_the_threshold_and_none_below(spark, width, o
     assert found.n_links.sum() >= 0.97 * linked.sum() > 700
 
 
-def test_a_crowd_in_small_tiles_copies_and_a_chain_equal_all_pairs(spark, without_broadcasts):
+def test_a_crowd_with_a_fringe_in_small_tiles_copies_and_a_chain_equal_all_pairs(spark, without_broadcasts):
     rng = np.random.default_rng(1)
     units = unit_rows(rng.normal(size=(100, 32)))
-    crowd = turned(np.tile(units[0], (120, 1)), rng.uniform(0.995, 0.9999, 120), rng)
+    crowd = turned(np.tile(units[0], (120, 1)), rng.uniform(0.985, 0.9999, 120), rng)
     angles = np.arange(10)[:, None] * 0.2
     chain = np.cos(angles) * np.eye(32)[0] + np.sin(angles) * np.eye(32)[1]
     vectors = rng.permutation(np.vstack([units, crowd, np.tile(crowd[0], (60, 1)), chain]))
-    found, linked = search(spark, vectors, NearVectors(tile_rows=40))
+    found, linked = search(spark, vectors, NearVectors(recall=1, crowd_rows=30, tile_rows=20))
     assert list(found.n_links) == list(linked.sum(axis=1))
     assert list(found.component_id) == classes_of(len(vectors), np.argwhere(linked))
     assert list(found.kept) == list(found.vec_id == found.component_id)
