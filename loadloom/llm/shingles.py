@@ -36,7 +36,7 @@ _POSTING = {"low": np.uint32, "high": np.uint16, "slot": np.uint16, "tf": np.uin
 
 _KEY = "STRUCT<id: BIGINT, content: BIGINT>"
 _MESSAGE = (
-    f"shard BIGINT, block BIGINT, {', '.join(f'{name} BINARY' for name in _POSTING)}, "
+    f"shard INT, block BIGINT, {', '.join(f'{name} BINARY' for name in _POSTING)}, "
     f"roster ARRAY<STRUCT<row_key: {_KEY}, mass: DOUBLE>>"
 )
 VECTORS = f"row_key {_KEY}, elements BINARY, weights BINARY, shared DOUBLE, total DOUBLE, mean_idf DOUBLE"
@@ -87,7 +87,7 @@ def _summed_df(postings: Postings) -> np.ndarray:
 def _messages(schema: pa.Schema, shard, block, postings: Postings, bounds, roster=None) -> pa.RecordBatch:
     packed = [pack(postings[name], bounds) for name in _POSTING]
     roster = pa.nulls(len(shard), schema.field("roster").type) if roster is None else roster
-    return pa.record_batch([pa.array(shard, pa.int64()), pa.array(block, pa.int64()), *packed, roster], schema=schema)
+    return pa.record_batch([pa.array(shard, pa.int32()), pa.array(block, pa.int64()), *packed, roster], schema=schema)
 
 
 def _postings(messages: pa.Table) -> tuple[Postings, np.ndarray]:
@@ -187,5 +187,5 @@ def shingle_vectors(
 
     # Sorted, a task that is run again makes the same blocks, so its messages still fit those already read.
     reports = texts.sortWithinPartitions("row_key").mapInArrow(report, _MESSAGE)
-    answers = reports.groupBy("shard").applyInArrow(_answer, _MESSAGE)
+    answers = reports.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(_answer, _MESSAGE)
     return answers.repartition(tasks, "block").groupBy("block").applyInArrow(weigh, columns)
