@@ -36,7 +36,7 @@ class NearCopies:
     bands: int = 25
     band_samples: int = 5
     seed: int = 42
-    tile_rows: int = 256
+    tile_rows: int = 128
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_samples, self.tile_rows) < 1:

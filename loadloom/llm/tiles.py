@@ -24,8 +24,8 @@ def deal_tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
     """Copy ``entries`` (``bucket``, ``node``, ``is_probe``) into tiles, in just one of which a probe meets a member.
 
     Every entry is a member of its bucket. Probes and members are each cut into slices of about ``tile_rows``,
-    and a tile is one slice of either. The copies gain the ``TILE`` columns, and ``is_probe`` and ``is_member``
-    say what they are there. Buckets with nothing to compare are left out.
+    and a tile is one slice of either. The copies gain the ``TILE`` columns and a ``task``, and ``is_probe`` and
+    ``is_member`` say what they are there. Buckets with nothing to compare are left out.
     """
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("group_size"), F.count_if("is_probe").alias("probes"))
     sized = join_groups(entries, sizes.where("group_size > 1 AND probes > 0"), ["bucket"])
@@ -39,7 +39,11 @@ def deal_tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
     others = F.filter(F.sequence(F.lit(0), n_member - 1), lambda other: other != own_member)
     as_probe = F.transform(others, lambda other: tile(own_probe, other))
     copies = sized.select("*", F.inline(F.when(F.col("is_probe"), F.concat(as_member, as_probe)).otherwise(as_member)))
+    # A bucket's tiles go to consecutive tasks, which spreads them more evenly than hashing each would.
+    tasks = task_count(entries.sparkSession)
+    place = F.pmod(F.xxhash64("bucket"), F.lit(tasks)) + F.col("probe_slice") * n_member + F.col("member_slice")
     roles = {
+        "task": (place % tasks).cast("int"),
         "is_probe": F.col("is_probe") & (F.col("probe_slice") == own_probe),
         "is_member": F.col("member_slice") == own_member,
     }
@@ -71,5 +75,5 @@ def map_tiles(
             yield compare(unfinished, tiles_in(unfinished))
 
     # In node order, a task that is run again gives the same links.
-    spread = tiled.repartition(task_count(tiled.sparkSession), *TILE).sortWithinPartitions(*TILE, "node")
+    spread = tiled.repartitionById(task_count(tiled.sparkSession), "task").sortWithinPartitions(*TILE, "node")
     return spread.mapInArrow(run, columns)
