@@ -35,6 +35,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTE
         cuts = run_bounds(bounds_of(sizes)[:-1] // block_bytes)
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+            # Arrow's allocator would otherwise keep each block's scratch memory from the executor.
+            pa.default_memory_pool().release_unused()
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

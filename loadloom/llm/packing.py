@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadloom.llm.batches import BLOCK_BYTES, pack, text_blocks
+from loadloom.llm.batches import pack, text_blocks
 from loadloom.llm.rows import join_groups, whole_text
 from loadloom.llm.tables import stored
 from loadloom.llm.tokenizer import SharedTokenizer
@@ -24,7 +24,7 @@ def _tokenize(docs: DataFrame, tokenizer: SharedTokenizer, end_id: int) -> DataF
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earlier = 0
-        for block in text_blocks(batches, 2 * BLOCK_BYTES):
+        for block in text_blocks(batches):
             ids, bounds = tokenizer.get().encode(block["text"])
             ids = np.insert(ids.astype(ID_TYPE, copy=False), bounds[1:], end_id)
             bounds += np.arange(len(bounds))

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from loadloom.llm.batches import bounds_of, pack, run_bounds, unpack
 
 # Most bytes of words whose ids a worker remembers, and of words handed to the library at once.
-_CACHE_BYTES = 10 << 20
+_CACHE_BYTES = 8 << 20
 _CALL_BYTES = 4 << 10
 
 _PROBE = "It's 12,5  o'clock.\n\nNÉE  \tNaïve, e ́x... (ok)!\n  ΟΔΟΣ 漢字  end?'s \n"
@@ -88,9 +88,10 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the bounds of each text's. Only words not seen lately go to the library."""
         words, bounds = cut_words(texts)
-        coded = pa.concat_arrays([words, self._known_words]).dictionary_encode()
+        coded = words.dictionary_encode()
+        recurring = pc.index_in(self._known_words, coded.dictionary).fill_null(-1).to_numpy()
         place = np.full(len(coded.dictionary), -1)
-        place[coded.indices[len(words) :].to_numpy()] = np.arange(len(self._known_words))
+        place[recurring[recurring >= 0]] = np.flatnonzero(recurring >= 0)
         new = np.flatnonzero(place < 0)
         place[new] = len(self._known_words) + np.arange(len(new))
         fresh = [
@@ -98,10 +99,15 @@ class WordTokenizer:
             for encodings in self._encodings(coded.dictionary.take(new))
         ]
         ids = pa.concat_arrays([self._known_ids, *fresh]).take(place)
-        # The dictionary lists these texts' words first, so those unused for longest are forgotten.
-        room = np.searchsorted(np.cumsum(pc.binary_length(coded.dictionary).to_numpy()), _CACHE_BYTES)
-        self._known_words, self._known_ids = coded.dictionary[:room], ids[:room]
-        return _expand(ids, coded.indices[: len(words)], bounds)
+        self._remember(coded.dictionary, ids, older=recurring < 0)
+        return _expand(ids, coded.indices, bounds)
+
+    def _remember(self, words: pa.Array, ids: pa.ListArray, older: np.ndarray) -> None:
+        """Put these words before the ``older`` ones, so that those unused for longest are forgotten."""
+        words = pa.concat_arrays([words, self._known_words.filter(older)])
+        ids = pa.concat_arrays([ids, self._known_ids.filter(older)])
+        room = np.searchsorted(np.cumsum(pc.binary_length(words).to_numpy()), _CACHE_BYTES)
+        self._known_words, self._known_ids = words[:room], ids[:room]
 
     def _split(self, word: str) -> list[str]:
         pieces = []
