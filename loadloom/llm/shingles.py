@@ -7,6 +7,10 @@ A corpus has about as many shingles as words, so they travel packed, many to a r
 2. Each shard adds up the counts and answers only for shingles that several documents hold.
 3. Each block turns the answers into vectors. A shingle without an answer can match no other document's, so
    of those only the total weight is kept.
+
+Blocks and shards both grow in number with the corpus. Once they are so many that a message would hold only a few
+shingles, relays stand between them. A relay merges many blocks' messages and passes each shingle on once, so that
+nobody deals with more than about the square root of all blocks or shards. The vectors are the same either way.
 """
 
 from __future__ import annotations
@@ -30,10 +34,16 @@ from loadloom.session import task_count
 # A shard counts as many shingles as this much text has.
 _SHARD_BYTES = 4 << 20
 
+# Up to this many shards, a block's message to one of them holds some dozens of shingles, and no relay is needed.
+_DIRECT_SHARDS = 16_384
+
 # A posting says that the document in a block's ``slot`` has a shingle ``tf`` times, and that ``df`` documents
 # have it. Within a shard or a block, 48 bits of hash tell shingles apart.
 _POSTING = {"low": np.uint32, "high": np.uint16, "slot": np.uint16, "tf": np.uint32, "df": np.float32}
 
+# Beyond a relay, a posting's slot also names its block.
+_RELAYED = _POSTING | {"slot": np.dtype([("block", np.int64), ("slot", np.uint16)])}
+
 _KEY = "STRUCT<id: BIGINT, content: BIGINT>"
 _MESSAGE = (
     f"shard INT, block BIGINT, {', '.join(f'{name} BINARY' for name in _POSTING)}, "
@@ -78,9 +88,13 @@ def _pick(postings: Postings, chosen: np.ndarray) -> Postings:
     return {name: values[chosen] for name, values in postings.items()}
 
 
+def _shingles_of(postings: Postings) -> np.ndarray:
+    return postings["high"].astype(np.uint64) << 32 | postings["low"]
+
+
 def _summed_df(postings: Postings) -> np.ndarray:
     """For each posting, the ``df`` of all postings of its shingle together."""
-    _, shingle = np.unique(postings["high"].astype(np.int64) << 32 | postings["low"], return_inverse=True)
+    _, shingle = np.unique(_shingles_of(postings), return_inverse=True)
     return np.bincount(shingle, postings["df"]).astype(np.float32)[shingle]
 
 
@@ -90,9 +104,9 @@ def _messages(schema: pa.Schema, shard, block, postings: Postings, bounds, roste
     return pa.record_batch([pa.array(shard, pa.int32()), pa.array(block, pa.int64()), *packed, roster], schema=schema)
 
 
-def _postings(messages: pa.Table) -> tuple[Postings, np.ndarray]:
+def _postings(messages: pa.Table, layout: dict = _POSTING) -> tuple[Postings, np.ndarray]:
     """All postings of the messages, and the bounds of each message's."""
-    columns = {name: unpack(messages[name], dtype) for name, dtype in _POSTING.items()}
+    columns = {name: unpack(messages[name], dtype) for name, dtype in layout.items()}
     return {name: values for name, (values, _) in columns.items()}, columns["low"][1]
 
 
@@ -121,14 +135,14 @@ def _report(docs: pa.RecordBatch, block: int, size: int, shards: int, schema: pa
     roster = pa.StructArray.from_arrays([docs["row_key"], mass], ["row_key", "mass"])
     roster = pa.ListArray.from_arrays([0, len(docs)], roster)
     later = np.flatnonzero(df == 0)
-    relay = int(scramble(np.array([block], np.uint64))[0] % shards)
-    yield _messages(schema, [relay], [block], _pick(postings, later), [0, len(later)], roster)
+    carrier = int(scramble(np.array([block], np.uint64))[0] % shards)
+    yield _messages(schema, [carrier], [block], _pick(postings, later), [0, len(later)], roster)
 
 
-def _answer(messages: pa.Table) -> pa.Table:
-    """Step 2. A block's message to itself passes through."""
+def _answer(messages: pa.Table, layout: dict) -> pa.Table:
+    """Step 2. A sender's message to itself passes through."""
     reports = messages.filter(messages["roster"].is_null())
-    postings, bounds = _postings(reports)
+    postings, bounds = _postings(reports, layout)
     postings["df"] = _summed_df(postings)
     shared = np.flatnonzero(postings["df"] > 1)
     sender = owners_of(bounds)[shared]
@@ -138,6 +152,57 @@ def _answer(messages: pa.Table) -> pa.Table:
     return pa.concat_tables([pa.table(answers), messages.filter(messages["roster"].is_valid())])
 
 
+def _by_address(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct addresses, the order that brings equal ones together, and the bounds of each in that order."""
+    order = np.argsort(addresses, kind="stable")
+    bounds = run_bounds(addresses[order])
+    return addresses[order[bounds[:-1]]], order, bounds
+
+
+def _pass_on(messages: pa.Table, width: int) -> pa.Table:
+    """A relay reports to its ``width`` shards as a block does. Its message to itself has an empty roster."""
+    relay, messages = messages["relay"][0].as_py(), messages.drop_columns("relay")
+    # Sorted, a relay that is run again picks the same first postings.
+    reports = messages.filter(messages["roster"].is_null()).sort_by("block")
+    postings, bounds = _postings(reports)
+    slot = np.empty(bounds[-1], _RELAYED["slot"])
+    slot["block"], slot["slot"] = reports["block"].to_numpy()[owners_of(bounds)], postings["slot"]
+    distinct, first, shingle = np.unique(_shingles_of(postings), return_index=True, return_inverse=True)
+    df = np.zeros_like(postings["df"])
+    df[first] = np.bincount(shingle, postings["df"])
+    postings |= {"slot": slot, "df": df}
+
+    shard, order, bounds = _by_address(relay - relay % width + (scramble(distinct) % width).astype(np.int64))
+    onward = _messages(messages.schema, shard, np.full(len(shard), relay), _pick(postings, first[order]), bounds)
+    later, nobody = np.flatnonzero(df == 0), pa.array([[]], messages["roster"].type)
+    own = _messages(messages.schema, [relay], [relay], _pick(postings, later), [0, len(later)], nobody)
+    return pa.concat_tables([pa.table(onward), pa.table(own), messages.filter(messages["roster"].is_valid())])
+
+
+def _hand_back(messages: pa.Table) -> pa.Table:
+    """A relay answers its blocks as a shard does."""
+    of_block = pc.list_value_length(messages["roster"]).fill_null(0).to_numpy() > 0
+    postings, _ = _postings(messages.filter(~of_block), _RELAYED)
+    block, order, bounds = _by_address(postings["slot"]["block"])
+    postings |= {"slot": postings["slot"]["slot"], "df": _summed_df(postings)}
+    answers = _messages(messages.schema, np.zeros_like(block), block, _pick(postings, order), bounds)
+    return pa.concat_tables([pa.table(answers), messages.filter(of_block)])
+
+
+def _ask_shards(reports: DataFrame, layout: dict = _POSTING) -> DataFrame:
+    by_shard = reports.repartitionById(task_count(reports.sparkSession), "shard").groupBy("shard")
+    return by_shard.applyInArrow(lambda messages: _answer(messages, layout), _MESSAGE)
+
+
+def _ask_relays(reports: DataFrame, width: int) -> DataFrame:
+    """Like ``_ask_shards``, with ``width`` relays and as many shards behind each shard that ``reports`` address."""
+    tasks = task_count(reports.sparkSession)
+    addressed = reports.withColumn("relay", F.expr(f"int(shard * {width} + pmod(xxhash64(block), {width}))"))
+    by_relay = addressed.repartitionById(tasks, "relay").groupBy("relay")
+    answers = _ask_shards(by_relay.applyInArrow(lambda messages: _pass_on(messages, width), _MESSAGE), _RELAYED)
+    return answers.repartition(tasks, "block").groupBy("block").applyInArrow(_hand_back, _MESSAGE)
+
+
 def _weigh(messages: pa.Table, n_docs: int) -> pa.RecordBatch:
     """Step 3."""
     roster = messages["roster"].drop_null().combine_chunks().flatten()
@@ -175,11 +240,13 @@ def shingle_vectors(
     n_docs, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
     tasks = task_count(docs.sparkSession)
     shards = tasks * math.ceil((n_bytes or 1) / _SHARD_BYTES / tasks)
+    relayed = shards > _DIRECT_SHARDS
+    width = math.ceil(math.sqrt(shards)) if relayed else shards
     schema = arrow_schema(_MESSAGE)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(text_blocks(batches)):
-            yield from _report(block, TaskContext.get().partitionId() << 32 | number, size, shards, schema)
+            yield from _report(block, TaskContext.get().partitionId() << 32 | number, size, width, schema)
 
     def weigh(messages: pa.Table) -> pa.Table:
         vectors = _weigh(messages, n_docs)
@@ -187,5 +254,5 @@ def shingle_vectors(
 
     # Sorted, a task that is run again makes the same blocks, so its messages still fit those already read.
     reports = texts.sortWithinPartitions("row_key").mapInArrow(report, _MESSAGE)
-    answers = reports.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(_answer, _MESSAGE)
+    answers = _ask_relays(reports, width) if relayed else _ask_shards(reports)
     return answers.repartition(tasks, "block").groupBy("block").applyInArrow(weigh, columns)

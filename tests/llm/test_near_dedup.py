@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from loadloom.llm import queries
+from loadloom.llm import queries, shingles
 from loadloom.llm.near_dedup import NearCopies, drop_near_copies, find_near_copies
 from loadloom.llm.shingles import shingle_vectors
 from loadloom.llm.weighted_minhash import WeightedSet, sample, weighted_jaccard
@@ -58,7 +58,20 @@ def test_samples_agree_as_often_as_the_sets_are_similar():
         assert agreeing == pytest.approx(weighted_jaccard(one, other), abs=0.025)
 
 
-def test_weights_come_from_the_frequencies_of_the_whole_corpus(spark):
+@pytest.fixture
+def with_relays(monkeypatch):
+    """Take the way that shingles take in a corpus of very many shards."""
+    monkeypatch.setattr(shingles, "_SHARD_BYTES", 16 << 10)
+    monkeypatch.setattr(shingles, "_DIRECT_SHARDS", 0)
+
+
+@pytest.fixture(params=["direct", "relayed"])
+def either_way(request):
+    if request.param == "relayed":
+        request.getfixturevalue("with_relays")
+
+
+def test_weights_come_from_the_frequencies_of_the_whole_corpus(spark, either_way):
     texts = [text for _, text, _ in families()]
     found = shingle_vectors(table(spark, [(key, text, "a") for key, text in enumerate(texts)]), 5).collect()
     vectors = weights_of(texts)
@@ -71,6 +84,16 @@ def test_weights_come_from_the_frequencies_of_the_whole_corpus(spark):
         assert row.total == pytest.approx(sum(vector.values()))
 
 
+def test_a_shingle_of_every_block_reaches_its_shard_once_per_relay(spark, with_relays, monkeypatch):
+    asked, ask = [], shingles._ask_shards
+    monkeypatch.setattr(shingles, "task_count", lambda spark: 4)
+    monkeypatch.setattr(shingles, "_ask_shards", lambda reports, layout: asked.append(reports) or ask(reports, layout))
+    docs = spark.range(12, numPartitions=12).selectExpr("id AS doc_id", "'the same five words again' AS text")
+    assert tuples(shingle_vectors(docs, 5), "row_key.id", "shared", "total") == [(key, 1, 1) for key in range(12)]
+    counts = np.frombuffer(b"".join(row.df for row in asked[0].where("roster IS NULL").collect()), np.float32)
+    assert len(counts) == 2 and counts.sum() == 12
+
+
 def test_classes_equal_those_of_all_pairs_even_in_small_tiles(spark, without_broadcasts):
     rows = families()
     found = find_near_copies(table(spark, rows), NearCopies(tile_rows=16)).collect()
