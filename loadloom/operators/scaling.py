@@ -40,6 +40,14 @@ def scaler_vectors(scalers: DataFrame, columns: Names = SCALED_COLUMNS, keys: Na
     )
 
 
+def _join_by_series(rows: DataFrame, figures: DataFrame, keys: Names) -> DataFrame:
+    """Join on ``keys``. A series' few folds lie together, so ``fold`` only filters: as a key it would move them."""
+    if "fold" not in keys[1:]:
+        return rows.join(figures, list(keys))
+    series = [key for key in keys if key != "fold"]
+    return rows.join(figures.withColumnRenamed("fold", "_fold"), series).where("fold - _fold = 0")
+
+
 def _rescaled(rows: DataFrame, scalers: DataFrame, columns: Names, keys: Names, formula: str) -> DataFrame:
     # With a column per scaler, Spark splits the projection into small methods. Indexing two arrays
     # instead gives one method too long for the JVM to compile, which runs several times slower.
@@ -48,7 +56,7 @@ def _rescaled(rows: DataFrame, scalers: DataFrame, columns: Names, keys: Names,
         name: formula.format(value=quoted(name), mean=f"_mean{index}", scale=f"_scale{index}")
         for index, name in enumerate(columns)
     }
-    joined = rows.join(scaler_vectors(scalers, columns, keys).selectExpr(*map(quoted, keys), *flat), list(keys))
+    joined = _join_by_series(rows, scaler_vectors(scalers, columns, keys).selectExpr(*map(quoted, keys), *flat), keys)
     return joined.selectExpr(*(f"{changed.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns))
 
 
