@@ -15,8 +15,10 @@ from loadloom.session import task_count
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Sums of decimals are exact, so the sample does not depend on how the rows were divided among tasks.
-_EXACT = "DECIMAL(18, 12)"
+# Expected copies are counted in whole ticks, because Spark rounds away the decimals of wide sums. Sums of ticks are
+# exact, so the sample does not depend on how the rows were divided among tasks.
+_TICKS_PER_COPY = 10**12
+_TICKS = "DECIMAL(18, 0)"
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,11 @@ def _with_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
         level = raised
 
 
+def _boundaries_crossed(position: Column, step: Column) -> Column:
+    """How many whole numbers of copies lie after ``position`` and at most ``step`` further on. Both are in ticks."""
+    return F.call_function("div", position % _TICKS_PER_COPY + step, F.lit(_TICKS_PER_COPY)).cast("int")
+
+
 def plan_mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """Decide how often the mix takes each of ``docs`` (``doc_id``, ``text``, ``source``).
 
@@ -110,14 +117,13 @@ def plan_mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     units = sizes.groupBy("source_key", "row_key").agg(F.sum("size").alias("words"))
     units = join_groups(units, targets, ["source_key"]).withColumns(
         {
-            "expected": F.expr("if(words > 0, target / source_size, 0)").cast(_EXACT),
+            "expected": (F.expr("if(words > 0, target / source_size, 0)") * _TICKS_PER_COPY).cast(_TICKS),
             "lot": F.xxhash64("row_key", F.lit(mixture.seed)),
         }
     )
     units = _with_sum_before(units, F.col("expected"), ["words", "lot", "row_key"], within=["source_key"])
-    offset = (F.pmod(F.xxhash64("source_key", F.lit(mixture.seed)), F.lit(10**9)) / 10**9).cast(_EXACT)
-    position = F.col("sum_before") + offset
-    drawn = units.withColumn("copies", (F.floor(position + F.col("expected")) - F.floor(position)).cast("int"))
+    offset = F.pmod(F.xxhash64("source_key", F.lit(mixture.seed)), F.lit(_TICKS_PER_COPY))
+    drawn = units.withColumn("copies", _boundaries_crossed(F.col("sum_before") + offset, F.col("expected")))
     return sizes.join(drawn, ["source_key", "row_key"]).select(
         "doc_id", "source", "size", "source_size", "target", "copies", "row_key"
     )

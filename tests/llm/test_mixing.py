@@ -2,8 +2,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from loadloom.llm import queries
+from loadloom.llm import mixing, queries
 from loadloom.llm.mixing import Mixture, mix_sources, plan_mix
 from tests.compare import tuples
 from tests.llm.corpus import odd_documents, prose, table
@@ -61,6 +62,16 @@ def test_the_mix_is_the_same_however_rows_are_ordered_and_sliced(spark, plan, wi
     assert Counter((row.doc_id, size_of(row.text)) for row in mixed.collect()) == wanted
 
 
+def test_steps_that_end_one_tick_short_of_a_boundary_do_not_cross_it(spark):
+    whole = mixing._TICKS_PER_COPY
+    # Twenty such steps add up to more than 64 bits hold.
+    step = 900_000 * whole - 1
+    steps = spark.range(20).withColumn("step", F.lit(step).cast(mixing._TICKS))
+    summed = mixing._with_sum_before(steps, F.col("step"), ["id"])
+    crossed = summed.select("id", mixing._boundaries_crossed(F.col("sum_before") + 7, F.col("step")).alias("copies"))
+    assert tuples(crossed) == [(n, (7 + (n + 1) * step) // whole - (7 + n * step) // whole) for n in range(20)]
+
+
 def test_named_weights_and_a_smaller_mix(spark):
     docs = table(spark, [(key, "one two", ("a", None, "unnamed")[key % 3]) for key in range(300)])
     mixed = mix_sources(docs, Mixture({"a": 1, None: 4}, share=0.5))
