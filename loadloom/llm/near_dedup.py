@@ -86,9 +86,50 @@ def _link_tiles(rows: pa.RecordBatch, tiles: Iterator[Tile], threshold: float) -
     return pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
 
-def _verify(entries: DataFrame, vectors: DataFrame, settings: NearCopies) -> DataFrame:
+def _measure_tiles(rows: pa.RecordBatch, tiles: Iterator[Tile]) -> pa.RecordBatch:
+    """The similarity of each member with the one probe of its tile, which is its leader."""
+    sets, similarity = _weighted_sets(rows), np.ones(len(rows))
+    for (leader,), members in tiles:
+        for member in members[members != leader]:
+            similarity[member] = weighted_jaccard(sets[member], sets[leader])
+    measured = pa.record_batch({"leader": rows["bucket"], "node": rows["node"], "similarity": similarity})
+    return measured.filter(rows["is_member"])
+
+
+def _hold_against_leaders(led: DataFrame, vectors: DataFrame, settings: NearCopies) -> DataFrame:
+    """The ``similarity`` of each ``node`` with each ``leader`` that it has in some bucket."""
+    followers = stored(led.selectExpr("leader AS bucket", "node", "node = leader AS is_probe").distinct())
+    weighed = vectors.select("node", "elements", "weights", "total")
+    tiled = deal_tiles(followers, settings.tile_rows).join(weighed, "node")
+    return stored(map_tiles(tiled, _measure_tiles, "leader BIGINT, node BIGINT, similarity DOUBLE"))
+
+
+def _unsettled(placed: DataFrame, threshold: float) -> DataFrame:
+    """The entries, by leader, that may yet link with another component. All but the largest component's are probes.
+
+    One minus the similarity is a metric. So whoever is far closer to the leader than every stray, that is every
+    entry outside the leader's component, cannot be similar to one, and is left out.
+    """
+    parts = placed.groupBy("bucket", "component").agg(
+        F.count("*").alias("count"), F.max("similarity").alias("closest"), F.expr("bool_or(node = leader) AS leads")
+    )
+    buckets = parts.groupBy("bucket").agg(
+        F.sum("count").alias("group_size"), F.expr("max(if(leads, NULL, closest)) AS closest_stray")
+    )
+    divided = join_groups(placed, buckets.where("closest_stray IS NOT NULL"), ["bucket"])
+    in_reach = divided.where(F.col("similarity") - F.col("closest_stray") <= 1 - threshold + 2 * _ROUNDING)
+    entries = stored(in_reach.selectExpr("leader AS bucket", "node", "component").distinct())
+
+    sizes = entries.groupBy("bucket", "component").count()
+    hosts = sizes.groupBy("bucket").agg(
+        F.sum("count").alias("group_size"), F.max(F.struct("count", "component"))["component"].alias("host")
+    )
+    return join_groups(entries, hosts, ["bucket"]).selectExpr(*entries.columns, "component != host AS is_probe")
+
+
+def _link_unsettled(placed: DataFrame, vectors: DataFrame, settings: NearCopies) -> DataFrame:
     weighed = vectors.select("node", "elements", "weights", "shared", "total", "buckets")
-    tiled = deal_tiles(stored(entries), settings.tile_rows).join(weighed, "node")
+    tiled = deal_tiles(_unsettled(placed, settings.threshold), settings.tile_rows).join(weighed, "node")
     link = partial(_link_tiles, threshold=settings.threshold - _ROUNDING)
     return stored(map_tiles(tiled, link, "a BIGINT, b BIGINT"))
 
@@ -98,8 +139,9 @@ def _spanning_links(vectors: DataFrame, settings: NearCopies) -> DataFrame:
 
     Identical texts enter the buckets once. Each is first held against the leader of each of its buckets, the text
     with the commonest shingles, which settles groups of near copies in linear time. Whoever is then still not
-    connected to a leader is held against all of that bucket, so no link is lost however large a bucket is. Both
-    times the buckets of one leader are taken together, so that a vector travels once per leader, not once per band.
+    connected to a leader is held against all of that bucket that could be similar to it, so no link is lost however
+    large a bucket is. Both times the buckets of one leader are taken together, so that a vector travels once per
+    leader, not once per band.
     """
     rows = vectors.selectExpr("node", "mean_idf", "buckets", "row_key.content", "xxhash64(buckets) AS sketch")
     texts = stored(
@@ -115,18 +157,12 @@ def _spanning_links(vectors: DataFrame, settings: NearCopies) -> DataFrame:
         F.count("*").alias("group_size"), F.min(F.struct("mean_idf", "node"))["node"].alias("leader")
     )
     led = stored(join_groups(entries, leaders.where("group_size > 1"), ["bucket"]).select("bucket", "node", "leader"))
-    followers = led.selectExpr("leader AS bucket", "node", "node = leader AS is_probe", "node AS component").distinct()
-    to_leaders = _verify(followers, vectors, settings)
-
-    placed = stored(with_components(led, connected_components(to_leaders)))
-    homes = placed.groupBy("bucket").agg(
-        F.count("*").alias("group_size"),
-        F.expr("max(if(node = leader, component, NULL)) AS home"),
-        F.expr("min(component) < max(component) AS divided"),
-    )
-    unsettled = join_groups(placed, homes.where("divided"), ["bucket"])
-    strays = unsettled.selectExpr("leader AS bucket", "node", "component != home AS is_probe", "component").distinct()
-    return to_copies.union(to_leaders).union(_verify(strays, vectors, settings))
+    measured = _hold_against_leaders(led, vectors, settings)
+    similar = measured.where(F.col("similarity") >= settings.threshold - _ROUNDING)
+    to_leaders = similar.where("node != leader").selectExpr("leader AS a", "node AS b")
+
+    placed = stored(led.join(with_components(measured, connected_components(to_leaders)), ["leader", "node"]))
+    return to_copies.union(to_leaders).union(_link_unsettled(placed, vectors, settings))
 
 
 def find_near_copies(docs: DataFrame, settings: NearCopies = NearCopies()) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from loadloom.llm import queries, shingles
+from loadloom.llm import near_dedup, queries, shingles
 from loadloom.llm.near_dedup import NearCopies, drop_near_copies, find_near_copies
 from loadloom.llm.shingles import shingle_vectors
 from loadloom.llm.weighted_minhash import WeightedSet, sample, weighted_jaccard
@@ -103,6 +103,18 @@ def test_classes_equal_those_of_all_pairs_even_in_small_tiles(spark, without_bro
     assert sum(row.class_size for row in kept) == len(rows) and all(row.doc_id == row.class_id for row in kept)
 
 
+def test_only_entries_within_reach_of_a_stray_are_compared_again(spark):
+    def bucket(leader: int, *entries: tuple) -> list[tuple]:
+        return [(-leader, leader, *entry) for entry in ((leader, leader, 1.0), *entries)]
+
+    settled = bucket(10, (11, 10, 0.9))
+    far_apart = bucket(20, (21, 20, 0.9), (22, 22, 0.6), (23, 22, 0.5))
+    touching = bucket(30, (31, 30, 0.91), (32, 30, 0.9), (33, 33, 0.7), (34, 33, 0.6))
+    columns = "bucket BIGINT, leader BIGINT, node BIGINT, component BIGINT, similarity DOUBLE"
+    left = near_dedup._unsettled(table(spark, settled + far_apart + touching, columns), threshold=0.8)
+    assert tuples(left, "node", "is_probe") == [(22, False), (23, False), (32, True), (33, False), (34, False)]
+
+
 def test_job_equals_all_pairs_on_the_sample(spark, data_root):
     docs = pd.read_parquet(data_root / "sf0.001/documents.parquet")
     found = queries.near_copies(spark, str(data_root / "sf0.001"))
