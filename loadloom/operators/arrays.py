@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -48,10 +51,12 @@ def schema_with(rows: DataFrame, kept: Names, added: str) -> StructType:
     return StructType([rows.schema[name] for name in kept] + StructType.fromDDL(added).fields).toNullable()
 
 
-def sum_vectors(vectors: DataFrame, length: int) -> np.ndarray:
-    """Add up a column of arrays across the cluster, and fetch the ``length`` sums."""
-    entries = vectors.select(F.posexplode(vectors.columns[0]).alias("position", "value"))
-    sums = entries.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
-    total = np.zeros(length)
-    total[sums["position"].to_numpy()] = sums["value"].to_numpy()
-    return total
+def runs_by(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of an integer ``column`` by which the batches are sorted, with the slices that hold its rows."""
+
+    def slices() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cuts = [*np.unique(batch[column].to_numpy(), return_index=True)[1], len(batch)]
+            yield from (batch.slice(start, end - start) for start, end in pairwise(cuts))
+
+    return groupby(slices(), lambda rows: rows[column][0].as_py())

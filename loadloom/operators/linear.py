@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from loadloom.columns import CHANGE, DATE, FEATURES, SERIES, WEEK, Names
 from loadloom.functions.labels import name_at
 from loadloom.functions.sql_text import earlier, quoted
-from loadloom.operators.arrays import matrix, packed, schema_with, sum_vectors
+from loadloom.operators.arrays import matrix, packed, schema_with
+from loadloom.operators.reduction import task_sums, tree_sum
 from loadloom.operators.scaling import LEAST_SCALE
 from loadloom.operators.splits import after_warm_up
+from loadloom.session import checkpointed
 
 SINGULAR_VALUE_CUTOFF = 1e-5
 
@@ -126,16 +128,15 @@ def fit_pooled_linear(prepared: DataFrame, features: Names = FEATURES) -> dict[s
     """
     columns = [*features, "target"]
 
-    def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cross_products(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros((len(columns), len(columns)))
         for batch in batches:
             values = matrix(batch["_values"], len(columns))
             total += values.T @ values
-        yield pa.record_batch({"products": [total.ravel()]})
+        return total
 
     train = prepared.where("split = 'train'").select(packed(columns).alias("_values"))
-    products = sum_vectors(train.mapInArrow(cross_products, "products ARRAY<DOUBLE>"), len(columns) ** 2)
-    products = products.reshape(len(columns), -1)
+    products = tree_sum(checkpointed(task_sums(train, cross_products)), len(columns) ** 2).reshape(len(columns), -1)
     coefficients = np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=SINGULAR_VALUE_CUTOFF**2)[0]
     return dict(zip(features, coefficients.tolist()))
 
