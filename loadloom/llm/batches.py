@@ -56,6 +56,12 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def ranges_of(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges in a row."""
+    bounds = bounds_of(sizes)
+    return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
+
+
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """Runs of numbers as one binary value each, which Spark moves far faster than arrays."""
     offsets = pa.array(np.asarray(bounds, np.int64) * values.itemsize, pa.int32())

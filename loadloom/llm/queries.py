@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.llm.decontamination import PositionalIndex
 from loadloom.llm.embedding_dedup import find_near_vectors
 from loadloom.llm.exact_dedup import DigestIndex, find_exact_copies
+from loadloom.llm.lexical_search import LexicalIndex
 from loadloom.llm.mixing import plan_mix
 from loadloom.llm.near_dedup import find_near_copies
 from loadloom.llm.packing import pack_documents
@@ -16,6 +18,7 @@ from loadloom.llm.tables import new_folder, read_corpus
 from loadloom.llm.token_counts import count_tokens
 from loadloom.llm.tokenizer import tokenizer_file
 from loadloom.llm.warc import read_archives, resolve_revisits, write_archives
+from loadloom.llm.whitening import whiten_on_grid
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
@@ -73,3 +76,28 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the credentials in every document, taking a document as a repository and its source as the owner."""
     return summarise_secrets(read_corpus(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all documents, and list the 20 that BM25 ranks highest for each benchmark item."""
+    items = read_corpus(spark, data_dir, "benchmark")
+    return LexicalIndex.build(read_corpus(spark, data_dir, "documents")).add_pairs(items).search(items)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str, slop: int = 3) -> DataFrame:
+    """Count each document's words inside 10-word passages of the benchmark, and name the items that they are from."""
+    index = PositionalIndex.build(read_corpus(spark, data_dir, "documents"))
+    return index.summarise(index.find(read_corpus(spark, data_dir, "benchmark"), slop=slop)).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(array_join(items, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+        "bigint(size(near_items)) AS n_near_items",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten all embeddings in steps of 1/256, and give each one's coordinates on the four leading components."""
+    return whiten_on_grid(read_corpus(spark, data_dir, "embeddings"))

@@ -18,3 +18,47 @@ SELECT page_id, payload_bytes, payload_digest, if(is_revisit, 'revisit', 'respon
     if(is_revisit, original, NULL) AS refers_to
 FROM payloads
 """
+
+_TERMS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+RANKED_DOCUMENTS_SQL = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS length
+    FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents) GROUP BY doc_id, term
+), totals AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM postings
+), impacts AS (
+    SELECT doc_id, term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * length * n_docs // n_terms))) AS impact
+    FROM postings, totals
+), scores AS (
+    SELECT item_id, doc_id, sum(impact)::BIGINT AS score
+    FROM (SELECT item_id, unnest({_TERMS}) AS term FROM benchmark) JOIN impacts USING (term) GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
+
+BENCHMARK_OVERLAP_SQL = f"""
+WITH texts AS (SELECT doc_id, {_TERMS} AS words FROM documents),
+tokens AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT DISTINCT item_id::VARCHAR AS item, words[start : start + 9] AS words
+    FROM (SELECT item_id, {_TERMS} AS words, unnest(range(1, greatest(len(words) - 8, 2))) AS start FROM benchmark)
+    WHERE len(words) > 0
+), phrases AS (
+    SELECT doc_id, place, width, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id, width ORDER BY place ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING) AS phrase
+    FROM tokens, (SELECT DISTINCT len(words) AS width FROM windows)
+), hits AS (
+    SELECT doc_id, item, unnest(range(place, place + width)) AS place
+    FROM phrases JOIN windows ON phrase = array_to_string(words, ' ') AND width = len(words)
+), found AS (
+    SELECT doc_id, count(DISTINCT place) AS words_hit, list_sort(list(DISTINCT item)) AS items FROM hits GROUP BY ALL
+)
+SELECT doc_id, len(words) AS n_words, coalesce(words_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+    sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM texts LEFT JOIN found USING (doc_id)
+"""

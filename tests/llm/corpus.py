@@ -1,6 +1,7 @@
 """Small corpora full of odd rows. All their texts are made up for the tests."""
 
 import random
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from loadloom.llm.batches import arrow_schema
 
 DOCUMENTS = "doc_id BIGINT, text STRING, source STRING"
+ITEMS = "item_id BIGINT, text STRING"
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = (
@@ -24,6 +26,12 @@ def prose(seed: int, words: int) -> str:
     return "".join(word + rng.choice([" "] * 12 + [", ", ". ", ".\n"]) for word in made).strip()
 
 
+def terms_of(text: str | None) -> list[str]:
+    """The words by which the indexes know a text."""
+    lowered = re.sub("[A-Z]+", lambda letters: letters[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
 def edited(text: str, changes: int, seed: int) -> str:
     """The text with some of its words replaced."""
     words = text.split()
