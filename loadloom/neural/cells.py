@@ -1,20 +1,28 @@
-"""One direction of an LSTM (Hochreiter and Schmidhuber 1997) or GRU (Cho et al. 2014) layer.
+"""LSTM (Hochreiter and Schmidhuber 1997) and GRU (Cho et al. 2014) layers.
 
-A step is one product of the weights with [state, input, 1, 1], then arithmetic on four gate slots.
-Arrays this small are bound by memory, not arithmetic, so all of it is done in reused, aligned buffers.
+A step is one product of the weights with [state, input, 1, 1], then arithmetic on four gate slots. Arrays this small
+are bound by the cost of a call and by the cache. So directions run side by side as one wider batch, every buffer and
+view is made once, and the weights' gradient is one product over many steps.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
+from numpy import add, copyto, matmul, multiply, subtract, tanh
 
 from loadloom.neural.weights import HIDDEN_UNITS as UNITS
 from loadloom.neural.weights import Weights
 
 CACHE_LINE = 64
-_ROLES = ("wh", "wx", "bx", "bh")
+
+# Steps whose gate derivatives are gathered for one product. More would push them out of the cache.
+STEPS_PER_PRODUCT = 7
+
+# The columns of a step's matrix that each stored tensor fills.
+_COLUMNS = {"wh": slice(UNITS), "wx": slice(UNITS, -2), "bx": -2, "bh": -1}
 
 
 def _zeros(dtype: np.dtype, *shape: int) -> np.ndarray:
@@ -22,120 +30,163 @@ def _zeros(dtype: np.dtype, *shape: int) -> np.ndarray:
     return raw[-raw.ctypes.data % CACHE_LINE // raw.itemsize :][: math.prod(shape)].reshape(shape)
 
 
-class Direction:
-    """Runs over inputs of one shape (step, channel, sample). Subclasses supply the cell."""
+def _whole_rows(values: np.ndarray) -> np.ndarray:
+    """A view with the last axis as one element, which NumPy copies far faster between layouts."""
+    return values.view(f"V{values.shape[-1] * values.itemsize}")[..., 0]
+
 
-    # The stored gate block behind each slot, and how many leading slots are logistic.
-    blocks: list[int]
+class Recurrence:
+    """The directions ``names`` over inputs of one shape (step, channel, sample). Subclasses supply the cell."""
+
+    # For each gate slot, the stored block and the tensors that it reads; and how many leading slots are logistic.
+    slots: list[tuple[int, Sequence[str]]]
     n_logistic: int
 
-    def __init__(self, name: str, shape: tuple[int, int, int], dtype: np.dtype):
-        steps, channels, batch = shape
-        self.name, width = name, UNITS + channels + 2
-        self.joined, self.d_joined = _zeros(dtype, 2, steps + 1, width, batch)
+    def __init__(self, names: Sequence[str], shape: tuple[int, int, int], weights: Weights, gradient: Weights | None):
+        (steps, channels, self.batch), dtype = shape, weights.flat.dtype
+        self.names, width, wide = names, UNITS + channels + 2, len(names) * self.batch
+        self.half, self.joined = np.array(0.5, dtype), _zeros(dtype, steps + 1, width, wide)
         self.joined[:, -2:] = 1
-        self.slopes = _zeros(dtype, steps, 6, UNITS, batch)
-        self.fused, self.halved, self.d_fused, self.product = _zeros(dtype, 4, 4 * UNITS, width)
-        self.cell = _zeros(dtype, 9, UNITS, batch)
-        self.slots, self.logistic = tuple(self.cell), self.cell[: self.n_logistic]
-        self.reads = np.ones((4, 1, width), dtype)
-        self.half, self.one = np.array(0.5, dtype), np.array(1, dtype)
-
-    def forward(self, weights: Weights, x: np.ndarray, training: bool) -> np.ndarray:
-        """The state after each step. When ``training``, each step leaves the slopes that undo it."""
-        stored = np.column_stack([weights[f"{self.name}.{role}"] for role in _ROLES])
-        by_slot = self.fused.reshape(4, UNITS, -1)
-        np.multiply(stored.reshape(-1, *by_slot.shape[1:])[self.blocks], self.reads, by_slot)
+        self.fused, self.halved, self.d_fused, self.product = _zeros(dtype, 4, len(names), 4 * UNITS, width)
+        self.work, self._loaded = _zeros(dtype, 10, UNITS, wide), self._places(self.fused, weights)
+        # Training keeps every step's cell. Scoring takes turns with two, after one that stays at the zero state.
+        cells = _zeros(dtype, steps + 1 if gradient else 3, 6, UNITS, wide)
+        cells = cells if gradient else [cells[t and 1 + t % 2] for t in range(steps + 1)]
+        states = self.joined[:, :UNITS]
+        self._views = [self._step_views(cells[t], cells[t + 1], states[t], states[t + 1]) for t in range(steps)]
+        self._products = [(self._apart(self.joined[t]), self._gates(cells[t])) for t in range(steps)]
+        if gradient:
+            self.d_joined, self._learned = _zeros(dtype, steps, width - 2, wide), self._places(self.d_fused, gradient)
+            gathered = (_zeros(dtype, len(names), rows, STEPS_PER_PRODUCT, self.batch) for rows in (4 * UNITS, width))
+            self._d_gathered, self._gathered = gathered
+
+    def _places(self, fused: np.ndarray, stored: Weights) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each part of the step matrices, with the part of a stored tensor that it stands for."""
+        return [
+            (rows[:, _COLUMNS[role]], stored[f"{name}.{role}"][block * UNITS : (block + 1) * UNITS])
+            for name, matrix in zip(self.names, fused)
+            for (block, roles), rows in zip(self.slots, matrix.reshape(4, UNITS, -1))
+            for role in roles
+        ]
+
+    def _apart(self, wide: np.ndarray) -> np.ndarray:
+        """A view of rows of the wider batch with one matrix per direction."""
+        return wide.reshape(*wide.shape[:-1], -1, self.batch).swapaxes(-2, -3)
+
+    def _gates(self, cell: np.ndarray) -> np.ndarray:
+        return self._apart(cell[:4].reshape(4 * UNITS, -1))
+
+    def forward(self, inputs: Sequence[np.ndarray]) -> np.ndarray:
+        """For each direction, given its inputs in its own order, the state after each step."""
+        for part, stored in self._loaded:
+            copyto(part, stored)
         # logistic(2x) = (1 + tanh x) / 2, which cannot overflow.
-        self.halved[:] = self.fused
-        self.halved[: self.n_logistic * UNITS] *= self.half
-        self.joined[:-1, UNITS:-2], self.cell[:] = x, 0
-        gates, states = self.cell[:4].reshape(4 * UNITS, -1), self.joined[1:, :UNITS]
-        for joined, state, slopes in zip(self.joined, states, self.slopes):
-            np.matmul(self.halved, joined, gates)
-            state[:] = self._step(slopes if training else None)
-        return states
-
-    def backward(self, gradient: Weights, d_newest: np.ndarray, to_inputs: bool = True) -> np.ndarray:
-        """Fill in ``gradient`` given the derivative by the last steps' states; return that by the inputs."""
-        wanted = slice(-2 if to_inputs else UNITS)
-        transposed, d_outputs = self.fused[:, wanted].T, list(d_newest)
-        d_gates, d_fused = self.cell[:4].reshape(4 * UNITS, -1), self.d_fused
-        self.cell[:] = self.d_joined[-1] = d_fused[:] = 0
-        for t in reversed(range(len(self.slopes))):
-            d_state = self.d_joined[t + 1, :UNITS]
+        copyto(self.halved, self.fused)
+        self.halved[:, : self.n_logistic * UNITS] *= self.half
+        for place, x in zip(self._apart(self.joined[:-1, UNITS:-2]).swapaxes(0, 1), inputs):
+            copyto(place, x)
+        step = self._stepper()
+        for (joined, gates), views in zip(self._products, self._views):
+            matmul(self.halved, joined, gates)
+            step(*views)
+        return self._apart(self.joined[1:, :UNITS]).swapaxes(0, 1)
+
+    def backward(self, d_newest: Sequence[np.ndarray], to_inputs: bool = True) -> np.ndarray:
+        """Fill in the gradient, given each direction's derivative by its last states; return those by the inputs."""
+        step_back, d_gates, d_outputs = self._back_stepper(), self._gates(self.work), list(np.concatenate(d_newest, 2))
+        d_joined = self.d_joined if to_inputs else self.d_joined[:1, :UNITS]
+        transposed, targets = self.fused[:, :, : d_joined.shape[1]].mT, self._apart(d_joined)
+        d_rows, gathering = _whole_rows(d_gates), _whole_rows(self._d_gathered).transpose(2, 0, 1)
+        self.work[:], d_state, product = 0, d_outputs.pop(), self.d_fused
+        for t in reversed(range(len(self._views))):
+            step_back(d_state, *self._views[t])
+            matmul(transposed, d_gates, targets[t * to_inputs])
+            d_state = d_joined[t * to_inputs, :UNITS]
             if d_outputs:
-                d_state += d_outputs.pop()
-            self._step_back(self.slopes[t], d_state)
-            np.matmul(transposed, d_gates, self.d_joined[t, wanted])
-            d_fused += np.matmul(d_gates, self.joined[t].T.copy(), self.product)
-        d_stored = np.zeros((max(self.blocks) + 1, UNITS, d_fused.shape[1]), d_fused.dtype)
-        for block, d_slot in zip(self.blocks, d_fused.reshape(4, UNITS, -1) * self.reads):
-            d_stored[block] += d_slot
-        for role, part in zip(_ROLES, np.split(d_stored, [UNITS, -2, -1], axis=2)):
-            gradient[f"{self.name}.{role}"] = part
-        return self.d_joined[:-1, UNITS:-2]
-
-    def _squash(self, slots: np.ndarray) -> None:
-        np.tanh(slots, slots)
-        self.logistic *= self.half
-        self.logistic += self.half
-
-
-class Lstm(Direction):
-    blocks, n_logistic = [3, 0, 1, 2], 3
-
-    def _step(self, slopes):
-        emit, admit, keep, candidate, memory, state, added, kept, squashed = self.slots
-        self._squash(self.cell[:4])
-        np.add(np.multiply(admit, candidate, added), np.multiply(keep, memory, kept), memory)
-        np.multiply(emit, np.tanh(memory, squashed), state)
-        if slopes is not None:
-            np.subtract(admit, np.multiply(added, candidate, candidate), slopes[3])
-            np.subtract(emit, np.multiply(state, squashed, squashed), slopes[4])
-            slopes[5] = keep
-            np.multiply(np.subtract(self.one, self.logistic, self.logistic), self.cell[5:8], slopes[:3])
-        return state
-
-    def _step_back(self, slopes, d_state):
-        d_emit, d_admit, d_keep, d_candidate, d_memory, spare = self.slots[:6]
-        np.multiply(slopes[0], d_state, d_emit)
-        d_memory += np.multiply(slopes[4], d_state, spare)
-        np.multiply(slopes[1], d_memory, d_admit)
-        np.multiply(slopes[2], d_memory, d_keep)
-        np.multiply(slopes[3], d_memory, d_candidate)
-        d_memory *= slopes[5]
-
-
-class Gru(Direction):
+                add(d_state, d_outputs.pop(), d_state)
+            gathering[t % STEPS_PER_PRODUCT] = d_rows
+            if t % STEPS_PER_PRODUCT == 0:
+                self._multiply_gathered(t, product)
+                if product is self.product:
+                    self.d_fused += product
+                product = self.product
+        for part, stored in self._learned:
+            copyto(stored, part)
+        return self._apart(self.d_joined[:, UNITS:]).swapaxes(0, 1)
+
+    def _multiply_gathered(self, first: int, product: np.ndarray) -> None:
+        joined = _whole_rows(self._apart(self.joined[:-1][first : first + STEPS_PER_PRODUCT]))
+        _whole_rows(self._gathered)[:, :, : len(joined)] = joined.transpose(1, 2, 0)
+        flat = (part.reshape(*part.shape[:2], -1) for part in (self._d_gathered, self._gathered))
+        d_gates, inputs = (part[:, :, : len(joined) * self.batch] for part in flat)
+        matmul(d_gates, inputs.mT, product)
+
+
+class Lstm(Recurrence):
+    """A cell holds the input, forget and output gates, then what each multiplies: candidate, memory, new memory."""
+
+    slots, n_logistic = [(block, _COLUMNS) for block in (0, 1, 3, 2)], 3
+
+    @staticmethod
+    def _step_views(cell, next_cell, _, state):
+        return cell[:4], cell[:3], cell[:2], cell[3:5], *cell[:4], cell[5], next_cell[4], state
+
+    def _stepper(self):
+        half, terms, (added, kept) = self.half, self.work[:2], self.work[:2]
+
+        def step(gates, logistic, writing, written, admit, keep, emit, candidate, squashed, memory, state):
+            tanh(gates, gates)
+            add(multiply(logistic, half, logistic), half, logistic)
+            multiply(writing, written, terms)
+            multiply(emit, tanh(add(added, kept, memory), squashed), state)
+
+        return step
+
+    def _back_stepper(self):
+        d_logistic, d_written, terms, write_terms = self.work[:3], self.work[4:6], self.work[7:], self.work[7:9]
+        d_candidate, d_admitted, d_memory, d_squashed, admit_term, _, emit_term = self.work[3:]
+
+        def step_back(d_state, gates, logistic, writing, written, admit, keep, emit, candidate, squashed, *_):
+            # A gate's term is the derivative by the gate times the gate, which lacks only the factor 1 - gate.
+            multiply(multiply(d_state, emit, d_squashed), squashed, emit_term)
+            subtract(add(d_memory, d_squashed, d_memory), multiply(emit_term, squashed, d_squashed), d_memory)
+            multiply(d_memory, admit, d_admitted)
+            multiply(d_memory, keep, d_memory)
+            multiply(d_written, written, write_terms)
+            subtract(d_admitted, multiply(admit_term, candidate, d_candidate), d_candidate)
+            subtract(terms, multiply(terms, logistic, d_logistic), d_logistic)
+
+        return step_back
+
+
+class Gru(Recurrence):
     """The candidate's block fills two slots, because the reset gate applies to its state part only."""
 
-    blocks, n_logistic = [0, 1, 2, 2], 2
-
-    def __init__(self, name: str, shape: tuple[int, int, int], dtype: np.dtype):
-        super().__init__(name, shape, dtype)
-        self.reads[3, 0, UNITS:-1] = 0
-        self.reads[2] -= self.reads[3]
-
-    def _step(self, slopes):
-        reset, update, candidate, recalled, state, retained = self.slots[:6]
-        self._squash(self.logistic)
-        recalled *= reset
-        np.tanh(np.add(candidate, recalled, candidate), candidate)
-        np.multiply(update, np.subtract(state, candidate, retained), retained)
-        np.add(candidate, retained, state)
-        if slopes is not None:
-            slopes[4] = update
-            renewed = np.subtract(self.one, update, update)
-            np.multiply(renewed, retained, slopes[1])
-            steepness = np.subtract(self.one, np.square(candidate, candidate), candidate)
-            by_input = np.multiply(renewed, steepness, slopes[2])
-            by_state = np.multiply(by_input, reset, slopes[3])
-            np.multiply(np.subtract(by_input, by_state, reset), recalled, slopes[0])
-        return state
-
-    def _step_back(self, slopes, d_state):
-        d_carried = self.slots[4]
-        d_carried += d_state
-        for slope, result in zip(slopes, self.slots[:5]):
-            np.multiply(slope, d_carried, result)
+    slots, n_logistic = [(0, _COLUMNS), (1, _COLUMNS), (2, ("wx", "bx")), (2, ("wh", "bh"))], 2
+
+    @staticmethod
+    def _step_views(cell, _, previous, state):
+        return cell[:2], *cell[:5], previous, state
+
+    def _stepper(self):
+        half = self.half
+
+        def step(logistic, reset, update, candidate, recalled, retained, previous, state):
+            add(multiply(tanh(logistic, logistic), half, logistic), half, logistic)
+            tanh(add(candidate, multiply(recalled, reset, recalled), candidate), candidate)
+            add(candidate, multiply(update, subtract(previous, candidate, retained), retained), state)
+
+        return step
+
+    def _back_stepper(self):
+        d_reset, d_update, d_candidate, d_recalled, d_carried = self.work[:5]
+
+        def step_back(d_state, logistic, reset, update, candidate, recalled, retained, *_):
+            add(d_state, d_carried, d_state)
+            d_renewed = subtract(d_state, multiply(d_state, update, d_carried), d_state)
+            multiply(d_renewed, retained, d_update)
+            multiply(multiply(d_renewed, candidate, d_candidate), candidate, d_candidate)
+            multiply(subtract(d_renewed, d_candidate, d_candidate), reset, d_recalled)
+            multiply(subtract(d_candidate, d_recalled, d_reset), recalled, d_reset)
+
+        return step_back

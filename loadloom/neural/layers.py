@@ -6,8 +6,6 @@ recurrent layers on (step, channel, sample) ones.
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 
 from loadloom.neural.cells import Gru, Lstm
@@ -23,7 +21,7 @@ class Network:
 
     def __init__(self, weights: Weights, gradient: Weights | None = None, dropout: float = 0.0, rng=None):
         self.weights, self.gradient, self.dropout, self.rng = weights, gradient, dropout, rng
-        self._undo, self._directions = [], {}
+        self._undo, self._layers = [], {}
 
     def forward(self, sequences: np.ndarray) -> np.ndarray:
         """One output for each (step, feature) matrix of the batch."""
@@ -47,21 +45,23 @@ class Network:
         return output
 
     def _affine(self, name, x):
-        flat = x.reshape(len(x), -1)
+        flat, needed = x.reshape(len(x), -1), bool(self._undo)
         matrix = self.weights[f"{name}.w"].reshape(-1, len(x))
 
         def backward(d):
             d = d.reshape(len(d), -1)
             self.gradient[f"{name}.w"], self.gradient[f"{name}.b"] = d @ flat.T, d.sum(1)
-            return (matrix.T @ d).reshape(x.shape)
+            return (matrix.T @ d).reshape(x.shape) if needed else None
 
-        output = matrix @ flat + self.weights[f"{name}.b"][:, None]
+        output = matrix @ flat
+        output += self.weights[f"{name}.b"][:, None]
         return self._record(output.reshape(-1, *x.shape[1:]), backward)
 
     def _neighbours(self, x):
         """Each channel at the previous, own and next step, so that a convolution is an affine map."""
         channels, steps, batch = x.shape
-        stacked = np.zeros((channels, CONV_WIDTH, steps, batch), x.dtype)
+        stacked = np.empty((channels, CONV_WIDTH, steps, batch), x.dtype)
+        stacked[:, 0, 0] = stacked[:, 2, -1] = 0
         stacked[:, 0, 1:], stacked[:, 1], stacked[:, 2, :-1] = x[:, :-1], x, x[:, 1:]
 
         def backward(d):
@@ -70,7 +70,8 @@ class Network:
             d[:, 1, 1:] += d[:, 2, :-1]
             return d[:, 1]
 
-        return self._record(stacked.reshape(-1, steps, batch), backward)
+        output = stacked.reshape(-1, steps, batch)
+        return self._record(output, backward) if self._undo else output
 
     def _relu(self, x):
         return self._record(np.maximum(x, 0), lambda d: d * (x > 0))
@@ -86,58 +87,64 @@ class Network:
         flat = x.reshape(len(x), -1)
         count = flat.shape[1]
         mean, variance, gain = (self.weights[f"{name}.{role}"] for role in ("mean", "var", "gain"))
+        centre = mean if self.gradient is None else flat @ np.full(count, 1 / count, x.dtype)
+        standard = flat - centre[:, None]
+        spread = variance if self.gradient is None else np.vecdot(standard, standard) / count
         if self.gradient is not None:
-            batch_mean, batch_variance = flat.mean(1), flat.var(1)
-            mean += NORM_MOMENTUM * (batch_mean - mean)
-            variance += NORM_MOMENTUM * (batch_variance * count / max(count - 1, 1) - variance)
-            mean, variance = batch_mean, batch_variance
-        precision = (variance + NORM_EPSILON) ** -0.5
-        standard = (flat - mean[:, None]) * precision[:, None]
+            mean += NORM_MOMENTUM * (centre - mean)
+            variance += NORM_MOMENTUM * (spread * count / max(count - 1, 1) - variance)
+        precision = (spread + NORM_EPSILON) ** -0.5
+        standard *= precision[:, None]
 
         def backward(d):
             d = d.reshape(flat.shape)
-            d_gain, d_shift = np.einsum("cn,cn->c", d, standard), d.sum(1)
+            d_gain, d_shift = np.vecdot(d, standard), d.sum(1)
             self.gradient[f"{name}.gain"], self.gradient[f"{name}.shift"] = d_gain, d_shift
-            centred = d - (d_shift / count)[:, None] - standard * (d_gain / count)[:, None]
-            return (centred * (gain * precision)[:, None]).reshape(x.shape)
+            d -= np.multiply(standard, (d_gain / count)[:, None], standard)
+            d -= (d_shift / count)[:, None]
+            return (d * (gain * precision)[:, None]).reshape(x.shape)
 
-        output = standard * gain[:, None] + self.weights[f"{name}.shift"][:, None]
+        output = standard * gain[:, None]
+        output += self.weights[f"{name}.shift"][:, None]
         return self._record(output.reshape(x.shape), backward)
 
-    def _recur(self, name, x):
-        if (name, x.shape) not in self._directions:
+    def _recur(self, shape, *names):
+        if (names, shape) not in self._layers:
             cell = Gru if self.weights.architecture == "bigru" else Lstm
-            self._directions[name, x.shape] = cell(name, x.shape, x.dtype)
-        direction = self._directions[name, x.shape]
-        return direction.forward(self.weights, x, self.gradient is not None), partial(direction.backward, self.gradient)
+            self._layers[names, shape] = cell(names, shape, self.weights, self.gradient)
+        return self._layers[names, shape]
 
     def _both_directions(self, x):
-        x = x.swapaxes(0, 1)
-        (ahead, undo_ahead), (back, undo_back) = self._recur("rnn1f", x), self._recur("rnn1b", x[::-1])
+        x, needed = x.swapaxes(0, 1), bool(self._undo)
+        layer = self._recur(x.shape, "rnn1f", "rnn1b")
+        ahead, back = layer.forward([x, x[::-1]])
 
         def backward(d):
-            needed = bool(self._undo)
-            d_ahead, d_back = undo_ahead(d[:, :HIDDEN_UNITS], needed), undo_back(d[::-1, HIDDEN_UNITS:], needed)
+            d_ahead, d_back = layer.backward([d[:, :HIDDEN_UNITS], d[::-1, HIDDEN_UNITS:]], needed)
             return (d_ahead + d_back[::-1]).swapaxes(0, 1) if needed else None
 
         return self._record(np.concatenate([ahead, back[::-1]], axis=1), backward)
 
     def _newest_state(self, x):
         """Only the newest step is read, and there the backward direction has taken a single step."""
-        (ahead, undo_ahead), (back, undo_back) = self._recur("rnn2f", x), self._recur("rnn2b", x[-1:])
+        ahead, back = self._recur(x.shape, "rnn2f"), self._recur(x[-1:].shape, "rnn2b")
 
         def backward(d):
-            d_inputs = undo_ahead(d[None, :HIDDEN_UNITS])
-            d_inputs[-1:] += undo_back(d[None, HIDDEN_UNITS:])
+            (d_inputs,) = ahead.backward([d[None, :HIDDEN_UNITS]])
+            d_inputs[-1:] += back.backward([d[None, HIDDEN_UNITS:]])[0]
             return d_inputs
 
-        return self._record(np.concatenate([ahead[-1], back[0]]), backward)
+        return self._record(np.concatenate([ahead.forward([x])[0, -1], back.forward([x[-1:]])[0, 0]]), backward)
+
+    def predict(self, sequences: np.ndarray) -> np.ndarray:
+        """``forward`` for any number of sequences. Later calls see changed weights and reuse the buffers."""
+        outputs = np.empty(len(sequences))
+        for start in range(0, len(sequences), SCORING_BATCH):
+            batch = slice(start, start + SCORING_BATCH)
+            outputs[batch] = self.forward(sequences[batch])
+        return outputs
 
 
 def predict(weights: Weights, sequences: np.ndarray) -> np.ndarray:
     """Outputs for any number of sequences, without dropout and with the stored normalisation."""
-    network, outputs = Network(weights), np.empty(len(sequences))
-    for start in range(0, len(sequences), SCORING_BATCH):
-        batch = slice(start, start + SCORING_BATCH)
-        outputs[batch] = network.forward(sequences[batch])
-    return outputs
+    return Network(weights).predict(sequences)

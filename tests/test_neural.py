@@ -36,10 +36,10 @@ def test_a_missing_input_spoils_only_its_own_sample(architecture):
 
 
 @pytest.mark.parametrize("architecture", ARCHITECTURES)
-@pytest.mark.parametrize("batch", [1, 3])
-def test_gradients_match_finite_differences(architecture, batch):
+@pytest.mark.parametrize(("batch", "steps"), [(1, 6), (3, 6), (2, 17), (2, 28)])
+def test_gradients_match_finite_differences(architecture, batch, steps):
     rng, weights = np.random.default_rng(2), random_network(architecture, 5)
-    sequences, targets = rng.normal(size=(batch, 6, 5)), rng.normal(size=batch)
+    sequences, targets = rng.normal(size=(batch, steps, 5)), rng.normal(size=batch)
 
     def loss_and_gradient(flat):
         gradient = Weights(architecture, 5, np.float64)
@@ -63,6 +63,23 @@ def test_first_update_moves_each_weight_by_the_rate():
     assert weights["dense2.b"].item() - before == pytest.approx(0.01, rel=1e-5)
 
 
+@pytest.mark.parametrize("architecture", ARCHITECTURES)
+def test_updates_in_reused_buffers_follow_plain_adam_with_clipping_and_decay(architecture):
+    rng, weights, plain = np.random.default_rng(0), random_network(architecture, 3), random_network(architecture, 3)
+    descent, trainable = Descent(weights, TrainingSettings(dropout=0, weight_decay=0.01), rng), weights.n_trainable
+    first = second = 0
+    for update, target_size in enumerate([0.01, 50, 1, 0.01], 1):
+        sequences, targets = rng.normal(size=(4, 9, 3)), target_size * rng.normal(size=4)
+        descent.run_epoch(sequences, targets, rate=0.001)
+
+        network = Network(plain, gradient := Weights(architecture, 3, np.float64))
+        network.backward((network.forward(sequences) - targets) / 2)
+        slope = gradient.flat[:trainable] / max(np.linalg.norm(gradient.flat), 1) + 0.01 * plain.flat[:trainable]
+        first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
+        plain.flat[:trainable] -= 0.001 * first / (1 - 0.9**update) / (np.sqrt(second / (1 - 0.999**update)) + 1e-8)
+        np.testing.assert_allclose(weights.flat, plain.flat, atol=1e-9)
+
+
 def test_rate_restarts_after_cycles_that_double():
     rate = TrainingSettings().rate
     assert [rate(epoch) for epoch in (1, 21, 61, 141)] == pytest.approx([1e-3] * 4)
