@@ -3,78 +3,154 @@
 from __future__ import annotations
 
 import hashlib
+import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.llm.rows import document_key, join_groups, keep_rows, whole_text
 from loadloom.llm.tables import new_folder, numbered, stored
-from loadloom.session import task_count
-from loadloom.sources.folders import Folder
+from loadloom.session import default_settings, task_count
+from loadloom.sources.buckets import Buckets
+from loadloom.sources.workspace import Workspace
+
+ROWS_PER_BUCKET = 5_000_000
+RUNS_PER_MERGE = 4
+
+# With this setting Spark trusts the order of a bucket that is one file, instead of sorting it again.
+KEEP_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 _LAYOUT = "_layout.json"
 
 
 class DigestIndex:
-    """The SHA-256 ``digest`` of every text seen so far, with the ``keep_id`` of the document that stayed.
+    """The SHA-256 ``digest`` of every text seen so far, the ``keep_id`` that stayed, and the ``batch_no`` that had it.
 
-    It is a Parquet table at ``path``, bucketed and sorted by digest, so a join never shuffles it. The number of
-    ``buckets`` is fixed when the index is made and stored with it, so any later session can open it by its path.
+    It lies at ``path`` in runs of Parquet files, one sorted file per bucket, so a join neither shuffles nor sorts it.
+    Each batch appends a run, and runs of equally many batches are merged four at a time, which keeps them few.
+    The number of ``buckets`` is fixed when the index is made, by default from ``expected_rows``.
     One job at a time may add to an index.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, buckets: int | None = None):
-        folder = Folder(spark, path or new_folder(spark, "digests"))
+    def __init__(
+        self, spark: SparkSession, path: str | None = None, buckets: int | None = None, expected_rows: int = 0
+    ):
+        self.workspace = Workspace(spark, path or new_folder(spark, "digests"))
+        folder, enough = self.workspace.folder, max(task_count(spark), math.ceil(expected_rows / ROWS_PER_BUCKET))
         if not folder.exists(_LAYOUT):
-            folder.write_record(_LAYOUT, {"buckets": buckets or task_count(spark)})
-        self.spark, self.buckets = spark, folder.read_record(_LAYOUT)["buckets"]
-        if buckets not in (None, self.buckets):
-            raise ValueError(f"{folder.path} has {self.buckets} buckets, not {buckets}")
-        self.table = f"digest_index_{hashlib.sha256(folder.uri.encode()).hexdigest()[:24]}"
-        location = folder.uri.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"
-        )
-
-    def join(self, rows: DataFrame, how: str) -> DataFrame:
-        """Sort-merge join ``rows`` with the index as it is now, on ``digest``."""
-        self.spark.catalog.refreshTable(self.table)
-        return rows.repartition(self.buckets, "digest").join(self.spark.table(self.table).hint("merge"), "digest", how)
-
-    def add(self, entries: DataFrame) -> None:
-        """Append the entries, unique by digest, that the index lacks: at most one sorted file per bucket."""
-        self.join(entries.select("digest", "keep_id"), "left_anti").write.insertInto(self.table)
-
-
-def find_exact_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
-    """Add a batch of ``docs`` (``doc_id``, ``text``) to ``index``, by default a new one, and say which rows stay.
-
-    Of identical new texts the largest ``doc_id`` stays; a text that the index knows stays with its earlier
-    document. Adding the same batch again, also after a crash halfway, gives the same answer.
-
-    Returns per input row ``doc_id``, ``keep_id``, ``group_size`` (rows of this batch with that text), ``kept``,
-    ``text_sha256`` and ``row_key``. A null text equals the empty one, and texts of any length are hashed whole.
-    A null id is smaller than all others. Of repeated rows just one is kept. No rows give no rows.
-    """
-    index = index or DigestIndex(docs.sparkSession)
+            folder.write_record(_LAYOUT, {"buckets": buckets or enough})
+        self.layout = Buckets(["digest"], folder.read_record(_LAYOUT)["buckets"])
+        if buckets not in (None, self.layout.count):
+            raise ValueError(f"{folder.path} has {self.layout.count} buckets, not {buckets}")
+
+    @staticmethod
+    def _stage(batches: range) -> str:
+        return f"runs/{batches.start:08d}/until-{batches.stop:08d}"
+
+    def _live_runs(self) -> list[range]:
+        """The longest finished runs that together hold every batch once."""
+        runs, start = [], 0
+        while True:
+            names = reversed(self.workspace.folder.children(f"runs/{start:08d}"))
+            offered = (range(start, int(name.removeprefix("until-"))) for name in names)
+            if not (run := next((run for run in offered if self.workspace.has(self._stage(run))), None)):
+                return runs
+            runs, start = [*runs, run], run.stop
+
+    def runs(self, batches: list[range] | None = None) -> list[DataFrame]:
+        """The runs of some ``batches``; by default those of the whole index."""
+        return [self.workspace.read(self._stage(run)) for run in batches or self._live_runs()]
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Sort-merge anti-join ``rows`` with one run after the other. They are shuffled and sorted once."""
+        rows = rows.repartition(self.layout.count, "digest")
+        return reduce(lambda left, run: left.join(run.hint("merge"), "digest", "left_anti"), self.runs(), rows)
+
+    def add(self, entries: DataFrame, batch: str) -> int:
+        """Append the entries that the index lacks, of each digest the largest ``keep_id``; give the batch's number.
+
+        A ``batch`` of a name that was added before is not added again. One that was stopped has left no trace.
+        """
+        folder, tries = self.workspace.folder, f"_batches/{hashlib.sha256(batch.encode()).hexdigest()}"
+        for number in (int(name) for name in folder.children(tries) if name.isdigit()):
+            stage = self._stage(range(number, number + 1))
+            if self.workspace.has(stage) and self.workspace.receipt(stage)["note"] == {"batch": batch}:
+                return number
+        number = sum(map(len, self._live_runs()))
+        if not folder.exists(f"{tries}/{number}"):
+            folder.write_record(f"{tries}/{number}", batch)
+        new = self.unseen(entries.groupBy("digest").agg(F.max("keep_id").cast("long").alias("keep_id")))
+        self._write(range(number, number + 1), new.withColumn("batch_no", F.lit(number)), {"batch": batch})
+        self._merge(number + 1)
+        return number
+
+    def _write(self, batches: range, rows: DataFrame, note: dict | None = None) -> None:
+        with default_settings(self.workspace.spark, KEEP_ORDER):
+            self.workspace.write(self._stage(batches), rows, note=note, buckets=self.layout)
+
+    def _merge(self, count: int) -> None:
+        size = 1
+        while count % (size * RUNS_PER_MERGE) == 0:
+            size *= RUNS_PER_MERGE
+        if size > 1:
+            rows = reduce(DataFrame.union, self.runs([run for run in self._live_runs() if run.start >= count - size]))
+            # Spark would skip a plain repartition of rows that are bucketed already, and write a file per run.
+            bucket = F.pmod(F.hash("digest"), F.lit(self.layout.count))
+            self._write(range(count - size, count), rows.repartitionById(self.layout.count, bucket))
+
+
+def _judge(docs: DataFrame, index: DigestIndex | None, delivery: str | None, batches: int, trace: bool) -> DataFrame:
+    """Only with ``trace`` is the whole index read once more, for the ``keep_id`` of texts that it knew."""
     digests = numbered(docs.select("doc_id", document_key(), F.unhex(F.sha2(whole_text(), 256)).alias("digest")))
-    groups = stored(
-        digests.groupBy("digest").agg(
-            F.count("*").alias("group_size"), F.max(F.struct("doc_id", "serial")).alias("largest")
+    checksum = F.sum(F.xxhash64("doc_id", "digest").cast("decimal(38)"))
+    count, lowest, highest, content = digests.agg(F.count("*"), F.min("doc_id"), F.max("doc_id"), checksum).first()
+    index, top = index or DigestIndex(docs.sparkSession, expected_rows=count), highest or 0
+
+    # Highest ids first, so that the document which the index keeps for a text is its largest.
+    floors = (top - (top - (lowest or 0)) * part // batches for part in range(1, batches))
+    part_of = sum((F.coalesce(F.col("doc_id") < floor, F.lit(True)).cast("int") for floor in floors), F.lit(0))
+    added = [
+        index.add(
+            digests.where(part_of == part).withColumnRenamed("doc_id", "keep_id"),
+            f"{delivery or (count, str(content))}, part {part + 1} of {batches}",
         )
+        for part in range(batches)
+    ]
+
+    entries = reduce(DataFrame.union, index.runs(None if trace else [range(number, number + 1) for number in added]))
+    groups = digests.groupBy("digest").agg(
+        F.count("*").alias("group_size"), F.max(F.struct("doc_id", "serial")).alias("largest")
     )
-    index.add(groups.withColumn("keep_id", F.col("largest.doc_id")))
-    return join_groups(digests, index.join(groups, "inner"), ["digest"]).select(
+    return join_groups(digests, stored(groups.join(entries.hint("merge"), "digest", "left")), ["digest"]).select(
         "doc_id",
         "keep_id",
         "group_size",
-        F.expr("serial = largest.serial AND doc_id <=> keep_id").alias("kept"),
+        (F.expr("serial = largest.serial") & F.coalesce("batch_no", F.lit(-1)).isin(added)).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
         "row_key",
     )
 
 
-def drop_exact_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
-    """The rows of ``docs`` that ``find_exact_copies`` keeps, with all their columns."""
-    return keep_rows(docs, find_exact_copies(docs, index))
+def find_exact_copies(
+    docs: DataFrame, index: DigestIndex | None = None, delivery: str | None = None, batches: int = 1
+) -> DataFrame:
+    """Add a delivery of ``docs`` (``doc_id``, ``text``) to ``index``, by default a new one, and say which rows stay.
+
+    Of identical new texts the largest ``doc_id`` stays. A text of an earlier delivery goes, even under the same id.
+    A repeat of a whole delivery, also after a crash halfway, gives the same answer; it is recognised by the name
+    ``delivery``, or without one by its rows. It is committed in ``batches`` ranges of ids, which changes no result.
+
+    Returns per input row ``doc_id``, ``keep_id``, ``group_size`` (rows of this delivery with that text), ``kept``,
+    ``text_sha256`` and ``row_key``. A null text equals the empty one, and texts of any length are hashed whole.
+    A null id is smaller than all others. Of repeated rows just one is kept. No rows give no rows.
+    Other columns are ignored, whatever their names.
+    """
+    return _judge(docs, index, delivery, batches, trace=True)
+
+
+def drop_exact_copies(
+    docs: DataFrame, index: DigestIndex | None = None, delivery: str | None = None, batches: int = 1
+) -> DataFrame:
+    """The rows that ``find_exact_copies`` keeps, with all their columns. Each batch reads the index once."""
+    return keep_rows(docs, _judge(docs, index, delivery, batches, trace=False))
