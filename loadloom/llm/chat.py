@@ -48,8 +48,8 @@ def _piece(kind: str, text: Column | None = None, uri: Column | None = None, tok
 
 
 def _units(amount: Column) -> Column:
-    """An amount rounded up; 1 if it is missing, not positive or absurdly large."""
-    return F.when((amount > 0) & (amount < 2**24), F.ceil(amount)).otherwise(F.lit(1).cast("long"))
+    """An amount rounded up; 1 if it is missing, not positive or not finite."""
+    return F.when((amount > 0) & (amount < float("inf")), F.ceil(amount)).otherwise(F.lit(1).cast("long"))
 
 
 @dataclass(frozen=True)
@@ -93,20 +93,21 @@ def format_conversations(
     turns: DataFrame,
     visitor: PartVisitor = PartVisitor(),
     loss_role: str = "assistant",
-    turns_per_record: int | None = 1024,
+    turns_per_record: int | None = None,
 ) -> DataFrame:
     """Format ``turns`` (``conv_id``, ``turn``, ``role``, and ``parts``, an array of ``PART``) for training.
 
-    Every ``turns_per_record`` turn numbers of a conversation make one record, so that an endless conversation
-    is spread over tasks. With None, each conversation is one string and must fit in one. Texts are shuffled once.
+    Each conversation is one record, whose string must fit in one task; texts are shuffled once. For logs that never
+    end, ``turns_per_record`` starts a new record at every multiple of that turn number, even between a question and
+    its answer.
 
     Returns ``conv_id``, ``record``, ``formatted``, ``loss_spans`` (the text parts of ``loss_role``), ``attachments``
     (``number``, ``kind``, ``uri``, ``tokens`` and the placeholder's span) and ``attachment_tokens``. Spans are
-    ``start`` and ``end`` in UTF-8 bytes, end exclusive.
+    ``start`` and ``end`` in UTF-8 bytes, end exclusive. A total of tokens beyond 64 bits is null.
 
     Null roles, texts and parts are empty, and no text is cut. Turns without a ``conv_id`` form one conversation.
     Turns without a number come last, in the null record if there are records. Equal numbers are ordered by role
-    and content, and repeated rows are all kept. No rows give no rows.
+    and content, and repeated rows are all kept. No rows give no rows. Other columns are ignored, whatever their names.
     """
     record = F.expr(f"turn DIV {int(turns_per_record)}") if turns_per_record else F.lit(0).cast("long")
     keys = ["conv_id", "record"]
@@ -135,7 +136,7 @@ def format_conversations(
         F.array_join(in_order(F.lit(True), "place", "pos", "text")["text"], "").alias("formatted"),
         in_order(learned, "start", "end").alias("loss_spans"),
         in_order(F.isnotnull("tokens"), "number", "kind", "uri", "tokens", "start", "end").alias("attachments"),
-        F.coalesce(F.sum("tokens"), F.lit(0)).alias("attachment_tokens"),
+        F.try_sum(F.coalesce("tokens", F.lit(0))).alias("attachment_tokens"),
     )
 
 
@@ -182,5 +183,5 @@ def read_back(records: DataFrame) -> DataFrame:
 
 
 def audit_text_conversations(turns: DataFrame) -> DataFrame:
-    """Format turns of plain ``text`` and read each conversation back. One digest needs it whole, in one record."""
-    return read_back(format_conversations(turns.withColumn("parts", text_parts()), turns_per_record=None))
+    """Format turns of plain ``text`` and read each conversation back."""
+    return read_back(format_conversations(turns.withColumn("parts", text_parts())))

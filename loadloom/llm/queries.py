@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.llm.chat import audit_text_conversations
 from loadloom.llm.decontamination import PositionalIndex
 from loadloom.llm.embedding_dedup import find_near_vectors
 from loadloom.llm.exact_dedup import DigestIndex, find_exact_copies
@@ -22,6 +23,7 @@ from loadloom.llm.whitening import whiten_on_grid
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
+INDEX_BATCHES = 3
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +65,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format all conversations, and read counts and digests of their turns and loss masks back from the output."""
+    return audit_text_conversations(read_corpus(spark, data_dir, "conversations"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Find identical texts among the documents and, with ``index_dir``, among all that were added there before."""
-    return find_exact_copies(read_corpus(spark, data_dir, "documents"), DigestIndex(spark, index_dir)).drop("row_key")
+    index = DigestIndex(spark, index_dir) if index_dir else None
+    return find_exact_copies(read_corpus(spark, data_dir, "documents"), index, batches=INDEX_BATCHES).drop("row_key")
 
 
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

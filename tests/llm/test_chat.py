@@ -4,8 +4,10 @@ import hashlib
 
 from pyspark.sql import functions as F
 
+from loadloom.llm import queries
 from loadloom.llm.chat import PART, audit_text_conversations, format_conversations, parse_turns, text_parts
-from tests.compare import tuples
+from loadloom.llm.result_sql import CONVERSATION_DIGESTS_SQL
+from tests.compare import assert_same_rows, run_statement, tuples
 from tests.llm.corpus import ordered, prose, table
 
 TEXT_TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
@@ -20,12 +22,19 @@ def digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_odd_turns_come_back_exactly(spark):
+def test_job_returns_what_its_statement_says(spark, sample_dir):
+    wanted = run_statement(CONVERSATION_DIGESTS_SQL, sample_dir)
+    assert_same_rows(queries.conversation_digests(spark, sample_dir), wanted)
+
+
+def test_odd_turns_come_back_exactly_and_in_one_record(spark, tmp_path):
     in_order = [
         (1, 0, "user", TRICKY),
         (1, 1, "assistant", TRICKY),
         (1, 2, TRICKY, "assistant"),
         (1, 10, "assistant", prose(1, 50_000)),
+        (1, 1023, "user", "a late question"),
+        (1, 1024, "assistant", "its answer"),
         (2, 0, None, None),
         *[(2, 1, "assistant", "twice")] * 2,
         (2, 1, "user", "a tie"),
@@ -39,7 +48,8 @@ def test_odd_turns_come_back_exactly(spark):
         loss = "".join(text for role, text in turns if role == "assistant")
         lines = "".join(f"{role}\n{text}\n" for role, text in turns)
         wanted.append((conv_id, len(turns), digest(lines), len(loss), digest(loss)))
-    found = audit_text_conversations(table(spark, in_order[::-1], TEXT_TURNS))
+    table(spark, in_order[::-1], TEXT_TURNS).write.parquet(str(tmp_path / "conversations.parquet"))
+    found = queries.conversation_digests(spark, str(tmp_path))
     assert tuples(found, "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256") == ordered(wanted)
 
 
@@ -65,9 +75,16 @@ def test_attachments_become_numbered_placeholders(spark):
     assert b"".join(data[span.start : span.end] for span in record.loss_spans) == b"yes"
 
 
-def test_an_endless_conversation_is_spread_over_records(spark):
+def test_attachments_of_any_size_count_in_full(spark):
+    amounts = enumerate([2.0**30, float("nan"), 1e300])
+    rows = [(key, 0, "user", [part("audio", seconds=seconds)] * 2) for key, seconds in amounts]
+    records = format_conversations(table(spark, rows, f"conv_id INT, turn INT, role STRING, parts ARRAY<{PART}>"))
+    assert tuples(records, "conv_id", "attachment_tokens") == [(0, 50 * 2**30), (1, 2), (2, None)]
+
+
+def test_an_endless_conversation_can_be_spread_over_records(spark):
     turns = spark.range(2500).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text")
-    records = format_conversations(turns.withColumn("parts", text_parts()))
+    records = format_conversations(turns.withColumn("parts", text_parts()), turns_per_record=1024)
     texts = [texts for _, texts in tuples(records.select("record", parse_turns(F.col("formatted"))["text"]))]
     assert list(map(len, texts)) == [1024, 1024, 452] and sum(texts, []) == list(map(str, range(2500)))
 
