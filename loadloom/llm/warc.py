@@ -8,7 +8,9 @@ import io
 import uuid
 import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from itertools import islice
 from string import punctuation
 from urllib.parse import quote
 
@@ -30,6 +32,11 @@ RECORDS = (
 # The name that the WARC standard gives to revisits of an unchanged payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+RENAMES_AT_ONCE = 32
+
+# Readers of a folder pass over these: Spark's own output, the record of its commit, and that of the last rename.
+_ATTEMPT, _WRITTEN, _PUBLISHED = "_attempt-", "_written.json", "_published.json"
+
 
 def _record_id(date: str, record_type: str, *identity: str) -> Column:
     """A name-based UUID, so that a revisit can name a response that another task writes."""
@@ -95,6 +102,20 @@ def _archive(members: list[bytes], date: str) -> pa.RecordBatch:
     return pa.record_batch({"content": [b"".join((info, *members[:-1], last[:-1]))]})
 
 
+def _publish(folder: Folder) -> None:
+    """Give the committed files their names, many at a time. Those that a stopped run renamed are no longer there."""
+    attempt = folder.read_record(_WRITTEN)["attempt"]
+
+    def rename(name: str) -> None:
+        folder.rename(f"{attempt}/{name}", name.removesuffix(".txt") + ".warc.gz")
+
+    names = (entry.name for entry in folder.entries(attempt) if entry.name.endswith(".txt"))
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        while page := list(islice(names, 100 * RENAMES_AT_ONCE)):
+            list(pool.map(rename, page))
+    folder.write_record(_PUBLISHED, {"attempt": attempt})
+
+
 def write_archives(
     pages: DataFrame,
     path: str,
@@ -108,10 +129,11 @@ def write_archives(
     Of pages with equal payloads of at least ``min_bytes``, the smallest ``page_id`` is a response and the
     others are revisits of it. Each record gets fresh headers and is its own gzip member, of compression
     ``level``. A file is closed at ``archive_bytes``. Spark commits the files, so a retried task leaves no extra one.
+    Called again on the folder of a stopped run, it finishes that run; only then can the folder be read.
 
     Null html is empty, and no payload is cut. A null url is ``about:blank``, and what a header cannot hold is
     percent-encoded. A null id is larger than all others. Of repeated rows one is the response. No rows give
-    no records.
+    no records. Other columns are ignored, whatever their names.
     """
     date = (written_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -126,13 +148,18 @@ def write_archives(
         if members:
             yield _archive(members, date)
 
-    files = _plan_records(pages, date, min_bytes).mapInArrow(encode, "content BINARY")
-    writer = files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
-    writer.text(path, compression="none", lineSep="\0")
     folder = Folder(pages.sparkSession, path)
-    for name in folder.children():
-        if name.endswith(".txt"):
-            folder.rename(name, name.removesuffix(".txt") + ".warc.gz")
+    if folder.exists(_PUBLISHED):
+        raise FileExistsError(f"{folder.path} holds finished archives")
+    if not folder.exists(_WRITTEN):
+        if any(not name.startswith((_ATTEMPT, _WRITTEN)) for name in folder.children()):
+            raise FileExistsError(f"{folder.path} holds other files")
+        attempt = f"{_ATTEMPT}{uuid.uuid4().hex}"
+        files = _plan_records(pages, date, min_bytes).mapInArrow(encode, "content BINARY")
+        writer = files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
+        writer.text(f"{folder.path}/{attempt}", compression="none", lineSep="\0")
+        folder.write_record(_WRITTEN, {"attempt": attempt})
+    _publish(folder)
 
 
 def _decode_archive(name: str, content: bytes, payloads: bool) -> Iterator[dict]:
@@ -162,7 +189,9 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     ``stated_digest`` is what the header says; ``payload_bytes`` and ``payload_digest`` are measured. Without
     ``payloads`` that column is null. A task holds one compressed file at a time. A damaged file is an error.
     """
-    schema = arrow_schema(RECORDS)
+    schema, folder = arrow_schema(RECORDS), Folder(spark, path)
+    if folder.exists(_WRITTEN) and not folder.exists(_PUBLISHED):
+        raise FileNotFoundError(f"the archives in {folder.path} are not finished; call write_archives again")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0

@@ -11,7 +11,9 @@ import pytest
 from loadloom.llm import queries
 from loadloom.llm.result_sql import ARCHIVED_PAGES_SQL
 from loadloom.llm.warc import read_archives, resolve_revisits, write_archives
+from loadloom.sources.folders import Folder
 from tests.compare import assert_same_rows, run_statement, tuples
+from tests.failures import stopped_at
 from tests.llm.corpus import ordered, prose, table
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
@@ -44,13 +46,42 @@ def test_job_returns_what_its_statement_says(spark, sample_dir):
     assert_same_rows(queries.archived_pages(spark, sample_dir), run_statement(ARCHIVED_PAGES_SQL, sample_dir))
 
 
-def test_every_page_comes_back_and_equal_payloads_are_stored_once(spark, folder, without_broadcasts):
+def resolved(rows) -> list[tuple]:
     wanted = []
-    for (page_id, _, html), original in ROWS:
+    for (page_id, _, html), original in rows:
         payload, kind = (html or "").encode(), "revisit" if original else "response"
         wanted.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), kind, original))
+    return ordered(wanted)
+
+
+def test_job_goes_on_after_a_stop_before_the_commit_and_one_amid_the_renames(spark, tmp_path):
+    table(spark, [page for page, _ in ROWS[:-1]], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    arguments, rename = (spark, str(tmp_path), str(tmp_path / "out")), Folder.rename
+
+    def failing(folder, name, new_name):
+        if new_name.startswith("part-00001"):
+            raise OSError("stopped by the test")
+        rename(folder, name, new_name)
+
+    with stopped_at("_written"):
+        queries.archived_pages(*arguments)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped by the test"):
+        patch.setattr(Folder, "rename", failing)
+        queries.archived_pages(*arguments)
+    renamed = set(tmp_path.glob("out/*.warc.gz"))
+    with pytest.raises(FileNotFoundError, match="not finished"):
+        read_archives(spark, arguments[2])
+
+    assert tuples(queries.archived_pages(*arguments)) == resolved(ROWS[:-1])
+    assert set() < renamed < set(tmp_path.glob("out/*.warc.gz"))
+    for taken in (arguments[2], str(tmp_path)):
+        with pytest.raises(FileExistsError):
+            queries.archived_pages(spark, str(tmp_path), taken)
+
+
+def test_every_page_comes_back_and_equal_payloads_are_stored_once(spark, folder, without_broadcasts):
     records = read_archives(spark, str(folder))
-    assert tuples(resolve_revisits(records).drop("refers_to_record", "url", "record_id")) == ordered(wanted)
+    assert tuples(resolve_revisits(records).drop("refers_to_record", "url", "record_id")) == resolved(ROWS)
     assert tuples(records.where("record_type <> 'warcinfo'"), "page_id", "payload") == ordered(
         (page_id, b"" if original else (html or "").encode()) for (page_id, _, html), original in ROWS
     )
