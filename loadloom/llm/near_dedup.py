@@ -17,7 +17,7 @@ from loadloom.llm.rows import join_groups, keep_rows, smallest
 from loadloom.llm.shingles import VECTORS, shingle_vectors
 from loadloom.llm.tables import numbered, stored
 from loadloom.llm.tiles import Tile, deal_tiles, map_tiles
-from loadloom.llm.weighted_minhash import WeightedSet, band_keys, sample, weighted_jaccard
+from loadloom.llm.weighted_minhash import SetBatch, WeightedSet, band_keys, sample, weighted_jaccard
 
 # Weights are 32-bit floats. This much slack keeps a similarity that is exactly the threshold above it.
 _ROUNDING = 1e-7
@@ -28,7 +28,8 @@ class NearCopies:
     """What counts as a near copy, and how hard to look.
 
     Texts of similarity s share a band with probability ``1 - (1 - s ** band_samples) ** bands``, by default
-    0.99995 at the threshold. ``tile_rows`` bounds a task's memory and does not change the result.
+    0.99995 at the threshold. ``tile_rows`` bounds a task's memory, and buckets of more than ``split_rows``
+    are split by their texts' rarest shingles. Neither changes the result.
     """
 
     threshold: float = 0.8
@@ -37,6 +38,7 @@ class NearCopies:
     band_samples: int = 5
     seed: int = 42
     tile_rows: int = 128
+    split_rows: int = 32
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_samples, self.tile_rows) < 1:
@@ -63,7 +65,7 @@ def _sketch(rows: pa.RecordBatch, settings: NearCopies) -> pa.RecordBatch:
         buckets[row] = band_keys(samples, settings.bands)
     needed = pa.array(np.arange(len(rows)), mask=~hopeful)
     columns = dict(zip(rows.column_names, rows.columns), buckets=pa.array(buckets, pa.list_(pa.int64())))
-    return pa.record_batch(columns | {name: rows[name].take(needed) for name in ("elements", "weights")})
+    return pa.record_batch(columns | {name: rows[name].take(needed) for name in ("elements", "weights", "prefix")})
 
 
 def _link_tiles(rows: pa.RecordBatch, tiles: Iterator[Tile], threshold: float) -> pa.RecordBatch:
@@ -74,15 +76,17 @@ def _link_tiles(rows: pa.RecordBatch, tiles: Iterator[Tile], threshold: float) -
     bands = rows["buckets"].flatten().to_numpy().reshape(len(rows), -1)
     links = []
     for probes, members in tiles:
-        everyone = np.concatenate((probes, members))
+        everyone, batch = np.concatenate((probes, members)), None
         for probe in probes:
             most = np.minimum(shared[probe], shared[members])
             possible = most >= threshold * (total[probe] + total[members] - most)
-            strangers = members[possible & (component[members] != component[probe])]
-            for member in strangers[(bands[strangers] == bands[probe]).any(axis=1)]:
-                if component[member] != component[probe] and weighted_jaccard(sets[probe], sets[member]) >= threshold:
-                    links.append((node[probe], node[member]))
-                    component[everyone[component[everyone] == component[member]]] = component[probe]
+            possible &= (component[members] != component[probe]) & (bands[members] == bands[probe]).any(axis=1)
+            if possible.any():
+                batch = batch or SetBatch([sets[member] for member in members])
+                similar = members[possible & (batch.similarities(sets[probe]) >= threshold)]
+                reached, firsts = np.unique(component[similar], return_index=True)
+                links += [(node[probe], other) for other in node[similar[firsts]]]
+                component[everyone[np.isin(component[everyone], reached)]] = component[probe]
     return pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
 
@@ -119,17 +123,49 @@ def _unsettled(placed: DataFrame, threshold: float) -> DataFrame:
     divided = join_groups(placed, buckets.where("closest_stray IS NOT NULL"), ["bucket"])
     in_reach = divided.where(F.col("similarity") - F.col("closest_stray") <= 1 - threshold + 2 * _ROUNDING)
     entries = stored(in_reach.selectExpr("leader AS bucket", "node", "component").distinct())
+    return _with_probes(entries.withColumn("is_short", F.lit(True)))
 
-    sizes = entries.groupBy("bucket", "component").count()
+
+def _with_probes(entries: DataFrame) -> DataFrame:
+    """Add each bucket's ``group_size``, and ``is_probe``.
+
+    A missing link has an end outside the bucket's largest component, and one that ``is_short``. The fewer are probes.
+    """
+    sizes = entries.groupBy("bucket", "component")
+    sizes = sizes.agg(F.count("*").alias("count"), F.count_if("is_short").alias("short"))
     hosts = sizes.groupBy("bucket").agg(
-        F.sum("count").alias("group_size"), F.max(F.struct("count", "component"))["component"].alias("host")
+        F.sum("count").alias("group_size"),
+        F.max(F.struct("count", "component"))["component"].alias("host"),
+        F.expr("sum(short) < sum(count) - max(count) AS few_short"),
+    )
+    is_probe = "if(few_short, is_short, component != host) AS is_probe"
+    return join_groups(entries, hosts, ["bucket"]).selectExpr("bucket", "node", "component", "group_size", is_probe)
+
+
+def _split_by_prefixes(entries: DataFrame, vectors: DataFrame) -> DataFrame:
+    """New buckets for the nodes of large ones: those with one shingle in their prefixes. No similar pair is parted.
+
+    Pages of one template share bands through it, but their rarest shingles are their own. As with the bands, buckets
+    of one leader are taken together. They get negative numbers.
+    """
+    nodes = entries.select("node", "component").distinct().join(vectors, "node")
+    listed = nodes.selectExpr("node", "component", "mean_idf", "short_prefix", "posexplode(prefix) AS (place, shingle)")
+    leaders = listed.groupBy("shingle").agg(
+        F.count("*").alias("group_size"),
+        F.min(F.struct("mean_idf", "node"))["node"].alias("leader"),
+        F.expr("min(component) < max(component) AND bool_or(place < short_prefix) AS is_open"),
     )
-    return join_groups(entries, hosts, ["bucket"]).selectExpr(*entries.columns, "component != host AS is_probe")
+    led = join_groups(listed, leaders.where("is_open"), ["shingle"])
+    led = led.groupBy(F.expr("-1 - leader AS bucket"), "node", "component")
+    return _with_probes(stored(led.agg(F.expr("bool_or(place < short_prefix) AS is_short"))))
 
 
 def _link_unsettled(placed: DataFrame, vectors: DataFrame, settings: NearCopies) -> DataFrame:
+    entries, is_large = _unsettled(placed, settings.threshold), F.col("group_size") > settings.split_rows
+    if not entries.where(is_large).isEmpty():
+        entries = entries.where(~is_large).union(_split_by_prefixes(entries.where(is_large), vectors))
     weighed = vectors.select("node", "elements", "weights", "shared", "total", "buckets")
-    tiled = deal_tiles(_unsettled(placed, settings.threshold), settings.tile_rows).join(weighed, "node")
+    tiled = deal_tiles(entries.drop("group_size"), settings.tile_rows).join(weighed, "node")
     link = partial(_link_tiles, threshold=settings.threshold - _ROUNDING)
     return stored(map_tiles(tiled, link, "a BIGINT, b BIGINT"))
 
@@ -175,10 +211,11 @@ def find_near_copies(docs: DataFrame, settings: NearCopies = NearCopies()) -> Da
     Returns per input row ``doc_id``, ``class_id`` (the smallest id of the class), ``class_size``, ``kept`` (true
     for one row of each class, which has that id) and ``row_key``. A text shorter than a shingle is one shingle,
     so null and blank texts are all one class. A null id is larger than all others. Repeated rows are copies of
-    each other. No rows give no rows.
+    each other. No rows give no rows. Other columns are ignored, whatever their names.
     """
     sketch = partial(_sketch, settings=settings)
-    sketched = shingle_vectors(docs, settings.shingle_words, sketch, f"{VECTORS}, buckets ARRAY<BIGINT>")
+    columns, least = f"{VECTORS}, buckets ARRAY<BIGINT>", settings.threshold - 10 * _ROUNDING
+    sketched = shingle_vectors(docs, settings.shingle_words, sketch, columns, least)
     vectors = numbered(sketched).withColumnRenamed("serial", "node")
     components = connected_components(_spanning_links(vectors.where("buckets IS NOT NULL"), settings))
 

@@ -49,7 +49,10 @@ _MESSAGE = (
     f"shard INT, block BIGINT, {', '.join(f'{name} BINARY' for name in _POSTING)}, "
     f"roster ARRAY<STRUCT<row_key: {_KEY}, mass: DOUBLE>>"
 )
-VECTORS = f"row_key {_KEY}, elements BINARY, weights BINARY, shared DOUBLE, total DOUBLE, mean_idf DOUBLE"
+VECTORS = (
+    f"row_key {_KEY}, elements BINARY, weights BINARY, shared DOUBLE, total DOUBLE, mean_idf DOUBLE, "
+    "prefix ARRAY<BIGINT>, short_prefix BIGINT"
+)
 
 Postings = dict[str, np.ndarray]
 
@@ -203,14 +206,31 @@ def _ask_relays(reports: DataFrame, width: int) -> DataFrame:
     return answers.repartition(tasks, "block").groupBy("block").applyInArrow(_hand_back, _MESSAGE)
 
 
-def _weigh(messages: pa.Table, n_docs: int) -> pa.RecordBatch:
+def _prefixes(postings: Postings, df: np.ndarray, weights: np.ndarray, total: np.ndarray, similarity: float) -> dict:
+    """Each text's rarest shared shingles, among which lies the rarest that it has in common with any similar text.
+
+    All that two texts have in common comes at or after that shingle. It weighs at least ``similarity`` s times
+    either's total, and 2s / (1 + s) times the lighter one's, which ends that text's short prefix (Xiao et al. 2008).
+    """
+    order = np.lexsort((_shingles_of(postings), df, postings["slot"]))
+    slot, weights = postings["slot"][order], weights[order]
+    rest = np.cumsum(np.bincount(slot, weights))[slot] - np.cumsum(weights) + weights
+    long, short = (rest >= share * total[slot] for share in (similarity, 2 * similarity / (1 + similarity)))
+    bounds = slot[long].searchsorted(np.arange(len(total) + 1))
+    prefix = pa.ListArray.from_arrays(bounds, _shingles_of(postings)[order[long]].view(np.int64))
+    return {"prefix": prefix, "short_prefix": np.bincount(slot[short], minlength=len(total))}
+
+
+def _weigh(messages: pa.Table, n_docs: int, similarity: float) -> pa.RecordBatch:
     """Step 3."""
     roster = messages["roster"].drop_null().combine_chunks().flatten()
     postings, _ = _postings(messages)
     slot, mass = postings["slot"].astype(np.int64), term_weight(postings["tf"])
+    df = _summed_df(postings)
+    weighed = mass * inverse_frequency(df, n_docs)
     # Only two documents are ever compared, and between them 32 bits tell shingles apart.
     entries, entry = np.unique(slot << 32 | postings["low"], return_inverse=True)
-    weights = np.bincount(entry, mass * inverse_frequency(_summed_df(postings), n_docs)).astype(np.float32)
+    weights = np.bincount(entry, weighed).astype(np.float32)
     bounds = np.searchsorted(entries >> 32, np.arange(len(roster) + 1))
     all_mass = roster.field("mass").to_numpy()
     shared = np.bincount(entries >> 32, weights, len(roster)).astype(np.float64)
@@ -223,17 +243,23 @@ def _weigh(messages: pa.Table, n_docs: int) -> pa.RecordBatch:
             "shared": shared,
             "total": total,
             "mean_idf": total / all_mass,
+            **_prefixes(postings, df, weighed, total, similarity),
         }
     )
 
 
 def shingle_vectors(
-    docs: DataFrame, size: int, finish: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None, columns: str = VECTORS
+    docs: DataFrame,
+    size: int,
+    finish: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
+    columns: str = VECTORS,
+    similarity: float = 0.8,
 ) -> DataFrame:
     """One row of ``VECTORS`` per row of ``docs``, over its shingles of ``size`` words.
 
     ``elements`` (sorted 32-bit hashes) and ``weights`` (32-bit floats) list the shingles that other rows have too.
-    ``shared`` is their weight and ``total`` that of all shingles. ``finish`` may turn each block of vectors into
+    ``shared`` is their weight and ``total`` that of all shingles. Texts of at least ``similarity`` have a hash in both
+    their ``prefix``, for one of them among the first ``short_prefix``. ``finish`` may turn each block of vectors into
     other ``columns`` on the spot, which spares every task a second Python worker.
     """
     texts = docs.select(document_key().cast(_KEY).alias("row_key"), whole_text().alias("text"))
@@ -249,7 +275,7 @@ def shingle_vectors(
             yield from _report(block, TaskContext.get().partitionId() << 32 | number, size, width, schema)
 
     def weigh(messages: pa.Table) -> pa.Table:
-        vectors = _weigh(messages, n_docs)
+        vectors = _weigh(messages, n_docs, similarity)
         return pa.table(finish(vectors) if finish else vectors)
 
     # Sorted, a task that is run again makes the same blocks, so its messages still fit those already read.

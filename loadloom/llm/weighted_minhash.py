@@ -39,6 +39,24 @@ def weighted_jaccard(one: WeightedSet, other: WeightedSet) -> float:
     return common / (one.total + other.total - common)
 
 
+class SetBatch:
+    """Non-empty sets whose elements are numbered together, so that one more is held against all in a single step."""
+
+    def __init__(self, sets: list[WeightedSet]):
+        elements, weights, totals = zip(*sets)
+        self._distinct, self._numbers = np.unique(np.concatenate(elements), return_inverse=True)
+        self._weights, self._totals = np.concatenate(weights), np.array(totals)
+        self._starts = np.cumsum([0, *map(len, elements[:-1])])
+
+    def similarities(self, one: WeightedSet) -> np.ndarray:
+        """The ``weighted_jaccard`` of ``one`` with each of the sets."""
+        at = self._distinct[:-1].searchsorted(one.elements)
+        known, spread = self._distinct[at] == one.elements, np.zeros(len(self._distinct), np.float32)
+        spread[at[known]] = one.weights[known]
+        common = np.add.reduceat(np.minimum(spread[self._numbers], self._weights), self._starts, dtype=np.float64)
+        return common / (one.total + self._totals - common)
+
+
 def _uniforms(bits: np.ndarray, *widths: int) -> list[np.ndarray]:
     """Cut random bits into numbers strictly between 0 and 1."""
     numbers = []

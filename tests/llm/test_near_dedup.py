@@ -96,13 +96,37 @@ def test_a_shingle_of_every_block_reaches_its_shard_once_per_relay(spark, with_r
 
 def test_classes_equal_those_of_all_pairs_even_in_small_tiles(spark, without_broadcasts):
     rows = families()
-    found = find_near_copies(table(spark, rows), NearCopies(tile_rows=16)).collect()
+    found = find_near_copies(table(spark, rows), NearCopies(tile_rows=16, split_rows=4)).collect()
     wanted = classes_by_all_pairs([row[0] for row in rows], [row[1] for row in rows])
     assert ordered(row[:3] for row in found) == wanted and 30 < max(size for *_, size in wanted) < 85
     kept = [row for row in found if row.kept]
     assert sum(row.class_size for row in kept) == len(rows) and all(row.doc_id == row.class_id for row in kept)
 
 
+def templated(count: int, own_words) -> list[str]:
+    """Pages of one template with some words of their own, each followed by a twin that lacks its last word."""
+    pages = (f"{prose(1, 200)} {prose(10 + page, own_words(page))}" for page in range(count // 2))
+    return [text for page in pages for text in (page, page.rsplit(maxsplit=1)[0])]
+
+
+def test_templated_pages_on_both_sides_of_the_threshold_equal_all_pairs(spark):
+    texts = templated(300, lambda page: 9 + page % 25)
+    found = find_near_copies(table(spark, [(key, text, "a") for key, text in enumerate(texts)]))
+    wanted = classes_by_all_pairs(range(len(texts)), texts)
+    assert tuples(found, "doc_id", "class_id", "class_size") == wanted
+    assert min(size for *_, size in wanted) == 2 and max(size for *_, size in wanted) > 50
+
+
+@pytest.mark.parametrize("own_words", [18, 30])
+def test_templated_pages_meet_only_their_twins(spark, monkeypatch, own_words):
+    dealt, deal = [], near_dedup.deal_tiles
+    monkeypatch.setattr(near_dedup, "deal_tiles", lambda *given: dealt.append(deal(*given)) or dealt[-1])
+    texts = templated(2000, lambda page: own_words)
+    found = find_near_copies(table(spark, [(key, text, "a") for key, text in enumerate(texts)]))
+    assert tuples(found, "doc_id", "class_id") == [(key, key - key % 2) for key in range(2000)]
+    assert dealt[-1].count() < 3 * 2000
+
+
 def test_only_entries_within_reach_of_a_stray_are_compared_again(spark):
     def bucket(leader: int, *entries: tuple) -> list[tuple]:
         return [(-leader, leader, *entry) for entry in ((leader, leader, 1.0), *entries)]
