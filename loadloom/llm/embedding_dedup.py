@@ -22,6 +22,9 @@ from loadloom.llm.tiles import Tile, deal_tiles, map_tiles
 # A bucket's number is its table's, followed by this many bits for the key.
 _KEY_ROOM = 40
 
+# How far a crowd reaches from its leader, in angles of the threshold. Most pairs in it would share some bucket anyway.
+_CROWD_REACH = 1.5
+
 
 @dataclass(frozen=True)
 class NearVectors:
@@ -85,27 +88,33 @@ def _cosines(rows: pa.RecordBatch, probes: np.ndarray, members: np.ndarray) -> n
     return _matrix(one, width) @ _matrix(other, width).T * (lengths[:, None] == other.value_lengths().to_numpy())
 
 
-def _admit(rows: pa.RecordBatch, tiles: Iterator[Tile], cosine: float) -> pa.RecordBatch:
-    near = np.zeros(len(rows), bool)
+def _admit(rows: pa.RecordBatch, tiles: Iterator[Tile], angle: float) -> pa.RecordBatch:
+    cosines = np.full(len(rows), -np.inf)
     for leader, members in tiles:
-        near[members] = _cosines(rows, leader, members)[0] >= cosine
-    return rows.select(["node", "bucket"]).filter(near & rows["follows"].to_numpy(False))
+        cosines[members] = _cosines(rows, leader, members)[0]
+    judged = rows.select(["node", "bucket"]).append_column("in_core", pa.array(cosines >= math.cos(angle / 2) + 1e-12))
+    return judged.filter((cosines > max(math.cos(_CROWD_REACH * angle), 0)) & rows["follows"].to_numpy(False))
 
 
 def _find_crowds(entries: DataFrame, vectors: DataFrame, settings: NearVectors) -> DataFrame:
-    """The ``leader`` of each ``node`` of a large bucket that lies within half the threshold's angle of it.
+    """The ``leader`` of each ``node`` of a large bucket that lies near one, and whether it is ``in_core``.
 
-    By the triangle inequality all such nodes of one leader are linked with each other, so none need be compared.
+    The core lies within half the threshold's angle of the leader. By the triangle inequality all its nodes are linked
+    with each other, so none need be compared. A node tries the first leader of its buckets, and the last one that this
+    follows in turn, under whom a group that is spread over many buckets comes together.
     """
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("group_size"), F.min("node").alias("leader"))
     crowded = join_groups(entries, buckets.where(F.col("group_size") >= settings.crowd_rows), ["bucket"])
-    chosen = crowded.groupBy("node").agg(F.min("leader").alias("bucket"))
+    first = stored(crowded.groupBy("node").agg(F.min("leader").alias("leader")))
+    chosen = with_components(first, connected_components(first.toDF("a", "b")))
+    chosen = chosen.selectExpr("node", "explode(array(leader, component)) AS bucket")
     with_leaders = chosen.selectExpr("bucket", "stack(2, node, true, bucket, false) AS (node, follows)")
     groups = stored(with_leaders.groupBy("bucket", "node").agg(F.bool_or("follows").alias("follows")))
     tiled = deal_tiles(groups.withColumn("is_probe", F.col("node") == F.col("bucket")), settings.tile_rows)
-    admit = partial(_admit, cosine=math.cos(math.acos(settings.threshold) / 2) + 1e-12)
-    admitted = map_tiles(tiled.join(vectors.select("node", "vector"), "node"), admit, "node BIGINT, bucket BIGINT")
-    return stored(admitted.withColumnRenamed("bucket", "leader"))
+    admit, columns = partial(_admit, angle=math.acos(settings.threshold)), "node BIGINT, bucket BIGINT, in_core BOOLEAN"
+    admitted = map_tiles(tiled.join(vectors.select("node", "vector"), "node"), admit, columns).groupBy("node")
+    best = F.expr("min(struct(NOT in_core, bucket)).bucket AS leader")
+    return stored(admitted.agg(best, F.bool_or("in_core").alias("in_core")))
 
 
 def _with_probes(entries: DataFrame) -> DataFrame:
@@ -121,12 +130,15 @@ def _with_probes(entries: DataFrame) -> DataFrame:
 
 
 def _candidates(rows: pa.RecordBatch, tiles: Iterator[Tile], coder: BinaryCoder):
-    """Each tile with a mask of its pairs within the Hamming radius. A pair belongs to the first table it shares."""
+    """Each tile with a mask of its pairs within the Hamming radius.
+
+    A pair belongs to its crowd's own bucket, which has a negative number, or else to the first table that it shares.
+    """
     codes = unpack(rows["code"], _key_type(coder))[0].reshape(len(rows), -1)
     table, crowd = rows["bucket"].to_numpy() >> _KEY_ROOM, rows["crowd"].to_numpy()
     for probes, members in tiles:
         mask = crowd[probes, None] != crowd[members]
-        for start in range(0, len(probes), 32):
+        for start in range(0, len(probes), 32) if table[probes[0]] >= 0 else ():
             differing = codes[probes[start : start + 32], None] ^ codes[members]
             close = np.bitwise_count(differing).sum(axis=2, dtype=np.int32) <= coder.radius
             mask[start : start + 32] &= close & differing[:, :, : table[probes[0]]].all(axis=2)
@@ -167,7 +179,7 @@ def _find_links(vectors: DataFrame, settings: NearVectors) -> DataFrame:
     bucket = F.explode("buckets").alias("bucket")
 
     crowds = _find_crowds(codes.select("node", bucket), vectors, settings)
-    weighed = crowds.join(vectors.selectExpr("node", "group_size AS copies"), "node")
+    weighed = crowds.where("in_core").join(vectors.selectExpr("node", "group_size AS copies"), "node")
     sizes = weighed.groupBy("leader").agg(F.count("*").alias("group_size"), F.sum("copies").alias("rows"))
     within = join_groups(weighed, sizes, ["leader"]).selectExpr("node AS a", "leader AS b", "rows - copies AS links")
 
@@ -176,6 +188,11 @@ def _find_links(vectors: DataFrame, settings: NearVectors) -> DataFrame:
     tiled = deal_tiles(_with_probes(codes.select("node", "crowd", bucket)), settings.tile_rows)
     tiled = tiled.join(codes.select("node", "crowd", "code"), "node")
     retrieved = map_tiles(tiled, partial(_retrieve, coder=coder), tiled.schema)
+
+    # What lies around a core meets its whole crowd once, in a bucket of their own, instead of once in every table.
+    roles = "in_core AS at_home", "NOT in_core AS is_probe"
+    crowded = codes.where("crowd < 0").selectExpr("node", "code", "crowd AS bucket", "node AS crowd", *roles)
+    retrieved = retrieved.unionByName(deal_tiles(crowded, 2 * settings.tile_rows))
     fetched = retrieved.join(vectors.select("node", "vector", "group_size"), "node")
     rerank = partial(_rerank, coder=coder, threshold=settings.threshold)
     return stored(within.union(map_tiles(fetched, rerank, "a BIGINT, b BIGINT, links BIGINT")))
@@ -192,7 +209,7 @@ def find_near_vectors(embeddings: DataFrame, settings: NearVectors = NearVectors
     Returns per input row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id
     that links reach) and ``kept`` (it has that id). Vectors that are null, empty or zero, or hold a null or
     non-finite number, link with nothing, nor do vectors of different lengths. Repeated rows link with each other.
-    A null id is larger than all others. No rows give no rows.
+    A null id is larger than all others. No rows give no rows. Other columns are ignored, whatever their names.
     """
     vector = F.col("embedding")
     usable = F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from loadloom.llm import embedding_dedup, queries
 from loadloom.llm.binary_codes import learn_rotation, unit_rows
 from loadloom.llm.embedding_dedup import NearVectors, find_near_vectors
 from tests.compare import tuples
@@ -53,6 +54,20 @@ def test_a_crowd_with_a_fringe_in_small_tiles_copies_and_a_chain_equal_all_pairs
     assert list(found.kept) == list(found.vec_id == found.component_id)
 
 
+def test_job_tiles_a_loose_group_once_and_equals_all_pairs(spark, tmp_path, monkeypatch):
+    dealt, deal, rng = [], embedding_dedup.deal_tiles, np.random.default_rng(2)
+    monkeypatch.setattr(embedding_dedup, "deal_tiles", lambda *given: dealt.append(deal(*given)) or dealt[-1])
+    units = unit_rows(rng.normal(size=(200, 64)))
+    loose = turned(np.tile(units[0], (3000, 1)), rng.uniform(0.978, 0.99, 3000), rng)
+    vectors = np.vstack([units[1:], loose]).astype(np.float32)
+    table(spark, list(enumerate(vectors.tolist())), EMBEDDINGS).write.parquet(str(tmp_path / "embeddings.parquet"))
+
+    found, units = queries.near_vectors(spark, str(tmp_path)), unit_rows(vectors.astype(np.float64))
+    links = (units @ units.T >= 0.95).sum(axis=1) - 1
+    assert tuples(found.drop("kept")) == [(key, count, min(key, 199)) for key, count in enumerate(links)]
+    assert links[199:].min() < 2999 and sum(tiled.count() for tiled in dealt) < 18 * 3000
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = list(enumerate(unusable * 2))
