@@ -97,7 +97,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     Returns per input row ``doc_id``, ``source``, ``size`` (words of the whole text), ``source_size``, ``target``
     (words from its source), ``copies`` and ``row_key``. Null is a source and an id like any other. Null and
     blank texts have size 0 and are never taken. Equal sizes are ordered by a hash. Repeated rows are drawn
-    together, like one larger document. No rows give no rows.
+    together, like one larger document. No rows give no rows. Other columns are ignored, whatever their names.
     """
     sizes = stored(
         docs.select(

@@ -53,6 +53,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
     ``sequence_id``, ``offset`` (in the sequence) and ``ids`` (little-endian unsigned 32-bit numbers).
     A null or empty text is just ``end_id``, and a long one runs over many sequences. Documents follow in the
     order of the input; repeated rows and rows with null ids are packed like any other. No rows give no rows.
+    Other columns are ignored, whatever their names.
     """
     if length < 1:
         raise ValueError("a sequence needs room for at least one id")
@@ -81,6 +82,7 @@ def assemble_sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -
 
     A short sequence is filled up to ``length`` with ``pad_id``, unless its size is a power of two. ``boundaries``
     lists each piece's ``offset``, ``length``, ``doc_id`` and ``start``, for attention masks and position ids.
+    No pieces give no sequences. Other columns are ignored, whatever their names.
     """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     sequences = pieces.groupBy("sequence_id").agg(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from loadloom.llm import mixing, queries
 from loadloom.llm.mixing import Mixture, mix_sources, plan_mix
+from loadloom.llm.rows import document_key
 from tests.compare import tuples
 from tests.llm.corpus import odd_documents, prose, table
 
@@ -52,6 +53,22 @@ def test_targets_follow_the_weights_and_are_met_to_within_a_document(plan):
         assert all(abs(row.copies - (row.size and targets[name] / sizes[name])) < 1 for row in rows)
 
 
+def test_job_takes_what_a_plain_walk_along_each_source_takes(spark, tmp_path):
+    table(spark, ROWS).write.parquet(str(tmp_path / "documents.parquet"))
+    found, whole, seed = queries.source_mix(spark, str(tmp_path)).collect(), 10**12, F.lit(Mixture().seed)
+    offset = F.pmod(F.xxhash64(F.expr("coalesce('0' || source, '1')"), seed), F.lit(whole))
+    drawn = table(spark, ROWS).select("doc_id", "text", "source", F.xxhash64(document_key("source"), seed), offset)
+    units = Counter(map(tuple, drawn.collect()))
+
+    rates, positions, wanted = {row.source: row.target / max(row.source_size, 1) for row in found}, {}, Counter()
+    for unit in sorted(units, key=lambda unit: (units[unit] * size_of(unit[1]), unit[3])):
+        doc_id, text, source, _, start = unit
+        before = positions.get(source, start)
+        positions[source] = before + round(rates[source] * whole) * (size_of(text) > 0)
+        wanted[doc_id, (positions[source] // whole - before // whole) * size_of(text)] += units[unit]
+    assert Counter((row.doc_id, row.taken) for row in found) == wanted
+
+
 def test_the_mix_is_the_same_however_rows_are_ordered_and_sliced(spark, plan, without_broadcasts):
     sliced = spark.newSession()
     sliced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

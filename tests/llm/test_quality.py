@@ -46,6 +46,23 @@ def test_trees_learn_an_interaction_and_the_arrays_equal_a_walk():
         assert model.predict(row[None])[0] == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
+def test_each_split_is_the_best_of_an_exhaustive_search():
+    rng = np.random.default_rng(1)
+    values = rng.integers(12, size=(900, 5)).astype(float)
+    labels = 1.0 * (values @ [1, -0.7, 0.5, 0, 0] + rng.normal(0, 4, 900) > 5)
+    model = fit_trees(values, labels, Boosting(trees=1, depth=2))
+    chance, goes_right = 1 / (1 + np.exp(-model.prior)), values[:, model.feature[0, 0]] > model.threshold[0, 0]
+
+    def worth(rows, feature, cut):
+        sides = rows & (values[:, feature] <= cut), rows & (values[:, feature] > cut)
+        gains = [np.sum(labels[side] - chance) ** 2 / (side.sum() * chance * (1 - chance) + 1) for side in sides]
+        return sum(gains) * (min(side.sum() for side in sides) >= 3)
+
+    for node, rows in enumerate([np.ones(900, bool), ~goes_right, goes_right]):
+        best = max(worth(rows, feature, cut) for feature in range(5) for cut in range(12))
+        assert worth(rows, model.feature[0, node], model.threshold[0, node]) == pytest.approx(best)
+
+
 def test_job_is_accurate_on_held_out_documents(spark, sample_dir):
     scores = queries.quality_scores(spark, sample_dir).toPandas()
     assert list(scores.held_out) == list(map(held_out, scores.doc_id)) and scores.score.between(0, 1).all()

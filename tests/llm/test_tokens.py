@@ -111,4 +111,5 @@ def test_jobs_on_the_sample(spark, data_root):
 def test_no_rows_and_no_words(spark, rows):
     docs = table(spark, rows)
     assert tuples(count_tokens(docs, tokenizer_file(queries.COUNTING_VOCABULARY))) == [(1, 0, 0)] * len(rows)
-    assert pack_documents(docs, tokenizer_file(queries.PACKING_VOCABULARY)).count() == len(rows)
+    pieces = pack_documents(docs, tokenizer_file(queries.PACKING_VOCABULARY))
+    assert pieces.count() == assemble_sequences(pieces).count() == len(rows)
