@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import math
 import time
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +23,10 @@ from pyspark.sql.types import StructType
 from loadloom.columns import DATE, FEATURES, MODEL, SEQUENCE_LENGTH, SERIES, Names
 from loadloom.functions.sql_text import quoted
 from loadloom.neural.descent import Descent, TrainingSettings
-from loadloom.neural.layers import predict
+from loadloom.neural.layers import Network, predict
 from loadloom.neural.weights import ARCHITECTURES, Weights
 from loadloom.operators.arrays import matrix, packed, preceding_rows, schema_with, tensor_records
+from loadloom.operators.scaling import without_fold
 from loadloom.operators.skew import join_group_figures
 from loadloom.session import checkpointed, task_count
 
@@ -34,10 +38,12 @@ MODEL_SCHEMA = (
     f"history {HISTORY}, tensors {TENSORS}"
 )
 
-# Several waves of tasks even out the load. The row limit bounds the work lost with an executor.
-TRAINING_WAVES = 8
-SCORING_WAVES = 4
-ROWS_PER_TRAINING_TASK = 100_000
+# Fits get a task each, up to this many tasks a core. The row limit bounds the work lost with an executor.
+TRAINING_TASKS_PER_CORE = 64
+ROWS_PER_TRAINING_TASK = 20_000
+
+# The measured time of an epoch, relative to the LSTM's.
+EPOCH_COSTS = {"bilstm": 1.0, "bigru": 0.95, "cnn_lstm": 1.3}
 
 # The flat weights of each architecture, sent to every executor once.
 SharedNetworks = Broadcast[dict[str, np.ndarray]]
@@ -84,16 +90,60 @@ def _samples(rows: pa.Table, split: str) -> tuple[np.ndarray, pa.Table]:
     return inputs, rows.drop_columns("_features").slice(len(rows) - len(inputs))
 
 
+def possible_fits(prepared: DataFrame, architectures: Names = ARCHITECTURES, keys: Names = SERIES) -> DataFrame:
+    """A row for each architecture and each series that has samples in all three splits, with its size and ``cost``."""
+    if unknown := set(architectures) - set(ARCHITECTURES):
+        raise ValueError(f"unknown architectures {sorted(unknown)}; choose from {ARCHITECTURES}")
+    sizes = prepared.groupBy(*keys).agg(
+        *(F.expr(f"count_if(split = '{split}') AS _{split}") for split in ("train", "val", "test"))
+    )
+    costs = ", ".join(f"'{name}', _train * {EPOCH_COSTS[name]}D" for name in architectures)
+    return sizes.where(f"least(_train, _val, _test) > {SEQUENCE_LENGTH}").selectExpr(
+        *map(quoted, keys), "_train + _val AS n_rows", f"stack({len(architectures)}, {costs}) AS ({MODEL}, cost)"
+    )
+
+
+class FitQueue(NamedTuple):
+    """Stored ``fits``, each with the number of its ``_task`` among ``tasks``. Spark starts tasks in that order."""
+
+    fits: DataFrame
+    tasks: int
+
+    def waves(self, most_tasks: int) -> Iterator[FitQueue]:
+        """The queue cut into consecutive ones of equal length; none if it is empty."""
+        cuts = np.linspace(0, self.tasks, math.ceil(self.tasks / most_tasks) + 1).astype(int).tolist()
+        for start, end in pairwise(cuts):
+            fits = self.fits.where(F.col("_task").between(start, end - 1))
+            yield FitQueue(fits.withColumn("_task", F.col("_task") - start), end - start)
+
+
+def queue_fits(fits: DataFrame, keys: Names = SERIES) -> FitQueue:
+    """Line up fits of all architectures, the costliest first, so that only short ones are left at the end.
+
+    They are dealt to tasks on this small table, so the wide rows are read once and never sampled.
+    """
+    fits = checkpointed(fits)
+    n_fits, n_rows = fits.selectExpr("count(1)", "coalesce(sum(n_rows), 0)").first()
+    enough = max(task_count(fits.sparkSession, TRAINING_TASKS_PER_CORE), math.ceil(n_rows / ROWS_PER_TRAINING_TASK))
+    dealt = fits.repartitionByRange(max(tasks := min(n_fits, enough), 1), F.desc("cost"), *keys, MODEL)
+    return FitQueue(checkpointed(dealt.withColumn("_task", F.spark_partition_id()).drop("cost")), tasks)
+
+
 def fit_networks(
     prepared: DataFrame,
     architectures: Names = ARCHITECTURES,
     settings: TrainingSettings = TrainingSettings(),
     keys: Names = SERIES,
 ) -> DataFrame:
-    """Train each architecture for each series that has samples in all three splits; one model per row.
+    """Train each architecture for each series that has samples in all three splits; one model per row."""
+    return fit_queue(prepared, queue_fits(possible_fits(prepared, architectures, keys), keys), settings, keys)
+
+
+def fit_queue(prepared: DataFrame, queue: FitQueue, settings: TrainingSettings, keys: Names = SERIES) -> DataFrame:
+    """The models of a queue's fits.
 
     Test rows never reach a training task. A fit depends only on its own rows and the seed, so a
-    retried task gives the same model. The longest fits are started first.
+    retried task gives the same model.
     """
     schema = schema_with(prepared, keys, MODEL_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
@@ -103,29 +153,18 @@ def fit_networks(
         progress = EarlyStopping(architecture, settings)
         (train_inputs, train), (val_inputs, val) = _samples(rows, "train"), _samples(rows, "val")
         weights = Weights.initial(architecture, len(FEATURES), rng)
-        descent = Descent(weights, settings, rng)
+        descent, scorer = Descent(weights, settings, rng), Network(weights)
         while not progress.is_over:
             train_loss = descent.run_epoch(train_inputs, train["target"].to_numpy(), progress.next_rate)
-            val_errors = predict(weights, val_inputs) - val["target"].to_numpy()
+            val_errors = scorer.predict(val_inputs) - val["target"].to_numpy()
             progress.record(weights, train_loss, np.mean(val_errors**2))
         identity = rows.select(keys).slice(0, 1).to_pylist()[0]
         return pa.Table.from_pylist([identity | progress.model_row()], arrow_schema)
 
-    sizes = prepared.groupBy(*keys).agg(
-        *(F.expr(f"count_if(split = '{split}') AS _{split}") for split in ("train", "val", "test"))
-    )
-    sizes = checkpointed(sizes.where(f"least(_train, _val, _test) > {SEQUENCE_LENGTH}"))
-    n_series, n_rows = sizes.selectExpr("count(1)", "coalesce(sum(_train + _val), 0)").first()
-    tasks_by_size = math.ceil(n_rows * len(architectures) / ROWS_PER_TRAINING_TASK)
-    tasks = min(task_count(prepared.sparkSession, TRAINING_WAVES), n_series * len(architectures))
-    tasks = max(tasks, tasks_by_size, 1)
-    # Fits are dealt to tasks on this small table, so the wide rows are read once and never sampled.
-    plan = sizes.withColumn(MODEL, F.explode(F.lit(list(architectures))))
-    plan = plan.repartitionByRange(tasks, F.desc("_train"), *keys, MODEL).withColumn("_task", F.spark_partition_id())
     learning = prepared.where("split <> 'test'")
     learning = learning.select(*keys, DATE, "split", "target", packed(FEATURES, "float").alias("_features"))
-    fits = join_group_figures(learning, plan, keys, "_train").drop("_train", "_val", "_test")
-    return fits.repartitionById(tasks, "_task").groupBy("_task", *keys, MODEL).applyInArrow(fit, schema)
+    fits = join_group_figures(learning, queue.fits, keys, "n_rows").drop("n_rows")
+    return fits.repartitionById(max(queue.tasks, 1), "_task").groupBy("_task", *keys, MODEL).applyInArrow(fit, schema)
 
 
 def loss_history(models: DataFrame, keys: Names = SERIES) -> DataFrame:
@@ -138,8 +177,7 @@ def loss_history(models: DataFrame, keys: Names = SERIES) -> DataFrame:
 def _scoring_layout(prepared: DataFrame, keys: Names) -> tuple[DataFrame, StructType]:
     """What a scoring task receives, and the schema of what it returns."""
     kept = [*keys, DATE, "split", "prev", "truth"]
-    tasks = task_count(prepared.sparkSession, SCORING_WAVES)
-    rows = prepared.select(*kept, packed(FEATURES).alias("_features")).repartition(tasks, *keys)
+    rows = prepared.select(*kept, packed(FEATURES).alias("_features"))
     return rows, schema_with(prepared, kept, f"{MODEL} STRING, params BIGINT, output DOUBLE")
 
 
@@ -155,19 +193,23 @@ def _score(rows: pa.Table, networks: list[Weights], schema: pa.Schema) -> pa.Tab
 
 
 def predict_networks(prepared: DataFrame, models: DataFrame, keys: Names = SERIES) -> DataFrame:
-    """The scaled ``output`` of each series' own models for every sample in ``prepared``."""
+    """The scaled ``output`` of each series' own models for every sample in ``prepared``.
+
+    Rows that lie by series, as a stored prepared table's do, stay where they are. Only the models move.
+    """
     rows, schema = _scoring_layout(prepared, keys)
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, series = to_arrow_schema(schema), without_fold(keys)
 
     def score(series_rows: pa.Table, series_models: pa.Table) -> pa.Table:
-        networks = [
-            Weights.from_tensors(name, len(FEATURES), tensor_records(tensors))
-            for name, tensors in zip(series_models[MODEL].to_pylist(), series_models["tensors"])
-        ]
-        return _score(series_rows, networks, arrow_schema)
-
-    by_series = models.select(*keys, MODEL, "tensors").groupBy(*keys)
-    return rows.groupBy(*keys).cogroup(by_series).applyInArrow(score, schema)
+        scored = [arrow_schema.empty_table()]
+        for model in series_models.to_struct_array() if len(series_models) else ():
+            weights = Weights.from_tensors(model[MODEL].as_py(), len(FEATURES), tensor_records(model["tensors"]))
+            own = series_rows.filter(pc.equal(series_rows["fold"], model["fold"])) if "fold" in keys else series_rows
+            scored.append(_score(own, [weights], arrow_schema))
+        return pa.concat_tables(scored).combine_chunks()
+
+    by_series = models.select(*keys, MODEL, "tensors").groupBy(*series)
+    return rows.groupBy(*series).cogroup(by_series).applyInArrow(score, schema)
 
 
 def predict_shared_networks(prepared: DataFrame, shared: SharedNetworks, keys: Names = SERIES) -> DataFrame:

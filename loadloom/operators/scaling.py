@@ -40,12 +40,23 @@ def scaler_vectors(scalers: DataFrame, columns: Names = SCALED_COLUMNS, keys: Na
     )
 
 
+def listed_scalers(vectors: DataFrame, columns: Names = SCALED_COLUMNS, keys: Names = SERIES) -> DataFrame:
+    """The inverse of ``scaler_vectors``."""
+    listed = vectors.select(*keys, F.posexplode(F.arrays_zip("means", "scales")).alias("_index", "_scaler"))
+    figures = F.col("_scaler.means").alias("mean"), F.col("_scaler.scales").alias("scale")
+    return listed.select(*keys, name_at("_index", columns).alias("column_name"), *figures)
+
+
+def without_fold(keys: Names) -> list[str]:
+    """The keys by which rows lie together. A series' few folds do, and ``fold`` as a key would move them."""
+    return [keys[0], *(key for key in keys[1:] if key != "fold")]
+
+
 def _join_by_series(rows: DataFrame, figures: DataFrame, keys: Names) -> DataFrame:
-    """Join on ``keys``. A series' few folds lie together, so ``fold`` only filters: as a key it would move them."""
+    """Join on ``keys``, of which ``fold`` only filters."""
     if "fold" not in keys[1:]:
         return rows.join(figures, list(keys))
-    series = [key for key in keys if key != "fold"]
-    return rows.join(figures.withColumnRenamed("fold", "_fold"), series).where("fold - _fold = 0")
+    return rows.join(figures.withColumnRenamed("fold", "_fold"), without_fold(keys)).where("fold - _fold = 0")
 
 
 def _rescaled(rows: DataFrame, scalers: DataFrame, columns: Names, keys: Names, formula: str) -> DataFrame:

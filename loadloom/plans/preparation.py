@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadloom.columns import DATE, SERIES, TOTAL
 from loadloom.operators import features, history, scaling, sequences, splits
 from loadloom.session import side_by_side
+from loadloom.sources.buckets import Buckets
 from loadloom.sources.holidays import pinned_history, read_history
 from loadloom.sources.tables import read_input
 from loadloom.sources.workspace import Workspace
@@ -49,8 +50,9 @@ class Holdout:
         return scaling.prepare(self.labelled(), self.scalers(), self.keys)
 
     def prepared(self) -> DataFrame:
-        """The prepared rows, stored by split."""
-        return self.workspace.store(f"{self.prefix}prepared", self.scaled, partition_by=["split"])
+        """The prepared rows, stored by split and bucketed by series, so that scoring need not move them."""
+        buckets = Buckets.like_shuffles(self.workspace.spark, SERIES)
+        return self.workspace.store(f"{self.prefix}prepared", self.scaled, partition_by=["split"], buckets=buckets)
 
 
 class Folds(Holdout):

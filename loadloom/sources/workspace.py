@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from loadloom.columns import Names, Period
 from loadloom.functions.sql_text import quoted
 from loadloom.session import shared_folder
+from loadloom.sources.buckets import Buckets
 from loadloom.sources.folders import Folder
 from loadloom.sources.tables import describe_files, input_path, read_input, read_table, write_table
 
@@ -20,7 +21,8 @@ log = logging.getLogger(__name__)
 
 Rows = DataFrame | Callable[[], DataFrame]
 
-_RECEIPT = "_finished.json"
+RECEIPT = "_finished.json"
+ATTEMPT_PATTERN = "attempt-[0-9a-f]{8}"
 
 
 class Workspace:
@@ -39,17 +41,23 @@ class Workspace:
 
     def has(self, name: str) -> bool:
         """Whether the stage is finished."""
-        return self.folder.exists(f"{name}/{_RECEIPT}")
+        return self.folder.exists(f"{name}/{RECEIPT}")
 
     def receipt(self, name: str) -> dict:
-        """A finished stage's ``path``, ``format``, ``schema`` and ``note``."""
+        """A finished stage's ``format``, ``schema`` and ``note``, and its ``path`` or, if gathered, its ``folders``."""
         if not self.has(name):
             raise FileNotFoundError(f"stage {name} is not finished in {self.folder.path}")
-        receipt = self.folder.read_record(f"{name}/{_RECEIPT}")
-        return receipt | {"path": f"{self.folder.path}/{name}/{receipt['attempt']}"}
+        receipt = self.folder.read_record(f"{name}/{RECEIPT}")
+        return receipt | ({"path": f"{self.folder.path}/{name}/{receipt['attempt']}"} if "attempt" in receipt else {})
 
     def write(
-        self, name: str, rows: Rows, file_format: str = "parquet", partition_by: Names = (), note: dict | None = None
+        self,
+        name: str,
+        rows: Rows,
+        file_format: str = "parquet",
+        partition_by: Names = (),
+        note: dict | None = None,
+        buckets: Buckets | None = None,
     ) -> None:
         """Write a stage unless it is finished. A function given as ``rows`` is called only if needed."""
         with self._writing.setdefault(name, threading.Lock()):
@@ -57,21 +65,40 @@ class Workspace:
                 return
             rows = rows if isinstance(rows, DataFrame) else rows()
             attempt = f"attempt-{uuid.uuid4().hex[:8]}"
-            write_table(rows, f"{self.folder.path}/{name}/{attempt}", file_format, partition_by)
+            path = f"{self.folder.path}/{name}/{attempt}"
             receipt = {"attempt": attempt, "format": file_format, "schema": rows.schema.jsonValue(), "note": note}
-            self.folder.write_record(f"{name}/{_RECEIPT}", receipt)
-            log.info("wrote %s/%s/%s", self.folder.path, name, attempt)
+            if buckets:
+                buckets.write(rows, path, partition_by)
+                receipt |= {"format": "parquet", "buckets": buckets, "partition_by": partition_by}
+            else:
+                write_table(rows, path, file_format, partition_by)
+            self.folder.write_record(f"{name}/{RECEIPT}", receipt)
+            log.info("wrote %s", path)
+
+    def gather(self, name: str, folders: Names, schema: StructType) -> None:
+        """Finish a stage that consists of Parquet ``folders`` of other finished stages. Nothing is copied."""
+        receipt = {"folders": folders, "format": "parquet", "schema": schema.jsonValue(), "note": None}
+        self.folder.write_record(f"{name}/{RECEIPT}", receipt)
+
+    def read_folders(self, folders: Names, schema: StructType) -> DataFrame:
+        """The rows of some Parquet folders under the workspace."""
+        return read_table(self.spark, [f"{self.folder.path}/{folder}" for folder in folders], schema)
 
     def read(self, name: str, declared: str | None = None) -> DataFrame:
         """A finished stage, under a ``declared`` schema or else the one it was written with."""
         receipt = self.receipt(name)
         schema = StructType.fromDDL(declared) if declared else StructType.fromJson(receipt["schema"])
-        rows = read_table(self.spark, receipt["path"], schema, receipt["format"])
+        if "folders" in receipt:
+            rows = self.read_folders(receipt["folders"], schema)
+        elif "buckets" in receipt:
+            rows = Buckets(*receipt["buckets"]).read(self.spark, receipt["path"], schema, receipt["partition_by"])
+        else:
+            rows = read_table(self.spark, receipt["path"], schema, receipt["format"])
         return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
-    def store(self, name: str, rows: Rows, file_format: str = "parquet", partition_by: Names = ()) -> DataFrame:
-        """Write a stage and read it back, which also cuts its lineage."""
-        self.write(name, rows, file_format, partition_by)
+    def store(self, name: str, rows: Rows, file_format: str = "parquet", **layout) -> DataFrame:
+        """Write a stage in any ``layout`` that ``write`` offers, and read it back, which also cuts its lineage."""
+        self.write(name, rows, file_format, **layout)
         return self.read(name)
 
     def pin(self, name: str, value: dict) -> None:
