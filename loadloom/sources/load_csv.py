@@ -1,9 +1,8 @@
-"""Delivered CSV exports of hourly load, in a table or a folder, parsed into typed readings."""
+"""Delivered CSV exports of hourly load, parsed into typed readings."""
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.calendar import parse_time
@@ -14,9 +13,6 @@ HEADER_PATTERN = r"\A\x{FEFF}? *Datetime *,[^,\n]*_MW *(\r?\n|\z)"
 NUMBER_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 MISSING_MARKS = ("", "NA", "NaN")
 
-# How the path of an export in a folder gives the ids of its series, meter and file.
-PATH_PATTERN = r"/(-?[0-9]+)[_/](-?[0-9]+)[_/](-?[0-9]+)\.csv\z"
-
 LINE_SCHEMA = ("ts TIMESTAMP_NTZ", "load_mw DOUBLE")
 READING_SCHEMA = f"file_id BIGINT, series_id BIGINT, meter_id BIGINT, {', '.join(LINE_SCHEMA)}"
 REJECT_SCHEMA = "file_id BIGINT, series_id BIGINT, meter_id BIGINT, line_no INT, line STRING, fault STRING"
@@ -25,59 +21,50 @@ LEDGER_SCHEMA = (
     "first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ"
 )
 
+_IF_VALID = ("if(fault IS NULL, ts, NULL) AS ts", "if(fault IS NULL, load_mw, NULL) AS load_mw")
 
-def parse_lines(files: DataFrame) -> DataFrame:
-    """One row per line that is not blank: ``line_no``, typed ``ts`` and ``load_mw``, or a ``fault`` and the text.
 
-    Line 1 stands for the file: it is always there, and is the only row of a file with a wrong header.
-    """
-    text = F.coalesce("csv_text", F.lit(""))
-    checked = files.withColumn(
-        "_file_fault", F.when(text == "", "empty_file").when(~text.rlike(HEADER_PATTERN), "bad_header")
-    )
-    all_lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
-    kept_lines = F.when(F.isnull("_file_fault"), all_lines).otherwise(F.array(F.substring_index(text, "\n", 1)))
+def file_fault(text: Column) -> Column:
+    """Why a file is rejected, given its text up to the first line feed or beyond; null if it is not."""
+    return F.when(text == "", "empty_file").when(~text.rlike(HEADER_PATTERN), "bad_header")
+
+
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Add to each data ``line`` its ``ts`` and ``load_mw``, or else its ``fault``."""
     number = F.when(F.col("_value").rlike(NUMBER_PATTERN), F.col("_value").try_cast("double"))
     fields = (
-        checked.select("*", F.posexplode(kept_lines).alias("_index", "line"))
-        .where("_index = 0 OR trim(line) <> ''")
-        .withColumn("_fields", computed_once(F.split("line", ",")))
+        lines.withColumn("_fields", computed_once(F.split("line", ",")))
         .selectExpr("*", "trim(_fields[0]) AS _time", "trim(get(_fields, 1)) AS _value")
         .withColumn("ts", computed_once(parse_time("_time")))
         .withColumn("load_mw", computed_once(number))
     )
     fault = (
-        F.when(F.expr("_index = 0"), F.col("_file_fault"))
-        .when(F.size("_fields") != len(LINE_SCHEMA), "wrong_field_count")
+        F.when(F.size("_fields") != len(LINE_SCHEMA), "wrong_field_count")
         .when(F.isnull("ts"), "bad_time")
         .when(F.isnull("load_mw") & ~F.col("_value").isin(*MISSING_MARKS), "bad_number")
     )
-    return fields.withColumn("fault", fault).selectExpr(
+    return fields.withColumn("fault", fault).selectExpr(*lines.columns, *_IF_VALID, "fault")
+
+
+def parse_lines(files: DataFrame) -> DataFrame:
+    """One row per line that is not blank: ``line_no``, typed ``ts`` and ``load_mw``, or a ``fault`` and the text.
+
+    Line 1 stands for the file: it is always there, and is the only row of a file with a wrong header.
+    """
+    text = F.coalesce("csv_text", F.lit(""))
+    all_lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    kept_lines = F.when(F.isnull("_file_fault"), all_lines).otherwise(F.array(F.substring_index(text, "\n", 1)))
+    lines = files.withColumn("_file_fault", file_fault(text))
+    lines = lines.select("*", F.posexplode(kept_lines).alias("_index", "line")).where("_index = 0 OR trim(line) <> ''")
+    return judge_lines(lines).withColumn("fault", F.expr("if(_index = 0, _file_fault, fault)")).selectExpr(
         *(name for name in files.columns if name != "csv_text"),
         "_index + 1 AS line_no",
-        "if(fault IS NULL, ts, NULL) AS ts",
-        "if(fault IS NULL, load_mw, NULL) AS load_mw",
+        *_IF_VALID,
         "if(fault IS NULL, NULL, line) AS line",
         "fault",
     )
 
 
-def parse_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``parse_lines`` for every file under a folder, with its ``path``. A path without the ids rejects its file."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    path = F.regexp_replace("path", r"\A(\w+):///", "$1:/").alias("path")
-    texts = found.selectExpr("_metadata.file_path AS path", "string(content) AS csv_text").select(path, "csv_text")
-    # Spark lists files without a single byte, but gives no row for them.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(found.inputFiles(), pa.string())})).select(path)
-    files = texts.unionByName(listed.subtract(texts.select("path")), allowMissingColumns=True)
-
-    names = ("series_id", "meter_id", "file_id")
-    ids = {name: F.regexp_extract("path", PATH_PATTERN, group).try_cast("long") for group, name in enumerate(names, 1)}
-    unnamed = F.expr(" OR ".join(f"{name} IS NULL" for name in names))
-    lines = parse_lines(files.withColumns(ids).withColumn("csv_text", F.when(~unnamed, F.col("csv_text"))))
-    return lines.withColumn("fault", F.when(unnamed, "bad_path").otherwise(F.col("fault")))
-
-
 def valid_readings(lines: DataFrame) -> DataFrame:
     """The readings of all valid lines, repeated ones too. A missing mark gives a null load."""
     return lines.where("line_no > 1 AND fault IS NULL").drop("path", "line_no", "line", "fault")

@@ -2,10 +2,16 @@
 
 from datetime import datetime
 
+import pytest
+
+from loadloom.operators import skew
 from loadloom.plans import ingest
+from loadloom.sources import load_csv
+from loadloom.sources.csv_folder import open_folder
 from loadloom.sources.workspace import Workspace
 from tests.compare import assert_same_rows, run_sql, tuples
-from tests.odd_tables import write_input
+from tests.odd_tables import load_files, write_input
+from tests.test_parsers_on_mutated_text import mutations
 
 FILES = {
     "2_20_1.csv": "Datetime,A_MW\n2018-03-09 05:00:00,1\n2018-03-09 06:00:00,2\n2018-03-10 00:00:00,3\nnonsense",
@@ -41,3 +47,38 @@ def test_the_highest_file_settles_each_hour_and_the_rest_is_set_aside(spark, odd
         ("2_20_99.csv", 1, "bad_header"),
         ("notes.txt", 1, "bad_path"),
     ]
+
+
+def assert_read_like_whole_files(spark, folder, texts: list[str], split_bytes: int):
+    """Give the summary of the splits in which the texts were read."""
+    for key, text in enumerate(texts):
+        (folder / f"1_2_{key}.csv").write_bytes(text.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    whole = load_csv.parse_lines(spark.createDataFrame(enumerate(texts), "file_id BIGINT, csv_text STRING"))
+    with open_folder(session, str(folder)) as files:
+        assert tuples(files.lines(), *whole.columns) == tuples(whole)
+        assert tuples(files.readings(), "file_id", "ts", "load_mw") == tuples(load_csv.valid_readings(whole))
+        return files.splits.toPandas()
+
+
+@pytest.mark.parametrize("broadcast_splits", [skew.BROADCAST_GROUPS, 2])
+def test_a_large_file_is_read_by_many_tasks_with_the_same_rejects_and_line_numbers(
+    spark, tmp_path, monkeypatch, broadcast_splits
+):
+    monkeypatch.setattr(skew, "BROADCAST_GROUPS", broadcast_splits)
+    small = [file["csv_text"] for file in load_files() if file["csv_text"] not in (None, "\ufeff")]
+    header, _, messy = small[0].partition("\n")
+    large = [
+        f"{header}\n{messy * 100}2018-03-09 05:00:00,1\r",
+        f"Datetime,A_KW\n{messy * 30}",
+        f"Datetime,A_MW\n{'é' * 9000}\n{messy}\r",
+    ]
+    splits = assert_read_like_whole_files(spark, tmp_path, [*large, *small, "Datetime,A_MW\r", "\n"], split_bytes=6000)
+    assert splits[splits.file_id == 0].task.nunique() >= 8
+
+
+def test_mutated_files_are_judged_like_their_texts(spark, tmp_path):
+    texts = mutations("\ufeffDatetime,_MW\r\n2016-02-29 23:50:50,1\r\n", "\r\n\ufeff ", 500)
+    assert_read_like_whole_files(spark, tmp_path, texts, split_bytes=4000)
