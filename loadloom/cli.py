@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from loadloom.columns import Period
 from loadloom.jobs import JOBS
@@ -22,6 +22,9 @@ _OPTIONS = {
     "stage": ("--stage", {"choices": STAGES, "help": "run only this stage and what it needs"}),
     "merged_path": ("--merged", {"help": "start from this stored merged dataset"}),
     "first_load_before": ("--first-load-before", {"type": datetime.fromisoformat, "help": "end of the first load"}),
+    "first_days_before": ("--first-days-before", {"type": date.fromisoformat, "help": "end of a store's first days"}),
+    "files_per_delivery": ("--files-per-delivery", {"type": int, "help": "most input files in one commit"}),
+    "grace": ("--grace-hours", {"type": lambda text: timedelta(hours=float(text)), "help": "least time out of use"}),
     "csv_dir": ("--csv", {"help": "folder of hourly CSV files"}),
     "coverage": ("--coverage", {"type": float, "help": "share of past errors that a band holds"}),
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,9 @@ from loadloom.operators.ranking import newest
 from loadloom.operators.skew import join_group_figures
 from loadloom.session import side_by_side
 from loadloom.sources import load_csv
-from loadloom.sources.arrivals import Arrivals
+from loadloom.sources.arrivals import FILES_PER_DELIVERY, Arrivals
 from loadloom.sources.schemas import DAILY_LOAD, INPUTS
+from loadloom.sources.unused import GRACE, find_unused
 from loadloom.sources.versioned import AppendTable, UpsertTable, months_of
 from loadloom.sources.workspace import Workspace
 
@@ -41,16 +42,19 @@ def daily_load_refresh(
     output_dir: str | None = None,
     first_load_before: datetime = FIRST_LOAD_BEFORE,
     period: Period = STUDY_PERIOD,
+    files_per_delivery: int = FILES_PER_DELIVERY,
 ) -> DataFrame:
     """Load the daily table once, then upsert only the days that later arrivals touch.
 
     ``change_type`` says what the readings received from ``first_load_before`` on have made of a day. Run it again
-    as files arrive: each is applied exactly once, whatever times of arrival its rows state.
+    as files arrive: each is applied exactly once, whatever times of arrival its rows state. A backlog is
+    worked off in deliveries, each of which is committed on its own.
     """
     workspace = Workspace(spark, output_dir)
     workspace.pin_period(period)
     workspace.pin("first_load", {"before": str(first_load_before)})
-    table, arrivals = refreshed_load(workspace), Arrivals(workspace, "refreshed_files", data_dir, "hourly_load")
+    table = refreshed_load(workspace)
+    arrivals = Arrivals(workspace, "refreshed_files", data_dir, "hourly_load", most_files=files_per_delivery)
     is_later = F.expr(f"received_at >= TIMESTAMP_NTZ '{first_load_before}'")
 
     def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -91,9 +95,10 @@ class CorrectedLoad:
         )
         return corrections.unionByName(metered.join(corrections, METER_HOUR, "left_anti"))
 
-    def merge(self, data_dir: str) -> None:
+    def merge(self, data_dir: str, files_per_delivery: int = FILES_PER_DELIVERY) -> None:
         """Apply the new files of ``hourly_load`` and ``load_files``. For each meter and hour the latest export wins."""
-        arrivals = Arrivals(self.workspace, "corrected_files", data_dir, "hourly_load", "load_files")
+        tables = "hourly_load", "load_files"
+        arrivals = Arrivals(self.workspace, "corrected_files", data_dir, *tables, most_files=files_per_delivery)
         while delivery := arrivals.delivery(_delivery_of(version := self.days.next_version)):
             readings = delivery["hourly_load"].selectExpr("*", "bigint(NULL) AS file_id")
             if version == 0:
@@ -146,12 +151,25 @@ class CorrectedLoad:
 
 
 def load_corrections_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = STUDY_PERIOD,
+    files_per_delivery: int = FILES_PER_DELIVERY,
 ) -> DataFrame:
     """Merge corrected CSV exports into the stored readings, and roll up again only the days they touch.
 
     Run it again as readings or exports arrive. Corrections stay in force against readings that come later.
     """
     load = CorrectedLoad(Workspace(spark, output_dir), period)
-    load.merge(data_dir)
+    load.merge(data_dir, files_per_delivery)
     return load.days.read()
+
+
+def unused_storage_report(spark: SparkSession, data_dir: str, grace: timedelta = GRACE) -> DataFrame:
+    """List, with their bytes, the abandoned write attempts and superseded months under an output folder.
+
+    Here ``data_dir`` is that output folder, or a parent of several. Only what has been out of use for ``grace``
+    is listed, so that running jobs are safe. Nothing is deleted.
+    """
+    return find_unused(spark, data_dir, grace)

@@ -8,11 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.session import checkpointed
 from loadloom.sources.schemas import INPUTS
 from loadloom.sources.tables import input_path, list_files, nan_to_null
 from loadloom.sources.versioned import AppendTable
 from loadloom.sources.workspace import Workspace
 
+FILES_PER_DELIVERY = 10_000
+
 _SCHEMA = "input STRING, path STRING, length BIGINT, modified_ms BIGINT"
 
 
@@ -20,28 +23,43 @@ class Arrivals:
     """Deals the files of some input tables into numbered deliveries, each file into exactly one.
 
     A delivery is recorded before any of its rows is used, so a job that was stopped gets the same one again.
-    What is new depends only on the files, never on the times or the order of the rows in them.
+    What is new depends only on the files, never on the times or the order of the rows in them. A delivery has at
+    most ``most_files``, which bounds the paths that are fetched and the work that a stop can cost.
     """
 
-    def __init__(self, workspace: Workspace, name: str, data_dir: str, *tables: str):
-        self.spark = workspace.spark
+    def __init__(
+        self, workspace: Workspace, name: str, data_dir: str, *tables: str, most_files: int = FILES_PER_DELIVERY
+    ):
+        if most_files < 1:
+            raise ValueError("a delivery must be allowed at least one file")
+        self.spark, self.most_files = workspace.spark, most_files
         self.folders = {table: input_path(data_dir, table) for table in tables}
         self.log = AppendTable(workspace, name, _SCHEMA)
+        self._waiting: DataFrame | None = None
+        self._dealt_up_to = ""
 
-    def _record_new_files(self, number: int) -> None:
+    def _new_files(self) -> DataFrame:
         listings = (list_files(self.spark, path).withColumn("input", F.lit(t)) for t, path in self.folders.items())
-        present = reduce(DataFrame.union, listings)
-        if number:
-            known = self.log.read()
-            if changed := known.join(present, known.columns, "left_anti").first():
-                raise ValueError(f"{changed.path} was changed or removed after it was applied; use a new folder")
-            present = present.join(known, known.columns, "left_anti")
-            if present.isEmpty():
-                return
-        self.log.write(present, number)
+        present = checkpointed(reduce(DataFrame.union, listings))
+        if not self.log.holds(0):
+            return present
+        known = self.log.read()
+        if changed := known.join(present, known.columns, "left_anti").first():
+            raise ValueError(f"{changed.path} was changed or removed after it was applied; use a new folder")
+        return checkpointed(present.join(known, known.columns, "left_anti"))
+
+    def _record_new_files(self, number: int) -> None:
+        """The folders are listed once, and that backlog is then taken in the order of its paths."""
+        if self._waiting is None:
+            self._waiting = self._new_files()
+        files = self._waiting.where(F.col("path") > self._dealt_up_to).orderBy("path").limit(self.most_files)
+        (last,) = files.agg(F.max("path")).first()
+        if last or not number:
+            self.log.write(files, number)
+            self._dealt_up_to = last or ""
 
     def delivery(self, number: int) -> dict[str, DataFrame] | None:
-        """The rows of a recorded delivery per table, or of the next one; None if no file has come since the last."""
+        """The rows of a recorded delivery per table, or of the next one; None once no file is waiting."""
         if not self.log.holds(number):
             self._record_new_files(number)
         if not self.log.holds(number):

@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    name: str
+    is_folder: bool
+    modified_ms: int
+
+
 class Folder:
     """A path on any Hadoop-compatible file system. It offers no way to delete anything."""
 
@@ -34,6 +42,24 @@ class Folder:
         entries = self._files.listStatus(self._locate(name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def entries(self, name: str = "") -> Iterator[Entry]:
+        """What lies directly under ``name``, hidden or not, fetched page by page. A file gives itself."""
+        listing = self._files.listStatusIterator(self._locate(name))
+        while listing.hasNext():
+            status = listing.next()
+            yield Entry(status.getPath().getName(), status.isDirectory(), status.getModificationTime())
+
+    def usage(self, name: str = "") -> dict[str, int]:
+        """``n_files`` and ``n_bytes`` of everything under ``name``."""
+        summary = self._files.getContentSummary(self._locate(name))
+        return {"n_files": summary.getFileCount(), "n_bytes": summary.getLength()}
+
+    def last_change(self, name: str = "") -> int:
+        """When a file or an empty folder at or under ``name`` was last written, in milliseconds."""
+        entries = self.entries(name)
+        times = [self.last_change(f"{name}/{child}") if is_folder else time for child, is_folder, time in entries]
+        return max(times) if times else self._files.getFileStatus(self._locate(name)).getModificationTime()
+
     def write_record(self, name: str, record: object) -> None:
         """Create a small JSON file that appears whole or not at all."""
         stream = self._files.create(self._locate(f"{name}.draft"))
