@@ -1,4 +1,4 @@
-"""Checks and summaries straight from the hourly readings, where one series can be any size."""
+"""Checks, repairs and summaries straight from the hourly readings, where one series can be any size."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from loadloom.columns import CALENDAR_YEARS, SERIES, STUDY_PERIOD, Period
 from loadloom.functions.calendar import DAY_TYPES, is_weekend
 from loadloom.functions.labels import label_codes
-from loadloom.operators import density, distributions, rollup
+from loadloom.operators import density, distributions, repair, rollup
+from loadloom.session import checkpointed, side_by_side
 from loadloom.sources.tables import read_input
+from loadloom.sources.workspace import Workspace
 
 STUDY_YEARS = Period(date(CALENDAR_YEARS[0], 1, 1), date(CALENDAR_YEARS[-1], 12, 31))
 
@@ -20,6 +22,37 @@ def incomplete_days(spark: SparkSession, data_dir: str, period: Period = STUDY_Y
     return rollup.find_incomplete_days(rollup.dated_readings(read_input(spark, data_dir, "hourly_load"), *period))
 
 
+def meter_reading_repair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_PERIOD
+) -> DataFrame:
+    """Turn raw readings into one gapless hourly curve per meter, so that daily totals stop misleading.
+
+    An hour that was sent again takes the mean of the distinct loads that arrived last. An hour without a load repeats
+    the last measured one, ``age_hours`` earlier. Writes the curves with the columns of ``hourly_load``, their daily
+    rollup, a report per meter, and the unusable and superseded rows with their reasons.
+    """
+    workspace = Workspace(spark, output_dir)
+    workspace.pin_period(period)
+    screened = repair.screen_readings(workspace.input(data_dir, "hourly_load"), period)
+    if not (workspace.has("repaired_readings") and workspace.has("readings_set_aside")):
+        usable = screened.where("reason IS NULL")
+        hours = checkpointed(repair.measured_hours(usable))
+        contested = checkpointed(repair.contested_readings(usable, hours))
+        aside = screened.union(contested).where("reason IS NOT NULL").drop("hour_no")
+        side_by_side(
+            spark,
+            lambda: workspace.write("repaired_readings", repair.fill_hours(repair.settle_hours(hours, contested))),
+            lambda: workspace.write("readings_set_aside", aside),
+        )
+    repaired = workspace.read("repaired_readings")
+    side_by_side(
+        spark,
+        lambda: workspace.write("repair_report", repair.summarise_repairs(repaired), "csv"),
+        lambda: workspace.write("repaired_daily_load", rollup.daily_rollup(rollup.dated_readings(repaired, *period))),
+    )
+    return repaired.selectExpr(*rollup.METER, "ts AS hour_start", "load_mw", "age_hours")
+
+
 def system_daily_load(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Add all meters up to one load curve, and give its daily energy, coincident peak and valley."""
     return rollup.system_load(rollup.dated_readings(read_input(spark, data_dir, "hourly_load"), *period))
