@@ -14,6 +14,7 @@ from loadloom.plans import (
     importance,
     ingest,
     maintenance,
+    model_store,
     preparation,
     readings,
     scoring,
@@ -24,7 +25,7 @@ from loadloom.plans import (
 from loadloom.streaming import deliveries, forecasts, load
 
 _BATCH = (ingest, readings, maintenance, exploration, temperature, preparation, baselines, training, scoring)
-_MODULES = (*_BATCH, importance, forecast_log, study, deliveries, load, forecasts)
+_MODULES = (*_BATCH, model_store, importance, forecast_log, study, deliveries, load, forecasts)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
