@@ -16,7 +16,7 @@ from loadloom.llm.mixing import mix_sources
 from loadloom.llm.near_dedup import drop_near_copies
 from loadloom.llm.packing import pack_documents
 from loadloom.llm.quality import drop_low_quality, fit_quality
-from loadloom.llm.queries import PACKING_VOCABULARY
+from loadloom.llm.queries import INDEX_BATCHES, PACKING_VOCABULARY
 from loadloom.llm.tables import read_corpus
 from loadloom.llm.tokenizer import tokenizer_file
 from loadloom.sources.tables import input_path
@@ -31,7 +31,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text: one with its largest id."""
-    return drop_exact_copies(docs)
+    return drop_exact_copies(docs, batches=INDEX_BATCHES)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
