@@ -27,7 +27,7 @@ class Holdout:
 
     def __init__(self, workspace: Workspace, days: DataFrame):
         self.workspace, self.days = workspace, days
-        self._labelled = self._label(days)
+        self._labelled, self._prepared = self._label(days), None
 
     @classmethod
     def of_history(cls, spark: SparkSession, data_dir: str, output_dir: str | None = None):
@@ -51,8 +51,10 @@ class Holdout:
 
     def prepared(self) -> DataFrame:
         """The prepared rows, stored by split and bucketed by series, so that scoring need not move them."""
-        buckets = Buckets.like_shuffles(self.workspace.spark, SERIES)
-        return self.workspace.store(f"{self.prefix}prepared", self.scaled, partition_by=["split"], buckets=buckets)
+        if self._prepared is None:
+            layout = {"partition_by": ["split"], "buckets": Buckets.like_shuffles(self.workspace.spark, SERIES)}
+            self._prepared = self.workspace.store(f"{self.prefix}prepared", self.scaled, **layout)
+        return self._prepared
 
 
 class Folds(Holdout):

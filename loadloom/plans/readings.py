@@ -10,7 +10,7 @@ from loadloom.columns import CALENDAR_YEARS, SERIES, STUDY_PERIOD, Period
 from loadloom.functions.calendar import DAY_TYPES, is_weekend
 from loadloom.functions.labels import label_codes
 from loadloom.operators import density, distributions, repair, rollup
-from loadloom.session import checkpointed, side_by_side
+from loadloom.session import side_by_side
 from loadloom.sources.tables import read_input
 from loadloom.sources.workspace import Workspace
 
@@ -34,19 +34,14 @@ def meter_reading_repair(
     workspace = Workspace(spark, output_dir)
     workspace.pin_period(period)
     screened = repair.screen_readings(workspace.input(data_dir, "hourly_load"), period)
-    if not (workspace.has("repaired_readings") and workspace.has("readings_set_aside")):
-        usable = screened.where("reason IS NULL")
-        hours = checkpointed(repair.measured_hours(usable))
-        contested = checkpointed(repair.contested_readings(usable, hours))
-        aside = screened.union(contested).where("reason IS NOT NULL").drop("hour_no")
-        side_by_side(
-            spark,
-            lambda: workspace.write("repaired_readings", repair.fill_hours(repair.settle_hours(hours, contested))),
-            lambda: workspace.write("readings_set_aside", aside),
-        )
-    repaired = workspace.read("repaired_readings")
+    usable = screened.where("reason IS NULL")
+    hours = workspace.store("measured_hours", repair.measured_hours(usable))
+    contested = workspace.store("contested_readings", lambda: repair.contested_readings(usable, hours))
+    repaired = workspace.store("repaired_readings", repair.fill_hours(repair.settle_hours(hours, contested)))
+    aside = screened.union(contested).where("reason IS NOT NULL").drop("hour_no")
     side_by_side(
         spark,
+        lambda: workspace.write("readings_set_aside", aside),
         lambda: workspace.write("repair_report", repair.summarise_repairs(repaired), "csv"),
         lambda: workspace.write("repaired_daily_load", rollup.daily_rollup(rollup.dated_readings(repaired, *period))),
     )

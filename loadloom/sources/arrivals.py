@@ -40,7 +40,7 @@ class Arrivals:
 
     def _new_files(self) -> DataFrame:
         listings = (list_files(self.spark, path).withColumn("input", F.lit(t)) for t, path in self.folders.items())
-        present = checkpointed(reduce(DataFrame.union, listings))
+        present = checkpointed(reduce(DataFrame.union, listings).hint("rebalance"))
         if not self.log.holds(0):
             return present
         known = self.log.read()

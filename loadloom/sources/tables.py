@@ -54,7 +54,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path``, ``length`` and ``modified_ms`` of the data files at or under a path. None of them is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
-    return files.selectExpr("path", "length", "unix_millis(modificationTime) AS modified_ms")
+    files = files.selectExpr("path", "length", "unix_millis(modificationTime) AS modified_ms")
+    # Spark would otherwise run as many tasks as it takes to read the files.
+    return files.coalesce(spark.sparkContext.defaultParallelism)
 
 
 def describe_files(spark: SparkSession, path: str) -> dict:

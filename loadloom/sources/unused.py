@@ -12,6 +12,7 @@ from functools import partial, reduce
 from itertools import islice
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,29 +31,42 @@ PAGE_ROWS = 50_000
 # A stage of a versioned table: the table, the kind of stage and its version.
 _VERSIONED = r"^(.*)/(batch|snapshot)-([0-9]+)$"
 
-_INVENTORY = (
-    "stage STRING, attempt STRING, folder STRING, n_files BIGINT, n_bytes BIGINT, modified_ms BIGINT, note STRING"
-)
+# The folders by which a stream's checkpoint is known. Spark looks after it itself.
+_STREAM_CHECKPOINT = {"offsets", "commits"}
+
+_INVENTORY = "stage STRING, folder STRING, n_files BIGINT, n_bytes BIGINT, modified_ms BIGINT, note STRING"
+
+
+def _measure_attempt(root: Folder, folder: str) -> list[dict]:
+    """No row if files vanish under the count, since then a job is still writing there."""
+    try:
+        return [{"folder": folder, "modified_ms": root.last_change(folder)} | root.usage(folder)]
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "FileNotFoundException":
+            raise
+        return []
 
 
 def _visit(root: Folder, stage: str) -> tuple[list[dict], list[str]]:
     """The inventory rows of one folder, and the folders below it that may hold stages."""
-    entries, rows, below, committed = list(root.entries(stage)), [], [], None
+    names, rows, below, committed = [entry.name for entry in root.entries(stage) if entry.is_folder], [], [], None
+    if _STREAM_CHECKPOINT <= set(names):
+        return [], []
     # The receipt is looked for after the listing, so that an attempt that is committed meanwhile counts as such.
     if root.exists(receipt := f"{stage}/{RECEIPT}"):
-        record = root.read_record(receipt)
-        committed, (file,) = record.get("attempt"), root.entries(receipt)
-        rows.append({"attempt": committed, "modified_ms": file.modified_ms, "note": json.dumps(record["note"])})
-    for name in (entry.name for entry in entries if entry.is_folder):
+        record, (file,) = root.read_record(receipt), root.entries(receipt)
+        committed = record.get("attempt")
+        rows.append({"modified_ms": file.modified_ms, "note": json.dumps(record["note"])})
+    for name in names:
         folder = f"{stage}/{name}"
         if not re.fullmatch(ATTEMPT_PATTERN, name):
             below.append(folder)
         elif name != committed:
-            rows.append({"attempt": name, "folder": folder, "modified_ms": root.last_change(folder)})
+            rows += _measure_attempt(root, folder)
         elif re.match(_VERSIONED, stage):
-            months = (month.name for month in root.entries(folder) if month.is_folder)
-            rows += ({"attempt": name, "folder": f"{folder}/{month}"} for month in months)
-    return [row | {"stage": stage} | (root.usage(row["folder"]) if "folder" in row else {}) for row in rows], below
+            months = (f"{folder}/{month.name}" for month in root.entries(folder) if month.is_folder)
+            rows += ({"folder": month} | root.usage(month) for month in months)
+    return [row | {"stage": stage} for row in rows], below
 
 
 def _walk(root: Folder) -> Iterator[dict]:
