@@ -154,14 +154,12 @@ class PositionalIndex(ShardedIndex):
     def _find(self, block: QueryBlock, window: int, slop: int) -> DataFrame:
         identities = f"shard BIGINT, doc_no INT, doc_id BIGINT, item_id {block.id_type}"
         columns = f"{identities}, start BIGINT, end BIGINT, is_exact BOOLEAN"
-        shared, schema = self.spark.sparkContext.broadcast(_Windows(block, window, slop)), arrow_schema(columns)
+        windows, schema = _Windows(block, window, slop), arrow_schema(columns)
 
         def search(shards: Iterator[Shard]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch(shared.value.matches(shard), schema) for shard in shards)
+            return (pa.record_batch(windows.matches(shard), schema) for shard in shards)
 
-        matches = stored(self.map_shards(self.lists_for(block), search, columns))
-        shared.unpersist()
-        return matches
+        return stored(self.map_shards(self.lists_for(block), search, columns))
 
     def summarise(self, matches: DataFrame) -> DataFrame:
         """Per indexed row: ``doc_id``, ``n_words``, ``n_hit`` (words in a phrase match), ``items`` and ``near_items``.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -164,15 +164,10 @@ class LexicalIndex(ShardedIndex):
     def add_pairs(self, query_log: DataFrame, block_bytes: int = QUERY_BLOCK_BYTES) -> LexicalIndex:
         """Store the intersection and the joint peak of every two terms that are next in rarity in a logged query."""
         for block in query_blocks(query_log, block_bytes):
-            self.pairs = self.pairs.unionByName(self._intersect(block))
+            pairs = self.map_shards(self.lists_for(block), self._weigh(block).intersect_pairs, _PAIRS)
+            self.pairs = self.pairs.unionByName(stored(pairs))
         return self
 
-    def _intersect(self, block: QueryBlock) -> DataFrame:
-        shared = self.spark.sparkContext.broadcast(self._weigh(block))
-        pairs = stored(self.map_shards(self.lists_for(block), lambda some: shared.value.intersect_pairs(some), _PAIRS))
-        shared.unpersist()
-        return pairs
-
     def search(self, queries: DataFrame, k: int = 20, block_bytes: int = QUERY_BLOCK_BYTES) -> DataFrame:
         """The ``k`` best documents with a score above 0 for each of ``queries`` (``item_id``, ``text``), exactly.
 
@@ -191,13 +186,9 @@ class LexicalIndex(ShardedIndex):
         pairs = self.pairs.join(F.broadcast(self.spark.createDataFrame(wanted)), ["common", "rare"])
         rows = self.lists_for(block).drop("df").unionByName(pairs.drop("common", "rare"), allowMissingColumns=True)
 
-        shared, tasks = self.spark.sparkContext.broadcast(weighed), self.tasks
-        columns = f"query_no BIGINT, item_id {block.id_type}, doc_id BIGINT, score BIGINT"
-        hits = self.map_shards(rows, lambda some: shared.value.rank(some, k), columns)
-        hits = hits.withColumn("task", F.spark_partition_id())
+        columns, tasks = f"query_no BIGINT, item_id {block.id_type}, doc_id BIGINT, score BIGINT", self.tasks
+        hits = self.map_shards(rows, partial(weighed.rank, k=k), columns).withColumn("task", F.spark_partition_id())
         while tasks > MERGED_TASKS:
             tasks = math.ceil(tasks / MERGED_TASKS)
             hits = _top(hits.withColumn("task", F.col("task") % tasks), k, "task")
-        ranking = stored(_top(hits, k).select("item_id", "rank", "doc_id", "score"))
-        shared.unpersist()
-        return ranking
+        return stored(_top(hits, k).select("item_id", "rank", "doc_id", "score"))

@@ -121,7 +121,7 @@ class QueryBlock(NamedTuple):
 def query_blocks(items: DataFrame, block_bytes: int) -> Iterator[QueryBlock]:
     """The distinct ``items`` (``item_id``, ``text``) in one or more blocks, which are fetched one after another.
 
-    A block holds at most ``block_bytes`` of text, or one longer item. That bounds all that a search broadcasts.
+    A block holds at most ``block_bytes`` of text, or one longer item. That bounds what a search sends to every task.
     """
 
     def block(rows: list[Row]) -> QueryBlock:
