@@ -82,6 +82,11 @@ def prefix_bounds(query: Query, lists: ImpactLists) -> tuple[list[int], list[int
     return anywhere, outside
 
 
+def _raised(floor: int, partial_scores: np.ndarray, k: int) -> int:
+    """Scores only grow, so what ``k`` documents have already is a floor for the best ``k``."""
+    return max(floor, int(np.partition(partial_scores, -k)[-k])) if len(partial_scores) >= k else floor
+
+
 def best_documents(query: Query, lists: ImpactLists, k: int, floor: int) -> tuple[np.ndarray, np.ndarray]:
     """Documents and their exact scores: all of the shard's best ``k``, with their ties, that reach ``floor`` > 0."""
     anywhere, outside = prefix_bounds(query, lists)
@@ -90,8 +95,7 @@ def best_documents(query: Query, lists: ImpactLists, k: int, floor: int) -> tupl
         left -= 1
         docs, impacts = lists.walk(query.terms[left])
         scores[docs] = so_far = scores[docs] + query.repeats[left] * impacts
-        if len(docs) >= k:
-            floor = max(floor, int(np.partition(so_far, -k)[-k]))
+        floor = _raised(floor, so_far, k)
 
     seen = scores > 0
     if anywhere[left] >= floor:
@@ -100,6 +104,7 @@ def best_documents(query: Query, lists: ImpactLists, k: int, floor: int) -> tupl
     docs = np.flatnonzero(seen)
     scores = scores[docs]
     while True:
+        floor = _raised(floor, scores, k)
         hopeful = scores >= floor - anywhere[left]
         docs, scores = docs[hopeful], scores[hopeful]
         if not left or not len(docs):
