@@ -47,6 +47,7 @@ class Recurrence:
         self.names, width, wide = names, UNITS + channels + 2, len(names) * self.batch
         self.half, self.joined = np.array(0.5, dtype), _zeros(dtype, steps + 1, width, wide)
         self.joined[:, -2:] = 1
+        self.inputs = self._apart(self.joined[:-1, UNITS:-2]).swapaxes(0, 1)
         self.fused, self.halved, self.d_fused, self.product = _zeros(dtype, 4, len(names), 4 * UNITS, width)
         self.work, self._loaded = _zeros(dtype, 10, UNITS, wide), self._places(self.fused, weights)
         # Training keeps every step's cell. Scoring takes turns with two, after one that stays at the zero state.
@@ -77,13 +78,13 @@ class Recurrence:
         return self._apart(cell[:4].reshape(4 * UNITS, -1))
 
     def forward(self, inputs: Sequence[np.ndarray]) -> np.ndarray:
-        """For each direction, given its inputs in its own order, the state after each step."""
+        """For each direction, the state after each step of its inputs, which may lie in ``self.inputs`` already."""
         for part, stored in self._loaded:
             copyto(part, stored)
         # logistic(2x) = (1 + tanh x) / 2, which cannot overflow.
         copyto(self.halved, self.fused)
         self.halved[:, : self.n_logistic * UNITS] *= self.half
-        for place, x in zip(self._apart(self.joined[:-1, UNITS:-2]).swapaxes(0, 1), inputs):
+        for place, x in zip(self.inputs, inputs):
             copyto(place, x)
         step = self._stepper()
         for (joined, gates), views in zip(self._products, self._views):

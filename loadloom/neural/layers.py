@@ -16,6 +16,18 @@ NORM_MOMENTUM = 0.1
 SCORING_BATCH = 64
 
 
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """As a product, which takes a third of the time of a sum."""
+    return values @ np.ones(values.shape[1], values.dtype)
+
+
+def _times(matrix: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Apply a matrix to the first axis. Step by step, the products are small enough to need no copies."""
+    output = np.empty((len(matrix), *x.shape[1:]), x.dtype)
+    np.matmul(matrix, x.swapaxes(0, -2), output.swapaxes(0, -2))
+    return output
+
+
 class Network:
     """Runs ``weights`` on batches. Given ``gradient`` it trains: dropout, batch statistics, ``backward``."""
 
@@ -49,13 +61,13 @@ class Network:
         matrix = self.weights[f"{name}.w"].reshape(-1, len(x))
 
         def backward(d):
-            d = d.reshape(len(d), -1)
-            self.gradient[f"{name}.w"], self.gradient[f"{name}.b"] = d @ flat.T, d.sum(1)
-            return (matrix.T @ d).reshape(x.shape) if needed else None
+            rows = d.reshape(len(d), -1)
+            self.gradient[f"{name}.w"], self.gradient[f"{name}.b"] = (flat @ rows.T).T, _row_sums(rows)
+            return _times(matrix.T, d) if needed else None
 
-        output = matrix @ flat
-        output += self.weights[f"{name}.b"][:, None]
-        return self._record(output.reshape(-1, *x.shape[1:]), backward)
+        output = _times(matrix, x)
+        output.reshape(len(output), -1)[:] += self.weights[f"{name}.b"][:, None]
+        return self._record(output, backward)
 
     def _neighbours(self, x):
         """Each channel at the previous, own and next step, so that a convolution is an affine map."""
@@ -87,7 +99,7 @@ class Network:
         flat = x.reshape(len(x), -1)
         count = flat.shape[1]
         mean, variance, gain = (self.weights[f"{name}.{role}"] for role in ("mean", "var", "gain"))
-        centre = mean if self.gradient is None else flat @ np.full(count, 1 / count, x.dtype)
+        centre = mean if self.gradient is None else _row_sums(flat) / count
         standard = flat - centre[:, None]
         spread = variance if self.gradient is None else np.vecdot(standard, standard) / count
         if self.gradient is not None:
@@ -98,7 +110,7 @@ class Network:
 
         def backward(d):
             d = d.reshape(flat.shape)
-            d_gain, d_shift = np.vecdot(d, standard), d.sum(1)
+            d_gain, d_shift = np.vecdot(d, standard), _row_sums(d)
             self.gradient[f"{name}.gain"], self.gradient[f"{name}.shift"] = d_gain, d_shift
             d -= np.multiply(standard, (d_gain / count)[:, None], standard)
             d -= (d_shift / count)[:, None]
@@ -123,7 +135,8 @@ class Network:
             d_ahead, d_back = layer.backward([d[:, :HIDDEN_UNITS], d[::-1, HIDDEN_UNITS:]], needed)
             return (d_ahead + d_back[::-1]).swapaxes(0, 1) if needed else None
 
-        return self._record(np.concatenate([ahead, back[::-1]], axis=1), backward)
+        (output,) = self._recur((len(x), 2 * HIDDEN_UNITS, x.shape[2]), "rnn2f").inputs
+        return self._record(np.concatenate([ahead, back[::-1]], axis=1, out=output), backward)
 
     def _newest_state(self, x):
         """Only the newest step is read, and there the backward direction has taken a single step."""
