@@ -1,4 +1,4 @@
-"""Preparing text corpora for language models: filtering, deduplicating, mixing, counting and packing.
+"""Preparing text corpora for language models: filtering, deduplicating, searching, mixing, counting and packing.
 
 Nothing else in the library imports this package. Its operators read the columns that their docstrings
 name and ignore all others, whatever those are called.
