@@ -82,3 +82,13 @@ def test_a_large_file_is_read_by_many_tasks_with_the_same_rejects_and_line_numbe
 def test_mutated_files_are_judged_like_their_texts(spark, tmp_path):
     texts = mutations("\ufeffDatetime,_MW\r\n2016-02-29 23:50:50,1\r\n", "\r\n\ufeff ", 500)
     assert_read_like_whole_files(spark, tmp_path, texts, split_bytes=4000)
+
+
+def test_files_are_read_once_and_their_readings_are_not_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "2_20_1.csv").write_text(FILES["2_20_1.csv"])
+    with open_folder(spark, str(tmp_path)) as files:
+        readings, rejects = files.readings(), load_csv.rejects(files.lines())
+        assert (readings.count(), rejects.count()) == (3, 1)
+        assert readings.inputFiles() == rejects.inputFiles() == []
+        readings.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
