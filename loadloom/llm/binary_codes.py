@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
+
+from loadloom.llm.batches import pack, unpack
 
 _ROTATION_BITS = 64
 _ROTATION_STEPS = 20
@@ -26,13 +29,14 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 class BinaryCoder:
     """Signs of centred, rotated unit vectors. Every ``key_bits`` of them are the key of one hash table.
 
-    Neighbours' codes are expected to differ in at most ``radius`` bits.
+    Neighbours' codes are expected to differ in at most ``radius`` bits, and their sketches in ``sketch_radius``.
     """
 
     centre: np.ndarray
     rotations: np.ndarray
     key_bits: int
     radius: int = 0
+    sketch_radius: int = 0
 
     @property
     def tables(self) -> int:
@@ -43,6 +47,27 @@ class BinaryCoder:
         signs = (units - self.centre) @ self.rotations > 0
         return signs.reshape(len(units), self.tables, self.key_bits) @ (1 << np.arange(self.key_bits))
 
+    def buckets(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key's bucket: its table's, followed by the key."""
+        return np.arange(self.tables) << self.key_bits | keys.astype(np.int64)
+
+    def sketches(self, keys: np.ndarray) -> np.ndarray:
+        """The 64 bits of the code that follow each key. They tell neighbours from what shares the key by chance."""
+        keys, shifts = keys.astype(np.uint64), enumerate(range(0, 64, self.key_bits), 1)
+        return sum(np.roll(keys, -later, axis=1) << shift for later, shift in shifts)
+
+    @property
+    def _key_type(self) -> np.dtype:
+        return np.min_scalar_type((1 << self.key_bits) - 1)
+
+    def pack(self, keys: np.ndarray) -> pa.BinaryArray:
+        """Each code as one binary value."""
+        return pack(keys.astype(self._key_type).ravel(), np.arange(len(keys) + 1) * self.tables)
+
+    def unpack(self, codes: pa.Array) -> np.ndarray:
+        """The keys of packed codes."""
+        return unpack(codes, self._key_type)[0].reshape(-1, self.tables)
+
 
 def learn_rotation(centred: np.ndarray, bits: int, random: np.random.Generator) -> np.ndarray:
     """Orthonormal directions that bring the rows close to the corners of a cube, from a random start.
@@ -73,7 +98,7 @@ def _trial_pairs(units: np.ndarray, cosine: float, random: np.random.Generator)
 def fit_coder(units: np.ndarray, key_bits: int, cosine: float, recall: float, seed: int) -> BinaryCoder:
     """Learn rotations until the share ``recall`` of pairs at ``cosine`` have an equal key in some table.
 
-    The pairs are made around every fourth row, which the rotations do not see.
+    The pairs are made around every fourth row, which the rotations do not see. The radii lose none of them.
     """
     random = np.random.default_rng(seed)
     held_out = np.arange(len(units)) % 4 == 0
@@ -89,4 +114,6 @@ def fit_coder(units: np.ndarray, key_bits: int, cosine: float, recall: float, se
         one, other = map(BinaryCoder(centre, rotations[-1], key_bits).keys, pairs)
         found |= (one == other).any(axis=1)
         distance += np.bitwise_count(one ^ other).sum(axis=1)
-    return BinaryCoder(centre, np.hstack(rotations), key_bits, math.ceil(distance.max() + 2 * distance.std()))
+    coder = BinaryCoder(centre, np.hstack(rotations), key_bits, math.ceil(distance.max() + 2 * distance.std()))
+    one, other = map(coder.keys, pairs)
+    return replace(coder, sketch_radius=int(np.bitwise_count(coder.sketches(one ^ other))[one == other].max()))

@@ -12,15 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.batches import bounds_of, owners_of, pack, unpack
+from loadloom.llm.batches import bounds_of, owners_of
 from loadloom.llm.binary_codes import BinaryCoder, fit_coder, unit_rows
 from loadloom.llm.components import connected_components, local_roots, with_components
-from loadloom.llm.rows import hashed_sample, join_groups
+from loadloom.llm.hamming_tables import screen_tables
+from loadloom.llm.rows import broadcast_if_small, hashed_sample, join_groups
 from loadloom.llm.tables import numbered, stored
 from loadloom.llm.tiles import Tile, deal_tiles, map_tiles
 
-# A bucket's number is its table's, followed by this many bits for the key.
-_KEY_ROOM = 40
+_MOST_KEY_BITS = 40
 
 # How far a crowd reaches from its leader, in angles of the threshold. Most pairs in it would share some bucket anyway.
 _CROWD_REACH = 1.5
@@ -59,25 +59,28 @@ def _learn_codes(vectors: DataFrame, settings: NearVectors) -> BinaryCoder:
     """Keys grow with the logarithm of the count, so that unrelated vectors seldom share a bucket at any size."""
     sample = hashed_sample(vectors.select("digest", "vector"), "digest", settings.sample_rows).toArrow()
     sample = sample.sort_by("digest")["vector"].combine_chunks()
-    key_bits = min(max(vectors.count().bit_length() + 2, 8), _KEY_ROOM)
+    key_bits = min(max(vectors.count().bit_length() + 2, 8), _MOST_KEY_BITS)
     usual_length = int(np.median(sample.value_lengths())) if len(sample) else 0
     units = _matrix(sample, max(usual_length, key_bits))
     return fit_coder(units[units.any(axis=1)], key_bits, settings.threshold, settings.recall, settings.seed)
 
 
-def _key_type(coder: BinaryCoder) -> np.dtype:
-    return np.min_scalar_type((1 << coder.key_bits) - 1)
-
-
 def _encode(batches: Iterator[pa.RecordBatch], coder: BinaryCoder) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), 1024):
             rows = batch.slice(start, 1024)
             keys = coder.keys(_matrix(rows["vector"], len(coder.centre)))
-            bounds = np.arange(len(rows) + 1) * coder.tables
-            buckets = pa.ListArray.from_arrays(bounds, (np.arange(coder.tables) << _KEY_ROOM | keys).ravel())
-            code = pack(keys.astype(_key_type(coder)).ravel(), bounds)
-            yield pa.record_batch({"node": rows["node"], "code": code, "buckets": buckets})
+            yield pa.record_batch({"node": rows["node"], "code": coder.pack(keys)})
+
+
+def _screened(vectors: DataFrame, coder: BinaryCoder) -> DataFrame:
+    """The vectors that may have a neighbour, each with its ``code`` and the ``buckets`` in which it may."""
+    encoded = vectors.select("node", "vector").mapInArrow(partial(_encode, coder=coder), "node BIGINT, code BINARY")
+    codes = stored(encoded)
+    passed = stored(screen_tables(codes, coder).groupBy("node").agg(F.collect_list("bucket").alias("buckets")))
+    nodes = broadcast_if_small(passed.select("node"), passed.count())
+    vectors, codes = (side.join(nodes, "node", "left_semi") for side in (vectors.drop("digest", "first_id"), codes))
+    return stored(passed.join(vectors, "node").join(codes, "node"))
 
 
 def _cosines(rows: pa.RecordBatch, probes: np.ndarray, members: np.ndarray) -> np.ndarray:
@@ -134,8 +137,8 @@ def _candidates(rows: pa.RecordBatch, tiles: Iterator[Tile], coder: BinaryCoder)
 
     A pair belongs to its crowd's own bucket, which has a negative number, or else to the first table that it shares.
     """
-    codes = unpack(rows["code"], _key_type(coder))[0].reshape(len(rows), -1)
-    table, crowd = rows["bucket"].to_numpy() >> _KEY_ROOM, rows["crowd"].to_numpy()
+    codes = coder.unpack(rows["code"])
+    table, crowd = rows["bucket"].to_numpy() >> coder.key_bits, rows["crowd"].to_numpy()
     for probes, members in tiles:
         mask = crowd[probes, None] != crowd[members]
         for start in range(0, len(probes), 32) if table[probes[0]] >= 0 else ():
@@ -174,9 +177,8 @@ def _rerank(rows: pa.RecordBatch, tiles: Iterator[Tile], coder: BinaryCoder, thr
 def _find_links(vectors: DataFrame, settings: NearVectors) -> DataFrame:
     """Rows whose ``a`` and ``b`` span the components, and whose ``links`` add up to those of ``a`` with other nodes."""
     coder = _learn_codes(vectors, settings)
-    columns = "node BIGINT, code BINARY, buckets ARRAY<BIGINT>"
-    codes = stored(vectors.select("node", "vector").mapInArrow(partial(_encode, coder=coder), columns))
-    bucket = F.explode("buckets").alias("bucket")
+    vectors = _screened(vectors, coder)
+    codes, bucket = vectors.select("node", "code", "buckets"), F.explode("buckets").alias("bucket")
 
     crowds = _find_crowds(codes.select("node", bucket), vectors, settings)
     weighed = crowds.where("in_core").join(vectors.selectExpr("node", "group_size AS copies"), "node")
@@ -201,10 +203,10 @@ def _find_links(vectors: DataFrame, settings: NearVectors) -> DataFrame:
 def find_near_vectors(embeddings: DataFrame, settings: NearVectors = NearVectors()) -> DataFrame:
     """Link the rows of ``embeddings`` (``vec_id``, ``embedding``) whose cosine reaches the threshold.
 
-    Identical vectors are searched once. Every distinct vector enters every table, and the pairs of a bucket whose
-    codes are close are reranked in double precision, so no link lies below the threshold. A crowd of nearly
-    equal vectors is counted without comparing its pairs. What else a large bucket holds is cut into tiles, from
-    which only counts and a spanning forest come out.
+    Identical vectors are searched once. Every distinct vector enters every table, and one packed shuffle screens out
+    the entries that have no close code in their bucket. The pairs whose codes are close are reranked in double
+    precision, so no link lies below the threshold. A crowd of nearly equal vectors is counted without comparing its
+    pairs. What else a large bucket holds is cut into tiles, from which only counts and a spanning forest come out.
 
     Returns per input row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id
     that links reach) and ``kept`` (it has that id). Vectors that are null, empty or zero, or hold a null or
