@@ -2,13 +2,13 @@
 
 A step is one product of the weights with [state, input, 1, 1], then arithmetic on four gate slots. Arrays this small
 are bound by the cost of a call and by the cache. So directions run side by side as one wider batch, every buffer and
-view is made once, and the weights' gradient is one product over many steps.
+view is made once, and the derivatives by the weights and the inputs are products over many steps.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from numpy import add, copyto, matmul, multiply, subtract, tanh
@@ -19,7 +19,10 @@ from loadloom.neural.weights import Weights
 CACHE_LINE = 64
 
 # Steps whose gate derivatives are gathered for one product. More would push them out of the cache.
-STEPS_PER_PRODUCT = 7
+STEPS_PER_PRODUCT = 4
+
+# That product is made in strips of this many gates, which are small enough for BLAS not to copy their factors.
+STRIP_GATES = 24
 
 # The columns of a step's matrix that each stored tensor fills.
 _COLUMNS = {"wh": slice(UNITS), "wx": slice(UNITS, -2), "bx": -2, "bh": -1}
@@ -38,9 +41,10 @@ def _whole_rows(values: np.ndarray) -> np.ndarray:
 class Recurrence:
     """The directions ``names`` over inputs of one shape (step, channel, sample). Subclasses supply the cell."""
 
-    # For each gate slot, the stored block and the tensors that it reads; and how many leading slots are logistic.
-    slots: list[tuple[int, Sequence[str]]]
-    n_logistic: int
+    # The stored block of each gate slot, the logistic slots, and the slots that read the state (h) and the input (x).
+    blocks: tuple[int, ...]
+    logistic: slice
+    reading: dict[str, range]
 
     def __init__(self, names: Sequence[str], shape: tuple[int, int, int], weights: Weights, gradient: Weights | None):
         (steps, channels, self.batch), dtype = shape, weights.flat.dtype
@@ -48,8 +52,10 @@ class Recurrence:
         self.half, self.joined = np.array(0.5, dtype), _zeros(dtype, steps + 1, width, wide)
         self.joined[:, -2:] = 1
         self.inputs = self._apart(self.joined[:-1, UNITS:-2]).swapaxes(0, 1)
-        self.fused, self.halved, self.d_fused, self.product = _zeros(dtype, 4, len(names), 4 * UNITS, width)
-        self.work, self._loaded = _zeros(dtype, 10, UNITS, wide), self._places(self.fused, weights)
+        self.fused, self.halved = _zeros(dtype, 2, len(names), 4 * UNITS, width)
+        self.work = _zeros(dtype, 11, UNITS, wide)
+        self._parts = {role: self.fused[:, self._rows(role[1]), columns] for role, columns in _COLUMNS.items()}
+        self._loaded = self._places(self._parts, weights)
         # Training keeps every step's cell. Scoring takes turns with two, after one that stays at the zero state.
         cells = _zeros(dtype, steps + 1 if gradient else 3, 6, UNITS, wide)
         cells = cells if gradient else [cells[t and 1 + t % 2] for t in range(steps + 1)]
@@ -57,17 +63,30 @@ class Recurrence:
         self._views = [self._step_views(cells[t], cells[t + 1], states[t], states[t + 1]) for t in range(steps)]
         self._products = [(self._apart(self.joined[t]), self._gates(cells[t])) for t in range(steps)]
         if gradient:
-            self.d_joined, self._learned = _zeros(dtype, steps, width - 2, wide), self._places(self.d_fused, gradient)
-            gathered = (_zeros(dtype, len(names), rows, STEPS_PER_PRODUCT, self.batch) for rows in (4 * UNITS, width))
-            self._d_gathered, self._gathered = gathered
-
-    def _places(self, fused: np.ndarray, stored: Weights) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Each part of the step matrices, with the part of a stored tensor that it stands for."""
+            self._prepare_backward(steps, gradient)
+
+    def _prepare_backward(self, steps: int, gradient: Weights) -> None:
+        dtype, directions, channels = gradient.flat.dtype, len(self.names), max(self.inputs.shape[2], UNITS)
+        self.d_inputs, self._d_bias = _zeros(dtype, *self.inputs.shape), _zeros(dtype, directions, 4 * UNITS)
+        self._sums = {f"w{side}": _zeros(dtype, *self._parts[f"w{side}"].shape) for side in self.reading}
+        self._sums |= {f"b{side}": self._d_bias[:, self._rows(side)] for side in self.reading}
+        self._learned = self._places(self._sums, gradient)
+        # One spare step keeps rows from lying a power of two apart, where they would compete for the same cache sets.
+        self._gathered = _zeros(dtype, directions, 4 * UNITS, min(steps, STEPS_PER_PRODUCT + 1), self.batch)
+        self._scratch = [_zeros(dtype, rows * channels) for rows in (STEPS_PER_PRODUCT * self.batch, 4 * UNITS)]
+        stretches = (range(steps)[first : first + STEPS_PER_PRODUCT] for first in range(0, steps, STEPS_PER_PRODUCT))
+        self._stretches = [(run, self._learner(slice(run.start, run.stop), run.stop == steps)) for run in stretches]
+
+    def _rows(self, side: str) -> slice:
+        return slice(self.reading[side].start * UNITS, self.reading[side].stop * UNITS)
+
+    def _places(self, parts: dict[str, np.ndarray], stored: Weights) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each slot of each direction's ``parts``, with the block of a stored tensor that it stands for."""
         return [
-            (rows[:, _COLUMNS[role]], stored[f"{name}.{role}"][block * UNITS : (block + 1) * UNITS])
-            for name, matrix in zip(self.names, fused)
-            for (block, roles), rows in zip(self.slots, matrix.reshape(4, UNITS, -1))
-            for role in roles
+            (rows, stored[f"{name}.{role}"][self.blocks[slot] * UNITS :][:UNITS])
+            for role, directions in parts.items()
+            for name, part in zip(self.names, directions)
+            for slot, rows in zip(self.reading[role[1]], np.split(part, len(part) // UNITS))
         ]
 
     def _apart(self, wide: np.ndarray) -> np.ndarray:
@@ -80,10 +99,10 @@ class Recurrence:
     def forward(self, inputs: Sequence[np.ndarray]) -> np.ndarray:
         """For each direction, the state after each step of its inputs, which may lie in ``self.inputs`` already."""
         for part, stored in self._loaded:
-            copyto(part, stored)
+            part[...] = stored
         # logistic(2x) = (1 + tanh x) / 2, which cannot overflow.
         copyto(self.halved, self.fused)
-        self.halved[:, : self.n_logistic * UNITS] *= self.half
+        self.halved.reshape(len(self.names), 4, -1)[:, self.logistic] *= self.half
         for place, x in zip(self.inputs, inputs):
             copyto(place, x)
         step = self._stepper()
@@ -95,38 +114,52 @@ class Recurrence:
     def backward(self, d_newest: Sequence[np.ndarray], to_inputs: bool = True) -> np.ndarray:
         """Fill in the gradient, given each direction's derivative by its last states; return those by the inputs."""
         step_back, d_gates, d_outputs = self._back_stepper(), self._gates(self.work), list(np.concatenate(d_newest, 2))
-        d_joined = self.d_joined if to_inputs else self.d_joined[:1, :UNITS]
-        transposed, targets = self.fused[:, :, : d_joined.shape[1]].mT, self._apart(d_joined)
-        d_rows, gathering = _whole_rows(d_gates), _whole_rows(self._d_gathered).transpose(2, 0, 1)
-        self.work[:], d_state, product = 0, d_outputs.pop(), self.d_fused
-        for t in reversed(range(len(self._views))):
-            step_back(d_state, *self._views[t])
-            matmul(transposed, d_gates, targets[t * to_inputs])
-            d_state = d_joined[t * to_inputs, :UNITS]
-            if d_outputs:
-                add(d_state, d_outputs.pop(), d_state)
-            gathering[t % STEPS_PER_PRODUCT] = d_rows
-            if t % STEPS_PER_PRODUCT == 0:
-                self._multiply_gathered(t, product)
-                if product is self.product:
-                    self.d_fused += product
-                product = self.product
+        d_rows, gathering = _whole_rows(d_gates), _whole_rows(self._gathered).transpose(2, 0, 1)
+        self.work[:-1], self.work[-1], d_state = 0, d_outputs.pop(), self.work[-1]
+        to_state = self._parts["wh"].mT, d_gates[:, self._rows("h")], self._apart(d_state)
+        for stretch, learn in reversed(self._stretches):
+            for t in reversed(stretch):
+                step_back(d_state, *self._views[t])
+                gathering[t - stretch.start] = d_rows
+                matmul(*to_state)
+                if d_outputs:
+                    add(d_state, d_outputs.pop(), d_state)
+            learn(to_inputs)
         for part, stored in self._learned:
-            copyto(stored, part)
-        return self._apart(self.d_joined[:, UNITS:]).swapaxes(0, 1)
-
-    def _multiply_gathered(self, first: int, product: np.ndarray) -> None:
-        joined = _whole_rows(self._apart(self.joined[:-1][first : first + STEPS_PER_PRODUCT]))
-        _whole_rows(self._gathered)[:, :, : len(joined)] = joined.transpose(1, 2, 0)
-        flat = (part.reshape(*part.shape[:2], -1) for part in (self._d_gathered, self._gathered))
-        d_gates, inputs = (part[:, :, : len(joined) * self.batch] for part in flat)
-        matmul(d_gates, inputs.mT, product)
+            stored[...] = part
+        return self.d_inputs
+
+    def _learner(self, steps: slice, is_newest: bool) -> Callable[[bool], None]:
+        """What turns the gathered gate derivatives of some steps into those by the weights and by their inputs."""
+        joined = self._apart(self.joined[steps]).transpose(1, 0, 3, 2)
+        gathered = self._gathered[:, :, : joined.shape[1]]
+        d_gates, ones = gathered.reshape(*gathered.shape[:2], -1), np.ones(gathered[0, 0].size, gathered.dtype)
+        to_input = self._parts["wx"].mT[:, None], gathered[:, self._rows("x")].swapaxes(1, 2), self.d_inputs[:, steps]
+        products = []
+        for role in ("wh", "wx"):
+            for read, d, total in zip(joined[..., _COLUMNS[role]], d_gates[:, self._rows(role[1])], self._sums[role]):
+                strips, total = (whole.reshape(-1, STRIP_GATES, whole.shape[1]) for whole in (d, total))
+                copy, term = (room[: like.size].reshape(like.shape) for room, like in zip(self._scratch, (read, total)))
+                products.append((read, copy, (strips, copy.reshape(len(ones), -1)), term, total))
+
+        def learn(to_inputs: bool) -> None:
+            if to_inputs:
+                matmul(*to_input)
+            add(d_gates @ ones, 0 if is_newest else self._d_bias, self._d_bias)
+            for read, copy, factors, term, total in products:
+                copy[...] = read
+                if is_newest:
+                    matmul(*factors, total)
+                else:
+                    add(total, matmul(*factors, term), total)
+
+        return learn
 
 
 class Lstm(Recurrence):
     """A cell holds the input, forget and output gates, then what each multiplies: candidate, memory, new memory."""
 
-    slots, n_logistic = [(block, _COLUMNS) for block in (0, 1, 3, 2)], 3
+    blocks, logistic, reading = (0, 1, 3, 2), slice(3), {"h": range(4), "x": range(4)}
 
     @staticmethod
     def _step_views(cell, next_cell, _, state):
@@ -144,8 +177,8 @@ class Lstm(Recurrence):
         return step
 
     def _back_stepper(self):
-        d_logistic, d_written, terms, write_terms = self.work[:3], self.work[4:6], self.work[7:], self.work[7:9]
-        d_candidate, d_admitted, d_memory, d_squashed, admit_term, _, emit_term = self.work[3:]
+        d_logistic, d_written, terms, write_terms = self.work[:3], self.work[4:6], self.work[7:10], self.work[7:9]
+        d_candidate, d_admitted, d_memory, d_squashed, admit_term, _, emit_term = self.work[3:10]
 
         def step_back(d_state, gates, logistic, writing, written, admit, keep, emit, candidate, squashed, *_):
             # A gate's term is the derivative by the gate times the gate, which lacks only the factor 1 - gate.
@@ -163,16 +196,16 @@ class Lstm(Recurrence):
 class Gru(Recurrence):
     """The candidate's block fills two slots, because the reset gate applies to its state part only."""
 
-    slots, n_logistic = [(0, _COLUMNS), (1, _COLUMNS), (2, ("wx", "bx")), (2, ("wh", "bh"))], 2
+    blocks, logistic, reading = (2, 0, 1, 2), slice(1, 3), {"h": range(3), "x": range(1, 4)}
 
     @staticmethod
     def _step_views(cell, _, previous, state):
-        return cell[:2], *cell[:5], previous, state
+        return cell[1:3], *cell[:5], previous, state
 
     def _stepper(self):
         half = self.half
 
-        def step(logistic, reset, update, candidate, recalled, retained, previous, state):
+        def step(logistic, recalled, reset, update, candidate, retained, previous, state):
             add(multiply(tanh(logistic, logistic), half, logistic), half, logistic)
             tanh(add(candidate, multiply(recalled, reset, recalled), candidate), candidate)
             add(candidate, multiply(update, subtract(previous, candidate, retained), retained), state)
@@ -180,9 +213,9 @@ class Gru(Recurrence):
         return step
 
     def _back_stepper(self):
-        d_reset, d_update, d_candidate, d_recalled, d_carried = self.work[:5]
+        d_recalled, d_reset, d_update, d_candidate, d_carried = self.work[:5]
 
-        def step_back(d_state, logistic, reset, update, candidate, recalled, retained, *_):
+        def step_back(d_state, logistic, recalled, reset, update, candidate, retained, *_):
             add(d_state, d_carried, d_state)
             d_renewed = subtract(d_state, multiply(d_state, update, d_carried), d_state)
             multiply(d_renewed, retained, d_update)

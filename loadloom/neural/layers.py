@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 from loadloom.neural.cells import Gru, Lstm
-from loadloom.neural.weights import CONV_WIDTH, HIDDEN_UNITS, Weights
+from loadloom.neural.weights import HIDDEN_UNITS, Weights
 
 NORM_EPSILON = 1e-5
 NORM_MOMENTUM = 0.1
@@ -21,10 +21,14 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return values @ np.ones(values.shape[1], values.dtype)
 
 
-def _times(matrix: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Apply a matrix to the first axis. Step by step, the products are small enough to need no copies."""
-    output = np.empty((len(matrix), *x.shape[1:]), x.dtype)
-    np.matmul(matrix, x.swapaxes(0, -2), output.swapaxes(0, -2))
+def _convolved(taps: np.ndarray, flat: np.ndarray, batch: int) -> np.ndarray:
+    """The three ``taps`` applied to the previous, own and next step, which lie ``batch`` columns apart."""
+    # Half a tap at a time, the products are small enough for BLAS not to copy their factors.
+    halves = np.ascontiguousarray(taps).reshape(2 * len(taps), -1, len(flat))
+    before, output, after = (halves @ flat).reshape(*taps.shape[:2], -1)
+    before[:, -batch:] = after[:, :batch] = 0
+    output.ravel()[batch:] += before.ravel()[:-batch]
+    output.ravel()[:-batch] += after.ravel()[batch:]
     return output
 
 
@@ -40,7 +44,7 @@ class Network:
         x = np.ascontiguousarray(sequences.transpose(2, 1, 0), self.weights.flat.dtype)
         if self.weights.architecture == "cnn_lstm":
             for block in (1, 2):
-                x = self._normalise(f"norm{block}", self._relu(self._affine(f"conv{block}", self._neighbours(x))))
+                x = self._normalise(f"norm{block}", self._relu(self._convolve(f"conv{block}", x)))
             x = self._drop(x)
         x = self._newest_state(self._drop(self._both_directions(x)))
         return self._affine("dense2", self._drop(self._relu(self._affine("dense1", x))))[0]
@@ -57,36 +61,30 @@ class Network:
         return output
 
     def _affine(self, name, x):
-        flat, needed = x.reshape(len(x), -1), bool(self._undo)
-        matrix = self.weights[f"{name}.w"].reshape(-1, len(x))
+        matrix = self.weights[f"{name}.w"]
 
         def backward(d):
-            rows = d.reshape(len(d), -1)
-            self.gradient[f"{name}.w"], self.gradient[f"{name}.b"] = (flat @ rows.T).T, _row_sums(rows)
-            return _times(matrix.T, d) if needed else None
+            self.gradient[f"{name}.w"], self.gradient[f"{name}.b"] = d @ x.T, _row_sums(d)
+            return matrix.T @ d
 
-        output = _times(matrix, x)
-        output.reshape(len(output), -1)[:] += self.weights[f"{name}.b"][:, None]
-        return self._record(output, backward)
+        return self._record(matrix @ x + self.weights[f"{name}.b"][:, None], backward)
 
-    def _neighbours(self, x):
-        """Each channel at the previous, own and next step, so that a convolution is an affine map."""
-        channels, steps, batch = x.shape
-        stacked = np.empty((channels, CONV_WIDTH, steps, batch), x.dtype)
-        stacked[:, 0, 0] = stacked[:, 2, -1] = 0
-        stacked[:, 0, 1:], stacked[:, 1], stacked[:, 2, :-1] = x[:, :-1], x, x[:, 1:]
+    def _convolve(self, name, x):
+        flat, batch, needed = x.reshape(len(x), -1), x.shape[2], bool(self._undo)
+        taps = self.weights[f"{name}.w"].transpose(2, 0, 1)
 
         def backward(d):
-            d = d.reshape(stacked.shape)
-            d[:, 1, :-1] += d[:, 0, 1:]
-            d[:, 1, 1:] += d[:, 2, :-1]
-            return d[:, 1]
+            d = d.reshape(len(d), -1)
+            d_taps = d[:, batch:] @ flat[:, :-batch].T, d @ flat.T, d[:, :-batch] @ flat[:, batch:].T
+            self.gradient[f"{name}.w"], self.gradient[f"{name}.b"] = np.stack(d_taps, 2), _row_sums(d)
+            return _convolved(taps[::-1].mT, d, batch).reshape(x.shape) if needed else None
 
-        output = stacked.reshape(-1, steps, batch)
-        return self._record(output, backward) if self._undo else output
+        output = _convolved(taps, flat, batch)
+        output += self.weights[f"{name}.b"][:, None]
+        return self._record(output.reshape(-1, *x.shape[1:]), backward)
 
     def _relu(self, x):
-        return self._record(np.maximum(x, 0), lambda d: d * (x > 0))
+        return self._record(np.maximum(x, 0, out=x), lambda d: np.multiply(d, x > 0, d))
 
     def _drop(self, x):
         if not self.dropout:

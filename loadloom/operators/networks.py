@@ -43,7 +43,7 @@ TRAINING_TASKS_PER_CORE = 64
 ROWS_PER_TRAINING_TASK = 20_000
 
 # The measured time of an epoch, relative to the LSTM's.
-EPOCH_COSTS = {"bilstm": 1.0, "bigru": 0.95, "cnn_lstm": 1.3}
+EPOCH_COSTS = {"bilstm": 1.0, "bigru": 0.85, "cnn_lstm": 1.25}
 
 # The flat weights of each architecture, sent to every executor once.
 SharedNetworks = Broadcast[dict[str, np.ndarray]]

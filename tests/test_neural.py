@@ -36,7 +36,7 @@ def test_a_missing_input_spoils_only_its_own_sample(architecture):
 
 
 @pytest.mark.parametrize("architecture", ARCHITECTURES)
-@pytest.mark.parametrize(("batch", "steps"), [(1, 6), (3, 6), (2, 17), (2, 28)])
+@pytest.mark.parametrize(("batch", "steps"), [(3, 1), (2, 4), (1, 6), (3, 6), (2, 17), (2, 28)])
 def test_gradients_match_finite_differences(architecture, batch, steps):
     rng, weights = np.random.default_rng(2), random_network(architecture, 5)
     sequences, targets = rng.normal(size=(batch, steps, 5)), rng.normal(size=batch)
