@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from loadloom.session import checkpointed
 from loadloom.sources.folders import Folder
-from loadloom.sources.workspace import ATTEMPT_PATTERN, RECEIPT
+from loadloom.sources.workspace import ATTEMPT_PATTERN, RECEIPT, RETIREMENT
 
 GRACE = timedelta(days=7)
 
@@ -37,7 +37,7 @@ _STREAM_CHECKPOINT = {"offsets", "commits"}
 _INVENTORY = "stage STRING, folder STRING, n_files BIGINT, n_bytes BIGINT, modified_ms BIGINT, note STRING"
 
 
-def _measure_attempt(root: Folder, folder: str) -> list[dict]:
+def _measure(root: Folder, folder: str) -> list[dict]:
     """No row if files vanish under the count, since then a job is still writing there."""
     try:
         return [{"folder": folder, "modified_ms": root.last_change(folder)} | root.usage(folder)]
@@ -49,7 +49,10 @@ def _measure_attempt(root: Folder, folder: str) -> list[dict]:
 
 def _visit(root: Folder, stage: str) -> tuple[list[dict], list[str]]:
     """The inventory rows of one folder, and the folders below it that may hold stages."""
-    names, rows, below, committed = [entry.name for entry in root.entries(stage) if entry.is_folder], [], [], None
+    entries = list(root.entries(stage))
+    if any(entry.name == RETIREMENT for entry in entries):
+        return [row | {"stage": stage} for row in _measure(root, stage)], []
+    names, rows, below, committed = [entry.name for entry in entries if entry.is_folder], [], [], None
     if _STREAM_CHECKPOINT <= set(names):
         return [], []
     # The receipt is looked for after the listing, so that an attempt that is committed meanwhile counts as such.
@@ -62,7 +65,7 @@ def _visit(root: Folder, stage: str) -> tuple[list[dict], list[str]]:
         if not re.fullmatch(ATTEMPT_PATTERN, name):
             below.append(folder)
         elif name != committed:
-            rows += _measure_attempt(root, folder)
+            rows += _measure(root, folder)
         elif re.match(_VERSIONED, stage):
             months = (f"{folder}/{month.name}" for month in root.entries(folder) if month.is_folder)
             rows += ({"folder": month} | root.usage(month) for month in months)
@@ -79,7 +82,7 @@ def _walk(root: Folder) -> Iterator[dict]:
 
 
 def inventory(spark: SparkSession, root: Folder) -> DataFrame:
-    """A row for each receipt (no ``folder``), each attempt that none names, and each month of a versioned stage.
+    """A row per receipt (no ``folder``), attempt that none names, retired folder and month of a versioned stage.
 
     Spark's own listing would hide receipts and half-written files. This one asks for sizes by folder, so its
     length follows the number of commits and not the amount of data.
@@ -115,6 +118,7 @@ def find_unused(spark: SparkSession, path: str, grace: timedelta = GRACE) -> Dat
 
     - ``replaced_attempt``: the stage's receipt names another attempt.
     - ``unfinished_attempt``: the stage has no receipt, and nothing was written to the attempt for ``grace``.
+    - ``retired_stage``: its job has carried the result into another table, and said so with ``Workspace.retire``.
     - ``superseded_batch`` and ``superseded_snapshot``: a later snapshot holds the rows of that month.
 
     Jobs may be running meanwhile, as long as none reads or writes one table for longer than ``grace``.
@@ -129,6 +133,7 @@ def find_unused(spark: SparkSession, path: str, grace: timedelta = GRACE) -> Dat
 
     finished = receipts.selectExpr("stage", "'replaced_attempt' AS reason")
     attempts = folders.where(settled).join(finished, "stage", "left").fillna({"reason": "unfinished_attempt"})
+    attempts = attempts.withColumn("reason", F.expr("if(folder = stage, 'retired_stage', reason)"))
     unused = attempts.unionByName(_superseded(folders.where("modified_ms IS NULL"), receipts.where(settled)), True)
     return unused.select(
         F.expr("substr(table, 2) AS table_name"),

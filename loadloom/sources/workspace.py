@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 Rows = DataFrame | Callable[[], DataFrame]
 
 RECEIPT = "_finished.json"
+RETIREMENT = "_retired.json"
 ATTEMPT_PATTERN = "attempt-[0-9a-f]{8}"
 
 
@@ -80,6 +81,11 @@ class Workspace:
         receipt = {"folders": folders, "format": "parquet", "schema": schema.jsonValue(), "note": None}
         self.folder.write_record(f"{name}/{RECEIPT}", receipt)
 
+    def retire(self, name: str) -> None:
+        """Declare that no job will open the stages under ``name`` again, so that they are reported as unused."""
+        if not self.folder.exists(record := f"{name}/{RETIREMENT}"):
+            self.folder.write_record(record, {})
+
     def read_folders(self, folders: Names, schema: StructType) -> DataFrame:
         """The rows of some Parquet folders under the workspace."""
         return read_table(self.spark, [f"{self.folder.path}/{folder}" for folder in folders], schema)
