@@ -67,8 +67,8 @@ def cut_passages(
     lets the words around it meet, which may then match in their turn.
 
     All other text, null and empty too, and all other columns, whatever their names, stay as they are. Repeated rows
-    are all returned, and rows that share an id are each cut by their own text. Texts without a match never leave the
-    JVM to be cut, and are not shuffled while few have one. An empty table gives no rows.
+    are all returned, and rows that share an id are each cut by their own text. Texts without a match are not
+    shuffled while few have one. An empty table gives no rows.
     """
     key, spans, group = private_name(), private_name(), private_name()
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))

@@ -17,7 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.llm.tables import stored
@@ -51,6 +51,26 @@ class Whitening:
     components: np.ndarray
     variances: np.ndarray
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as rows to store, so that later vectors are whitened alike. ``component`` 0 is the mean."""
+        count = len(self.variances) + 1
+        columns = {
+            "component": np.arange(count, dtype=np.int32),
+            "n_rows": np.full(count, self.n_rows),
+            "variance": pa.array([None, *self.variances], pa.float64()),
+            "vector": pa.array([self.mean, *self.components], pa.list_(pa.float64())),
+        }
+        return spark.createDataFrame(pa.table(columns))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Whitening:
+        """The model whose ``to_table`` rows are given, in any order. Missing and repeated numbers are refused."""
+        rows = table.select("component", "n_rows", "variance", "vector").toArrow().sort_by("component")
+        if rows["component"].to_pylist() != list(range(max(len(rows), 1))):
+            raise ValueError("a whitening table has one row for each component from 0 on")
+        vectors = np.stack(rows["vector"].to_numpy())
+        return cls(rows["n_rows"][0].as_py(), vectors[0], vectors[1:], rows["variance"][1:].to_numpy())
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loadloom.llm import queries
-from loadloom.llm.whitening import FitRows, fit_whitening, identity_error, whiten_on_grid
+from loadloom.llm.whitening import FitRows, Whitening, fit_whitening, identity_error, whiten_on_grid
 from tests.llm.corpus import table
 
 VECTORS = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
@@ -86,6 +86,17 @@ def test_rows_that_cannot_be_whitened_get_null(spark):
     np.testing.assert_allclose(np.cov(np.array(found[:3] + found[9:]).T, bias=True), np.eye(5), atol=1e-12)
 
 
+@pytest.mark.parametrize("values", [[], [[0.1, 0.7]] * 3, with_spectrum(np.array([3.0, 2, 1]), 20)[0]])
+def test_a_stored_model_comes_back_exactly(spark, tmp_path, values):
+    model = fit_whitening(rows_of(spark, values))
+    model.to_table(spark).repartition(2).write.parquet(path := str(tmp_path / "model"))
+    stored = spark.read.parquet(path)
+    np.testing.assert_equal(vars(Whitening.from_table(stored)), vars(model))
+    for damaged in (stored.where("component > 0"), stored.union(stored)):
+        with pytest.raises(ValueError, match="one row for each"):
+            Whitening.from_table(damaged)
+
+
 def test_copies_weigh_once_but_every_row_is_returned(spark):
     values = (with_spectrum(np.arange(5.0, 0, -1), 40)[0] / 10).tolist()
     usable = [*enumerate(values), *[(7, values[7])] * 30, (None, values[0]), (8, values[9])]
