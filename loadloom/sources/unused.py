@@ -118,7 +118,7 @@ def find_unused(spark: SparkSession, path: str, grace: timedelta = GRACE) -> Dat
 
     - ``replaced_attempt``: the stage's receipt names another attempt.
     - ``unfinished_attempt``: the stage has no receipt, and nothing was written to the attempt for ``grace``.
-    - ``retired_stage``: its job has carried the result into another table, and said so with ``Workspace.retire``.
+    - ``retired_stage``: its job has copied or outdated the result, and said so with ``Workspace.retire``.
     - ``superseded_batch`` and ``superseded_snapshot``: a later snapshot holds the rows of that month.
 
     Jobs may be running meanwhile, as long as none reads or writes one table for longer than ``grace``.
