@@ -1,5 +1,6 @@
 """Sketches stay within their stated error, and the handling of large groups changes no result."""
 
+import re
 from datetime import datetime
 
 import numpy as np
@@ -67,6 +68,12 @@ def test_density_when_far_outliers_make_the_grid_miss_the_bulk(spark):
         assert_density(curve, groups[key])
 
 
+def test_kernels_are_spread_over_the_grid_only_after_the_last_shuffle(spark, skewed_dir, capsys):
+    readings.approx_reading_density(spark, skewed_dir).explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert moved and not any("point#" in columns for columns in moved)
+
+
 def test_fleet_error_quantiles(spark, data_dir):
     errors = run_sql("forecast_errors", data_dir).to_pandas().dropna().groupby(["model_name", "stage"]).abs_pct_error
     rows = forecast_log.approx_fleet_errors(spark, data_dir).toPandas().set_index(["model_name", "stage"]).sort_index()
