@@ -5,7 +5,9 @@ import pytest
 
 from loadloom.neural.descent import Descent, TrainingSettings
 from loadloom.neural.layers import Network, predict
+from loadloom.neural.sliding import SlidingNetwork
 from loadloom.neural.weights import ARCHITECTURES, Weights, trainable_shapes
+from loadloom.operators.arrays import preceding_rows
 from loadloom.operators.networks import EarlyStopping
 from tests.brute_force import named_tensors, network_output
 
@@ -112,3 +114,14 @@ def test_tensors_round_trip_in_any_order():
 def test_damaged_tensors_are_refused(damage, message):
     with pytest.raises(ValueError, match=message):
         Weights.from_tensors("bilstm", 4, damage(random_network("bilstm", 4).to_tensors()))
+
+
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("architecture", ARCHITECTURES)
+@pytest.mark.parametrize("count", [0, 28, 29, 400])
+def test_sliding_over_rows_scores_like_separate_sequences(architecture, count):
+    weights, rows = random_network(architecture, 7), np.random.default_rng(1).normal(size=(count, 7))
+    rows[100:101, 2], rows[250:251, 3] = np.nan, 1e5
+    outputs = SlidingNetwork(weights, 28).predict(rows)
+    np.testing.assert_allclose(outputs, predict(weights, preceding_rows(rows)), rtol=0, atol=1e-12)
+    assert len(outputs) == max(count - 28, 0) and np.isnan(outputs).sum() == (28 if count > 100 else 0)
