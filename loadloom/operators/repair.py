@@ -1,7 +1,8 @@
 """From raw readings to one gapless hourly curve per meter.
 
 Readings are reduced to one row per meter and hour before anything is ordered, and the calendar bounds those rows.
-So neither a meter nor an hour that is sent again without end is too large.
+So neither a meter nor an hour that is sent again without end is too large. Tasks are sized by rows, so that their
+memory does not grow with the table.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from loadloom.columns import STUDY_PERIOD, Names, Period
 from loadloom.functions.sql_text import quoted
 from loadloom.operators.rollup import HOURS_PER_DAY, METER, place_in_period
-from loadloom.operators.skew import join_group_figures
+from loadloom.operators.skew import NARROW_ROWS_PER_TASK, bounded_tasks, join_group_figures, reduce_repeats, spread_by
 
 
 def screen_readings(readings: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
@@ -26,11 +27,12 @@ def screen_readings(readings: DataFrame, period: Period = STUDY_PERIOD) -> DataF
 def measured_hours(usable: DataFrame, keys: Names = METER) -> DataFrame:
     """Per meter and hour: the latest ``received_at``, and ``load_mw`` unless its ``n_rows`` differ in either."""
     agreed = "min(load_mw) = max(load_mw) AND min(received_at) = max(received_at)"
-    return usable.groupBy(*keys, "hour_no").agg(
+    figures = (
         F.expr("count(1) AS n_rows"),
         F.expr("max(received_at) AS received_at"),
         F.expr(f"if({agreed}, min(load_mw), NULL) AS load_mw"),
     )
+    return reduce_repeats(usable, keys, lambda readings: readings.groupBy(*keys, "hour_no").agg(*figures))
 
 
 def contested_readings(usable: DataFrame, hours: DataFrame, keys: Names = METER) -> DataFrame:
@@ -50,6 +52,7 @@ def settle_hours(hours: DataFrame, contested: DataFrame, keys: Names = METER) ->
 def fill_hours(settled: DataFrame, keys: Names = METER) -> DataFrame:
     """Readings for every hour from a meter's first to its last. A gap repeats the hour ``age_hours`` before it."""
     following = f"lead(hour_no) OVER (PARTITION BY {quoted(*keys)} ORDER BY hour_no)"
+    settled = spread_by(settled, keys, bounded_tasks(settled, NARROW_ROWS_PER_TASK))
     spans = settled.selectExpr("*", f"coalesce({following} - hour_no - 1, 0) AS _gap")
     return spans.selectExpr("*", "explode(sequence(0L, _gap)) AS age_hours").selectExpr(
         *map(quoted, keys),

@@ -3,10 +3,13 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from loadloom.operators import repair, skew
 from loadloom.plans.readings import meter_reading_repair
+from loadloom.session import checkpointed
 from loadloom.sources.workspace import Workspace
-from tests.compare import tuples
+from tests.compare import assert_same_rows, tuples
 from tests.failures import stopped_at
 from tests.odd_tables import write_input
 
@@ -51,3 +54,25 @@ def test_meters_are_reported_and_rolled_up(repaired):
     report, days = repaired[1].read("repair_report"), repaired[1].read("repaired_daily_load")
     assert tuples(report, "series_id", "n_measured", "n_filled", "longest_gap") == [(1, 3, 2, 2), (2, 1, 0, 0)]
     assert tuples(days, "series_id", "cal_date", "electricity_total")[0] == (1, date(2018, 3, 11), 4)
+
+
+def test_hours_are_grouped_and_ordered_in_tasks_of_bounded_size(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    readings = session.range(600_000).selectExpr(
+        "id DIV 2000 series_id", "id DIV 1000 meter_id", "id % 1000 hour_no", "1D load_mw", "0 received_at"
+    )
+    for hours in (repair.measured_hours(readings), repair.fill_hours(readings)):
+        sizes = [size for _, size in checkpointed(hours).groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 600_000 and max(sizes) <= 500_000
+
+
+def test_a_flooded_meter_and_shuffled_figures_give_the_same_hours(spark, monkeypatch):
+    readings = spark.range(1500).selectExpr(
+        "1L AS series_id", "if(id < 900, 0, id % 40) AS meter_id", "id % 7 AS hour_no", "id % 2D AS load_mw"
+    ).withColumn("received_at", F.lit(0))
+    hours, hour = repair.measured_hours(readings), ["series_id", "meter_id", "hour_no"]
+    monkeypatch.setattr(skew, "NARROW_ROWS_PER_TASK", 100)
+    assert_same_rows(repair.measured_hours(readings), hours)
+    sizes = hours.select(*hour, "n_rows")
+    assert_same_rows(skew.join_group_figures(readings, sizes, hour, "n_rows", 20), readings.join(sizes, hour))
