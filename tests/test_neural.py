@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from loadloom.neural import cells
 from loadloom.neural.descent import Descent, TrainingSettings
 from loadloom.neural.layers import Network, predict
 from loadloom.neural.sliding import SlidingNetwork
@@ -58,6 +59,22 @@ def test_gradients_match_finite_differences(architecture, batch, steps):
         assert rise / 2 == pytest.approx(gradient @ nudge.flat, rel=1e-4, abs=1e-14), name
 
 
+def test_a_gru_multiplies_no_empty_blocks(monkeypatch):
+    multiplied = []
+
+    def counting(left, right, out):
+        multiplied.append(left.size * right.shape[-1])
+        return np.matmul(left, right, out)
+
+    monkeypatch.setattr(cells, "matmul", counting)
+    weights, sequences = random_network("bigru", 46), np.random.default_rng(1).normal(size=(32, 28, 46))
+    one_by_one = [network_output(named_tensors(weights.to_tensors()), sequence) for sequence in sequences]
+    np.testing.assert_allclose(predict(weights, sequences), one_by_one, atol=1e-12)
+    steps = {"rnn1f": 28, "rnn1b": 28, "rnn2f": 28, "rnn2b": 1}
+    uses = sum(steps.get(name.split(".")[0], 0) * weights[name].size for name in weights.shapes)
+    assert sum(multiplied) == len(sequences) * uses
+
+
 def test_first_update_moves_each_weight_by_the_rate():
     weights, rng = random_network("bigru", 3), np.random.default_rng(0)
     before = weights["dense2.b"].item()
